@@ -31,6 +31,8 @@ POSTING_KINDS = {
     "opening_balance": 7,
 }
 ID_SHIFT = 1 << 48
+# Rule marker replaced by '<first unknown key>.unknown'.
+UNKNOWN_KEY = "<key>.unknown"
 
 
 def posting_id(kind: str, seq: str | Column = "seq") -> Column:
@@ -51,19 +53,22 @@ def _feed_rules() -> list:
     amount = F.col("__amount")
     date = F.col("__date")
     unknown = F.col("unknown_keys")
+    # A key is required when it is absent or JSON null; only the description
+    # also counts the empty string as missing.  An empty type, amount or date
+    # is invalid, and an empty category is kept as given.
     rules = [
         (~F.col("parsed"), "body.malformed"),
-        (F.size(unknown) > 0, None),  # placeholder, replaced below
-        (_missing(t), "type.required"),
+        (F.size(unknown) > 0, UNKNOWN_KEY),
+        (t.isNull(), "type.required"),
         (~t.isin(*LEDGER_TYPES), "type.invalid"),
-        (_missing(a), "amount.required"),
+        (a.isNull(), "amount.required"),
         (amount.isNull(), "amount.invalid"),
         (amount <= 0, "amount.positive"),
         (_missing(d), "description.required"),
         (_length_outside(d, 3, 200), "description.length"),
-        (_missing(c), "category.required"),
+        (c.isNull(), "category.required"),
         (_length_outside(c, None, 50), "category.length"),
-        (_missing(dt), "date.required"),
+        (dt.isNull(), "date.required"),
         (date.isNull(), "date.invalid"),
         (cl.isNotNull() & F.col("__client_id").isNull(), "client_id.invalid"),
         (cl.isNotNull() & ~F.col("__client_ok"), "client_id.not_found"),
@@ -80,7 +85,7 @@ def feed_reason() -> Column:
     for failed, reason in rules:
         cond = F.coalesce(failed, F.lit(False))
         value = (F.concat(F.element_at(F.col("unknown_keys"), 1), F.lit(".unknown"))
-                 if reason is None else F.lit(reason))
+                 if reason == UNKNOWN_KEY else F.lit(reason))
         out = F.when(cond, value) if out is None else out.when(cond, value)
     return out.otherwise(F.lit(None).cast("string"))
 
