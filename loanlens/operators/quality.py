@@ -24,7 +24,9 @@ Rule = tuple[Column, str]
 
 # local@domain: no '@' or Unicode white space (the no-break space included) in
 # either part, and a domain ending in '.' and two or more ASCII letters.
-EMAIL_PATTERN = r"(?U)^[^@\s]+@[^@\s]*\.[A-Za-z]{2,}\z"
+WHITE_SPACE = (r"\s\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}"
+               r"\x{205F}\x{3000}")
+EMAIL_PATTERN = "^[^@" + WHITE_SPACE + "]+@[^@" + WHITE_SPACE + r"]*\.[A-Za-z]{2,}\z"
 # 10 to 20 characters, each an ASCII digit, space, '-', '+', '(' or ')'.
 PHONE_PATTERN = r"^[0-9 ()+\-]{10,20}\z"
 WIDE = T.DecimalType(38, 2)

@@ -312,3 +312,169 @@ def ingest_ledger_feed(spark: SparkSession, book_dir: str) -> DataFrame:
     run.write_side("quarantine", judged.where(~F.col("accepted")))
     run.commit()
     return judged.select(*INGEST_COLUMNS)
+
+
+_OWED = "(CASE WHEN l.final_amount IS NULL OR l.final_amount = 0 THEN l.amount ELSE l.final_amount END)"
+
+SETTLE_LOANS_FLAT_SQL = f"""
+WITH s AS (
+  SELECT s.seq, s.user_id, s.loan_id, l.loan_id IS NOT NULL AS found, l.status, {_OWED} AS owed,
+         min(CASE WHEN l.loan_id IS NOT NULL THEN s.seq END)
+           OVER (PARTITION BY s.user_id, s.loan_id) AS first_seq
+  FROM settlements s LEFT JOIN loans l ON l.user_id = s.user_id AND l.loan_id = s.loan_id),
+r AS (SELECT *, CASE WHEN NOT found THEN 'loan_id.not_found' WHEN seq > first_seq THEN 'loan_id.duplicate'
+                     WHEN status IS DISTINCT FROM 'active' THEN 'loan.not_active' END AS reason FROM s)
+SELECT seq, loan_id, reason IS NULL AS accepted, reason AS reject_reason,
+       CAST(CASE WHEN reason IS NULL THEN owed END AS DECIMAL(15,2)) AS posted_amount
+FROM r
+"""
+
+SETTLE_LOANS_MONTHLY_SQL = """
+WITH s AS (
+  SELECT s.seq, s.user_id, s.loan_id, s.payment_amount, l.loan_id IS NOT NULL AS found, l.status,
+         coalesce(s.payment_date, DATE '2026-01-31') AS sd, l.amount, l.interest_rate, l.start_date,
+         min(CASE WHEN l.loan_id IS NOT NULL THEN s.seq END)
+           OVER (PARTITION BY s.user_id, s.loan_id) AS first_seq
+  FROM settlements s LEFT JOIN loans l ON l.user_id = s.user_id AND l.loan_id = s.loan_id),
+v AS (SELECT *, CASE WHEN payment_amount IS NULL OR payment_amount = 0
+                     THEN round(amount * (100 + interest_rate * (12 * (year(sd) - year(start_date))
+                                + month(sd) - month(start_date))) * 0.01, 2)
+                     ELSE payment_amount END AS due FROM s),
+r AS (SELECT *, CASE WHEN NOT found THEN 'loan_id.not_found' WHEN seq > first_seq THEN 'loan_id.duplicate'
+                     WHEN status IS DISTINCT FROM 'active' THEN 'loan.not_active'
+                     WHEN NOT (due > 0) THEN 'payment_amount.positive' END AS reason FROM v)
+SELECT seq, loan_id, reason IS NULL AS accepted, reason AS reject_reason,
+       CASE WHEN reason IS NULL THEN sd END AS settle_date,
+       CAST(CASE WHEN reason IS NULL THEN due END AS DECIMAL(15,2)) AS settled_amount
+FROM r
+"""
+
+APPLY_LOAN_PAYMENTS_SQL = f"""
+WITH p AS (
+  SELECT p.*, l.loan_id IS NOT NULL AS found, l.status, {_OWED} AS owed,
+         CASE WHEN p.loan_id IS NULL THEN 'loan_id.required'
+              WHEN p.payment_amount IS NULL OR p.payment_amount = 0 THEN 'payment_amount.required'
+              WHEN p.payment_date IS NULL THEN 'payment_date.required' END AS field
+  FROM (SELECT DISTINCT * FROM loan_payments) p
+  LEFT JOIN loans l ON l.user_id = p.user_id AND l.loan_id = p.loan_id),
+c AS (SELECT *, field IS NULL AND found AND status = 'active' AS cand,
+             coalesce(payment_type = 'full' OR payment_amount >= owed, false) AS closes FROM p),
+f AS (SELECT *, min(CASE WHEN cand AND closes THEN seq END)
+                  OVER (PARTITION BY user_id, loan_id) AS close_seq FROM c),
+r AS (SELECT *, CASE WHEN field IS NOT NULL THEN field WHEN NOT found THEN 'loan_id.not_found'
+                     WHEN status IS DISTINCT FROM 'active' OR seq > close_seq THEN 'loan.not_active'
+                END AS reason FROM f)
+SELECT seq, loan_id, reason IS NULL AS accepted, reason AS reject_reason,
+       reason IS NULL AND closes AS closes_loan,
+       CAST(CASE WHEN reason IS NULL THEN payment_amount END AS DECIMAL(15,2)) AS posted_amount
+FROM r
+"""
+
+RESTRUCTURE_LOANS_SQL = """
+WITH r AS (
+  SELECT r.* FROM restructurings r JOIN loans l ON l.user_id = r.user_id AND l.loan_id = r.loan_id
+  WHERE r.loan_id IS NOT NULL AND r.remaining_amount IS NOT NULL AND r.remaining_amount <> 0
+    AND (r.status IS NULL OR r.status IN ('active', 'paid', 'overdue', 'cancelled'))),
+g AS (SELECT user_id, loan_id,
+             arg_max(remaining_amount, seq) FILTER (WHERE remaining_amount IS NOT NULL) AS fa,
+             arg_max(notes, seq) FILTER (WHERE notes IS NOT NULL) AS nt,
+             arg_max(due_date, seq) FILTER (WHERE due_date IS NOT NULL) AS dd,
+             arg_max(interest_rate, seq) FILTER (WHERE interest_rate IS NOT NULL) AS ir,
+             arg_max(status, seq) FILTER (WHERE status IS NOT NULL) AS st
+      FROM r GROUP BY user_id, loan_id)
+SELECT l.loan_id, CAST(coalesce(g.fa, l.final_amount) AS DECIMAL(15,2)) AS final_amount,
+       coalesce(g.nt, l.notes) AS notes, coalesce(g.dd, l.due_date) AS due_date,
+       CAST(coalesce(g.ir, l.interest_rate) AS DECIMAL(5,2)) AS interest_rate,
+       coalesce(g.st, l.status) AS status
+FROM g JOIN loans l ON l.user_id = g.user_id AND l.loan_id = g.loan_id
+"""
+
+_DELETES = """
+(SELECT DISTINCT seq, user_id, record_id FROM record_changes WHERE op = 'delete' AND target = '{0}')
+"""
+
+DELETE_LOANS_FLAT_SQL = f"""
+WITH d AS (SELECT d.*, l.loan_id IS NOT NULL AS found FROM {_DELETES.format('loan')} d
+           LEFT JOIN loans l ON l.user_id = d.user_id AND l.loan_id = d.record_id),
+f AS (SELECT *, min(CASE WHEN found THEN seq END) OVER (PARTITION BY user_id, record_id) AS first_seq FROM d)
+SELECT seq, record_id, found AND seq = first_seq AS accepted,
+       CASE WHEN NOT (found AND seq = first_seq) THEN 'record_id.not_found' END AS reject_reason
+FROM f
+"""
+
+DELETE_LOANS_MONTHLY_SQL = f"""
+WITH d AS (SELECT d.*, l.loan_id IS NOT NULL AS found, l.status = 'active' AS active
+           FROM {_DELETES.format('loan')} d
+           LEFT JOIN loans l ON l.user_id = d.user_id AND l.loan_id = d.record_id),
+f AS (SELECT *, min(CASE WHEN found AND NOT active THEN seq END)
+                  OVER (PARTITION BY user_id, record_id) AS first_seq FROM d),
+r AS (SELECT *, CASE WHEN NOT found OR (NOT active AND seq > first_seq) THEN 'record_id.not_found'
+                     WHEN active THEN 'loan.active' END AS reason FROM f)
+SELECT seq, record_id, reason IS NULL AS accepted, reason AS reject_reason,
+       CAST(CASE WHEN reason IS NULL THEN (SELECT count(*) FROM ledger x
+             WHERE x.user_id = r.user_id AND x.loan_id = r.record_id) ELSE 0 END AS BIGINT)
+         AS ledger_rows_deleted
+FROM r
+"""
+
+DELETE_LEDGER_ENTRIES_SQL = f"""
+WITH d AS (SELECT d.*, x.txn_id IS NOT NULL AS found, x.loan_id IS NOT NULL AS linked
+           FROM {_DELETES.format('ledger')} d
+           LEFT JOIN ledger x ON x.user_id = d.user_id AND x.txn_id = d.record_id),
+f AS (SELECT *, min(CASE WHEN found AND NOT linked THEN seq END)
+                  OVER (PARTITION BY user_id, record_id) AS first_seq FROM d),
+r AS (SELECT *, CASE WHEN NOT found OR (NOT linked AND seq > first_seq) THEN 'record_id.not_found'
+                     WHEN linked THEN 'loan_linked' END AS reason FROM f)
+SELECT seq, record_id, reason IS NULL AS accepted, reason AS reject_reason FROM r
+"""
+
+DELETE_BORROWERS_CASCADE_SQL = f"""
+WITH d AS (SELECT d.*, b.client_id IS NOT NULL AS found FROM {_DELETES.format('borrower')} d
+           LEFT JOIN borrowers b ON b.user_id = d.user_id AND b.client_id = d.record_id),
+f AS (SELECT *, min(CASE WHEN found THEN seq END) OVER (PARTITION BY user_id, record_id) AS first_seq FROM d)
+SELECT seq, record_id, found AND seq = first_seq AS accepted,
+       CASE WHEN NOT (found AND seq = first_seq) THEN 'record_id.not_found' END AS reject_reason,
+       CAST(CASE WHEN found AND seq = first_seq THEN (SELECT count(*) FROM loans l
+             WHERE l.user_id = f.user_id AND l.client_id = f.record_id) ELSE 0 END AS BIGINT)
+         AS loans_deleted
+FROM f
+"""
+
+DELETE_BORROWERS_GUARDED_SQL = f"""
+WITH d AS (SELECT d.*, b.client_id IS NOT NULL AS found,
+                  (SELECT count(*) FROM loans l WHERE l.user_id = d.user_id AND l.client_id = d.record_id)
+                    AS n_loans,
+                  (SELECT count(*) FROM loans l WHERE l.user_id = d.user_id AND l.client_id = d.record_id
+                     AND l.status = 'active') AS n_active
+           FROM {_DELETES.format('borrower')} d
+           LEFT JOIN borrowers b ON b.user_id = d.user_id AND b.client_id = d.record_id),
+f AS (SELECT *, min(CASE WHEN found AND n_loans = 0 THEN seq END)
+                  OVER (PARTITION BY user_id, record_id) AS first_seq FROM d),
+r AS (SELECT *, CASE WHEN NOT found OR (n_loans = 0 AND seq > first_seq) THEN 'record_id.not_found'
+                     WHEN n_active > 0 THEN 'has_active_loans' WHEN n_loans > 0 THEN 'has_loans' END AS reason
+      FROM f)
+SELECT seq, record_id, reason IS NULL AS accepted, reason AS reject_reason,
+       CAST(CASE WHEN reason IS NULL THEN (SELECT count(*) FROM ledger x
+             WHERE x.user_id = r.user_id AND x.client_id = r.record_id) ELSE 0 END AS BIGINT)
+         AS ledger_rows_unlinked
+FROM r
+"""
+
+PURGE_TENANTS_SQL = """
+SELECT t.user_id,
+       CAST((SELECT count(*) FROM borrowers b WHERE b.user_id = t.user_id) AS BIGINT) AS borrowers_removed,
+       CAST((SELECT count(*) FROM loans l WHERE l.user_id = t.user_id) AS BIGINT) AS loans_removed,
+       CAST((SELECT count(*) FROM ledger x WHERE x.user_id = t.user_id) AS BIGINT) AS ledger_removed
+FROM (SELECT DISTINCT user_id FROM tenants WHERE deleted_at IS NOT NULL) t
+"""
+
+SEED_OPENING_BALANCE_SQL = """
+SELECT DISTINCT t.user_id, 'income' AS type, CAST(10000.00 AS DECIMAL(15,2)) AS amount,
+       'Saldo inicial do sistema' AS description, DATE '2026-01-31' AS txn_date, 'Sistema' AS responsible
+FROM tenants t WHERE NOT EXISTS (SELECT 1 FROM ledger x WHERE x.user_id = t.user_id)
+"""
+
+BACKFILL_DUE_DATES_SQL = """
+SELECT loan_id, due_date AS old_due_date, CAST(start_date + INTERVAL 30 DAY AS DATE) AS due_date
+FROM loans WHERE due_date IS NULL OR due_date <= start_date
+"""

@@ -245,3 +245,43 @@ def loan_register(spark: SparkSession, book_dir: str) -> DataFrame:
 def cash_statement(spark: SparkSession, book_dir: str) -> DataFrame:
     (ledger,) = _t(spark, book_dir, "ledger")
     return reports.cash_statement(ledger)
+
+
+_MONEY_TEXT = "('R$' || chr(160) || translate(format('{{:,.2f}}', {0}), ',.', '.,'))"
+_OWED_L = ("(CASE WHEN l.final_amount IS NULL OR l.final_amount = 0 THEN l.amount "
+           "ELSE l.final_amount END)")
+
+PAYABLE_LOANS_SQL = f"""
+SELECT l.loan_id, l.user_id, b.name AS client_name, CAST({_OWED_L} AS DECIMAL(15,2)) AS owed,
+       coalesce(b.name, 'Cliente não encontrado') || ' - ' || {_MONEY_TEXT.format(_OWED_L)}
+         || ' restante' AS label
+FROM loans l LEFT JOIN borrowers b ON b.user_id = l.user_id AND b.client_id = l.client_id
+WHERE l.status = 'active'
+"""
+
+SEARCH_BORROWERS_SQL = """
+SELECT client_id, user_id, name, document, email FROM borrowers
+WHERE contains(lower(name), lower('ção')) OR contains(lower(document), lower('ção'))
+   OR contains(lower(email), lower('ção'))
+"""
+
+LOAN_REGISTER_SQL = f"""
+SELECT l.loan_id, coalesce(b.name, 'Cliente não encontrado') AS client_name,
+       {_MONEY_TEXT.format('l.amount')} AS amount_text,
+       {_MONEY_TEXT.format('l.final_amount')} AS final_text,
+       rtrim(rtrim(CAST(l.interest_rate AS VARCHAR), '0'), '.') || '%' AS rate_text,
+       strftime(l.start_date, '%d/%m/%Y') AS start_text,
+       strftime(l.due_date, '%d/%m/%Y') AS due_text,
+       CASE l.status WHEN 'active' THEN 'Ativo' WHEN 'paid' THEN 'Quitado'
+                     WHEN 'cancelled' THEN 'Cancelado' WHEN 'overdue' THEN 'Vencido'
+                     ELSE l.status END AS status_text
+FROM loans l LEFT JOIN borrowers b ON b.user_id = l.user_id AND b.client_id = l.client_id
+"""
+
+CASH_STATEMENT_SQL = f"""
+SELECT txn_id, strftime(txn_date, '%d/%m/%Y') AS date_text,
+       CASE WHEN type = 'income' THEN 'Entrada' ELSE 'Saída' END AS type_text,
+       CASE WHEN type = 'income' THEN '+' ELSE '-' END || {_MONEY_TEXT.format('amount')} AS amount_text,
+       description, responsible
+FROM ledger
+"""
