@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from loanlens.operators import attachments, lifecycle, pricing
 from loanlens.operators.feed import INGEST_COLUMNS, feed_postings, parse_ledger_feed as parse_feed
 from loanlens.operators.feed import validate_feed
-from loanlens.plans.checks import FILES_BASE_URL
+from loanlens.plans.checks import (FILES_BASE_URL, FLAT_REQUEST_RULES_SQL, MONTHLY_REQUEST_RULES_SQL,
+                                   PARSED_REQUESTS_SQL, borrower_rules_sql, date_sql, number_sql)
 from loanlens.plans.snapshots import Run
 from loanlens.sources.tables import read_book, read_table
 
@@ -478,3 +479,219 @@ BACKFILL_DUE_DATES_SQL = """
 SELECT loan_id, due_date AS old_due_date, CAST(start_date + INTERVAL 30 DAY AS DATE) AS due_date
 FROM loans WHERE due_date IS NULL OR due_date <= start_date
 """
+
+
+def _origination_sql(profile: str) -> str:
+    rules = FLAT_REQUEST_RULES_SQL if profile == "flat" else MONTHLY_REQUEST_RULES_SQL
+    recursive = "RECURSIVE " if profile == "flat" else ""
+    judged = f"""
+WITH {recursive}v AS (SELECT *, {rules} AS field FROM {PARSED_REQUESTS_SQL}),
+f AS (SELECT v.*, min(CASE WHEN field IS NULL THEN seq END) OVER (PARTITION BY loan_id) AS first_ok,
+             EXISTS (SELECT 1 FROM loans l WHERE l.loan_id = v.loan_id) AS stored,
+             EXISTS (SELECT 1 FROM borrowers b WHERE b.user_id = v.user_id AND b.client_id = v.client_id)
+               AS client_ok
+      FROM v),
+j AS (SELECT *, CASE WHEN field IS NOT NULL THEN field
+                     WHEN stored OR first_ok < seq THEN 'loan_id.duplicate'
+                     WHEN NOT client_ok THEN 'client_id.not_found' END AS pre FROM f)"""
+    if profile == "monthly":
+        return judged + """
+SELECT seq, user_id, loan_id, pre IS NULL AS accepted, pre AS reject_reason FROM j
+"""
+    return judged + """,
+c AS (SELECT user_id, sum(CASE WHEN type = 'income' THEN amount ELSE -amount END) AS cash
+      FROM ledger GROUP BY user_id),
+q AS (SELECT user_id, seq, CAST(a AS DECIMAL(15,2)) AS a,
+             row_number() OVER (PARTITION BY user_id ORDER BY seq) AS n FROM j WHERE pre IS NULL),
+fold(user_id, n, seq, ok, cash) AS (
+  SELECT q.user_id, q.n, q.seq, q.a <= coalesce(c.cash, 0),
+         coalesce(c.cash, 0) - CASE WHEN q.a <= coalesce(c.cash, 0) THEN q.a ELSE 0 END
+  FROM q LEFT JOIN c ON c.user_id = q.user_id WHERE q.n = 1
+  UNION ALL
+  SELECT q.user_id, q.n, q.seq, q.a <= fold.cash,
+         fold.cash - CASE WHEN q.a <= fold.cash THEN q.a ELSE 0 END
+  FROM fold JOIN q ON q.user_id = fold.user_id AND q.n = fold.n + 1),
+r AS (SELECT j.*, CASE WHEN pre IS NOT NULL THEN pre
+                       WHEN NOT fold.ok THEN 'amount.insufficient_funds' END AS reason
+      FROM j LEFT JOIN fold ON fold.user_id = j.user_id AND fold.seq = j.seq)
+SELECT seq, user_id, loan_id, reason IS NULL AS accepted, reason AS reject_reason,
+       CAST(CASE WHEN reason IS NULL THEN round(CAST(a AS DECIMAL(15,2)) * (100 + CAST(r AS DECIMAL(5,2)))
+            * 0.01, 2) END AS DECIMAL(15,2)) AS final_amount
+FROM r
+"""
+
+
+ORIGINATE_LOANS_MONTHLY_SQL = _origination_sql("monthly")
+ORIGINATE_LOANS_FLAT_SQL = _origination_sql("flat")
+
+
+def _insert_sql() -> str:
+    keys = "['name', 'email', 'phone', 'document', 'address', 'notes']"
+    fields = ", ".join(f"json_extract_string(body, '$.{k}') AS {k}"
+                       for k in ("name", "email", "phone", "document", "address", "notes"))
+    return f"""
+WITH e AS (SELECT seq, user_id, record_id, body,
+                  coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false) AS parsed
+           FROM record_changes WHERE op = 'insert' AND target = 'borrower'),
+x AS (SELECT *, CASE WHEN parsed THEN list_filter(json_keys(body), lambda k: NOT list_contains({keys}, k)) END
+                  AS unknown, {fields} FROM e),
+v AS (SELECT *, {borrower_rules_sql()} AS field FROM x),
+w AS (SELECT *, parsed AND field IS NULL AS fields_ok FROM v),
+t AS (SELECT w.*,
+             EXISTS (SELECT 1 FROM borrowers b WHERE b.client_id = w.record_id)
+               OR EXISTS (SELECT 1 FROM e WHERE e.record_id = w.record_id AND e.seq < w.seq) AS id_taken,
+             EXISTS (SELECT 1 FROM borrowers b WHERE b.document = w.document)
+               OR EXISTS (SELECT 1 FROM w o WHERE o.fields_ok AND o.document = w.document AND o.seq < w.seq)
+               AS doc_taken,
+             EXISTS (SELECT 1 FROM borrowers b WHERE b.email = w.email)
+               OR EXISTS (SELECT 1 FROM w o WHERE o.fields_ok AND o.email = w.email AND o.seq < w.seq)
+               AS mail_taken
+      FROM w),
+r AS (SELECT *, CASE WHEN NOT parsed THEN 'body.malformed'
+                     WHEN len(unknown) > 0 THEN unknown[1] || '.unknown'
+                     WHEN field IS NOT NULL THEN field
+                     WHEN id_taken THEN 'record_id.duplicate'
+                     WHEN doc_taken THEN 'document.duplicate'
+                     WHEN mail_taken THEN 'email.duplicate' END AS reason FROM t)
+SELECT seq, user_id, record_id, reason IS NULL AS accepted, reason AS reject_reason FROM r
+"""
+
+
+INSERT_BORROWERS_SQL = _insert_sql()
+
+def _amend_sql() -> str:
+    return f"""
+WITH e AS (SELECT DISTINCT seq, user_id, record_id, body,
+                  coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false) AS parsed
+           FROM record_changes WHERE op = 'update' AND target = 'loan'),
+x AS (SELECT e.*, l.loan_id IS NOT NULL AS found,
+             CASE WHEN parsed THEN list_filter(json_keys(body), lambda k: NOT list_contains(
+                  ['amount', 'interest_rate', 'due_date', 'status', 'client_id', 'notes'], k)) END AS unknown,
+             json_extract_string(body, '$.amount') AS b_amount,
+             json_extract_string(body, '$.interest_rate') AS b_rate,
+             json_extract_string(body, '$.due_date') AS b_due,
+             json_extract_string(body, '$.status') AS b_status,
+             json_extract_string(body, '$.client_id') AS b_client,
+             json_extract_string(body, '$.notes') AS b_notes
+      FROM e LEFT JOIN loans l ON l.user_id = e.user_id AND l.loan_id = e.record_id),
+p AS (SELECT *, {number_sql('b_amount')} AS n_amount, {number_sql('b_rate')} AS n_rate, {date_sql('b_due')} AS n_due,
+             CASE WHEN regexp_matches(b_client, '^\\s*(-?[0-9]+)\\s*$')
+                  THEN TRY_CAST(trim(b_client) AS BIGINT) END AS n_client FROM x),
+q AS (SELECT p.*, EXISTS (SELECT 1 FROM borrowers b WHERE b.user_id = p.user_id AND b.client_id = p.n_client)
+                    AS client_ok FROM p),
+r AS (SELECT *, CASE WHEN NOT found THEN 'record_id.not_found'
+                     WHEN NOT parsed THEN 'body.malformed'
+                     WHEN len(unknown) > 0 THEN unknown[1] || '.unknown'
+                     WHEN b_amount IS NOT NULL AND (n_amount IS NULL OR n_amount <= 0
+                          OR TRY_CAST(n_amount AS DECIMAL(15,2)) IS NULL) THEN 'amount.invalid'
+                     WHEN b_rate IS NOT NULL AND (n_rate IS NULL OR n_rate < 0 OR n_rate > 999.99)
+                          THEN 'interest_rate.invalid'
+                     WHEN b_due IS NOT NULL AND n_due IS NULL THEN 'due_date.invalid'
+                     WHEN b_status IS NOT NULL AND b_status NOT IN ('active', 'paid', 'overdue', 'cancelled')
+                          THEN 'status.invalid'
+                     WHEN b_client IS NOT NULL AND NOT client_ok THEN 'client_id.not_found' END AS reason
+      FROM q),
+g AS (SELECT user_id, record_id AS loan_id,
+             arg_max(n_amount, seq) FILTER (WHERE n_amount IS NOT NULL) AS amount,
+             arg_max(n_rate, seq) FILTER (WHERE n_rate IS NOT NULL) AS rate,
+             arg_max(n_due, seq) FILTER (WHERE n_due IS NOT NULL) AS due,
+             arg_max(b_status, seq) FILTER (WHERE b_status IS NOT NULL) AS status,
+             arg_max(n_client, seq) FILTER (WHERE n_client IS NOT NULL) AS client,
+             arg_max(b_notes, seq) FILTER (WHERE b_notes IS NOT NULL) AS notes
+      FROM r WHERE reason IS NULL GROUP BY 1, 2),
+m AS (SELECT l.loan_id, coalesce(g.client, l.client_id) AS client_id,
+             CAST(coalesce(g.amount, l.amount) AS DECIMAL(15,2)) AS amount,
+             CAST(coalesce(g.rate, l.interest_rate) AS DECIMAL(5,2)) AS interest_rate,
+             coalesce(g.due, l.due_date) AS due_date, coalesce(g.status, l.status) AS status,
+             coalesce(g.notes, l.notes) AS notes
+      FROM g JOIN loans l ON l.user_id = g.user_id AND l.loan_id = g.loan_id)
+SELECT loan_id, client_id, amount, interest_rate,
+       CAST(round(amount * (100 + interest_rate) * 0.01, 2) AS DECIMAL(15,2)) AS final_amount,
+       due_date, status, notes
+FROM m
+"""
+
+
+AMEND_LOANS_SQL = _amend_sql()
+
+ATTACH_DOCUMENTS_SQL = """
+WITH u AS (SELECT DISTINCT * FROM uploads),
+j AS (SELECT u.*, b.client_id IS NOT NULL AS found, coalesce(len(b.documents), 0) AS n,
+             coalesce(list_contains(list_transform(b.documents, lambda x: x.uuid), u.uuid), false) AS held
+      FROM u LEFT JOIN borrowers b ON b.user_id = u.user_id AND b.client_id = u.client_id),
+k AS (SELECT *, found AND NOT held AS cand FROM j),
+r AS (SELECT *, CASE WHEN NOT found THEN 'client_id.not_found'
+                     WHEN held OR row_number() OVER (PARTITION BY user_id, client_id, uuid, cand ORDER BY seq) > 1
+                     THEN 'uuid.duplicate' END AS reason FROM k)
+SELECT seq, client_id, reason IS NULL AS accepted, reason AS reject_reason,
+       CAST(CASE WHEN reason IS NULL THEN n - 1 + row_number() OVER (
+            PARTITION BY user_id, client_id, reason IS NULL ORDER BY seq) END AS INTEGER) AS position
+FROM r
+"""
+
+_FEED_KEYS = "['type', 'amount', 'description', 'category', 'date', 'client_id', 'loan_id']"
+_FEED_PARSED = f"""
+(SELECT seq, user_id, parsed, CASE WHEN parsed THEN body END AS body
+ FROM (SELECT seq, user_id, body,
+              coalesce(json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT',
+                       false) AS parsed
+       FROM (SELECT DISTINCT seq, user_id, body FROM ledger_feed)))
+"""
+
+PARSE_LEDGER_FEED_SQL = f"""
+SELECT seq, user_id, parsed,
+       {", ".join(f"CASE WHEN parsed THEN json_extract_string(body, '$.{k}') END AS {k}"
+                  for k in ("type", "amount", "description", "category", "date", "client_id", "loan_id"))},
+       CASE WHEN parsed THEN list_filter(json_keys(body), lambda k: NOT list_contains({_FEED_KEYS}, k)) END
+         AS unknown_keys
+FROM {_FEED_PARSED}
+"""
+
+
+def _ingest_sql() -> str:
+    int_re = "'^\\s*(-?[0-9]+)\\s*$'"
+    return f"""
+WITH p AS (SELECT *, {", ".join(f"CASE WHEN parsed THEN json_extract_string(body, '$.{k}') END AS {k}"
+                                  for k in ("type", "amount", "description", "category", "date",
+                                            "client_id", "loan_id"))},
+                  CASE WHEN parsed THEN list_filter(json_keys(body), lambda k: NOT list_contains({_FEED_KEYS}, k))
+                  END AS unknown
+           FROM {_FEED_PARSED}),
+n AS (SELECT *, TRY_CAST({number_sql('amount')} AS DECIMAL(15,2)) AS n_amount, {date_sql('date')} AS n_date,
+             CASE WHEN regexp_matches(client_id, {int_re}) THEN TRY_CAST(trim(client_id) AS BIGINT) END AS n_client,
+             CASE WHEN regexp_matches(loan_id, {int_re}) THEN TRY_CAST(trim(loan_id) AS BIGINT) END AS n_loan
+      FROM p),
+r AS (SELECT *, CASE
+        WHEN NOT parsed THEN 'body.malformed'
+        WHEN len(unknown) > 0 THEN unknown[1] || '.unknown'
+        WHEN type IS NULL THEN 'type.required'
+        WHEN type NOT IN ('income', 'expense') THEN 'type.invalid'
+        WHEN amount IS NULL THEN 'amount.required'
+        WHEN n_amount IS NULL THEN 'amount.invalid'
+        WHEN n_amount <= 0 THEN 'amount.positive'
+        WHEN description IS NULL OR description = '' THEN 'description.required'
+        WHEN length(description) NOT BETWEEN 3 AND 200 THEN 'description.length'
+        WHEN category IS NULL THEN 'category.required'
+        WHEN length(category) > 50 THEN 'category.length'
+        WHEN date IS NULL THEN 'date.required'
+        WHEN n_date IS NULL THEN 'date.invalid'
+        WHEN client_id IS NOT NULL AND n_client IS NULL THEN 'client_id.invalid'
+        WHEN client_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM borrowers b
+             WHERE b.user_id = n.user_id AND b.client_id = n.n_client) THEN 'client_id.not_found'
+        WHEN loan_id IS NOT NULL AND n_loan IS NULL THEN 'loan_id.invalid'
+        WHEN loan_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM loans l
+             WHERE l.user_id = n.user_id AND l.loan_id = n.n_loan) THEN 'loan_id.not_found' END AS reason
+      FROM n)
+SELECT seq, user_id, reason IS NULL AS accepted, reason AS reject_reason,
+       CASE WHEN reason IS NULL THEN type END AS type,
+       CASE WHEN reason IS NULL THEN n_amount END AS amount,
+       CASE WHEN reason IS NULL THEN description END AS description,
+       CASE WHEN reason IS NULL THEN category END AS category,
+       CASE WHEN reason IS NULL THEN n_date END AS txn_date,
+       CASE WHEN reason IS NULL THEN n_client END AS client_id,
+       CASE WHEN reason IS NULL THEN n_loan END AS loan_id
+FROM r
+"""
+
+
+INGEST_LEDGER_FEED_SQL = _ingest_sql()
