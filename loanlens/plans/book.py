@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loanlens.operators import metrics, quality, reports
 from loanlens.operators.common import with_parent_struct
+from loanlens.plans import analytics, checks
 from loanlens.plans.analytics import AS_OF
 from loanlens.plans.snapshots import Run, counts_by_table
 from loanlens.sources.schemas import BOOK_TABLES
@@ -129,3 +130,50 @@ def register_sql_views(spark: SparkSession, book_dir: str) -> DataFrame:
         SELECT d.user_id, d.overdue_loans, d.total_due, d.total_payoff,
                coalesce(r.reported_loans, 0) AS reported_loans
         FROM due d LEFT JOIN reported r ON r.user_id = d.user_id""")
+
+
+SNAPSHOT_BOOK_SQL = """
+SELECT 'borrowers' AS "table", CAST(count(*) AS BIGINT) AS rows FROM borrowers
+UNION ALL SELECT 'loans', count(*) FROM loans
+UNION ALL SELECT 'ledger', count(*) FROM ledger
+UNION ALL SELECT 'tenants', count(*) FROM tenants
+"""
+
+TENANT_BOOK_EXTRACT_SQL = """
+WITH t AS (SELECT user_id FROM ledger GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1)
+SELECT 'borrowers' AS "table", CAST(count(*) AS BIGINT) AS rows FROM borrowers WHERE user_id IN (SELECT * FROM t)
+UNION ALL SELECT 'loans', count(*) FROM loans WHERE user_id IN (SELECT * FROM t)
+UNION ALL SELECT 'ledger', count(*) FROM ledger WHERE user_id IN (SELECT * FROM t)
+"""
+
+VALIDATE_BOOK_SQL = f"""
+SELECT * FROM (
+  SELECT 'borrowers' AS record_table, client_id AS record_id, user_id,
+         {checks.borrower_rules_sql(status='status')} AS reject_reason
+  FROM borrowers
+  UNION ALL
+  SELECT 'loans', l.loan_id, l.user_id,
+         CASE WHEN l.amount IS NULL OR l.amount <= 0 THEN 'amount.positive'
+              WHEN l.interest_rate IS NULL OR l.interest_rate < 0 OR l.interest_rate > 100 THEN 'interest_rate.range'
+              WHEN l.due_date IS NULL THEN 'due_date.required'
+              WHEN l.due_date <= l.start_date THEN 'due_date.after'
+              WHEN l.status IS NULL OR l.status NOT IN ('active', 'paid', 'overdue', 'cancelled') THEN 'status.invalid'
+              WHEN l.client_id IS NULL OR NOT EXISTS (SELECT 1 FROM borrowers b
+                   WHERE b.user_id = l.user_id AND b.client_id = l.client_id) THEN 'client_id.not_found' END
+  FROM loans l
+  UNION ALL
+  SELECT 'ledger', x.txn_id, x.user_id,
+         coalesce(v.reject_reason, c.reject_reason)
+  FROM ledger x
+  JOIN ({checks.VALIDATE_LEDGER_ROWS_SQL}) v ON v.txn_id = x.txn_id
+  JOIN ({checks.CHECK_REFERENCES_SQL}) c ON c.txn_id = x.txn_id)
+WHERE reject_reason IS NOT NULL
+"""
+
+REFRESH_DASHBOARDS_SQL = f"""
+SELECT d.*, CAST(coalesce(w.n, 0) AS BIGINT) AS worklist_loans
+FROM ({analytics.DASHBOARD_SQL}) d
+LEFT JOIN (SELECT user_id, count(*) AS n FROM loans
+           WHERE status = 'active' AND due_date <= DATE '2025-06-30' GROUP BY user_id) w
+  ON w.user_id = d.user_id
+"""

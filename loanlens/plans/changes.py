@@ -695,3 +695,26 @@ FROM r
 
 
 INGEST_LEDGER_FEED_SQL = _ingest_sql()
+
+
+REMOVE_DOCUMENTS_SQL = """
+WITH r AS (SELECT DISTINCT seq, user_id, record_id AS client_id, body FROM record_changes
+           WHERE op = 'delete' AND target = 'attachment'),
+v AS (SELECT *, coalesce(json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT',
+                         false) AS parsed FROM r),
+p AS (SELECT user_id, client_id,
+             json_extract_string(CASE WHEN parsed THEN body END, '$.uuid') AS k,
+             TRY_CAST(json_extract_string(CASE WHEN parsed THEN body END, '$.position') AS INTEGER) AS pos
+      FROM v),
+e AS (SELECT b.user_id, b.client_id, u.i - 1 AS pos,
+             coalesce(b.documents[u.i].uuid, b.documents[u.i].name) AS key
+      FROM borrowers b, LATERAL (SELECT unnest(range(1, len(b.documents) + 1)) AS i) u
+      WHERE len(b.documents) > 0),
+hit AS (SELECT DISTINCT e.user_id, e.client_id, e.pos FROM e JOIN p
+        ON p.user_id = e.user_id AND p.client_id = e.client_id AND (p.pos = e.pos OR p.k = e.key)),
+g AS (SELECT e.user_id, e.client_id, count(h.pos) AS removed,
+             coalesce(list(e.key ORDER BY e.pos) FILTER (WHERE h.pos IS NULL), []) AS remaining
+      FROM e LEFT JOIN hit h ON h.user_id = e.user_id AND h.client_id = e.client_id AND h.pos = e.pos
+      GROUP BY 1, 2)
+SELECT client_id, CAST(removed AS INTEGER) AS removed, remaining AS remaining_keys FROM g WHERE removed > 0
+"""
