@@ -407,6 +407,19 @@ def _reason_with_unknown(rules, unknown: Column) -> Column:
 AMEND_FIELDS = {k: k for k in LOAN_EDIT_KEYS}
 
 
+def copy_amounts_to_ledger(ledger: DataFrame, changed_loans: DataFrame, now) -> DataFrame:
+    """Per-month profile amendment: every ledger row linked to a loan whose
+    amount changed takes the new amount (repayments included, as the
+    per-month application does)."""
+    right = changed_loans.select(F.col("user_id").alias("__a_user"), F.col("loan_id").alias("__a_loan"),
+                                 F.col("amount").alias("__a_amount"))
+    j = ledger.join(right, _same("loan_id", "__a_user", "__a_loan"), "left")
+    hit = F.col("__a_loan").isNotNull() & (F.col("amount") != F.col("__a_amount"))
+    return (j.withColumn("amount", F.when(hit, F.col("__a_amount")).otherwise(F.col("amount")))
+            .withColumn("updated_at", F.when(hit, _ts(now)).otherwise(F.col("updated_at")))
+            .select(*ledger.columns))
+
+
 # --- borrower and ledger record edits ------------------------------------------
 
 BORROWER_EDIT_KEYS = ("name", "email", "phone", "document", "address", "notes", "status")

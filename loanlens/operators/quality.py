@@ -94,13 +94,39 @@ def ledger_field_rules(type_="type", amount="amount", description="description",
     ]
 
 
-def validate_borrowers(borrowers: DataFrame) -> DataFrame:
-    rules = borrower_field_rules(status="status")
+def flat_borrower_rules() -> list[Rule]:
+    """Single-book profile: only the NOT NULL columns and their length limits."""
+    rules: list[Rule] = []
+    for field, limit in (("name", 255), ("document", 14), ("email", 255), ("phone", 20),
+                         ("address", None)):
+        c = F.col(field)
+        rules.append((c.isNull(), f"{field}.required"))
+        if limit:
+            rules.append((_length_outside(c, None, limit), f"{field}.length"))
+    return rules
+
+
+def validate_borrowers(borrowers: DataFrame, profile: str = "monthly") -> DataFrame:
+    """Per-month field rules and column limits, or the single-book profile's
+    NOT NULL and length limits."""
+    rules = borrower_field_rules(status="status") if profile == "monthly" else flat_borrower_rules()
     return borrowers.select("client_id", "user_id", first_failure(rules).alias("reject_reason"))
 
 
-def validate_ledger_rows(ledger: DataFrame) -> DataFrame:
-    return ledger.select("txn_id", "user_id", first_failure(ledger_field_rules()).alias("reject_reason"))
+def flat_ledger_rules() -> list[Rule]:
+    """Single-book profile: a type, an amount > 0, a description and a date."""
+    t, a = F.col("type"), F.col("amount")
+    return [
+        (t.isNull() | ~t.isin(*LEDGER_TYPES), "type.invalid"),
+        (a.isNull() | (a <= 0), "amount.positive"),
+        (F.col("description").isNull(), "description.required"),
+        (F.col("txn_date").isNull(), "txn_date.required"),
+    ]
+
+
+def validate_ledger_rows(ledger: DataFrame, profile: str = "monthly") -> DataFrame:
+    rules = ledger_field_rules() if profile == "monthly" else flat_ledger_rules()
+    return ledger.select("txn_id", "user_id", first_failure(rules).alias("reject_reason"))
 
 
 def loan_request_values(requests: DataFrame) -> DataFrame:

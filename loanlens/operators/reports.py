@@ -148,6 +148,26 @@ def lookup_loans(loans: DataFrame, borrowers: DataFrame, keys: DataFrame) -> Dat
     return joined.select(*LOAN_COLUMNS, "client")
 
 
+def lookup_borrowers(borrowers: DataFrame, keys: DataFrame) -> DataFrame:
+    """Borrowers named by (user_id, client_id) keys, each once."""
+    wanted = keys.select("user_id", "client_id").where(F.col("client_id").isNotNull())
+    return semi_on_tenant(borrowers, wanted, "client_id")
+
+
+def lookup_ledger(ledger: DataFrame, borrowers: DataFrame, loans: DataFrame,
+                  keys: DataFrame) -> DataFrame:
+    """Ledger rows named by (user_id, txn_id) keys, each once, with the linked
+    borrower (id, name, email, phone) and loan (id, amount, rate, start and
+    due dates) nested; NULL where the link names nothing of the tenant."""
+    wanted = keys.select("user_id", "txn_id").where(F.col("txn_id").isNotNull())
+    found = semi_on_tenant(ledger, wanted, "txn_id")
+    with_client = with_parent_struct(found, borrowers, "client_id", "client",
+                                     ["client_id", "name", "email", "phone"])
+    both = with_parent_struct(with_client, loans, "loan_id", "loan",
+                              ["loan_id", "amount", "interest_rate", "start_date", "due_date"])
+    return both.select(*LEDGER_COLUMNS, "client", "loan")
+
+
 def ledger_filter(type_=None, category=None, start=None, end=None) -> F.Column:
     """AND of whichever filters are given; '' or None means not given."""
     cond = F.lit(True)
@@ -271,6 +291,30 @@ def loan_register(loans: DataFrame, borrowers: DataFrame) -> DataFrame:
         status_label("status").alias("status_text"))
 
 
+# Header of the ledger CSV export, in the order of its columns.
+CSV_HEADER = ("Data", "Tipo", "Valor", "Descrição", "Categoria", "Cliente", "Empréstimo")
+
+
+def ledger_export_rows(ledger: DataFrame, borrowers: DataFrame, loans: DataFrame,
+                       start=None, end=None) -> DataFrame:
+    """Ledger rows of an inclusive date range, newest first, shaped for the CSV
+    export: date, 'Entrada' or 'Saída', amount with two places, description,
+    category, and the linked borrower's name and loan principal (empty when
+    unlinked)."""
+    picked = ledger.where(ledger_filter(None, None, start, end))
+    named = with_parent(picked, borrowers, "client_id", {"__client": "name"})
+    with_loan = with_parent(named, loans, "loan_id", {"__principal": "amount"})
+    cols = [
+        F.date_format("txn_date", "yyyy-MM-dd"),
+        F.when(F.col("type") == "income", F.lit("Entrada")).otherwise(F.lit("Saída")),
+        F.col("amount").cast("string"),
+        F.col("description"), F.col("category"), F.col("__client"),
+        F.col("__principal").cast("string"),
+    ]
+    return (with_loan.select(*[c.alias(h) for c, h in zip(cols, CSV_HEADER)], "txn_id")
+            .orderBy(F.col("Data").desc(), F.col("txn_id").desc()).drop("txn_id"))
+
+
 def cash_statement(ledger: DataFrame) -> DataFrame:
     """The ledger rendered for reading, newest entry first."""
     income = F.col("type") == "income"

@@ -177,3 +177,55 @@ LEFT JOIN (SELECT user_id, count(*) AS n FROM loans
            WHERE status = 'active' AND due_date <= DATE '2025-06-30' GROUP BY user_id) w
   ON w.user_id = d.user_id
 """
+
+
+def export_ledger_csv(spark: SparkSession, book_dir: str, start: str = "2025-01-01",
+                      end: str = "2025-06-30") -> DataFrame:
+    """Ledger rows of an inclusive date range as CSV with a header row, RFC 4180
+    quoting (a quote inside a field is doubled), amounts with two places and
+    empty fields for missing links; returns the rows read back from the files."""
+    book = read_book(spark, book_dir)
+    rows = reports.ledger_export_rows(book.ledger, book.borrowers, book.loans, start, end)
+    run = Run(spark, "export_ledger_csv", book_dir)
+    out = f"{run.run_dir}/ledger.csv"
+    csv = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False,
+           "ignoreTrailingWhiteSpace": False}
+    rows.write.mode("errorifexists").options(**csv).csv(out)
+    # NULL is written as an empty field and '' as a quoted "", so reading back
+    # gives the empty field a null marker of its own to keep the two apart.
+    return spark.read.schema(rows.schema).options(**csv, nullValue="\\N").csv(out)
+
+
+def lookup_ledger_entries(spark: SparkSession, book_dir: str) -> DataFrame:
+    """The ledger rows that the change batch names (edits and deletes of ledger
+    rows), each once, with their borrower and loan nested."""
+    book = read_book(spark, book_dir)
+    changes = read_table(spark, book_dir, "record_changes")
+    keys = (changes.where(F.col("target") == "ledger")
+            .select("user_id", F.col("record_id").alias("txn_id")))
+    return reports.lookup_ledger(book.ledger, book.borrowers, book.loans, keys)
+
+
+LOOKUP_LEDGER_ENTRIES_SQL = """
+SELECT x.*,
+       CASE WHEN b.client_id IS NULL THEN NULL ELSE {'client_id': b.client_id, 'name': b.name,
+            'email': b.email, 'phone': b.phone} END AS client,
+       CASE WHEN l.loan_id IS NULL THEN NULL ELSE {'loan_id': l.loan_id, 'amount': l.amount,
+            'interest_rate': l.interest_rate, 'start_date': l.start_date, 'due_date': l.due_date} END AS loan
+FROM ledger x
+LEFT JOIN borrowers b ON b.user_id = x.user_id AND b.client_id = x.client_id
+LEFT JOIN loans l ON l.user_id = x.user_id AND l.loan_id = x.loan_id
+WHERE EXISTS (SELECT 1 FROM record_changes c WHERE c.target = 'ledger' AND c.user_id = x.user_id
+              AND c.record_id = x.txn_id)
+"""
+
+EXPORT_LEDGER_CSV_SQL = """
+SELECT strftime(x.txn_date, '%Y-%m-%d') AS "Data",
+       CASE WHEN x.type = 'income' THEN 'Entrada' ELSE 'Saída' END AS "Tipo",
+       CAST(x.amount AS VARCHAR) AS "Valor", x.description AS "Descrição", x.category AS "Categoria",
+       b.name AS "Cliente", CAST(l.amount AS VARCHAR) AS "Empréstimo"
+FROM ledger x
+LEFT JOIN borrowers b ON b.user_id = x.user_id AND b.client_id = x.client_id
+LEFT JOIN loans l ON l.user_id = x.user_id AND l.loan_id = x.loan_id
+WHERE x.txn_date BETWEEN DATE '2025-01-01' AND DATE '2025-06-30'
+"""

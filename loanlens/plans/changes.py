@@ -137,6 +137,26 @@ def amend_loans(spark: SparkSession, book_dir: str, now: str = NOW) -> DataFrame
                           "due_date", "status", "notes")
 
 
+def amend_loans_monthly(spark: SparkSession, book_dir: str, now: str = NOW) -> DataFrame:
+    """Per-month profile loan edits: replace supplied terms in any status without
+    repricing, and copy a changed amount to every ledger row linked to the loan."""
+    book = read_book(spark, book_dir)
+    changes = read_table(spark, book_dir, "record_changes")
+    run = Run(spark, "amend_loans_monthly", book_dir)
+    judged = run.materialize(lifecycle.judge_loan_edits(changes, book.loans, book.borrowers))
+    all_loans, changed = lifecycle.apply_field_edits(book.loans, judged, lifecycle.AMEND_FIELDS, now,
+                                                     reprice=False)
+    run.write_table("loans", all_loans)
+    new_loans = run.read_table("loans")
+    changed = new_loans.join(judged.where(F.col("accepted")).select("user_id", "loan_id").distinct(),
+                             ["user_id", "loan_id"], "left_semi")
+    run.write_table("ledger", lifecycle.copy_amounts_to_ledger(book.ledger, changed, now))
+    _rejects(run, judged)
+    run.commit()
+    return changed.select("loan_id", "client_id", "amount", "interest_rate", "final_amount",
+                          "due_date", "status", "notes")
+
+
 def apply_record_updates(spark: SparkSession, book_dir: str, now: str = NOW) -> DataFrame:
     """Apply field edits to borrowers and ledger rows; later edits win."""
     book = read_book(spark, book_dir)
@@ -559,7 +579,7 @@ SELECT seq, user_id, record_id, reason IS NULL AS accepted, reason AS reject_rea
 
 INSERT_BORROWERS_SQL = _insert_sql()
 
-def _amend_sql() -> str:
+def _amend_sql(reprice: bool = True) -> str:
     return f"""
 WITH e AS (SELECT DISTINCT seq, user_id, record_id, body,
                   coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false) AS parsed
@@ -603,16 +623,18 @@ m AS (SELECT l.loan_id, coalesce(g.client, l.client_id) AS client_id,
              CAST(coalesce(g.amount, l.amount) AS DECIMAL(15,2)) AS amount,
              CAST(coalesce(g.rate, l.interest_rate) AS DECIMAL(5,2)) AS interest_rate,
              coalesce(g.due, l.due_date) AS due_date, coalesce(g.status, l.status) AS status,
-             coalesce(g.notes, l.notes) AS notes
+             coalesce(g.notes, l.notes) AS notes, l.final_amount AS stored_final
       FROM g JOIN loans l ON l.user_id = g.user_id AND l.loan_id = g.loan_id)
 SELECT loan_id, client_id, amount, interest_rate,
-       CAST(round(amount * (100 + interest_rate) * 0.01, 2) AS DECIMAL(15,2)) AS final_amount,
+       {"CAST(round(amount * (100 + interest_rate) * 0.01, 2) AS DECIMAL(15,2))" if reprice
+        else "stored_final"} AS final_amount,
        due_date, status, notes
 FROM m
 """
 
 
 AMEND_LOANS_SQL = _amend_sql()
+AMEND_LOANS_MONTHLY_SQL = _amend_sql(reprice=False)
 
 ATTACH_DOCUMENTS_SQL = """
 WITH u AS (SELECT DISTINCT * FROM uploads),

@@ -97,7 +97,8 @@ class Run:
         """Write the manifest (the completion marker) last.
 
         Tables in ``keep`` that the job did not change are listed with their
-        source paths, so the snapshot is a whole book.
+        source paths (and no row count, which would cost a scan), so the
+        snapshot is a whole book.
         """
         written = {name for name, _ in self.entries}
         source = table_paths(self.spark, self.source_dir)
@@ -107,11 +108,7 @@ class Run:
             rows.append((name, paths, n))
         for name in keep:
             if name not in written and name in source:
-                try:
-                    n = self.spark.read.schema(SCHEMAS[name]).parquet(*source[name]).count()
-                except AnalysisException:
-                    continue
-                rows.append((name, source[name], n))
+                rows.append((name, source[name], None))
         manifest = self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
         manifest.coalesce(1).write.mode("errorifexists").json(manifest_path(self.run_dir))
         return self.run_dir

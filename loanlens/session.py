@@ -10,8 +10,8 @@ from pyspark.sql import SparkSession
 
 # Session settings every job relies on: business dates and timestamps are
 # read and written in UTC, ANSI arithmetic makes decimal overflow an error
-# instead of a silent NULL, and AQE re-plans joins and coalesces shuffle
-# partitions from runtime statistics.
+# instead of a silent NULL, and AQE re-plans joins, splits skewed partitions
+# and coalesces small ones from runtime statistics.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -20,6 +20,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
+    # Streaming state (running sums per key, seen feed sequence numbers) lives
+    # in RocksDB on local disk, checkpointed to shared storage, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 OUTPUT_ROOT_KEY = "loanlens.output.root"

@@ -54,3 +54,25 @@ def read_book(spark: SparkSession, book_dir: str, with_tenants: bool = False) ->
         ledger=read_table(spark, book_dir, "ledger"),
         tenants=tenants,
     )
+
+
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """Bring a DataFrame of table ``name`` to its declared schema: columns it
+    lacks (such as the later loan columns) are added as NULL, and every column
+    is cast to its declared type, in declared order."""
+    from pyspark.sql import functions as F
+
+    schema = SCHEMAS[name]
+    present = set(df.columns)
+    return df.select(*[
+        (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in schema.fields])
+
+
+def for_tenant(book: Book, user_id: str) -> Book:
+    """One tenant's rows of every table of the book (a filter, not access control)."""
+    from pyspark.sql import functions as F
+
+    keep = F.col("user_id") == F.lit(user_id)
+    return Book(book.borrowers.where(keep), book.loans.where(keep), book.ledger.where(keep),
+                book.tenants.where(keep) if book.tenants is not None else None)
