@@ -6,6 +6,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# Rows whose link is NULL never match a parent, but an equi-join would still
+# hash them all to the partition of (user_id, NULL): one task per tenant for
+# every unlinked row.  Their join key is spread over this many negative
+# values instead; the join condition also requires a non-NULL key, so a
+# spread value can never match, whatever the parent ids are.
+NULL_KEY_SPREAD = 1024
+
+
+def link_key(df: DataFrame, key: str | Column) -> Column:
+    """Join key for a nullable link: the key itself, or for a NULL key a value
+    spread by the row's first column (its id), so unlinked rows are shuffled
+    evenly and deterministically."""
+    k = F.col(key) if isinstance(key, str) else key
+    spread = -1 - F.pmod(F.xxhash64(F.col(df.columns[0])), F.lit(NULL_KEY_SPREAD))
+    return F.when(k.isNull(), spread.cast("long")).otherwise(k.cast("long"))
+
+
+def tenant_link(df: DataFrame, key: str | Column, user: str, parent_key: str) -> Column:
+    """Join condition: same tenant and same key, NULL keys spread and never matching."""
+    k = F.col(key) if isinstance(key, str) else key
+    return (F.col("user_id") == F.col(user)) & (link_key(df, k) == F.col(parent_key)) & k.isNotNull()
+
+
 def with_parent(df: DataFrame, parent: DataFrame, key: str, fields: dict[str, str],
                 parent_key: str | None = None) -> DataFrame:
     """Left-join columns of ``parent`` onto ``df`` by (user_id, key).
@@ -17,11 +40,10 @@ def with_parent(df: DataFrame, parent: DataFrame, key: str, fields: dict[str, st
     pk = parent_key or key
     right = parent.select(
         F.col("user_id").alias("__p_user"),
-        F.col(pk).alias("__p_key"),
+        F.col(pk).cast("long").alias("__p_key"),
         *[F.col(src).alias(out) for out, src in fields.items()],
     )
-    cond = (F.col("user_id") == F.col("__p_user")) & (F.col(key) == F.col("__p_key"))
-    return df.join(right, cond, "left").drop("__p_user", "__p_key")
+    return df.join(right, tenant_link(df, key, "__p_user", "__p_key"), "left").drop("__p_user", "__p_key")
 
 
 def with_parent_struct(df: DataFrame, parent: DataFrame, key: str, name: str,
@@ -30,11 +52,10 @@ def with_parent_struct(df: DataFrame, parent: DataFrame, key: str, name: str,
     pk = parent_key or key
     right = parent.select(
         F.col("user_id").alias("__p_user"),
-        F.col(pk).alias("__p_key"),
+        F.col(pk).cast("long").alias("__p_key"),
         F.struct(*[F.col(f) for f in fields]).alias(name),
     )
-    cond = (F.col("user_id") == F.col("__p_user")) & (F.col(key) == F.col("__p_key"))
-    return df.join(right, cond, "left").drop("__p_user", "__p_key")
+    return df.join(right, tenant_link(df, key, "__p_user", "__p_key"), "left").drop("__p_user", "__p_key")
 
 
 def semi_on_tenant(df: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None,

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.parsing import parse_date, parse_integer, parse_number
 from loanlens.operators.common import dedupe_batch
-from loanlens.operators.quality import (WIDE, _length_outside, _missing, first_failure,
-                                        semi_flag)
+from loanlens.operators.quality import WIDE, _length_outside, _missing, semi_flag
 from loanlens.sources.json_body import FEED_KEYS, with_json_fields
 from loanlens.sources.schemas import LEDGER_TYPES, MONEY
 

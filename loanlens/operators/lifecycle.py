@@ -17,13 +17,13 @@ tenant holding a large share of a batch spreads over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlens.functions.money import flat_price, month_count, monthly_total, owed, signed_amount
 from loanlens.functions.parsing import parse_date, parse_integer, parse_number
-from loanlens.operators.common import dedupe_batch
+from loanlens.operators.common import dedupe_batch, tenant_link
 from loanlens.operators.feed import posting_id
 from loanlens.operators.funding import cash_after, fund_in_order
 from loanlens.operators.quality import (WIDE, borrower_field_rules, first_failure,
@@ -413,7 +413,7 @@ def copy_amounts_to_ledger(ledger: DataFrame, changed_loans: DataFrame, now) ->
     per-month application does)."""
     right = changed_loans.select(F.col("user_id").alias("__a_user"), F.col("loan_id").alias("__a_loan"),
                                  F.col("amount").alias("__a_amount"))
-    j = ledger.join(right, _same("loan_id", "__a_user", "__a_loan"), "left")
+    j = ledger.join(right, tenant_link(ledger, "loan_id", "__a_user", "__a_loan"), "left")
     hit = F.col("__a_loan").isNotNull() & (F.col("amount") != F.col("__a_amount"))
     return (j.withColumn("amount", F.when(hit, F.col("__a_amount")).otherwise(F.col("amount")))
             .withColumn("updated_at", F.when(hit, _ts(now)).otherwise(F.col("updated_at")))
@@ -771,8 +771,7 @@ def count_linked(judged: DataFrame, table: DataFrame, link: str, out: str) -> Da
 def unlink_clients(ledger: DataFrame, judged: DataFrame) -> DataFrame:
     """Ledger rows of deleted borrowers keep everything but their client link."""
     keys = accepted_keys(judged).withColumn("__unlink", F.lit(True))
-    j = ledger.join(keys, (F.col("user_id") == F.col("__d_user")) & (F.col("client_id") == F.col("__d_key")),
-                    "left")
+    j = ledger.join(keys, tenant_link(ledger, "client_id", "__d_user", "__d_key"), "left")
     return (j.withColumn("client_id", F.when(F.col("__unlink").isNotNull(), F.lit(None).cast("long"))
                          .otherwise(F.col("client_id")))
             .select(*ledger.columns))
@@ -780,8 +779,7 @@ def unlink_clients(ledger: DataFrame, judged: DataFrame) -> DataFrame:
 
 def drop_linked(table: DataFrame, judged: DataFrame, link: str) -> DataFrame:
     keys = accepted_keys(judged)
-    return table.join(keys, (F.col("user_id") == F.col("__d_user")) & (F.col(link) == F.col("__d_key")),
-                      "left_anti")
+    return table.join(keys, tenant_link(table, link, "__d_user", "__d_key"), "left_anti")
 
 
 # --- tenants ---------------------------------------------------------------------

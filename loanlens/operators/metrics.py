@@ -9,7 +9,6 @@ exchange carries one partial row per tenant and task.
 
 from __future__ import annotations
 
-import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window

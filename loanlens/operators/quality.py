@@ -13,12 +13,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanlens.functions.money import col
-from loanlens.functions.parsing import blank_to_null, is_number, parse_date, parse_number
-from loanlens.operators.common import dedupe_batch, semi_on_tenant
+from loanlens.functions.parsing import parse_date, parse_number
+from loanlens.operators.common import dedupe_batch, tenant_link
 from loanlens.sources.schemas import BORROWER_STATUSES, LEDGER_TYPES, LOAN_STATUSES
-from pyspark.sql import types as T
 
 Rule = tuple[Column, str]
 
@@ -218,10 +218,8 @@ def reference_rules(df: DataFrame, borrowers: DataFrame, loans: DataFrame) -> Da
                          F.lit(True).alias("__client_hit"))
     lo = loans.select(F.col("user_id").alias("__lb_user"), F.col("loan_id").alias("__lb_key"),
                       F.lit(True).alias("__loan_hit"))
-    out = (df.join(b, (F.col("user_id") == F.col("__cb_user")) & (F.col("client_id") == F.col("__cb_key")),
-                   "left")
-           .join(lo, (F.col("user_id") == F.col("__lb_user")) & (F.col("loan_id") == F.col("__lb_key")),
-                 "left"))
+    out = df.join(b, tenant_link(df, "client_id", "__cb_user", "__cb_key"), "left")
+    out = out.join(lo, tenant_link(out, "loan_id", "__lb_user", "__lb_key"), "left")
     return (out.withColumn("__client_ok", F.col("client_id").isNull() | F.col("__client_hit").isNotNull())
             .withColumn("__loan_ok", F.col("loan_id").isNull() | F.col("__loan_hit").isNotNull())
             .drop("__cb_user", "__cb_key", "__client_hit", "__lb_user", "__lb_key", "__loan_hit"))
@@ -272,10 +270,8 @@ def semi_flag(df: DataFrame, parent: DataFrame, key: str | Column, flag: str,
     """Adds boolean ``flag``: whether (user_id, key) names a row of ``parent``,
     which must be unique in ``parent_key`` (default: ``key``)."""
     pk = parent_key or key
-    right = parent.select(F.col("user_id").alias("__f_user"), F.col(pk).alias("__f_key"),
+    right = parent.select(F.col("user_id").alias("__f_user"), F.col(pk).cast("long").alias("__f_key"),
                           F.lit(True).alias("__f_hit"))
-    k = F.col(key) if isinstance(key, str) else key
-    cond = (F.col("user_id") == F.col("__f_user")) & (k == F.col("__f_key"))
-    return (df.join(right, cond, "left")
+    return (df.join(right, tenant_link(df, key, "__f_user", "__f_key"), "left")
             .withColumn(flag, F.col("__f_hit").isNotNull())
             .drop("__f_user", "__f_key", "__f_hit"))

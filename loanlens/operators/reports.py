@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.functions.money import flat_price, month_count, monthly_total, owed
+from loanlens.functions.money import month_count, monthly_total, owed
 from loanlens.functions.text import (MISSING_CLIENT, date_text, money_text, rate_text,
                                      status_label)
 from loanlens.operators.common import (newest_first, semi_on_tenant, with_parent,

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.operators import metrics, pricing, reports
+from loanlens.operators import metrics, pricing
 from loanlens.sources.tables import read_table
 
 AS_OF = "2025-06-30"
