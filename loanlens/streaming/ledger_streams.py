@@ -7,9 +7,11 @@ sum per tenant, or per tenant and month) for the life of the query.  State
 and progress live in the checkpoint folder, so a stopped query restarts
 where it left off without losing or double-counting rows.
 
-Sinks are idempotent: ``foreachBatch`` writes each micro-batch into a folder
-named by its batch id, overwriting it if a retried batch runs again, and
-readers take the newest value per key.
+Sinks are idempotent: ``foreachBatch`` writes each micro-batch's changed rows
+into a folder named by its batch id, and a versioned copy of the current
+state (the previous version with those keys replaced), overwriting both if a
+retried batch runs again.  Readers take the newest version, so reading the
+state costs its size, not the length of the stream's history.
 """
 
 from __future__ import annotations
@@ -58,19 +60,63 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
         f"{folder}/batch_id={batch_id}")
 
 
-def latest(spark: SparkSession, folder: str, keys: list[str], schema) -> DataFrame:
-    """The newest emitted row per key across all written batches."""
-    rows = spark.read.schema(schema.add("batch_id", "long")).parquet(folder)
-    cols = [c for c in schema.fieldNames() if c not in keys and c != "batch_id"]
-    picked = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("v"))
-    return picked.select(*keys, *[F.col("v").getField(c).alias(c) for c in cols])
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
 
 
-def start_updates(updates: DataFrame, out: str, checkpoint: str, available_now: bool = True,
-                  on_batch=None) -> StreamingQuery:
-    """Run a stateful aggregate in update mode into per-batch folders under ``out``."""
+def _versions(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame | None:
+    try:
+        return spark.read.schema(_with_batch(schema)).parquet(folder)
+    except AnalysisException:
+        return None
+
+
+def _newest_below(versions: DataFrame | None, batch_id: int) -> int | None:
+    """Id of the newest version older than ``batch_id`` (partition pruning
+    makes this a listing, not a scan)."""
+    if versions is None:
+        return None
+    row = versions.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()
+    return row[0] if row else None
+
+
+def merge_state(spark: SparkSession, out: str, keys: list[str], schema: T.StructType,
+                updates: DataFrame, batch_id: int) -> None:
+    """Write version ``batch_id`` of the current state: the previous version
+    with this batch's updated keys replaced.  Each batch costs the size of the
+    state, not of the whole history, and a retried batch rewrites its own
+    version from the same inputs."""
+    _write_batch(updates, f"{out}/updates", batch_id)
+    fresh = (spark.read.schema(_with_batch(schema)).parquet(f"{out}/updates/batch_id={batch_id}")
+             .select(*schema.fieldNames()))
+    versions = _versions(spark, f"{out}/current", schema)
+    prev = _newest_below(versions, batch_id)
+    if prev is None:
+        state = fresh
+    else:
+        old = versions.where(F.col("batch_id") == prev).select(*schema.fieldNames())
+        state = old.join(fresh.select(*keys), keys, "left_anti").unionByName(fresh)
+    _write_batch(state, f"{out}/current", batch_id)
+
+
+def current_state(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
+    """The newest version of the state written by ``merge_state``."""
+    versions = _versions(spark, f"{out}/current", schema)
+    if versions is None:
+        return spark.createDataFrame([], schema)
+    newest = versions.agg(F.max("batch_id").alias("__v"))
+    return (versions.join(F.broadcast(newest), F.col("batch_id") == F.col("__v"), "left_semi")
+            .select(*schema.fieldNames()))
+
+
+def start_updates(updates: DataFrame, out: str, keys: list[str], schema: T.StructType, checkpoint: str,
+                  available_now: bool = True, on_batch=None) -> StreamingQuery:
+    """Run a stateful aggregate in update mode; each micro-batch's changed rows
+    are merged into a versioned copy of the current state under ``out``."""
+    spark = updates.sparkSession
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, out, batch_id)
+        merge_state(spark, out, keys, schema, batch, batch_id)
         if on_batch is not None:
             on_batch(batch_id)
 
@@ -97,17 +143,17 @@ def run_cash_balance(spark: SparkSession, source: str, out: str, checkpoint: str
                      max_files: int | None = None) -> DataFrame:
     """Process everything available in ``source`` and return current balances."""
     q = start_updates(cash_balance_updates(read_stream(spark, source, "ledger", max_files)),
-                      f"{out}/balances", checkpoint)
+                      f"{out}/balances", ["user_id"], cash_balance_schema(), checkpoint)
     q.awaitTermination()
-    return latest(spark, f"{out}/balances", ["user_id"], cash_balance_schema())
+    return current_state(spark, f"{out}/balances", cash_balance_schema())
 
 
 def run_monthly_summary(spark: SparkSession, source: str, out: str, checkpoint: str,
                         max_files: int | None = None) -> DataFrame:
     q = start_updates(monthly_summary_updates(read_stream(spark, source, "ledger", max_files)),
-                      f"{out}/months", checkpoint)
+                      f"{out}/months", ["user_id", "month"], monthly_summary_schema(), checkpoint)
     q.awaitTermination()
-    return latest(spark, f"{out}/months", ["user_id", "month"], monthly_summary_schema())
+    return current_state(spark, f"{out}/months", monthly_summary_schema())
 
 
 def dashboard_from(balances: DataFrame, borrowers: DataFrame, loans: DataFrame) -> DataFrame:
@@ -130,14 +176,14 @@ def run_dashboard(spark: SparkSession, source: str, borrowers_path: str, loans_p
     balances_dir, boards_dir = f"{out}/balances", f"{out}/dashboard"
 
     def refresh(batch_id: int) -> None:
-        balances = latest(spark, balances_dir, ["user_id"], cash_balance_schema())
+        balances = current_state(spark, balances_dir, cash_balance_schema())
         borrowers = spark.read.schema(SCHEMAS["borrowers"]).parquet(borrowers_path)
         loans = spark.read.schema(SCHEMAS["loans"]).parquet(loans_path)
         board = dashboard_from(balances, borrowers, loans)
         board.write.mode("overwrite").parquet(f"{boards_dir}/version={batch_id}")
 
     q = start_updates(cash_balance_updates(read_stream(spark, source, "ledger", max_files)),
-                      balances_dir, checkpoint, on_batch=refresh)
+                      balances_dir, ["user_id"], cash_balance_schema(), checkpoint, on_batch=refresh)
     q.awaitTermination()
     return current_dashboard(spark, boards_dir)
 
