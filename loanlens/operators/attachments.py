@@ -87,7 +87,7 @@ def describe_uploads(uploads: DataFrame, base_url: str) -> DataFrame:
                                            for f in ATTACHMENT.fieldNames()])
 
 
-def judge_uploads(uploads: DataFrame, borrowers: DataFrame, base_url: str) -> DataFrame:
+def decide_uploads(uploads: DataFrame, borrowers: DataFrame, base_url: str) -> DataFrame:
     """Each upload in seq order: rejected when it names no borrower of its tenant
     or a uuid the borrower already holds (stored or appended by an earlier
     upload); accepted ones get their 0-based place in the resulting list.
@@ -109,11 +109,11 @@ def judge_uploads(uploads: DataFrame, borrowers: DataFrame, base_url: str) -> Da
             Window.partitionBy("user_id", "client_id", "uuid", candidate).orderBy("seq"))))
     reason = (F.when(~F.col("__found"), F.lit("client_id.not_found"))
               .when(F.col("__held").isNotNull() | (F.col("__nth") > 1), F.lit("uuid.duplicate")))
-    judged = ranked.withColumn("reject_reason", reason).withColumn(
+    decided = ranked.withColumn("reject_reason", reason).withColumn(
         "accepted", F.col("reject_reason").isNull())
     sizes = borrowers.select(F.col("user_id").alias("__z_user"), F.col("client_id").alias("__z_client"),
                              F.coalesce(F.size("documents"), F.lit(0)).alias("__stored_n"))
-    with_size = judged.join(sizes, (F.col("user_id") == F.col("__z_user"))
+    with_size = decided.join(sizes, (F.col("user_id") == F.col("__z_user"))
                             & (F.col("client_id") == F.col("__z_client")), "left")
     order = Window.partitionBy("user_id", "client_id", "accepted").orderBy("seq")
     pos = F.when(F.col("accepted"), (F.greatest(F.col("__stored_n"), F.lit(0))
@@ -122,10 +122,10 @@ def judge_uploads(uploads: DataFrame, borrowers: DataFrame, base_url: str) -> Da
                             pos.alias("position"), attachment_record(base_url).alias("record"))
 
 
-def apply_uploads(borrowers: DataFrame, judged: DataFrame, now) -> DataFrame:
+def apply_uploads(borrowers: DataFrame, decided: DataFrame, now) -> DataFrame:
     """Borrowers with accepted attachments appended in seq order; changed rows
     get ``updated_at = now``.  Stored elements and their times are kept."""
-    added = (judged.where(F.col("accepted"))
+    added = (decided.where(F.col("accepted"))
              .groupBy(F.col("user_id").alias("__a_user"), F.col("client_id").alias("__a_client"))
              .agg(F.array_sort(F.collect_list(F.struct("position", "record"))).alias("__new")))
     joined = borrowers.join(added, (F.col("user_id") == F.col("__a_user"))
@@ -139,7 +139,7 @@ def apply_uploads(borrowers: DataFrame, judged: DataFrame, now) -> DataFrame:
             .drop("__a_user", "__a_client", "__new"))
 
 
-def judge_removals(changes: DataFrame, borrowers: DataFrame) -> DataFrame:
+def decide_removals(changes: DataFrame, borrowers: DataFrame) -> DataFrame:
     """Attachment removal requests with the stored positions each one removes.
 
     Returns one row per request: ``seq``, ``user_id``, ``client_id``,
@@ -170,10 +170,10 @@ def judge_removals(changes: DataFrame, borrowers: DataFrame) -> DataFrame:
                           reason.alias("reject_reason"))
 
 
-def removal_summary(judged: DataFrame, borrowers: DataFrame) -> DataFrame:
+def removal_summary(decided: DataFrame, borrowers: DataFrame) -> DataFrame:
     """Per borrower with removed elements: the new list, how many were removed
     and the keys of the kept elements in stored order."""
-    removed = (judged.where(F.col("reject_reason").isNull())
+    removed = (decided.where(F.col("reject_reason").isNull())
                .select("user_id", "client_id", F.explode("removed_positions").alias("p"))
                .groupBy(F.col("user_id").alias("__r_user"), F.col("client_id").alias("__r_client"))
                .agg(F.collect_set("p").alias("__gone")))

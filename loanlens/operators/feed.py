@@ -103,13 +103,13 @@ def validate_feed(feed: DataFrame, borrowers: DataFrame, loans: DataFrame) -> Da
     linked = semi_flag(typed, borrowers, F.col("__client_id"), "__client_ok", "client_id")
     linked = semi_flag(linked, loans, F.col("__loan_id"), "__loan_ok", "loan_id")
     reason = feed_reason()
-    judged = linked.withColumn("reject_reason", reason)
+    decided = linked.withColumn("reject_reason", reason)
     ok = F.col("reject_reason").isNull()
 
     def keep(c: Column) -> Column:
         return F.when(ok, c)
 
-    return judged.select(
+    return decided.select(
         "seq", "user_id", ok.alias("accepted"), "reject_reason",
         keep(F.col("type")).alias("type"),
         keep(F.col("__amount")).alias("amount"),
@@ -125,9 +125,9 @@ INGEST_COLUMNS = ["seq", "user_id", "accepted", "reject_reason", "type", "amount
                   "category", "txn_date", "client_id", "loan_id"]
 
 
-def feed_postings(judged: DataFrame, responsible: str | None = None) -> DataFrame:
-    """Ledger rows for the accepted lines of a judged feed."""
-    acc = judged.where(F.col("accepted"))
+def feed_postings(decided: DataFrame, responsible: str | None = None) -> DataFrame:
+    """Ledger rows for the accepted lines of a decided feed."""
+    acc = decided.where(F.col("accepted"))
     return acc.select(
         posting_id("feed").alias("txn_id"), "user_id", "type", "amount", "description", "category",
         "txn_date", "client_id", "loan_id",

@@ -1,7 +1,7 @@
 """Batch life-cycle jobs: originations, payments, settlements,
 restructurings, amendments, record edits, inserts and deletes.
 
-Each job has two halves.  ``judge_*`` decides every batch row at once and
+Each job has two halves.  ``decide_*`` decides every batch row at once and
 returns one outcome row per ``seq`` (accepted, reject_reason and the values
 the apply step needs).  ``apply_*`` derives the changed tables from that
 outcome.  The plans layer writes the outcome once and applies from the
@@ -90,13 +90,13 @@ def ledger_rows(df: DataFrame, **values: Column) -> DataFrame:
 
 # --- origination ------------------------------------------------------------
 
-def judge_originations(requests: DataFrame, borrowers: DataFrame, loans: DataFrame,
+def decide_originations(requests: DataFrame, borrowers: DataFrame, loans: DataFrame,
                        ledger: DataFrame, profile: str) -> DataFrame:
     """Decide loan requests under the 'flat' or 'monthly' profile.
 
     Checks in order: the profile's field rules; loan_id.duplicate (stored,
     or on an earlier request passing the field rules); client_id.not_found;
-    and under 'flat' amount.insufficient_funds, judged in seq order per
+    and under 'flat' amount.insufficient_funds, decided in seq order per
     tenant against the cash left.
     """
     rules = flat_request_rules() if profile == "flat" else monthly_request_rules()
@@ -104,31 +104,31 @@ def judge_originations(requests: DataFrame, borrowers: DataFrame, loans: DataFra
     stored_ids = loans.select(F.col("loan_id").alias("__stored_id")).distinct()
     first_ok = (parsed.where(F.col("__field").isNull())
                 .groupBy(F.col("loan_id").alias("__fk")).agg(F.min("seq").alias("__first_seq")))
-    judged = (parsed.join(stored_ids, F.col("loan_id") == F.col("__stored_id"), "left")
+    decided = (parsed.join(stored_ids, F.col("loan_id") == F.col("__stored_id"), "left")
               .join(first_ok, F.col("loan_id") == F.col("__fk"), "left"))
-    judged = semi_flag(judged, borrowers, "client_id", "__client_ok")
+    decided = semi_flag(decided, borrowers, "client_id", "__client_ok")
     dup = F.col("__stored_id").isNotNull() | (F.col("__first_seq") < F.col("seq"))
     reason = (F.when(F.col("__field").isNotNull(), F.col("__field"))
               .when(dup, F.lit("loan_id.duplicate"))
               .when(~F.col("__client_ok"), F.lit("client_id.not_found")))
-    judged = judged.withColumn("reject_reason", reason).withColumn(
+    decided = decided.withColumn("reject_reason", reason).withColumn(
         "__amount_m", F.col("__amount").try_cast(MONEY)).withColumn(
         "__rate_r", F.col("__rate").try_cast(RATE))
     if profile == "flat":
-        candidates = judged.where(F.col("reject_reason").isNull()).select(
+        candidates = decided.where(F.col("reject_reason").isNull()).select(
             "user_id", "seq", F.col("__amount_m").alias("amount"))
         decisions = fund_in_order(candidates, opening_cash(ledger))
         d = decisions.select(F.col("user_id").alias("__d_user"), F.col("seq").alias("__d_seq"),
                              F.col("accepted").alias("__funded"))
-        judged = (judged.join(d, (F.col("user_id") == F.col("__d_user")) & (F.col("seq") == F.col("__d_seq")),
+        decided = (decided.join(d, (F.col("user_id") == F.col("__d_user")) & (F.col("seq") == F.col("__d_seq")),
                               "left")
                   .withColumn("reject_reason", F.when(F.col("reject_reason").isNotNull(), F.col("reject_reason"))
                               .when(~F.col("__funded"), F.lit("amount.insufficient_funds"))))
     ok = F.col("reject_reason").isNull()
     names = _borrower_names(borrowers)
-    judged = judged.join(names, _same("client_id", "__n_user", "__n_client"), "left")
+    decided = decided.join(names, _same("client_id", "__n_user", "__n_client"), "left")
     final = flat_price(F.col("__amount_m"), F.col("__rate_r")) if profile == "flat" else F.lit(None)
-    return judged.select(
+    return decided.select(
         "seq", "user_id", "loan_id", ok.alias("accepted"), "reject_reason",
         F.when(ok, final).cast(MONEY).alias("final_amount"),
         "client_id", F.col("__amount_m").alias("amount"), F.col("__rate_r").alias("interest_rate"),
@@ -136,9 +136,9 @@ def judge_originations(requests: DataFrame, borrowers: DataFrame, loans: DataFra
         "client_name")
 
 
-def apply_originations(judged: DataFrame, profile: str, now) -> tuple[DataFrame, DataFrame]:
-    """New loans and their disbursement postings from judged requests."""
-    acc = judged.where(F.col("accepted"))
+def apply_originations(decided: DataFrame, profile: str, now) -> tuple[DataFrame, DataFrame]:
+    """New loans and their disbursement postings from decided requests."""
+    acc = decided.where(F.col("accepted"))
     new_loans = acc.select(
         "loan_id", "user_id", "client_id", "amount", "interest_rate", "final_amount", "start_date",
         "due_date", F.lit(None).cast("date").alias("payment_date"),
@@ -177,7 +177,7 @@ def check_funding(requests: DataFrame, ledger: DataFrame) -> DataFrame:
 
 # --- payments and settlements -------------------------------------------------
 
-def judge_payments(payments: DataFrame, loans: DataFrame) -> DataFrame:
+def decide_payments(payments: DataFrame, loans: DataFrame) -> DataFrame:
     """Payments under the single-book profile, per loan in seq order.
 
     A payment is refused by the presence rules, an unknown loan, or a loan
@@ -211,11 +211,11 @@ def judge_payments(payments: DataFrame, loans: DataFrame) -> DataFrame:
         "payment_date", loan_owed.alias("owed"), F.col("loan_client_id").alias("client_id"))
 
 
-def apply_payments(judged: DataFrame, loans: DataFrame, borrowers: DataFrame, now
+def apply_payments(decided: DataFrame, loans: DataFrame, borrowers: DataFrame, now
                    ) -> tuple[DataFrame, DataFrame]:
     """Loans with the last accepted payment recorded (closed ones paid with
     payment_amount = owed), and one income posting per accepted payment."""
-    acc = judged.where(F.col("accepted"))
+    acc = decided.where(F.col("accepted"))
     last = (acc.groupBy(F.col("user_id").alias("__p_user"), F.col("loan_id").alias("__p_loan"))
             .agg(F.max_by(F.struct("posted_amount", "payment_date"), F.col("seq")).alias("__last"),
                  F.max(F.col("closes_loan").cast("int")).alias("__closed"),
@@ -241,7 +241,7 @@ def apply_payments(judged: DataFrame, loans: DataFrame, borrowers: DataFrame, no
     return new_loans, postings
 
 
-def judge_settlements(settlements: DataFrame, loans: DataFrame, profile: str, as_of) -> DataFrame:
+def decide_settlements(settlements: DataFrame, loans: DataFrame, profile: str, as_of) -> DataFrame:
     """Settlements in seq order: the first request naming an active loan
     settles it.  'flat' settles for what the loan owes on ``as_of``;
     'monthly' for the given amount, or the monthly-interest payoff on the
@@ -276,9 +276,9 @@ def judge_settlements(settlements: DataFrame, loans: DataFrame, profile: str, as
                     F.col("loan_client_id").alias("client_id"))
 
 
-def apply_settlements(judged: DataFrame, loans: DataFrame, borrowers: DataFrame, profile: str,
+def apply_settlements(decided: DataFrame, loans: DataFrame, borrowers: DataFrame, profile: str,
                       now) -> tuple[DataFrame, DataFrame]:
-    acc = judged.where(F.col("accepted"))
+    acc = decided.where(F.col("accepted"))
     right = acc.select(F.col("user_id").alias("__s_user"), F.col("loan_id").alias("__s_loan"),
                        F.col("settle_date").alias("__date"), F.col("settled_amount").alias("__amount"))
     j = loans.join(right, _same("loan_id", "__s_user", "__s_loan"), "left")
@@ -310,7 +310,7 @@ def apply_settlements(judged: DataFrame, loans: DataFrame, borrowers: DataFrame,
 
 # --- restructurings and amendments ---------------------------------------------
 
-def judge_restructurings(restructurings: DataFrame, loans: DataFrame) -> DataFrame:
+def decide_restructurings(restructurings: DataFrame, loans: DataFrame) -> DataFrame:
     r = dedupe_batch(restructurings)
     r = _with_loan(r, loans)
     status = F.col("status")
@@ -360,7 +360,7 @@ RESTRUCTURE_FIELDS = {"final_amount": "remaining_amount", "notes": "notes", "due
 LOAN_EDIT_KEYS = ("amount", "interest_rate", "due_date", "status", "client_id", "notes")
 
 
-def judge_loan_edits(changes: DataFrame, loans: DataFrame, borrowers: DataFrame) -> DataFrame:
+def decide_loan_edits(changes: DataFrame, loans: DataFrame, borrowers: DataFrame) -> DataFrame:
     """Loan edits (op 'update', target 'loan') under the single-book profile."""
     e = (dedupe_batch(changes).where((F.col("op") == "update") & (F.col("target") == "loan"))
          .withColumn("loan_id", F.col("record_id")))
@@ -438,21 +438,21 @@ def _held_by_other(df: DataFrame, borrowers: DataFrame, value: Column, field: st
     return j.withColumn(flag, F.coalesce(other, F.lit(False))).drop("__h_value", "__h_min", "__h_max")
 
 
-def judge_record_edits(changes: DataFrame, borrowers: DataFrame, ledger: DataFrame,
+def decide_record_edits(changes: DataFrame, borrowers: DataFrame, ledger: DataFrame,
                        loans: DataFrame) -> DataFrame:
     """Field edits (op 'update') of borrowers and ledger rows.
 
-    Edits of one record are judged in seq order, each on the record with the
+    Edits of one record are decided in seq order, each on the record with the
     earlier accepted edits merged.  Because an accepted edit leaves a record
     that passes every rule, the sequence collapses: until the first
-    acceptance an edit is judged on the stored record with its own fields
+    acceptance an edit is decided on the stored record with its own fields
     merged; after it, only its own fields can fail.  So the first accepted
     seq is a grouped minimum, and no per-record loop is needed.
     """
     base = dedupe_batch(changes).where((F.col("op") == "update")
                                        & F.col("target").isin("borrower", "ledger"))
-    b = _judge_borrower_edits(base.where(F.col("target") == "borrower"), borrowers)
-    x = _judge_ledger_edits(base.where(F.col("target") == "ledger"), ledger, borrowers, loans)
+    b = _decide_borrower_edits(base.where(F.col("target") == "borrower"), borrowers)
+    x = _decide_ledger_edits(base.where(F.col("target") == "ledger"), ledger, borrowers, loans)
     return b.unionByName(x)
 
 
@@ -475,12 +475,12 @@ def _collapse(e: DataFrame, rules_on: callable, unknown: Column, found: Column)
 
 
 def _pick(given: Column, new: Column, stored: Column, merged: bool) -> Column:
-    """The field value an edit is judged on; NULL-safe 'unchanged' when the
+    """The field value an edit is decided on; NULL-safe 'unchanged' when the
     record is already valid and the edit does not give the field."""
     return F.when(given, new).otherwise(stored if merged else F.lit(None))
 
 
-def _judge_borrower_edits(e: DataFrame, borrowers: DataFrame) -> DataFrame:
+def _decide_borrower_edits(e: DataFrame, borrowers: DataFrame) -> DataFrame:
     e = with_json_fields(e, BORROWER_EDIT_KEYS, prefix="b_")
     stored = borrowers.select(F.col("user_id").alias("__s_user"), F.col("client_id").alias("__s_key"),
                               F.lit(True).alias("__found"),
@@ -513,7 +513,7 @@ def _judge_borrower_edits(e: DataFrame, borrowers: DataFrame) -> DataFrame:
                     .alias("changes"))
 
 
-def _judge_ledger_edits(e: DataFrame, ledger: DataFrame, borrowers: DataFrame,
+def _decide_ledger_edits(e: DataFrame, ledger: DataFrame, borrowers: DataFrame,
                         loans: DataFrame) -> DataFrame:
     e = with_json_fields(e, LEDGER_EDIT_KEYS, prefix="b_")
     stored = ledger.select(F.col("user_id").alias("__s_user"), F.col("txn_id").alias("__s_key"),
@@ -567,11 +567,11 @@ def _judge_ledger_edits(e: DataFrame, ledger: DataFrame, borrowers: DataFrame,
                     changes.alias("changes"))
 
 
-def apply_record_edits(judged: DataFrame, borrowers: DataFrame, ledger: DataFrame, now
+def apply_record_edits(decided: DataFrame, borrowers: DataFrame, ledger: DataFrame, now
                        ) -> tuple[DataFrame, DataFrame]:
     """Borrowers and ledger rows with accepted edits merged (last value per
     field by seq wins); changed rows get ``updated_at = now``."""
-    acc = judged.where(F.col("accepted"))
+    acc = decided.where(F.col("accepted"))
     b_schema = ", ".join(f"{k} string" for k in BORROWER_EDIT_KEYS)
     b_edits = (acc.where(F.col("target") == "borrower")
                .select("user_id", F.col("record_id").alias("client_id"), "seq",
@@ -641,7 +641,7 @@ def check_unique_borrowers(changes: DataFrame, borrowers: DataFrame) -> DataFram
     return e.select("seq", "user_id", "record_id", reason.alias("reject_reason"))
 
 
-def judge_borrower_inserts(changes: DataFrame, borrowers: DataFrame) -> DataFrame:
+def decide_borrower_inserts(changes: DataFrame, borrowers: DataFrame) -> DataFrame:
     e = _insert_rows(changes)
     e = e.withColumn("__field", _field_reason())
     e = e.withColumn("__fields_ok", F.col("b_parsed") & F.col("__field").isNull())
@@ -671,8 +671,8 @@ def judge_borrower_inserts(changes: DataFrame, borrowers: DataFrame) -> DataFram
                     "reject_reason", *[F.col(f"b_{k}").alias(k) for k in BORROWER_INSERT_KEYS])
 
 
-def new_borrowers(judged: DataFrame, now) -> DataFrame:
-    acc = judged.where(F.col("accepted"))
+def new_borrowers(decided: DataFrame, now) -> DataFrame:
+    acc = decided.where(F.col("accepted"))
     return acc.select(
         F.col("record_id").alias("client_id"), "user_id", *BORROWER_INSERT_KEYS,
         F.lit("active").alias("status"), F.array().cast(T.ArrayType(ATTACHMENT)).alias("documents"),
@@ -695,7 +695,7 @@ def _first_per_record(df: DataFrame, eligible: Column) -> DataFrame:
     return j.withColumn("__first", F.coalesce(F.col("seq") == F.col("__q_first"), F.lit(False)))
 
 
-def judge_borrower_deletes(changes: DataFrame, borrowers: DataFrame, loans: DataFrame,
+def decide_borrower_deletes(changes: DataFrame, borrowers: DataFrame, loans: DataFrame,
                            guarded: bool) -> DataFrame:
     """Borrower deletions in seq order.  Guarded (per-month profile): refused
     while the borrower has loans (active ones reported first).  Cascading
@@ -721,7 +721,7 @@ def judge_borrower_deletes(changes: DataFrame, borrowers: DataFrame, loans: Data
                     F.when(ok, n_loans).otherwise(F.lit(0)).cast("long").alias("loans_deleted"))
 
 
-def judge_keyed_deletes(changes: DataFrame, table: DataFrame, target: str, key: str,
+def decide_keyed_deletes(changes: DataFrame, table: DataFrame, target: str, key: str,
                         refuse: list[tuple[Column, str]] | None = None) -> DataFrame:
     """Deletions of loans or ledger rows: the first request for an existing
     record that no ``refuse`` rule stops is accepted; later ones find nothing."""
@@ -744,41 +744,41 @@ def judge_keyed_deletes(changes: DataFrame, table: DataFrame, target: str, key:
                     "reject_reason")
 
 
-def accepted_keys(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("accepted")).select(F.col("user_id").alias("__d_user"),
+def accepted_keys(decided: DataFrame) -> DataFrame:
+    return decided.where(F.col("accepted")).select(F.col("user_id").alias("__d_user"),
                                                   F.col("record_id").alias("__d_key"))
 
 
-def without(table: DataFrame, judged: DataFrame, key: str) -> DataFrame:
+def without(table: DataFrame, decided: DataFrame, key: str) -> DataFrame:
     """``table`` minus the rows named by accepted requests (an anti join)."""
-    keys = accepted_keys(judged)
+    keys = accepted_keys(decided)
     return table.join(keys, (F.col("user_id") == F.col("__d_user")) & (F.col(key) == F.col("__d_key")),
                       "left_anti")
 
 
-def count_linked(judged: DataFrame, table: DataFrame, link: str, out: str) -> DataFrame:
+def count_linked(decided: DataFrame, table: DataFrame, link: str, out: str) -> DataFrame:
     """Adds ``out``: rows of ``table`` linked by ``link`` to each accepted request's record."""
     counts = (table.where(F.col(link).isNotNull())
               .groupBy(F.col("user_id").alias("__cl_user"), F.col(link).alias("__cl_key"))
               .agg(F.count(F.lit(1)).alias("__cl_n")))
-    j = judged.join(counts, (F.col("user_id") == F.col("__cl_user"))
+    j = decided.join(counts, (F.col("user_id") == F.col("__cl_user"))
                     & (F.col("record_id") == F.col("__cl_key")), "left")
     return (j.withColumn(out, F.when(F.col("accepted"), F.coalesce(F.col("__cl_n"), F.lit(0)))
                          .otherwise(F.lit(0)).cast("long"))
             .drop("__cl_user", "__cl_key", "__cl_n"))
 
 
-def unlink_clients(ledger: DataFrame, judged: DataFrame) -> DataFrame:
+def unlink_clients(ledger: DataFrame, decided: DataFrame) -> DataFrame:
     """Ledger rows of deleted borrowers keep everything but their client link."""
-    keys = accepted_keys(judged).withColumn("__unlink", F.lit(True))
+    keys = accepted_keys(decided).withColumn("__unlink", F.lit(True))
     j = ledger.join(keys, tenant_link(ledger, "client_id", "__d_user", "__d_key"), "left")
     return (j.withColumn("client_id", F.when(F.col("__unlink").isNotNull(), F.lit(None).cast("long"))
                          .otherwise(F.col("client_id")))
             .select(*ledger.columns))
 
 
-def drop_linked(table: DataFrame, judged: DataFrame, link: str) -> DataFrame:
-    keys = accepted_keys(judged)
+def drop_linked(table: DataFrame, decided: DataFrame, link: str) -> DataFrame:
+    keys = accepted_keys(decided)
     return table.join(keys, tenant_link(table, link, "__d_user", "__d_key"), "left_anti")
 
 

@@ -77,7 +77,7 @@ def due_date_repairs(loans: DataFrame, repair: bool = True) -> DataFrame:
 def preview_payments(payments: DataFrame, loans: DataFrame) -> DataFrame:
     """For each proposed payment on its own, what its loan would still owe.
 
-    Each payment is judged alone against the stored loan; a NULL amount counts
+    Each payment is decided alone against the stored loan; a NULL amount counts
     as 0 and a payment naming no loan of its tenant leaves 0.
     """
     pays = dedupe_batch(payments).select("seq", "user_id", "loan_id", "payment_amount")

@@ -72,10 +72,10 @@ def export_loans_json(spark: SparkSession, book_dir: str) -> DataFrame:
     rows = rows.select(*reports.LOAN_COLUMNS, "client")
     run = Run(spark, "export_loans_json", book_dir)
     out = run.path("loans_json")
-    (rows.write.mode("errorifexists").option("ignoreNullFields", "false")
-     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").option("dateFormat", "yyyy-MM-dd")
-     .json(out))
-    return spark.read.schema(rows.schema).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(out)
+    json = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "dateFormat": "yyyy-MM-dd",
+            "timeZone": "UTC"}
+    rows.write.mode("errorifexists").option("ignoreNullFields", "false").options(**json).json(out)
+    return spark.read.schema(rows.schema).options(**json).json(out)
 
 
 def validate_book(spark: SparkSession, book_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Every job follows the same plan:
 
 1. read the book and the batch with declared schemas;
-2. judge the batch (one outcome row per ``seq``) and materialize it once;
+2. decide the batch (one outcome row per ``seq``) and materialize it once;
 3. derive the changed tables from the written outcome;
 4. write them, plus rejects with reasons, into a fresh run folder;
 5. commit the manifest last (see ``snapshots``);
@@ -30,23 +30,23 @@ NOW = "2026-01-31T00:00:00Z"
 SETTLE_DATE = "2026-01-31"
 
 
-def _rejects(run: Run, judged: DataFrame) -> None:
-    run.write_side("rejects", judged.where(~F.col("accepted")))
+def _rejects(run: Run, decided: DataFrame) -> None:
+    run.write_side("rejects", decided.where(~F.col("accepted")))
 
 
 def originate_loans(spark: SparkSession, book_dir: str, profile: str, now: str = NOW) -> DataFrame:
     book = read_book(spark, book_dir)
     requests = read_table(spark, book_dir, "loan_requests")
     run = Run(spark, f"originate_loans_{profile}", book_dir)
-    judged = run.materialize(lifecycle.judge_originations(
+    decided = run.materialize(lifecycle.decide_originations(
         requests, book.borrowers, book.loans, book.ledger, profile))
-    new_loans, postings = lifecycle.apply_originations(judged, profile, now)
+    new_loans, postings = lifecycle.apply_originations(decided, profile, now)
     run.append_table("loans", new_loans)
     run.append_table("ledger", postings)
-    _rejects(run, judged)
+    _rejects(run, decided)
     run.commit()
     cols = ["seq", "user_id", "loan_id", "accepted", "reject_reason"]
-    return judged.select(*cols, "final_amount") if profile == "flat" else judged.select(*cols)
+    return decided.select(*cols, "final_amount") if profile == "flat" else decided.select(*cols)
 
 
 def originate_loans_flat(spark: SparkSession, book_dir: str, now: str = NOW) -> DataFrame:
@@ -64,13 +64,13 @@ def apply_loan_payments(spark: SparkSession, book_dir: str, now: str = NOW) -> D
     book = read_book(spark, book_dir)
     payments = read_table(spark, book_dir, "loan_payments")
     run = Run(spark, "apply_loan_payments", book_dir)
-    judged = run.materialize(lifecycle.judge_payments(payments, book.loans))
-    new_loans, postings = lifecycle.apply_payments(judged, book.loans, book.borrowers, now)
+    decided = run.materialize(lifecycle.decide_payments(payments, book.loans))
+    new_loans, postings = lifecycle.apply_payments(decided, book.loans, book.borrowers, now)
     run.write_table("loans", new_loans)
     run.append_table("ledger", postings)
-    _rejects(run, judged)
+    _rejects(run, decided)
     run.commit()
-    return judged.select("seq", "loan_id", "accepted", "reject_reason", "closes_loan", "posted_amount")
+    return decided.select("seq", "loan_id", "accepted", "reject_reason", "closes_loan", "posted_amount")
 
 
 def settle_loans(spark: SparkSession, book_dir: str, profile: str, as_of: str = SETTLE_DATE,
@@ -78,16 +78,16 @@ def settle_loans(spark: SparkSession, book_dir: str, profile: str, as_of: str =
     book = read_book(spark, book_dir)
     settlements = read_table(spark, book_dir, "settlements")
     run = Run(spark, f"settle_loans_{profile}", book_dir)
-    judged = run.materialize(lifecycle.judge_settlements(settlements, book.loans, profile, as_of))
-    new_loans, postings = lifecycle.apply_settlements(judged, book.loans, book.borrowers, profile, now)
+    decided = run.materialize(lifecycle.decide_settlements(settlements, book.loans, profile, as_of))
+    new_loans, postings = lifecycle.apply_settlements(decided, book.loans, book.borrowers, profile, now)
     run.write_table("loans", new_loans)
     run.append_table("ledger", postings)
-    _rejects(run, judged)
+    _rejects(run, decided)
     run.commit()
     if profile == "flat":
-        return judged.select("seq", "loan_id", "accepted", "reject_reason",
+        return decided.select("seq", "loan_id", "accepted", "reject_reason",
                              F.col("settled_amount").alias("posted_amount"))
-    return judged.select("seq", "loan_id", "accepted", "reject_reason", "settle_date", "settled_amount")
+    return decided.select("seq", "loan_id", "accepted", "reject_reason", "settle_date", "settled_amount")
 
 
 def settle_loans_flat(spark: SparkSession, book_dir: str, as_of: str = SETTLE_DATE,
@@ -102,17 +102,17 @@ def settle_loans_monthly(spark: SparkSession, book_dir: str, as_of: str = SETTLE
     return settle_loans(spark, book_dir, "monthly", as_of, now)
 
 
-def _edit_loans(spark: SparkSession, book_dir: str, job: str, judge, fields, reprice: bool,
+def _edit_loans(spark: SparkSession, book_dir: str, job: str, decide, fields, reprice: bool,
                 now: str) -> tuple[Run, DataFrame]:
     book = read_book(spark, book_dir)
     run = Run(spark, job, book_dir)
-    judged = run.materialize(judge(book))
-    all_loans, changed = lifecycle.apply_field_edits(book.loans, judged, fields, now, reprice)
+    decided = run.materialize(decide(book))
+    all_loans, changed = lifecycle.apply_field_edits(book.loans, decided, fields, now, reprice)
     run.write_table("loans", all_loans)
-    _rejects(run, judged)
+    _rejects(run, decided)
     run.commit()
     return run, run.read_table("loans").join(
-        judged.where(F.col("accepted")).select("user_id", "loan_id").distinct(),
+        decided.where(F.col("accepted")).select("user_id", "loan_id").distinct(),
         ["user_id", "loan_id"], "left_semi")
 
 
@@ -121,7 +121,7 @@ def restructure_loans(spark: SparkSession, book_dir: str, now: str = NOW) -> Dat
     restructurings = read_table(spark, book_dir, "restructurings")
     _, changed = _edit_loans(
         spark, book_dir, "restructure_loans",
-        lambda book: lifecycle.judge_restructurings(restructurings, book.loans),
+        lambda book: lifecycle.decide_restructurings(restructurings, book.loans),
         lifecycle.RESTRUCTURE_FIELDS, False, now)
     return changed.select("loan_id", "final_amount", "notes", "due_date", "interest_rate", "status")
 
@@ -131,7 +131,7 @@ def amend_loans(spark: SparkSession, book_dir: str, now: str = NOW) -> DataFrame
     changes = read_table(spark, book_dir, "record_changes")
     _, changed = _edit_loans(
         spark, book_dir, "amend_loans",
-        lambda book: lifecycle.judge_loan_edits(changes, book.loans, book.borrowers),
+        lambda book: lifecycle.decide_loan_edits(changes, book.loans, book.borrowers),
         lifecycle.AMEND_FIELDS, True, now)
     return changed.select("loan_id", "client_id", "amount", "interest_rate", "final_amount",
                           "due_date", "status", "notes")
@@ -143,15 +143,15 @@ def amend_loans_monthly(spark: SparkSession, book_dir: str, now: str = NOW) -> D
     book = read_book(spark, book_dir)
     changes = read_table(spark, book_dir, "record_changes")
     run = Run(spark, "amend_loans_monthly", book_dir)
-    judged = run.materialize(lifecycle.judge_loan_edits(changes, book.loans, book.borrowers))
-    all_loans, changed = lifecycle.apply_field_edits(book.loans, judged, lifecycle.AMEND_FIELDS, now,
+    decided = run.materialize(lifecycle.decide_loan_edits(changes, book.loans, book.borrowers))
+    all_loans, changed = lifecycle.apply_field_edits(book.loans, decided, lifecycle.AMEND_FIELDS, now,
                                                      reprice=False)
     run.write_table("loans", all_loans)
     new_loans = run.read_table("loans")
-    changed = new_loans.join(judged.where(F.col("accepted")).select("user_id", "loan_id").distinct(),
+    changed = new_loans.join(decided.where(F.col("accepted")).select("user_id", "loan_id").distinct(),
                              ["user_id", "loan_id"], "left_semi")
     run.write_table("ledger", lifecycle.copy_amounts_to_ledger(book.ledger, changed, now))
-    _rejects(run, judged)
+    _rejects(run, decided)
     run.commit()
     return changed.select("loan_id", "client_id", "amount", "interest_rate", "final_amount",
                           "due_date", "status", "notes")
@@ -162,13 +162,13 @@ def apply_record_updates(spark: SparkSession, book_dir: str, now: str = NOW) ->
     book = read_book(spark, book_dir)
     changes = read_table(spark, book_dir, "record_changes")
     run = Run(spark, "apply_record_updates", book_dir)
-    judged = run.materialize(lifecycle.judge_record_edits(changes, book.borrowers, book.ledger, book.loans))
-    new_b, new_x = lifecycle.apply_record_edits(judged, book.borrowers, book.ledger, now)
+    decided = run.materialize(lifecycle.decide_record_edits(changes, book.borrowers, book.ledger, book.loans))
+    new_b, new_x = lifecycle.apply_record_edits(decided, book.borrowers, book.ledger, now)
     run.write_table("borrowers", new_b)
     run.write_table("ledger", new_x)
-    _rejects(run, judged)
+    _rejects(run, decided)
     run.commit()
-    return judged.select("seq", "target", "record_id", "accepted", "reject_reason")
+    return decided.select("seq", "target", "record_id", "accepted", "reject_reason")
 
 
 def insert_borrowers(spark: SparkSession, book_dir: str, now: str = NOW) -> DataFrame:
@@ -176,11 +176,11 @@ def insert_borrowers(spark: SparkSession, book_dir: str, now: str = NOW) -> Data
     borrowers = read_table(spark, book_dir, "borrowers")
     changes = read_table(spark, book_dir, "record_changes")
     run = Run(spark, "insert_borrowers", book_dir)
-    judged = run.materialize(lifecycle.judge_borrower_inserts(changes, borrowers))
-    run.append_table("borrowers", lifecycle.new_borrowers(judged, now))
-    _rejects(run, judged)
+    decided = run.materialize(lifecycle.decide_borrower_inserts(changes, borrowers))
+    run.append_table("borrowers", lifecycle.new_borrowers(decided, now))
+    _rejects(run, decided)
     run.commit()
-    return judged.select("seq", "user_id", "record_id", "accepted", "reject_reason")
+    return decided.select("seq", "user_id", "record_id", "accepted", "reject_reason")
 
 
 def delete_borrowers_guarded(spark: SparkSession, book_dir: str) -> DataFrame:
@@ -188,14 +188,14 @@ def delete_borrowers_guarded(spark: SparkSession, book_dir: str) -> DataFrame:
     book = read_book(spark, book_dir)
     changes = read_table(spark, book_dir, "record_changes")
     run = Run(spark, "delete_borrowers_guarded", book_dir)
-    judged = lifecycle.judge_borrower_deletes(changes, book.borrowers, book.loans, guarded=True)
-    judged = run.materialize(lifecycle.count_linked(judged, book.ledger, "client_id",
+    decided = lifecycle.decide_borrower_deletes(changes, book.borrowers, book.loans, guarded=True)
+    decided = run.materialize(lifecycle.count_linked(decided, book.ledger, "client_id",
                                                     "ledger_rows_unlinked"))
-    run.write_table("borrowers", lifecycle.without(book.borrowers, judged, "client_id"))
-    run.write_table("ledger", lifecycle.unlink_clients(book.ledger, judged))
-    _rejects(run, judged)
+    run.write_table("borrowers", lifecycle.without(book.borrowers, decided, "client_id"))
+    run.write_table("ledger", lifecycle.unlink_clients(book.ledger, decided))
+    _rejects(run, decided)
     run.commit()
-    return judged.select("seq", "record_id", "accepted", "reject_reason", "ledger_rows_unlinked")
+    return decided.select("seq", "record_id", "accepted", "reject_reason", "ledger_rows_unlinked")
 
 
 def delete_borrowers_cascade(spark: SparkSession, book_dir: str) -> DataFrame:
@@ -203,13 +203,13 @@ def delete_borrowers_cascade(spark: SparkSession, book_dir: str) -> DataFrame:
     book = read_book(spark, book_dir)
     changes = read_table(spark, book_dir, "record_changes")
     run = Run(spark, "delete_borrowers_cascade", book_dir)
-    judged = run.materialize(lifecycle.judge_borrower_deletes(changes, book.borrowers, book.loans,
+    decided = run.materialize(lifecycle.decide_borrower_deletes(changes, book.borrowers, book.loans,
                                                               guarded=False))
-    run.write_table("borrowers", lifecycle.without(book.borrowers, judged, "client_id"))
-    run.write_table("loans", lifecycle.drop_linked(book.loans, judged, "client_id"))
-    _rejects(run, judged)
+    run.write_table("borrowers", lifecycle.without(book.borrowers, decided, "client_id"))
+    run.write_table("loans", lifecycle.drop_linked(book.loans, decided, "client_id"))
+    _rejects(run, decided)
     run.commit()
-    return judged.select("seq", "record_id", "accepted", "reject_reason", "loans_deleted")
+    return decided.select("seq", "record_id", "accepted", "reject_reason", "loans_deleted")
 
 
 def delete_loans_monthly(spark: SparkSession, book_dir: str) -> DataFrame:
@@ -217,15 +217,15 @@ def delete_loans_monthly(spark: SparkSession, book_dir: str) -> DataFrame:
     book = read_book(spark, book_dir)
     changes = read_table(spark, book_dir, "record_changes")
     run = Run(spark, "delete_loans_monthly", book_dir)
-    judged = lifecycle.judge_keyed_deletes(changes, book.loans, "loan", "loan_id",
+    decided = lifecycle.decide_keyed_deletes(changes, book.loans, "loan", "loan_id",
                                            [(F.col("status") == "active", "loan.active")])
-    judged = run.materialize(lifecycle.count_linked(judged, book.ledger, "loan_id",
+    decided = run.materialize(lifecycle.count_linked(decided, book.ledger, "loan_id",
                                                     "ledger_rows_deleted"))
-    run.write_table("loans", lifecycle.without(book.loans, judged, "loan_id"))
-    run.write_table("ledger", lifecycle.drop_linked(book.ledger, judged, "loan_id"))
-    _rejects(run, judged)
+    run.write_table("loans", lifecycle.without(book.loans, decided, "loan_id"))
+    run.write_table("ledger", lifecycle.drop_linked(book.ledger, decided, "loan_id"))
+    _rejects(run, decided)
     run.commit()
-    return judged.select("seq", "record_id", "accepted", "reject_reason", "ledger_rows_deleted")
+    return decided.select("seq", "record_id", "accepted", "reject_reason", "ledger_rows_deleted")
 
 
 def delete_loans_flat(spark: SparkSession, book_dir: str) -> DataFrame:
@@ -233,11 +233,11 @@ def delete_loans_flat(spark: SparkSession, book_dir: str) -> DataFrame:
     loans = read_table(spark, book_dir, "loans")
     changes = read_table(spark, book_dir, "record_changes")
     run = Run(spark, "delete_loans_flat", book_dir)
-    judged = run.materialize(lifecycle.judge_keyed_deletes(changes, loans, "loan", "loan_id"))
-    run.write_table("loans", lifecycle.without(loans, judged, "loan_id"))
-    _rejects(run, judged)
+    decided = run.materialize(lifecycle.decide_keyed_deletes(changes, loans, "loan", "loan_id"))
+    run.write_table("loans", lifecycle.without(loans, decided, "loan_id"))
+    _rejects(run, decided)
     run.commit()
-    return judged.select("seq", "record_id", "accepted", "reject_reason")
+    return decided.select("seq", "record_id", "accepted", "reject_reason")
 
 
 def delete_ledger_entries(spark: SparkSession, book_dir: str) -> DataFrame:
@@ -245,12 +245,12 @@ def delete_ledger_entries(spark: SparkSession, book_dir: str) -> DataFrame:
     ledger = read_table(spark, book_dir, "ledger")
     changes = read_table(spark, book_dir, "record_changes")
     run = Run(spark, "delete_ledger_entries", book_dir)
-    judged = run.materialize(lifecycle.judge_keyed_deletes(
+    decided = run.materialize(lifecycle.decide_keyed_deletes(
         changes, ledger, "ledger", "txn_id", [(F.col("loan_id").isNotNull(), "loan_linked")]))
-    run.write_table("ledger", lifecycle.without(ledger, judged, "txn_id"))
-    _rejects(run, judged)
+    run.write_table("ledger", lifecycle.without(ledger, decided, "txn_id"))
+    _rejects(run, decided)
     run.commit()
-    return judged.select("seq", "record_id", "accepted", "reject_reason")
+    return decided.select("seq", "record_id", "accepted", "reject_reason")
 
 
 def purge_tenants(spark: SparkSession, book_dir: str) -> DataFrame:
@@ -292,11 +292,11 @@ def attach_documents(spark: SparkSession, book_dir: str, base_url: str = FILES_B
     borrowers = read_table(spark, book_dir, "borrowers")
     uploads = read_table(spark, book_dir, "uploads")
     run = Run(spark, "attach_documents", book_dir)
-    judged = run.materialize(attachments.judge_uploads(uploads, borrowers, base_url))
-    run.write_table("borrowers", attachments.apply_uploads(borrowers, judged, now))
-    _rejects(run, judged)
+    decided = run.materialize(attachments.decide_uploads(uploads, borrowers, base_url))
+    run.write_table("borrowers", attachments.apply_uploads(borrowers, decided, now))
+    _rejects(run, decided)
     run.commit()
-    return judged.select("seq", "client_id", "accepted", "reject_reason", "position")
+    return decided.select("seq", "client_id", "accepted", "reject_reason", "position")
 
 
 def remove_documents(spark: SparkSession, book_dir: str, now: str = NOW) -> DataFrame:
@@ -304,10 +304,10 @@ def remove_documents(spark: SparkSession, book_dir: str, now: str = NOW) -> Data
     borrowers = read_table(spark, book_dir, "borrowers")
     changes = read_table(spark, book_dir, "record_changes")
     run = Run(spark, "remove_documents", book_dir)
-    judged = run.materialize(attachments.judge_removals(changes, borrowers), "requests")
-    summary = run.materialize(attachments.removal_summary(judged, borrowers), "outcome")
+    decided = run.materialize(attachments.decide_removals(changes, borrowers), "requests")
+    summary = run.materialize(attachments.removal_summary(decided, borrowers), "outcome")
     run.write_table("borrowers", attachments.apply_removals(borrowers, summary, now))
-    run.write_side("rejects", judged.where(F.col("reject_reason").isNotNull()))
+    run.write_side("rejects", decided.where(F.col("reject_reason").isNotNull()))
     run.commit()
     return summary.select("client_id", "removed", "remaining_keys")
 
@@ -327,12 +327,12 @@ def ingest_ledger_feed(spark: SparkSession, book_dir: str) -> DataFrame:
     book = read_book(spark, book_dir)
     feed = read_table(spark, book_dir, "ledger_feed")
     run = Run(spark, "ingest_ledger_feed", book_dir)
-    judged = run.materialize(validate_feed(feed, book.borrowers, book.loans))
-    postings = feed_postings(judged).join(book.ledger.select("txn_id"), "txn_id", "left_anti")
+    decided = run.materialize(validate_feed(feed, book.borrowers, book.loans))
+    postings = feed_postings(decided).join(book.ledger.select("txn_id"), "txn_id", "left_anti")
     run.append_table("ledger", postings)
-    run.write_side("quarantine", judged.where(~F.col("accepted")))
+    run.write_side("quarantine", decided.where(~F.col("accepted")))
     run.commit()
-    return judged.select(*INGEST_COLUMNS)
+    return decided.select(*INGEST_COLUMNS)
 
 
 _OWED = "(CASE WHEN l.final_amount IS NULL OR l.final_amount = 0 THEN l.amount ELSE l.final_amount END)"
@@ -504,7 +504,7 @@ FROM loans WHERE due_date IS NULL OR due_date <= start_date
 def _origination_sql(profile: str) -> str:
     rules = FLAT_REQUEST_RULES_SQL if profile == "flat" else MONTHLY_REQUEST_RULES_SQL
     recursive = "RECURSIVE " if profile == "flat" else ""
-    judged = f"""
+    decided = f"""
 WITH {recursive}v AS (SELECT *, {rules} AS field FROM {PARSED_REQUESTS_SQL}),
 f AS (SELECT v.*, min(CASE WHEN field IS NULL THEN seq END) OVER (PARTITION BY loan_id) AS first_ok,
              EXISTS (SELECT 1 FROM loans l WHERE l.loan_id = v.loan_id) AS stored,
@@ -515,10 +515,10 @@ j AS (SELECT *, CASE WHEN field IS NOT NULL THEN field
                      WHEN stored OR first_ok < seq THEN 'loan_id.duplicate'
                      WHEN NOT client_ok THEN 'client_id.not_found' END AS pre FROM f)"""
     if profile == "monthly":
-        return judged + """
+        return decided + """
 SELECT seq, user_id, loan_id, pre IS NULL AS accepted, pre AS reject_reason FROM j
 """
-    return judged + """,
+    return decided + """,
 c AS (SELECT user_id, sum(CASE WHEN type = 'income' THEN amount ELSE -amount END) AS cash
       FROM ledger GROUP BY user_id),
 q AS (SELECT user_id, seq, CAST(a AS DECIMAL(15,2)) AS a,

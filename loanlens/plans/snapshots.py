@@ -4,8 +4,8 @@ A job never overwrites what it read.  It writes into a fresh run folder
 under the output root (``loanlens.output.root``, else the shared
 ``spark.checkpoint.dir``):
 
-* ``outcome.parquet``  the judged batch, materialized once; everything else
-  the job writes is derived from this copy, so the judgement (joins, windows)
+* ``outcome.parquet``  the decided batch, materialized once; everything else
+  the job writes is derived from this copy, so the decision (joins, windows)
   runs once and its lineage is cut;
 * ``<table>.parquet``  each table the job changed;
 * ``rejects.parquet`` / ``quarantine.parquet``  refused input with reasons;

@@ -201,7 +201,7 @@ def run_feed_ingest(spark: SparkSession, source: str, borrowers_path: str, loans
 
     Redeliveries are dropped by streaming deduplication on ``seq`` with no
     watermark, so a line delivered again in any later batch, however late,
-    is ignored.  Each batch is judged against the borrowers and loans read at
+    is ignored.  Each batch is decided against the borrowers and loans read at
     that batch; accepted postings are appended to the ledger folder and
     rejects quarantined, both in folders named by the batch id.
     """
@@ -210,13 +210,13 @@ def run_feed_ingest(spark: SparkSession, source: str, borrowers_path: str, loans
     def sink(batch: DataFrame, batch_id: int) -> None:
         borrowers = spark.read.schema(SCHEMAS["borrowers"]).parquet(borrowers_path)
         loans = spark.read.schema(SCHEMAS["loans"]).parquet(loans_path)
-        judged = validate_feed(batch, borrowers, loans).persist()
-        feed_postings(judged).write.mode("overwrite").parquet(f"{out}/ledger/batch_id={batch_id}")
-        judged.where(~F.col("accepted")).select(*INGEST_COLUMNS, "body").write.mode("overwrite").parquet(
+        decided = validate_feed(batch, borrowers, loans).persist()
+        feed_postings(decided).write.mode("overwrite").parquet(f"{out}/ledger/batch_id={batch_id}")
+        decided.where(~F.col("accepted")).select(*INGEST_COLUMNS, "body").write.mode("overwrite").parquet(
             f"{out}/quarantine/batch_id={batch_id}")
-        judged.where(F.col("accepted")).select(*INGEST_COLUMNS).write.mode("overwrite").parquet(
+        decided.where(F.col("accepted")).select(*INGEST_COLUMNS).write.mode("overwrite").parquet(
             f"{out}/accepted/batch_id={batch_id}")
-        judged.unpersist()
+        decided.unpersist()
 
     q = (feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
          .trigger(availableNow=True).start())

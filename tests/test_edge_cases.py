@@ -138,12 +138,12 @@ def payment(seq, amount, kind="partial", loan_id=1):
 ])
 def test_payments_close_on_full_or_covering_amount(spark, batch, closes, accepted):
     loans = table(spark, "loans", [loan(final_amount="1050.00")])
-    judged = lifecycle.judge_payments(table(spark, "loan_payments", batch), loans).orderBy("seq").collect()
-    assert [r.closes_loan for r in judged] == closes
-    assert [r.accepted for r in judged] == accepted
+    decided = lifecycle.decide_payments(table(spark, "loan_payments", batch), loans).orderBy("seq").collect()
+    assert [r.closes_loan for r in decided] == closes
+    assert [r.accepted for r in decided] == accepted
     borrowers = table(spark, "borrowers", [{"client_id": 1, "user_id": "t1", "name": "Ana"}])
     new_loans, postings = lifecycle.apply_payments(
-        lifecycle.judge_payments(table(spark, "loan_payments", batch), loans), loans, borrowers,
+        lifecycle.decide_payments(table(spark, "loan_payments", batch), loans), loans, borrowers,
         "2026-01-31T00:00:00Z")
     row = new_loans.collect()[0]
     if any(closes):
@@ -159,7 +159,7 @@ def test_monthly_settlement_of_zero_uses_payoff(spark):
     settlements = table(spark, "settlements", [
         {"user_id": "t1", "seq": 1, "loan_id": 1, "payment_amount": "0", "payment_date": "2025-04-10"},
         {"user_id": "t1", "seq": 2, "loan_id": 1, "payment_amount": "5.00"}])
-    got = lifecycle.judge_settlements(settlements, loans, "monthly", "2026-01-31").orderBy("seq").collect()
+    got = lifecycle.decide_settlements(settlements, loans, "monthly", "2026-01-31").orderBy("seq").collect()
     assert (got[0].accepted, got[0].settled_amount) == (True, D("1150.00"))
     assert got[1].reject_reason == "loan_id.duplicate"
 
@@ -174,7 +174,7 @@ def test_guarded_delete_refuses_borrower_with_paid_loan(spark):
         {"user_id": "t1", "seq": 3, "op": "delete", "target": "borrower", "record_id": 2},
         {"user_id": "t2", "seq": 4, "op": "delete", "target": "borrower", "record_id": 1}])
     got = {r.seq: r.reject_reason for r in
-           lifecycle.judge_borrower_deletes(changes, borrowers, loans, guarded=True).collect()}
+           lifecycle.decide_borrower_deletes(changes, borrowers, loans, guarded=True).collect()}
     assert got == {1: "has_loans", 2: None, 3: "record_id.not_found", 4: "record_id.not_found"}
 
 

@@ -28,19 +28,19 @@ def test_record_edits_match_sequential_model(spark, data_root, scale):
             seen.add(r["seq"])
             edits.append(r)
     expected = record_edits(edits, _rows(folder, "borrowers"), _rows(folder, "ledger"), _rows(folder, "loans"))
-    judged = lifecycle.judge_record_edits(
+    decided = lifecycle.decide_record_edits(
         read_table(spark, folder, "record_changes"), read_table(spark, folder, "borrowers"),
         read_table(spark, folder, "ledger"), read_table(spark, folder, "loans"))
-    got = {r["seq"]: r["reject_reason"] for r in judged.select("seq", "reject_reason").collect()}
+    got = {r["seq"]: r["reject_reason"] for r in decided.select("seq", "reject_reason").collect()}
     assert set(got) == set(expected)
     wrong = {s: (got[s], expected[s]) for s in expected if got[s] != expected[s]}
     assert not wrong, list(wrong.items())[:10]
 
 
-def test_later_edit_is_judged_on_earlier_accepted_edit(spark):
+def test_later_edit_is_decided_on_earlier_accepted_edit(spark):
     # Made-up borrower and edits: the stored phone is invalid, so the first
     # edit (name only) fails on the phone; the second fixes the phone and is
-    # accepted; the third (name only) is then judged on a valid record.
+    # accepted; the third (name only) is then decided on a valid record.
     borrowers = spark.createDataFrame(
         [(1, "t1", "Ana Lima", "11122233344", "ana@example.com", "123", None, None, None, None, None, None)],
         SCHEMAS["borrowers"])
@@ -55,6 +55,6 @@ def test_later_edit_is_judged_on_earlier_accepted_edit(spark):
          ("t1", 6, "update", "borrower", 1, '{"name": "x", ', None)],
         SCHEMAS["record_changes"])
     got = {r["seq"]: r["reject_reason"] for r in
-           lifecycle.judge_record_edits(changes, borrowers, empty, loans).collect()}
+           lifecycle.decide_record_edits(changes, borrowers, empty, loans).collect()}
     assert got == {1: "phone.invalid", 2: None, 3: None, 4: "name.length", 5: "record_id.not_found",
                    6: "body.malformed"}
