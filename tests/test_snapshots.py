@@ -81,3 +81,15 @@ def test_tenant_extract_holds_only_that_tenant(spark, small_dir):
     busiest = (read_table(spark, small_dir, "ledger").groupBy("user_id").count()
                .orderBy(F.desc("count"), "user_id").first().user_id)
     assert ledger.first().user_id == busiest
+
+
+def test_old_loans_file_reads_with_late_columns_null(spark, tmp_path):
+    # A made-up loans file written before due_date, payment_date and
+    # payment_amount existed.
+    old = spark.createDataFrame([(1, "t1", 5, "2025-01-01")],
+                                "loan_id long, user_id string, client_id long, start_date string")
+    old = old.withColumn("start_date", F.col("start_date").cast("date"))
+    old.write.parquet(str(tmp_path / "loans.parquet"))
+    row = read_table(spark, str(tmp_path), "loans").collect()[0]
+    assert row.loan_id == 1 and row.due_date is None and row.payment_date is None
+    assert row.payment_amount is None and row.start_date.isoformat() == "2025-01-01"
