@@ -24,35 +24,23 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from loanlens.session import new_run_dir
 from loanlens.sources.schemas import SCHEMAS
-from loanlens.sources.tables import Book, table_path
-
-MANIFEST = "_manifest"
-MANIFEST_SCHEMA = "table string, paths array<string>, rows bigint"
-
-
-def manifest_path(run_dir: str) -> str:
-    return f"{run_dir.rstrip('/')}/{MANIFEST}"
-
+from loanlens.sources.tables import (MANIFEST_SCHEMA, Book, manifest_path, manifest_tables, read_table,
+                                     table_path)
 
 def table_paths(spark: SparkSession, book_dir: str) -> dict[str, list[str]]:
     """Paths making up each table of a book folder: from its manifest when it
     has one, else ``<book_dir>/<name>.parquet``."""
-    try:
-        rows = spark.read.schema(MANIFEST_SCHEMA).json(manifest_path(book_dir)).collect()
-    except AnalysisException:
-        rows = []
-    if rows:
-        return {r["table"]: list(r["paths"]) for r in rows}
+    listed = manifest_tables(spark, book_dir)
+    if listed:
+        return listed
     return {name: [table_path(book_dir, name)] for name in SCHEMAS}
 
 
 def read_snapshot_table(spark: SparkSession, book_dir: str, name: str) -> DataFrame:
-    paths = table_paths(spark, book_dir).get(name) or [table_path(book_dir, name)]
-    return spark.read.schema(SCHEMAS[name]).parquet(*paths)
+    return read_table(spark, book_dir, name)
 
 
 @dataclass
@@ -114,7 +102,11 @@ class Run:
         return self.run_dir
 
     def read_table(self, name: str) -> DataFrame:
-        return read_snapshot_table(self.spark, self.run_dir, name)
+        """A table of this run: from the manifest once committed, else the
+        version this run has written so far."""
+        if manifest_tables(self.spark, self.run_dir):
+            return read_table(self.spark, self.run_dir, name)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def manifest(self) -> DataFrame:
         return self.spark.read.schema(MANIFEST_SCHEMA).json(manifest_path(self.run_dir))

@@ -1,10 +1,12 @@
 """Readers for the book and the change batches.
 
 A table named ``name`` lives at ``<book_dir>/<name>.parquet`` (a file or a
-folder of part files, as Spark writes it).  Every read declares its schema,
-so scans prune columns and push filters down to Parquet, and a loans file
-written before ``due_date``/``payment_date``/``payment_amount`` existed reads
-with those columns as NULL.
+folder of part files, as Spark writes it).  A snapshot published by a job
+lists the paths of each of its tables in ``<book_dir>/_manifest`` instead;
+readers follow it, so any job can read another job's output.  Every read
+declares its schema, so scans prune columns and push filters down to
+Parquet, and a loans file written before ``due_date``/``payment_date``/
+``payment_amount`` existed reads with those columns as NULL.
 """
 
 from __future__ import annotations
@@ -12,18 +14,48 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from loanlens.sources.schemas import SCHEMAS
 
 
+MANIFEST = "_manifest"
+MANIFEST_SCHEMA = "table string, paths array<string>, rows bigint"
+# Committed snapshots never change, so a folder's manifest is read once.
+_manifests: dict[str, dict[str, list[str]]] = {}
+
+
 def table_path(book_dir: str, name: str) -> str:
     return f"{book_dir.rstrip('/')}/{name}.parquet"
 
 
+def manifest_path(book_dir: str) -> str:
+    return f"{book_dir.rstrip('/')}/{MANIFEST}"
+
+
+def manifest_tables(spark: SparkSession, book_dir: str) -> dict[str, list[str]]:
+    """Paths of each table listed in the folder's manifest; empty without one."""
+    key = book_dir.rstrip("/")
+    if key in _manifests:
+        return _manifests[key]
+    try:
+        rows = spark.read.schema(MANIFEST_SCHEMA).json(manifest_path(key)).collect()
+    except AnalysisException:
+        return {}
+    listed = {r["table"]: list(r["paths"]) for r in rows}
+    if listed:
+        _manifests[key] = listed
+    return listed
+
+
+def table_paths(spark: SparkSession, book_dir: str, name: str) -> list[str]:
+    return manifest_tables(spark, book_dir).get(name) or [table_path(book_dir, name)]
+
+
 def read_table(spark: SparkSession, book_dir: str, name: str) -> DataFrame:
-    """Read one table of a book or batch folder with its declared schema."""
+    """Read one table of a book, snapshot or batch folder with its declared schema."""
     schema = SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(book_dir, name))
+    return spark.read.schema(schema).parquet(*table_paths(spark, book_dir, name))
 
 
 @dataclass(frozen=True)

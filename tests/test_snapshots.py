@@ -93,3 +93,21 @@ def test_old_loans_file_reads_with_late_columns_null(spark, tmp_path):
     row = read_table(spark, str(tmp_path), "loans").collect()[0]
     assert row.loan_id == 1 and row.due_date is None and row.payment_date is None
     assert row.payment_amount is None and row.start_date.isoformat() == "2025-01-01"
+
+
+def test_jobs_chain_on_published_snapshots(spark, small_dir):
+    from loanlens.plans import analytics
+
+    before = {r.user_id: r.cash_balance for r in analytics.cash_balance(spark, small_dir).collect()}
+    accepted = changes.originate_loans_monthly(spark, small_dir).where("accepted")
+    run = _newest_run(spark, "originate_loans_monthly")
+    # The snapshot holds the appended loans and postings plus the untouched
+    # borrowers; the batch tables still come from the source folder.
+    after = {r.user_id: r.cash_balance for r in analytics.cash_balance(spark, run).collect()}
+    lent = {r.user_id: r.total for r in
+            accepted.join(read_table(spark, small_dir, "loan_requests"), ["seq", "user_id"])
+            .groupBy("user_id").agg(F.sum(F.regexp_extract("amount", r"^\s*(-?[0-9.]+)", 1)
+                                          .cast("decimal(15,2)")).alias("total")).collect()}
+    for user_id, total in lent.items():
+        assert after[user_id] - before.get(user_id, 0) == total
+    assert read_table(spark, run, "borrowers").count() == read_table(spark, small_dir, "borrowers").count()
