@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from loanlens.session import new_run_dir
 from loanlens.sources.schemas import SCHEMAS
 from loanlens.sources.tables import (MANIFEST_SCHEMA, Book, manifest_path, manifest_tables, read_table,
-                                     table_path)
+                                     remember_manifest, table_path)
 
 def table_paths(spark: SparkSession, book_dir: str) -> dict[str, list[str]]:
     """Paths making up each table of a book folder: from its manifest when it
@@ -52,6 +52,7 @@ class Run:
     source_dir: str
     run_dir: str = ""
     entries: list[tuple[str, list[str]]] = field(default_factory=list)
+    committed: bool = False
 
     def __post_init__(self):
         if not self.run_dir:
@@ -99,12 +100,14 @@ class Run:
                 rows.append((name, source[name], None))
         manifest = self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
         manifest.coalesce(1).write.mode("errorifexists").json(manifest_path(self.run_dir))
+        remember_manifest(self.run_dir, {name: paths for name, paths, _ in rows})
+        self.committed = True
         return self.run_dir
 
     def read_table(self, name: str) -> DataFrame:
         """A table of this run: from the manifest once committed, else the
         version this run has written so far."""
-        if manifest_tables(self.spark, self.run_dir):
+        if self.committed:
             return read_table(self.spark, self.run_dir, name)
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 

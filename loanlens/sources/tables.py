@@ -21,7 +21,9 @@ from loanlens.sources.schemas import SCHEMAS
 
 MANIFEST = "_manifest"
 MANIFEST_SCHEMA = "table string, paths array<string>, rows bigint"
-# Committed snapshots never change, so a folder's manifest is read once.
+# A committed snapshot never changes and a folder never gains a manifest after
+# it was first read (jobs commit into fresh folders and record their own), so
+# each folder is probed once per process.
 _manifests: dict[str, dict[str, list[str]]] = {}
 
 
@@ -36,16 +38,18 @@ def manifest_path(book_dir: str) -> str:
 def manifest_tables(spark: SparkSession, book_dir: str) -> dict[str, list[str]]:
     """Paths of each table listed in the folder's manifest; empty without one."""
     key = book_dir.rstrip("/")
-    if key in _manifests:
-        return _manifests[key]
-    try:
-        rows = spark.read.schema(MANIFEST_SCHEMA).json(manifest_path(key)).collect()
-    except AnalysisException:
-        return {}
-    listed = {r["table"]: list(r["paths"]) for r in rows}
-    if listed:
-        _manifests[key] = listed
-    return listed
+    if key not in _manifests:
+        try:
+            rows = spark.read.schema(MANIFEST_SCHEMA).json(manifest_path(key)).collect()
+        except AnalysisException:
+            rows = []
+        _manifests[key] = {r["table"]: list(r["paths"]) for r in rows}
+    return _manifests[key]
+
+
+def remember_manifest(book_dir: str, tables: dict[str, list[str]]) -> None:
+    """Record the manifest a job has just committed to ``book_dir``."""
+    _manifests[book_dir.rstrip("/")] = dict(tables)
 
 
 def table_paths(spark: SparkSession, book_dir: str, name: str) -> list[str]:
