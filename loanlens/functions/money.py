@@ -60,7 +60,3 @@ def monthly_total(amount: str | Column, rate: str | Column, months: Column) -> C
     """Simple interest per calendar month: amount * (1 + rate/100 * months), to the cent."""
     a, r = col(amount), col(rate)
     return F.round(a * (F.lit(100) + r * months) * hundredth(), 2).cast(MONEY)
-
-
-def round_money(expr: Column) -> Column:
-    return F.round(expr, 2).cast(MONEY)

@@ -312,3 +312,21 @@ def loan_ledger_reconciliation(loans: DataFrame, ledger: DataFrame) -> DataFrame
         (F.col("amount") - disbursed).cast("decimal(26,2)").alias("principal_gap"),
         (F.coalesce(F.col("payment_amount"), F.lit(0)) - repaid).cast("decimal(26,2)")
         .alias("payment_gap"))
+
+
+# Days-past-due buckets of the aging report, as (label, first day, last day).
+AGING_BUCKETS = (("1-30", 1, 30), ("31-60", 31, 60), ("61-90", 61, 90), ("90+", 91, None))
+
+
+def loan_aging(loans: DataFrame, as_of) -> DataFrame:
+    """Active loans per tenant by days past due on ``as_of``: 'current' (due on
+    or after ``as_of``), the buckets above, and 'no_due_date'; with the number
+    of loans and what they owe.  One partial aggregate per tenant and bucket."""
+    days = F.datediff(_date(as_of), F.col("due_date"))
+    bucket = F.when(F.col("due_date").isNull(), F.lit("no_due_date")).when(days <= 0, F.lit("current"))
+    for label, first, last in AGING_BUCKETS:
+        cond = days >= first if last is None else days.between(first, last)
+        bucket = bucket.when(cond, F.lit(label))
+    return (loans.where(_active())
+            .groupBy("user_id", bucket.alias("bucket"))
+            .agg(F.count(F.lit(1)).alias("loans"), money_sum(owed()).alias("owed")))

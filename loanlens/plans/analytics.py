@@ -377,3 +377,22 @@ SELECT l.loan_id, l.user_id, CAST(coalesce(p.n, 0) AS BIGINT) AS linked_rows,
        CAST(coalesce(l.payment_amount, 0) - coalesce(p.r, 0) AS DECIMAL(26,2)) AS payment_gap
 FROM loans l LEFT JOIN p ON p.user_id = l.user_id AND p.loan_id = l.loan_id
 """
+
+
+def loan_aging(spark: SparkSession, book_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Active loans and what they owe per tenant, by days past due on ``as_of``."""
+    (loans,) = _t(spark, book_dir, "loans")
+    return metrics.loan_aging(loans, as_of)
+
+
+LOAN_AGING_SQL = f"""
+SELECT user_id,
+       CASE WHEN due_date IS NULL THEN 'no_due_date'
+            WHEN DATE '2025-06-30' - due_date <= 0 THEN 'current'
+            WHEN DATE '2025-06-30' - due_date <= 30 THEN '1-30'
+            WHEN DATE '2025-06-30' - due_date <= 60 THEN '31-60'
+            WHEN DATE '2025-06-30' - due_date <= 90 THEN '61-90'
+            ELSE '90+' END AS bucket,
+       CAST(count(*) AS BIGINT) AS loans, CAST(sum({_OWED}) AS DECIMAL(25,2)) AS owed
+FROM loans WHERE status = 'active' GROUP BY 1, 2
+"""

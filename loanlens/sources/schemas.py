@@ -69,9 +69,6 @@ LOANS = _struct(
     ("updated_at", T.TimestampType()),
 )
 
-# Columns that older loan files lack; readers add them as NULL.
-LOAN_LATE_COLUMNS = ("due_date", "payment_date", "payment_amount")
-
 LEDGER = _struct(
     ("txn_id", T.LongType()),
     ("user_id", T.StringType()),

@@ -111,3 +111,28 @@ def test_jobs_chain_on_published_snapshots(spark, small_dir):
     for user_id, total in lent.items():
         assert after[user_id] - before.get(user_id, 0) == total
     assert read_table(spark, run, "borrowers").count() == read_table(spark, small_dir, "borrowers").count()
+
+
+def test_tenant_filter_and_whole_book_write(spark, small_dir):
+    from loanlens.plans.snapshots import write_book
+    from loanlens.sources.tables import for_tenant, read_book
+
+    book_ = read_book(spark, small_dir, with_tenants=True)
+    tenant = book_.ledger.first().user_id
+    one = for_tenant(book_, tenant)
+    run = write_book(spark, one, "tenant_copy", small_dir)
+    for name in ("borrowers", "loans", "ledger", "tenants"):
+        users = {r.user_id for r in read_table(spark, run.run_dir, name).select("user_id").distinct().collect()}
+        assert users <= {tenant}
+    assert read_table(spark, run.run_dir, "ledger").count() == book_.ledger.where(F.col("user_id") == tenant).count()
+
+
+def test_lookups_give_one_row_per_known_key(spark, small_dir):
+    from loanlens.operators import reports
+
+    borrowers = read_table(spark, small_dir, "borrowers")
+    some = borrowers.select("user_id", "client_id").limit(5)
+    keys = some.unionByName(some).unionByName(
+        spark.createDataFrame([("nobody", 1)], "user_id string, client_id long"))
+    found = reports.lookup_borrowers(borrowers, keys)
+    assert found.count() == 5
