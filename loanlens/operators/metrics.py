@@ -109,10 +109,8 @@ def table_counts(borrowers: DataFrame, loans: DataFrame, ledger: DataFrame) -> D
           for c in ("total_clients", "total_loans", "total_movements")])
 
 
-def _dashboard_parts(borrowers: DataFrame, loans: DataFrame, ledger: DataFrame,
-                     as_of=None) -> DataFrame:
-    """One partial row per tenant and table, merged by a second aggregate."""
-    cash = ledger.groupBy("user_id").agg(F.sum(signed_amount()).alias("cash_balance"))
+def book_parts(borrowers: DataFrame, loans: DataFrame, as_of=None) -> DataFrame:
+    """Per-tenant partial dashboard rows from the loans and borrowers tables."""
     o = owed()
     loan_aggs = [
         F.sum(F.when(_active(), o)).alias("total_receivable"),
@@ -127,37 +125,53 @@ def _dashboard_parts(borrowers: DataFrame, loans: DataFrame, ledger: DataFrame,
                          .alias("worklist_loans"))
     book = loans.groupBy("user_id").agg(*loan_aggs)
     clients = borrowers.groupBy("user_id").agg(F.count(F.lit(1)).alias("total_clients"))
-    return (cash.unionByName(book, allowMissingColumns=True)
-            .unionByName(clients, allowMissingColumns=True))
+    return book.unionByName(clients, allowMissingColumns=True)
 
 
-def dashboard(borrowers: DataFrame, loans: DataFrame, ledger: DataFrame, as_of=None) -> DataFrame:
-    """The lender's dashboard for every tenant in one job.
+def cash_parts(ledger: DataFrame) -> DataFrame:
+    """Per-tenant partial dashboard rows from the ledger."""
+    return ledger.groupBy("user_id").agg(F.sum(signed_amount()).alias("cash_balance"))
 
-    Cash balance, what active loans owe, borrower and loan counts, interest
-    received on paid loans and the mean active rate; 0 where there is nothing
-    to count.  With ``as_of``, also the number of loans on the collection
-    worklist (active and due on or before ``as_of``).
-    """
-    parts = _dashboard_parts(borrowers, loans, ledger, as_of)
 
+def combine_dashboard(parts: DataFrame, with_worklist: bool = False) -> DataFrame:
+    """Merge partial rows (any mix of ledger, loan and borrower parts) into one
+    dashboard row per tenant; 0 where a tenant has nothing to count."""
     def money(c):
         return F.coalesce(F.sum(c), zero_sum()).cast(MONEY_SUM).alias(c)
 
     def count(c):
         return F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
 
+    for c in ("cash_balance", "total_receivable", "total_loans", "interest_received", "__rate_sum",
+              "__rate_n", "total_clients") + (("worklist_loans",) if with_worklist else ()):
+        if c not in parts.columns:
+            parts = parts.withColumn(c, F.lit(None).cast("decimal(25,2)" if c in (
+                "cash_balance", "total_receivable", "interest_received", "__rate_sum") else "long"))
     aggs = [money("cash_balance"), money("total_receivable"), count("total_clients"),
             count("total_loans"), money("interest_received"),
             F.sum("__rate_sum").alias("__rate_sum"), F.coalesce(F.sum("__rate_n"), F.lit(0)).alias("__rate_n")]
     cols = ["user_id", "cash_balance", "total_receivable", "total_clients", "total_loans",
             "interest_received", _mean_active_rate().alias("average_active_rate")]
-    if as_of is not None:
+    if with_worklist:
         aggs.append(count("worklist_loans"))
         cols.append("worklist_loans")
     return parts.groupBy("user_id").agg(*aggs).select(*cols)
 
 
+def dashboard(borrowers: DataFrame, loans: DataFrame, ledger: DataFrame, as_of=None) -> DataFrame:
+    """The lender's dashboard for every tenant in one job.
+
+    Cash balance, what active loans owe, borrower and loan counts, interest
+    received on paid loans and the mean active rate; 0 where there is nothing
+    to count.  With ``as_of``, also the number of loans on the collection
+    worklist (active and due on or before ``as_of``).  Each table is folded to
+    one partial row per tenant before the rows are merged, so no table is
+    joined to another.
+    """
+    parts = cash_parts(ledger).unionByName(book_parts(borrowers, loans, as_of), allowMissingColumns=True)
+    return combine_dashboard(parts, with_worklist=as_of is not None)
+
+
 def dashboard_summary(borrowers: DataFrame, loans: DataFrame, ledger: DataFrame) -> DataFrame:
     """The stored dashboard view: ledger balance plus totals over loans that
     belong to an existing borrower, per tenant present in borrowers or ledger.

@@ -156,30 +156,40 @@ def run_monthly_summary(spark: SparkSession, source: str, out: str, checkpoint:
     return current_state(spark, f"{out}/months", monthly_summary_schema())
 
 
-def dashboard_from(balances: DataFrame, borrowers: DataFrame, loans: DataFrame) -> DataFrame:
-    """The dashboard with the cash balance taken from the streamed state.
-
-    The batch dashboard aggregates the ledger itself; here its place is taken
-    by the current balance per tenant, one row each, so each refresh reads the
-    (small) state instead of the whole ledger.
-    """
-    as_ledger = balances.select("user_id", F.lit("income").alias("type"),
-                                F.col("cash_balance").alias("amount"))
-    return metrics.dashboard(borrowers, loans, as_ledger)
+def dashboard_from(balances: DataFrame, static_parts: DataFrame) -> DataFrame:
+    """The dashboard with the cash balance taken from the streamed state and
+    every other measure from the pre-aggregated loans and borrowers."""
+    cash = balances.select("user_id", F.col("cash_balance").cast(MONEY_SUM).alias("cash_balance"))
+    return metrics.combine_dashboard(cash.unionByName(static_parts, allowMissingColumns=True))
 
 
 def run_dashboard(spark: SparkSession, source: str, borrowers_path: str, loans_path: str, out: str,
                   checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Stream the ledger; after each batch rebuild every tenant's dashboard from
-    the streamed balances and the current borrowers and loans (read as static
-    tables at each batch) and publish it as the newest dashboard version."""
+    the streamed balances and the current borrowers and loans, and publish it
+    as the newest dashboard version.
+
+    Borrowers and loans are read again at every batch, but they are only
+    re-aggregated when their file listing has changed: the per-tenant partial
+    rows are written once per listing, so a refresh costs the number of
+    tenants, not the size of the loan book.
+    """
     balances_dir, boards_dir = f"{out}/balances", f"{out}/dashboard"
+    static: dict[tuple, str] = {}
 
-    def refresh(batch_id: int) -> None:
-        balances = current_state(spark, balances_dir, cash_balance_schema())
+    def static_parts() -> DataFrame:
         borrowers = spark.read.schema(SCHEMAS["borrowers"]).parquet(borrowers_path)
         loans = spark.read.schema(SCHEMAS["loans"]).parquet(loans_path)
-        board = dashboard_from(balances, borrowers, loans)
+        listing = (tuple(sorted(borrowers.inputFiles())), tuple(sorted(loans.inputFiles())))
+        if listing not in static:
+            folder = f"{out}/book_parts/v{len(static)}"
+            metrics.book_parts(borrowers, loans).write.mode("overwrite").parquet(folder)
+            static[listing] = folder
+        return spark.read.parquet(static[listing])
+
+    def refresh(batch_id: int) -> None:
+        balances = current_state(spark, balances_dir, cash_balance_schema())
+        board = dashboard_from(balances, static_parts())
         board.write.mode("overwrite").parquet(f"{boards_dir}/version={batch_id}")
 
     q = start_updates(cash_balance_updates(read_stream(spark, source, "ledger", max_files)),
