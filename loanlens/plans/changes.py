@@ -9,6 +9,9 @@ Every job follows the same plan:
 5. commit the manifest last (see ``snapshots``);
 6. return the outcome, read back from the run folder.
 
+The change batch is read from ``batch_dir`` when given, else from
+``book_dir``; a published snapshot is itself a book folder, so jobs chain.
+
 ``now`` stamps created and updated rows; ``as_of`` is the business date
 used where the job needs one.
 """
@@ -34,9 +37,10 @@ def _rejects(run: Run, decided: DataFrame) -> None:
     run.write_side("rejects", decided.where(~F.col("accepted")))
 
 
-def originate_loans(spark: SparkSession, book_dir: str, profile: str, now: str = NOW) -> DataFrame:
+def originate_loans(spark: SparkSession, book_dir: str, profile: str, now: str = NOW,
+                    batch_dir: str | None = None) -> DataFrame:
     book = read_book(spark, book_dir)
-    requests = read_table(spark, book_dir, "loan_requests")
+    requests = read_table(spark, batch_dir or book_dir, "loan_requests")
     run = Run(spark, f"originate_loans_{profile}", book_dir)
     decided = run.materialize(lifecycle.decide_originations(
         requests, book.borrowers, book.loans, book.ledger, profile))
@@ -49,20 +53,23 @@ def originate_loans(spark: SparkSession, book_dir: str, profile: str, now: str =
     return decided.select(*cols, "final_amount") if profile == "flat" else decided.select(*cols)
 
 
-def originate_loans_flat(spark: SparkSession, book_dir: str, now: str = NOW) -> DataFrame:
+def originate_loans_flat(spark: SparkSession, book_dir: str, now: str = NOW,
+                         batch_dir: str | None = None) -> DataFrame:
     """Validate, check the borrower and the cash left, price once, post each
     disbursement as an expense."""
-    return originate_loans(spark, book_dir, "flat", now)
+    return originate_loans(spark, book_dir, "flat", now, batch_dir)
 
 
-def originate_loans_monthly(spark: SparkSession, book_dir: str, now: str = NOW) -> DataFrame:
+def originate_loans_monthly(spark: SparkSession, book_dir: str, now: str = NOW,
+                            batch_dir: str | None = None) -> DataFrame:
     """Validate, check the borrower, post each principal as a linked income."""
-    return originate_loans(spark, book_dir, "monthly", now)
+    return originate_loans(spark, book_dir, "monthly", now, batch_dir)
 
 
-def apply_loan_payments(spark: SparkSession, book_dir: str, now: str = NOW) -> DataFrame:
+def apply_loan_payments(spark: SparkSession, book_dir: str, now: str = NOW,
+                        batch_dir: str | None = None) -> DataFrame:
     book = read_book(spark, book_dir)
-    payments = read_table(spark, book_dir, "loan_payments")
+    payments = read_table(spark, batch_dir or book_dir, "loan_payments")
     run = Run(spark, "apply_loan_payments", book_dir)
     decided = run.materialize(lifecycle.decide_payments(payments, book.loans))
     new_loans, postings = lifecycle.apply_payments(decided, book.loans, book.borrowers, now)
@@ -74,9 +81,9 @@ def apply_loan_payments(spark: SparkSession, book_dir: str, now: str = NOW) -> D
 
 
 def settle_loans(spark: SparkSession, book_dir: str, profile: str, as_of: str = SETTLE_DATE,
-                 now: str = NOW) -> DataFrame:
+                 now: str = NOW, batch_dir: str | None = None) -> DataFrame:
     book = read_book(spark, book_dir)
-    settlements = read_table(spark, book_dir, "settlements")
+    settlements = read_table(spark, batch_dir or book_dir, "settlements")
     run = Run(spark, f"settle_loans_{profile}", book_dir)
     decided = run.materialize(lifecycle.decide_settlements(settlements, book.loans, profile, as_of))
     new_loans, postings = lifecycle.apply_settlements(decided, book.loans, book.borrowers, profile, now)
@@ -91,15 +98,15 @@ def settle_loans(spark: SparkSession, book_dir: str, profile: str, as_of: str =
 
 
 def settle_loans_flat(spark: SparkSession, book_dir: str, as_of: str = SETTLE_DATE,
-                      now: str = NOW) -> DataFrame:
+                      now: str = NOW, batch_dir: str | None = None) -> DataFrame:
     """Mark active loans paid and post what each owes as income."""
-    return settle_loans(spark, book_dir, "flat", as_of, now)
+    return settle_loans(spark, book_dir, "flat", as_of, now, batch_dir)
 
 
 def settle_loans_monthly(spark: SparkSession, book_dir: str, as_of: str = SETTLE_DATE,
-                         now: str = NOW) -> DataFrame:
+                         now: str = NOW, batch_dir: str | None = None) -> DataFrame:
     """Settle for the given sum or the monthly-interest payoff; post a linked expense."""
-    return settle_loans(spark, book_dir, "monthly", as_of, now)
+    return settle_loans(spark, book_dir, "monthly", as_of, now, batch_dir)
 
 
 def _edit_loans(spark: SparkSession, book_dir: str, job: str, decide, fields, reprice: bool,
@@ -116,9 +123,10 @@ def _edit_loans(spark: SparkSession, book_dir: str, job: str, decide, fields, re
         ["user_id", "loan_id"], "left_semi")
 
 
-def restructure_loans(spark: SparkSession, book_dir: str, now: str = NOW) -> DataFrame:
+def restructure_loans(spark: SparkSession, book_dir: str, now: str = NOW,
+                      batch_dir: str | None = None) -> DataFrame:
     """Replace what is owed and the notes; change due date, rate and status when given."""
-    restructurings = read_table(spark, book_dir, "restructurings")
+    restructurings = read_table(spark, batch_dir or book_dir, "restructurings")
     _, changed = _edit_loans(
         spark, book_dir, "restructure_loans",
         lambda book: lifecycle.decide_restructurings(restructurings, book.loans),
@@ -126,9 +134,10 @@ def restructure_loans(spark: SparkSession, book_dir: str, now: str = NOW) -> Dat
     return changed.select("loan_id", "final_amount", "notes", "due_date", "interest_rate", "status")
 
 
-def amend_loans(spark: SparkSession, book_dir: str, now: str = NOW) -> DataFrame:
+def amend_loans(spark: SparkSession, book_dir: str, now: str = NOW,
+                batch_dir: str | None = None) -> DataFrame:
     """Replace supplied loan terms in any status and reprice once; the ledger is untouched."""
-    changes = read_table(spark, book_dir, "record_changes")
+    changes = read_table(spark, batch_dir or book_dir, "record_changes")
     _, changed = _edit_loans(
         spark, book_dir, "amend_loans",
         lambda book: lifecycle.decide_loan_edits(changes, book.loans, book.borrowers),
@@ -137,11 +146,12 @@ def amend_loans(spark: SparkSession, book_dir: str, now: str = NOW) -> DataFrame
                           "due_date", "status", "notes")
 
 
-def amend_loans_monthly(spark: SparkSession, book_dir: str, now: str = NOW) -> DataFrame:
+def amend_loans_monthly(spark: SparkSession, book_dir: str, now: str = NOW,
+                        batch_dir: str | None = None) -> DataFrame:
     """Per-month profile loan edits: replace supplied terms in any status without
     repricing, and copy a changed amount to every ledger row linked to the loan."""
     book = read_book(spark, book_dir)
-    changes = read_table(spark, book_dir, "record_changes")
+    changes = read_table(spark, batch_dir or book_dir, "record_changes")
     run = Run(spark, "amend_loans_monthly", book_dir)
     decided = run.materialize(lifecycle.decide_loan_edits(changes, book.loans, book.borrowers))
     all_loans, changed = lifecycle.apply_field_edits(book.loans, decided, lifecycle.AMEND_FIELDS, now,
@@ -157,10 +167,11 @@ def amend_loans_monthly(spark: SparkSession, book_dir: str, now: str = NOW) -> D
                           "due_date", "status", "notes")
 
 
-def apply_record_updates(spark: SparkSession, book_dir: str, now: str = NOW) -> DataFrame:
+def apply_record_updates(spark: SparkSession, book_dir: str, now: str = NOW,
+                         batch_dir: str | None = None) -> DataFrame:
     """Apply field edits to borrowers and ledger rows; later edits win."""
     book = read_book(spark, book_dir)
-    changes = read_table(spark, book_dir, "record_changes")
+    changes = read_table(spark, batch_dir or book_dir, "record_changes")
     run = Run(spark, "apply_record_updates", book_dir)
     decided = run.materialize(lifecycle.decide_record_edits(changes, book.borrowers, book.ledger, book.loans))
     new_b, new_x = lifecycle.apply_record_edits(decided, book.borrowers, book.ledger, now)
@@ -171,10 +182,11 @@ def apply_record_updates(spark: SparkSession, book_dir: str, now: str = NOW) ->
     return decided.select("seq", "target", "record_id", "accepted", "reject_reason")
 
 
-def insert_borrowers(spark: SparkSession, book_dir: str, now: str = NOW) -> DataFrame:
+def insert_borrowers(spark: SparkSession, book_dir: str, now: str = NOW,
+                     batch_dir: str | None = None) -> DataFrame:
     """Add new borrowers after field checks and uniqueness of document and e-mail."""
     borrowers = read_table(spark, book_dir, "borrowers")
-    changes = read_table(spark, book_dir, "record_changes")
+    changes = read_table(spark, batch_dir or book_dir, "record_changes")
     run = Run(spark, "insert_borrowers", book_dir)
     decided = run.materialize(lifecycle.decide_borrower_inserts(changes, borrowers))
     run.append_table("borrowers", lifecycle.new_borrowers(decided, now))
@@ -183,10 +195,11 @@ def insert_borrowers(spark: SparkSession, book_dir: str, now: str = NOW) -> Data
     return decided.select("seq", "user_id", "record_id", "accepted", "reject_reason")
 
 
-def delete_borrowers_guarded(spark: SparkSession, book_dir: str) -> DataFrame:
+def delete_borrowers_guarded(spark: SparkSession, book_dir: str,
+                             batch_dir: str | None = None) -> DataFrame:
     """Refuse borrowers with loans; delete the rest and unlink their ledger rows."""
     book = read_book(spark, book_dir)
-    changes = read_table(spark, book_dir, "record_changes")
+    changes = read_table(spark, batch_dir or book_dir, "record_changes")
     run = Run(spark, "delete_borrowers_guarded", book_dir)
     decided = lifecycle.decide_borrower_deletes(changes, book.borrowers, book.loans, guarded=True)
     decided = run.materialize(lifecycle.count_linked(decided, book.ledger, "client_id",
@@ -198,10 +211,11 @@ def delete_borrowers_guarded(spark: SparkSession, book_dir: str) -> DataFrame:
     return decided.select("seq", "record_id", "accepted", "reject_reason", "ledger_rows_unlinked")
 
 
-def delete_borrowers_cascade(spark: SparkSession, book_dir: str) -> DataFrame:
+def delete_borrowers_cascade(spark: SparkSession, book_dir: str,
+                             batch_dir: str | None = None) -> DataFrame:
     """Delete borrowers with all their loans; the ledger stays as it is."""
     book = read_book(spark, book_dir)
-    changes = read_table(spark, book_dir, "record_changes")
+    changes = read_table(spark, batch_dir or book_dir, "record_changes")
     run = Run(spark, "delete_borrowers_cascade", book_dir)
     decided = run.materialize(lifecycle.decide_borrower_deletes(changes, book.borrowers, book.loans,
                                                               guarded=False))
@@ -212,10 +226,11 @@ def delete_borrowers_cascade(spark: SparkSession, book_dir: str) -> DataFrame:
     return decided.select("seq", "record_id", "accepted", "reject_reason", "loans_deleted")
 
 
-def delete_loans_monthly(spark: SparkSession, book_dir: str) -> DataFrame:
+def delete_loans_monthly(spark: SparkSession, book_dir: str,
+                         batch_dir: str | None = None) -> DataFrame:
     """Refuse active loans; delete the rest with their linked ledger rows."""
     book = read_book(spark, book_dir)
-    changes = read_table(spark, book_dir, "record_changes")
+    changes = read_table(spark, batch_dir or book_dir, "record_changes")
     run = Run(spark, "delete_loans_monthly", book_dir)
     decided = lifecycle.decide_keyed_deletes(changes, book.loans, "loan", "loan_id",
                                            [(F.col("status") == "active", "loan.active")])
@@ -228,10 +243,11 @@ def delete_loans_monthly(spark: SparkSession, book_dir: str) -> DataFrame:
     return decided.select("seq", "record_id", "accepted", "reject_reason", "ledger_rows_deleted")
 
 
-def delete_loans_flat(spark: SparkSession, book_dir: str) -> DataFrame:
+def delete_loans_flat(spark: SparkSession, book_dir: str,
+                      batch_dir: str | None = None) -> DataFrame:
     """Delete loans in any status; the ledger keeps its rows."""
     loans = read_table(spark, book_dir, "loans")
-    changes = read_table(spark, book_dir, "record_changes")
+    changes = read_table(spark, batch_dir or book_dir, "record_changes")
     run = Run(spark, "delete_loans_flat", book_dir)
     decided = run.materialize(lifecycle.decide_keyed_deletes(changes, loans, "loan", "loan_id"))
     run.write_table("loans", lifecycle.without(loans, decided, "loan_id"))
@@ -240,10 +256,11 @@ def delete_loans_flat(spark: SparkSession, book_dir: str) -> DataFrame:
     return decided.select("seq", "record_id", "accepted", "reject_reason")
 
 
-def delete_ledger_entries(spark: SparkSession, book_dir: str) -> DataFrame:
+def delete_ledger_entries(spark: SparkSession, book_dir: str,
+                          batch_dir: str | None = None) -> DataFrame:
     """Delete manual ledger movements; rows linked to a loan are refused."""
     ledger = read_table(spark, book_dir, "ledger")
-    changes = read_table(spark, book_dir, "record_changes")
+    changes = read_table(spark, batch_dir or book_dir, "record_changes")
     run = Run(spark, "delete_ledger_entries", book_dir)
     decided = run.materialize(lifecycle.decide_keyed_deletes(
         changes, ledger, "ledger", "txn_id", [(F.col("loan_id").isNotNull(), "loan_linked")]))
@@ -287,10 +304,10 @@ def backfill_due_dates(spark: SparkSession, book_dir: str, now: str = NOW) -> Da
 
 
 def attach_documents(spark: SparkSession, book_dir: str, base_url: str = FILES_BASE_URL,
-                     now: str = NOW) -> DataFrame:
+                     now: str = NOW, batch_dir: str | None = None) -> DataFrame:
     """Append uploaded attachments in arrival order, skipping keys a borrower holds."""
     borrowers = read_table(spark, book_dir, "borrowers")
-    uploads = read_table(spark, book_dir, "uploads")
+    uploads = read_table(spark, batch_dir or book_dir, "uploads")
     run = Run(spark, "attach_documents", book_dir)
     decided = run.materialize(attachments.decide_uploads(uploads, borrowers, base_url))
     run.write_table("borrowers", attachments.apply_uploads(borrowers, decided, now))
@@ -299,10 +316,11 @@ def attach_documents(spark: SparkSession, book_dir: str, base_url: str = FILES_B
     return decided.select("seq", "client_id", "accepted", "reject_reason", "position")
 
 
-def remove_documents(spark: SparkSession, book_dir: str, now: str = NOW) -> DataFrame:
+def remove_documents(spark: SparkSession, book_dir: str, now: str = NOW,
+                     batch_dir: str | None = None) -> DataFrame:
     """Remove attachments by stored position or by key, keeping the order of the rest."""
     borrowers = read_table(spark, book_dir, "borrowers")
-    changes = read_table(spark, book_dir, "record_changes")
+    changes = read_table(spark, batch_dir or book_dir, "record_changes")
     run = Run(spark, "remove_documents", book_dir)
     decided = run.materialize(attachments.decide_removals(changes, borrowers), "requests")
     summary = run.materialize(attachments.removal_summary(decided, borrowers), "outcome")
@@ -312,9 +330,10 @@ def remove_documents(spark: SparkSession, book_dir: str, now: str = NOW) -> Data
     return summary.select("client_id", "removed", "remaining_keys")
 
 
-def parse_ledger_feed(spark: SparkSession, book_dir: str) -> DataFrame:
+def parse_ledger_feed(spark: SparkSession, book_dir: str,
+                      batch_dir: str | None = None) -> DataFrame:
     """Parse the feed into text fields; lines that are not one JSON object are quarantined."""
-    feed = read_table(spark, book_dir, "ledger_feed")
+    feed = read_table(spark, batch_dir or book_dir, "ledger_feed")
     run = Run(spark, "parse_ledger_feed", book_dir)
     parsed = run.materialize(parse_feed(feed))
     run.write_side("quarantine", parsed.where(~F.col("parsed")).join(
@@ -322,10 +341,11 @@ def parse_ledger_feed(spark: SparkSession, book_dir: str) -> DataFrame:
     return parsed
 
 
-def ingest_ledger_feed(spark: SparkSession, book_dir: str) -> DataFrame:
+def ingest_ledger_feed(spark: SparkSession, book_dir: str,
+                       batch_dir: str | None = None) -> DataFrame:
     """Validate the feed, append accepted postings (ids stable across reruns), quarantine the rest."""
     book = read_book(spark, book_dir)
-    feed = read_table(spark, book_dir, "ledger_feed")
+    feed = read_table(spark, batch_dir or book_dir, "ledger_feed")
     run = Run(spark, "ingest_ledger_feed", book_dir)
     decided = run.materialize(validate_feed(feed, book.borrowers, book.loans))
     postings = feed_postings(decided).join(book.ledger.select("txn_id"), "txn_id", "left_anti")

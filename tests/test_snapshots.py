@@ -136,3 +136,13 @@ def test_lookups_give_one_row_per_known_key(spark, small_dir):
         spark.createDataFrame([("nobody", 1)], "user_id string, client_id long"))
     found = reports.lookup_borrowers(borrowers, keys)
     assert found.count() == 5
+
+
+def test_write_job_runs_on_a_published_snapshot(spark, small_dir):
+    changes.originate_loans_monthly(spark, small_dir)
+    run = _newest_run(spark, "originate_loans_monthly")
+    settled = changes.settle_loans_monthly(spark, run, batch_dir=small_dir)
+    assert settled.count() == read_table(spark, small_dir, "settlements").dropDuplicates(["seq"]).count()
+    after = _newest_run(spark, "settle_loans_monthly")
+    paid = read_table(spark, after, "loans").where("status = 'paid'").count()
+    assert paid >= settled.where("accepted").count()
