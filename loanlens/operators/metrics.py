@@ -1,8 +1,10 @@
 """Per-tenant measures of the book: balances, receivables, counts, rates,
 dashboards and monthly cash-flow summaries.
 
-Every measure is a partial-then-final hash aggregate keyed by ``user_id``
-(or a finer key).  A tenant that owns a large share of the rows costs no
+Every measure is a partial-then-final hash aggregate keyed by ``by``:
+``("user_id",)`` (the default) gives one row per tenant in one job, and
+``()`` treats the input as one book and always gives exactly one row, zeros
+included, even for empty tables.  A tenant that owns a large share of the rows costs no
 more than any other: the map side folds its rows before the shuffle, so the
 exchange carries one partial row per tenant and task.
 """
@@ -41,20 +43,23 @@ def _date(value) -> F.Column:
     return F.lit(value).cast("date")
 
 
-def cash_balance(ledger: DataFrame) -> DataFrame:
+TENANT = ("user_id",)
+
+
+def cash_balance(ledger: DataFrame, by: tuple[str, ...] = TENANT) -> DataFrame:
     """Income minus every other movement, whatever its date."""
-    return ledger.groupBy("user_id").agg(money_sum(signed_amount()).alias("cash_balance"))
+    return ledger.groupBy(*by).agg(money_sum(signed_amount()).alias("cash_balance"))
 
 
-def total_receivable(loans: DataFrame) -> DataFrame:
-    """What active loans owe, per tenant; part payments do not lower it."""
-    return loans.groupBy("user_id").agg(
+def total_receivable(loans: DataFrame, by: tuple[str, ...] = TENANT) -> DataFrame:
+    """What active loans owe; part payments do not lower it."""
+    return loans.groupBy(*by).agg(
         money_sum(F.when(_active(), owed())).alias("total_receivable"))
 
 
-def interest_received(loans: DataFrame) -> DataFrame:
+def interest_received(loans: DataFrame, by: tuple[str, ...] = TENANT) -> DataFrame:
     """Interest on paid loans as priced (owed - amount), not as tendered."""
-    return loans.groupBy("user_id").agg(
+    return loans.groupBy(*by).agg(
         money_sum(F.when(_paid(), owed() - F.col("amount"))).alias("interest_received"))
 
 
@@ -63,12 +68,12 @@ def _mean_active_rate(sum_col: str = "__rate_sum", n_col: str = "__rate_n") -> F
             .otherwise(F.lit(Decimal("0.00"))).cast(RATE))
 
 
-def average_active_rate(loans: DataFrame) -> DataFrame:
+def average_active_rate(loans: DataFrame, by: tuple[str, ...] = TENANT) -> DataFrame:
     """Unweighted mean rate of active loans, rounded once to 2 places."""
-    return (loans.groupBy("user_id")
+    return (loans.groupBy(*by)
             .agg(F.sum(F.when(_active(), F.col("interest_rate"))).alias("__rate_sum"),
                  F.count(F.when(_active(), 1)).alias("__rate_n"))
-            .select("user_id", _mean_active_rate().alias("average_active_rate")))
+            .select(*by, _mean_active_rate().alias("average_active_rate")))
 
 
 def _double_mean(rate: F.Column, included: F.Column | None = None) -> tuple[F.Column, F.Column]:
@@ -83,33 +88,35 @@ def _double_mean_value() -> F.Column:
     return (F.col("__rate_cents").cast("double") / (F.col("__rate_rows") * 100).cast("double"))
 
 
-def loan_statistics(loans: DataFrame) -> DataFrame:
+def loan_statistics(loans: DataFrame, by: tuple[str, ...] = TENANT) -> DataFrame:
     """Count, mean rate (double) and priced interest over all loans."""
     cents, rows = _double_mean(F.col("interest_rate"))
     fin = F.col("final_amount")
-    return (loans.groupBy("user_id")
+    return (loans.groupBy(*by)
             .agg(F.count(F.lit(1)).alias("total_loans"), cents, rows,
                  F.sum(F.when(fin.isNotNull(), fin - F.col("amount"))).cast(MONEY_SUM)
                  .alias("total_interest"))
-            .select("user_id", "total_loans", _double_mean_value().alias("average_interest_rate"),
+            .select(*by, "total_loans", _double_mean_value().alias("average_interest_rate"),
                     "total_interest"))
 
 
-def table_counts(borrowers: DataFrame, loans: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Rows per tenant in each table, 0 where a tenant has none."""
+def table_counts(borrowers: DataFrame, loans: DataFrame, ledger: DataFrame,
+                 by: tuple[str, ...] = TENANT) -> DataFrame:
+    """Rows in each table, 0 where there are none."""
     parts = [
-        borrowers.groupBy("user_id").agg(F.count(F.lit(1)).alias("total_clients")),
-        loans.groupBy("user_id").agg(F.count(F.lit(1)).alias("total_loans")),
-        ledger.groupBy("user_id").agg(F.count(F.lit(1)).alias("total_movements")),
+        borrowers.groupBy(*by).agg(F.count(F.lit(1)).alias("total_clients")),
+        loans.groupBy(*by).agg(F.count(F.lit(1)).alias("total_loans")),
+        ledger.groupBy(*by).agg(F.count(F.lit(1)).alias("total_movements")),
     ]
     merged = parts[0].unionByName(parts[1], allowMissingColumns=True) \
         .unionByName(parts[2], allowMissingColumns=True)
-    return merged.groupBy("user_id").agg(
+    return merged.groupBy(*by).agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
           for c in ("total_clients", "total_loans", "total_movements")])
 
 
-def book_parts(borrowers: DataFrame, loans: DataFrame, as_of=None) -> DataFrame:
+def book_parts(borrowers: DataFrame, loans: DataFrame, as_of=None,
+               by: tuple[str, ...] = TENANT) -> DataFrame:
     """Per-tenant partial dashboard rows from the loans and borrowers tables."""
     o = owed()
     loan_aggs = [
@@ -123,17 +130,18 @@ def book_parts(borrowers: DataFrame, loans: DataFrame, as_of=None) -> DataFrame:
         due = F.col("due_date")
         loan_aggs.append(F.count(F.when(_active() & due.isNotNull() & (due <= _date(as_of)), 1))
                          .alias("worklist_loans"))
-    book = loans.groupBy("user_id").agg(*loan_aggs)
-    clients = borrowers.groupBy("user_id").agg(F.count(F.lit(1)).alias("total_clients"))
+    book = loans.groupBy(*by).agg(*loan_aggs)
+    clients = borrowers.groupBy(*by).agg(F.count(F.lit(1)).alias("total_clients"))
     return book.unionByName(clients, allowMissingColumns=True)
 
 
-def cash_parts(ledger: DataFrame) -> DataFrame:
+def cash_parts(ledger: DataFrame, by: tuple[str, ...] = TENANT) -> DataFrame:
     """Per-tenant partial dashboard rows from the ledger."""
-    return ledger.groupBy("user_id").agg(F.sum(signed_amount()).alias("cash_balance"))
+    return ledger.groupBy(*by).agg(F.sum(signed_amount()).alias("cash_balance"))
 
 
-def combine_dashboard(parts: DataFrame, with_worklist: bool = False) -> DataFrame:
+def combine_dashboard(parts: DataFrame, with_worklist: bool = False,
+                      by: tuple[str, ...] = TENANT) -> DataFrame:
     """Merge partial rows (any mix of ledger, loan and borrower parts) into one
     dashboard row per tenant; 0 where a tenant has nothing to count."""
     def money(c):
@@ -150,15 +158,16 @@ def combine_dashboard(parts: DataFrame, with_worklist: bool = False) -> DataFram
     aggs = [money("cash_balance"), money("total_receivable"), count("total_clients"),
             count("total_loans"), money("interest_received"),
             F.sum("__rate_sum").alias("__rate_sum"), F.coalesce(F.sum("__rate_n"), F.lit(0)).alias("__rate_n")]
-    cols = ["user_id", "cash_balance", "total_receivable", "total_clients", "total_loans",
+    cols = [*by, "cash_balance", "total_receivable", "total_clients", "total_loans",
             "interest_received", _mean_active_rate().alias("average_active_rate")]
     if with_worklist:
         aggs.append(count("worklist_loans"))
         cols.append("worklist_loans")
-    return parts.groupBy("user_id").agg(*aggs).select(*cols)
+    return parts.groupBy(*by).agg(*aggs).select(*cols)
 
 
-def dashboard(borrowers: DataFrame, loans: DataFrame, ledger: DataFrame, as_of=None) -> DataFrame:
+def dashboard(borrowers: DataFrame, loans: DataFrame, ledger: DataFrame, as_of=None,
+              by: tuple[str, ...] = TENANT) -> DataFrame:
     """The lender's dashboard for every tenant in one job.
 
     Cash balance, what active loans owe, borrower and loan counts, interest
@@ -168,11 +177,13 @@ def dashboard(borrowers: DataFrame, loans: DataFrame, ledger: DataFrame, as_of=N
     one partial row per tenant before the rows are merged, so no table is
     joined to another.
     """
-    parts = cash_parts(ledger).unionByName(book_parts(borrowers, loans, as_of), allowMissingColumns=True)
-    return combine_dashboard(parts, with_worklist=as_of is not None)
+    parts = cash_parts(ledger, by).unionByName(book_parts(borrowers, loans, as_of, by),
+                                               allowMissingColumns=True)
+    return combine_dashboard(parts, with_worklist=as_of is not None, by=by)
 
 
-def dashboard_summary(borrowers: DataFrame, loans: DataFrame, ledger: DataFrame) -> DataFrame:
+def dashboard_summary(borrowers: DataFrame, loans: DataFrame, ledger: DataFrame,
+                      by: tuple[str, ...] = TENANT) -> DataFrame:
     """The stored dashboard view: ledger balance plus totals over loans that
     belong to an existing borrower, per tenant present in borrowers or ledger.
 
@@ -183,21 +194,20 @@ def dashboard_summary(borrowers: DataFrame, loans: DataFrame, ledger: DataFrame)
     paired = semi_on_tenant(loans, borrowers, "client_id")
     fin = F.col("final_amount")
     cents, rows = _double_mean(F.col("interest_rate"))
-    book = paired.groupBy("user_id").agg(
+    book = paired.groupBy(*by).agg(
         F.sum(F.when(_active(), fin)).alias("total_receivable"),
         F.count(F.lit(1)).alias("total_loans"),
         F.sum(F.when(fin.isNotNull(), fin - F.col("amount"))).alias("total_interest"),
         cents, rows)
-    clients = borrowers.groupBy("user_id").agg(F.count(F.lit(1)).alias("total_clients"))
-    cash = ledger.groupBy("user_id").agg(F.sum(signed_amount()).alias("cash_balance"))
-    present = clients.select("user_id").unionByName(cash.select("user_id"))
+    clients = borrowers.groupBy(*by).agg(F.count(F.lit(1)).alias("total_clients"))
+    cash = ledger.groupBy(*by).agg(F.sum(signed_amount()).alias("cash_balance"))
     parts = (cash.unionByName(clients, allowMissingColumns=True)
              .unionByName(book, allowMissingColumns=True))
 
     def money(c):
         return F.coalesce(F.sum(c), zero_sum()).cast(MONEY_SUM).alias(c)
 
-    merged = parts.groupBy("user_id").agg(
+    merged = parts.groupBy(*by).agg(
         money("cash_balance"), money("total_receivable"),
         F.coalesce(F.sum("total_clients"), F.lit(0)).cast("long").alias("total_clients"),
         F.coalesce(F.sum("total_loans"), F.lit(0)).cast("long").alias("total_loans"),
@@ -205,12 +215,15 @@ def dashboard_summary(borrowers: DataFrame, loans: DataFrame, ledger: DataFrame)
         F.sum("__rate_cents").alias("__rate_cents"),
         F.coalesce(F.sum("__rate_rows"), F.lit(0)).alias("__rate_rows"))
     result = merged.select(
-        "user_id", "cash_balance", "total_receivable", "total_clients", "total_loans",
+        *by, "cash_balance", "total_receivable", "total_clients", "total_loans",
         "total_interest",
         F.when(F.col("__rate_rows") > 0, _double_mean_value()).otherwise(F.lit(0.0))
         .alias("average_interest_rate"))
+    if not by:
+        return result
     # Tenants with loans but neither borrowers nor ledger rows are not listed.
-    return result.join(present.distinct(), "user_id", "left_semi")
+    present = clients.select(*by).unionByName(cash.select(*by)).distinct()
+    return result.join(present, list(by), "left_semi")
 
 
 def financial_summary(ledger: DataFrame) -> DataFrame:
@@ -245,18 +258,19 @@ def _in_range(start=None, end=None) -> F.Column:
     return cond
 
 
-def ledger_overview(ledger: DataFrame, start=None, end=None) -> DataFrame:
+def ledger_overview(ledger: DataFrame, start=None, end=None, by: tuple[str, ...] = TENANT) -> DataFrame:
     """Income, expenses, net and count over an inclusive txn_date range, for
     every tenant with any ledger row (zeros when none fall in the range)."""
     r = _in_range(start, end)
-    return ledger.groupBy("user_id").agg(
+    return ledger.groupBy(*by).agg(
         money_sum(F.when(r & _income(), F.col("amount"))).alias("total_income"),
         money_sum(F.when(r & _expense(), F.col("amount"))).alias("total_expenses"),
         money_sum(F.when(r, signed_amount())).alias("net_amount"),
         F.count(F.when(r, 1)).alias("transaction_count"))
 
 
-def category_summary(ledger: DataFrame, start=None, end=None) -> DataFrame:
+def category_summary(ledger: DataFrame, start=None, end=None,
+                     by: tuple[str, ...] = TENANT) -> DataFrame:
     """Income and expense per tenant and category over an inclusive date range.
 
     The category is the stored text; NULL or '' becomes 'Outros'.
@@ -264,7 +278,7 @@ def category_summary(ledger: DataFrame, start=None, end=None) -> DataFrame:
     cat = F.col("category")
     category = F.when(cat.isNull() | (cat == ""), F.lit("Outros")).otherwise(cat)
     return (ledger.where(_in_range(start, end))
-            .groupBy("user_id", category.alias("category"))
+            .groupBy(*by, category.alias("category"))
             .agg(money_sum(F.when(_income(), F.col("amount"))).alias("income"),
                  money_sum(F.when(_expense(), F.col("amount"))).alias("expense")))
 

@@ -211,19 +211,24 @@ def list_borrowers(borrowers: DataFrame) -> DataFrame:
             .orderBy(*newest_first("created_at", "client_id")))
 
 
-def recent_loans(loans: DataFrame, borrowers: DataFrame, k: int = 3) -> DataFrame:
+def recent_loans(loans: DataFrame, borrowers: DataFrame, k: int = 3,
+                 by: tuple[str, ...] = ("user_id",)) -> DataFrame:
     """Each tenant's ``k`` newest loans with borrower name, dates, status, final
-    amount and rate.
+    amount and rate (with ``by=()``, the ``k`` newest of the whole book).
 
     ``row_number() <= k`` lets the planner insert a partial WindowGroupLimit
     before the shuffle, so each task sends at most ``k`` rows per tenant and a
-    tenant with a large share of the loans costs no more than a small one.
+    tenant with a large share of the loans costs no more than a small one; for
+    the whole book the sort becomes a top-k (``TakeOrderedAndProject``).
     """
-    w = Window.partitionBy("user_id").orderBy(*newest_first())
-    top = (loans.select("user_id", "loan_id", "client_id", "start_date", "due_date", "status",
+    cols = loans.select("user_id", "loan_id", "client_id", "start_date", "due_date", "status",
                         "final_amount", "interest_rate", "created_at")
-           .withColumn("rank", F.row_number().over(w))
-           .where(F.col("rank") <= k))
+    if by:
+        w = Window.partitionBy(*by).orderBy(*newest_first())
+        top = cols.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    else:
+        newest = cols.orderBy(*newest_first()).limit(k)
+        top = newest.withColumn("rank", F.row_number().over(Window.orderBy(*newest_first())))
     joined = with_parent(top, borrowers, "client_id", {"client_name": "name"})
     return joined.select("user_id", F.col("rank").cast("int").alias("rank"), "loan_id",
                          "client_name", "start_date", "due_date", "status", "final_amount",

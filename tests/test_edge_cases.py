@@ -200,3 +200,14 @@ def test_xlsx_is_a_spreadsheet(spark):
         {"uuid": "u3", "name": "c", "type": None}, {"uuid": "u4", "name": "d", "type": "image/png"}]}])
     got = [(r.kind, r.previewable) for r in attachments.classify_documents(borrowers).orderBy("position").collect()]
     assert got == [("excel", False), ("pdf", True), ("other", False), ("image", True)]
+
+
+def test_recent_loans_per_tenant_and_for_one_book(spark):
+    loans = table(spark, "loans", [
+        loan(loan_id=i, user_id="t1" if i % 2 else "t2", created_at=f"2025-01-{i:02d}T00:00:00Z")
+        for i in range(1, 9)] + [loan(loan_id=20, created_at=None)])
+    borrowers = table(spark, "borrowers", [])
+    per = {(r.user_id, r.rank): r.loan_id for r in reports.recent_loans(loans, borrowers).collect()}
+    assert per == {("t1", 1): 20, ("t1", 2): 7, ("t1", 3): 5, ("t2", 1): 8, ("t2", 2): 6, ("t2", 3): 4}
+    whole = [r.loan_id for r in reports.recent_loans(loans, borrowers, by=()).orderBy("rank").collect()]
+    assert whole == [20, 8, 7]

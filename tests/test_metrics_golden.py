@@ -70,3 +70,28 @@ def test_laws_between_measures(spark, sf_dir):
         {"income": "sum"}).collect()
     for user_id, income in per_cat:
         assert overview[user_id] == income
+
+
+def test_one_book_gives_one_row_of_zeros_when_empty(spark):
+    borrowers, loans, ledger = golden_book(spark)
+    nb, nl, nx = borrowers.limit(0), loans.limit(0), ledger.limit(0)
+    one_book = ()
+    assert one(metrics.cash_balance(nx, one_book)).cash_balance == Decimal("0.00")
+    assert one(metrics.total_receivable(nl, one_book)).total_receivable == Decimal("0.00")
+    assert one(metrics.interest_received(nl, one_book)).interest_received == Decimal("0.00")
+    assert one(metrics.average_active_rate(nl, one_book)).average_active_rate == Decimal("0.00")
+    counts = one(metrics.table_counts(nb, nl, nx, one_book))
+    assert (counts.total_clients, counts.total_loans, counts.total_movements) == (0, 0, 0)
+    board = one(metrics.dashboard(nb, nl, nx, by=one_book))
+    assert board.total_loans == 0 and board.cash_balance == Decimal("0.00")
+    summary = one(metrics.dashboard_summary(nb, nl, nx, by=one_book))
+    assert summary.total_clients == 0 and summary.average_interest_rate == 0.0
+    overview = one(metrics.ledger_overview(nx, by=one_book))
+    assert overview.transaction_count == 0
+
+
+def test_one_book_matches_single_tenant(spark):
+    borrowers, loans, ledger = golden_book(spark)
+    per_tenant = one(metrics.dashboard(borrowers, loans, ledger))
+    whole = one(metrics.dashboard(borrowers, loans, ledger, by=()))
+    assert tuple(per_tenant)[1:] == tuple(whole)
