@@ -157,12 +157,19 @@ def decide_removals(changes: DataFrame, borrowers: DataFrame) -> DataFrame:
     elements = (_elements(borrowers)
                 .select(F.col("user_id").alias("__e_user"), F.col("client_id").alias("__e_client"),
                         F.col("position").alias("__e_pos"), element_key(F.col("doc")).alias("__e_key")))
-    by_pos = found.join(elements, (F.col("user_id") == F.col("__e_user"))
-                        & (F.col("client_id") == F.col("__e_client"))
-                        & ((F.col("__pos") == F.col("__e_pos")) | (F.col("__key") == F.col("__e_key"))),
-                        "left")
-    per_req = by_pos.groupBy("seq", "user_id", "client_id", "parsed", "__found").agg(
-        F.array_sort(F.collect_set("__e_pos")).alias("removed_positions"))
+    # Two exact matches, by stored position and by key, each an equi-join:
+    # no request is paired with every element of its borrower.
+    same_owner = ((F.col("user_id") == F.col("__e_user")) & (F.col("client_id") == F.col("__e_client")))
+    by_pos = (found.join(elements, same_owner & (F.col("__pos") == F.col("__e_pos")), "inner")
+              .select("seq", "__e_pos"))
+    by_key = (found.join(elements, same_owner & (F.col("__key") == F.col("__e_key")), "inner")
+              .select("seq", "__e_pos"))
+    hits = (by_pos.unionByName(by_key)
+            .groupBy(F.col("seq").alias("__h_seq"))
+            .agg(F.array_sort(F.collect_set("__e_pos")).alias("removed_positions")))
+    per_req = (found.join(hits, F.col("seq") == F.col("__h_seq"), "left")
+               .withColumn("removed_positions", F.coalesce(F.col("removed_positions"),
+                                                           F.array().cast("array<int>"))))
     reason = (F.when(~F.col("parsed"), F.lit("body.malformed"))
               .when(~F.col("__found"), F.lit("client_id.not_found"))
               .when(F.size("removed_positions") == 0, F.lit("element.not_found")))
