@@ -244,8 +244,13 @@ def monthly_closing_balance(ledger: DataFrame) -> DataFrame:
     """
     monthly = (ledger.groupBy("user_id", F.trunc("txn_date", "month").alias("month"))
                .agg(money_sum(signed_amount()).alias("net_amount")))
+    return closing_balances(monthly)
+
+
+def closing_balances(monthly: DataFrame) -> DataFrame:
+    """Running balance per tenant over rows of (user_id, month, net_amount)."""
     w = Window.partitionBy("user_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    return monthly.select("user_id", "month", "net_amount",
+    return monthly.select("user_id", "month", F.col("net_amount").cast(MONEY_SUM).alias("net_amount"),
                           F.sum("net_amount").over(w).cast(MONEY_SUM).alias("closing_balance"))
 
 

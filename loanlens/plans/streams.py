@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanlens.operators import metrics
 from loanlens.session import new_run_dir
 from loanlens.sources.tables import table_path
 from loanlens.streaming import ledger_streams as streams
@@ -45,3 +46,12 @@ def stream_ingest_ledger_feed(spark: SparkSession, book_dir: str) -> DataFrame:
     return streams.run_feed_ingest(spark, stream_source(book_dir, "ledger_feed"),
                                    table_path(book_dir, "borrowers"), table_path(book_dir, "loans"),
                                    run, f"{run}/checkpoint")
+
+
+def stream_monthly_closing_balance(spark: SparkSession, book_dir: str) -> DataFrame:
+    """Month-end balances per tenant kept current by the streamed monthly summary:
+    a back-dated movement updates its month's net and every later closing balance."""
+    run = new_run_dir(spark, "stream_monthly_closing_balance")
+    months = streams.run_monthly_summary(spark, stream_source(book_dir, "ledger"), run,
+                                         f"{run}/checkpoint")
+    return metrics.closing_balances(months.select("user_id", "month", "net_amount"))

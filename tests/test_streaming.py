@@ -73,3 +73,11 @@ def test_feed_redelivery_in_later_batch_is_ignored(spark, sf_dir):
     assert _rows(got) == _rows(expected.select(*got.columns))
     postings = spark.read.parquet(os.path.join(out, "ledger"))
     assert postings.count() == postings.select("txn_id").distinct().count()
+
+
+def test_streamed_closing_balances_equal_batch(spark, sf_dir):
+    from loanlens.plans import streams as stream_jobs
+
+    got = stream_jobs.stream_monthly_closing_balance(spark, sf_dir)
+    expected = metrics.monthly_closing_balance(read_table(spark, sf_dir, "ledger"))
+    assert _rows(got) == _rows(expected)
