@@ -41,6 +41,14 @@ def posting_id(kind: str, seq: str | Column = "seq") -> Column:
     return (F.lit(POSTING_KINDS[kind] * ID_SHIFT).cast("long") + s.cast("long"))
 
 
+def posted_before(ledger: DataFrame, kind: str) -> DataFrame:
+    """Ids of the ledger's postings of ``kind``: a range filter on ``txn_id``
+    that reaches the Parquet row-group statistics, so checking a rerun for
+    postings it already made reads almost nothing of a large ledger."""
+    low = POSTING_KINDS[kind] * ID_SHIFT
+    return ledger.where(F.col("txn_id").between(low, low + ID_SHIFT - 1)).select("txn_id")
+
+
 def parse_ledger_feed(feed: DataFrame) -> DataFrame:
     """One row per distinct seq with the body's fields as text."""
     parsed = with_json_fields(dedupe_batch(feed), FEED_KEYS)

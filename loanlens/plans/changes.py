@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from loanlens.operators import attachments, lifecycle, pricing
 from loanlens.operators.feed import INGEST_COLUMNS, feed_postings, parse_ledger_feed as parse_feed
-from loanlens.operators.feed import validate_feed
+from loanlens.operators.feed import posted_before, validate_feed
 from loanlens.plans.checks import (FILES_BASE_URL, FLAT_REQUEST_RULES_SQL, MONTHLY_REQUEST_RULES_SQL,
                                    PARSED_REQUESTS_SQL, borrower_rules_sql, date_sql, number_sql)
 from loanlens.plans.snapshots import Run
@@ -348,7 +348,7 @@ def ingest_ledger_feed(spark: SparkSession, book_dir: str,
     feed = read_table(spark, batch_dir or book_dir, "ledger_feed")
     run = Run(spark, "ingest_ledger_feed", book_dir)
     decided = run.materialize(validate_feed(feed, book.borrowers, book.loans))
-    postings = feed_postings(decided).join(book.ledger.select("txn_id"), "txn_id", "left_anti")
+    postings = feed_postings(decided).join(posted_before(book.ledger, "feed"), "txn_id", "left_anti")
     run.append_table("ledger", postings)
     run.write_side("quarantine", decided.where(~F.col("accepted")))
     run.commit()

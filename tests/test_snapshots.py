@@ -146,3 +146,11 @@ def test_write_job_runs_on_a_published_snapshot(spark, small_dir):
     after = _newest_run(spark, "settle_loans_monthly")
     paid = read_table(spark, after, "loans").where("status = 'paid'").count()
     assert paid >= settled.where("accepted").count()
+
+
+def test_ingest_over_its_own_output_adds_nothing(spark, small_dir):
+    changes.ingest_ledger_feed(spark, small_dir)
+    first = _newest_run(spark, "ingest_ledger_feed")
+    changes.ingest_ledger_feed(spark, first, batch_dir=small_dir)
+    second = _newest_run(spark, "ingest_ledger_feed")
+    assert read_table(spark, second, "ledger").count() == read_table(spark, first, "ledger").count()
