@@ -33,6 +33,12 @@ NOW = "2026-01-31T00:00:00Z"
 SETTLE_DATE = "2026-01-31"
 
 
+def _new_postings(postings: DataFrame, ledger: DataFrame, kind: str) -> DataFrame:
+    """Postings not already in the ledger: ids derive from the batch row, so a
+    rerun over a book that already holds them posts nothing twice."""
+    return postings.join(posted_before(ledger, kind), "txn_id", "left_anti")
+
+
 def _rejects(run: Run, decided: DataFrame) -> None:
     run.write_side("rejects", decided.where(~F.col("accepted")))
 
@@ -46,7 +52,7 @@ def originate_loans(spark: SparkSession, book_dir: str, profile: str, now: str =
         requests, book.borrowers, book.loans, book.ledger, profile))
     new_loans, postings = lifecycle.apply_originations(decided, profile, now)
     run.append_table("loans", new_loans)
-    run.append_table("ledger", postings)
+    run.append_table("ledger", _new_postings(postings, book.ledger, f"origination_{profile}"))
     _rejects(run, decided)
     run.commit()
     cols = ["seq", "user_id", "loan_id", "accepted", "reject_reason"]
@@ -74,7 +80,7 @@ def apply_loan_payments(spark: SparkSession, book_dir: str, now: str = NOW,
     decided = run.materialize(lifecycle.decide_payments(payments, book.loans))
     new_loans, postings = lifecycle.apply_payments(decided, book.loans, book.borrowers, now)
     run.write_table("loans", new_loans)
-    run.append_table("ledger", postings)
+    run.append_table("ledger", _new_postings(postings, book.ledger, "payment"))
     _rejects(run, decided)
     run.commit()
     return decided.select("seq", "loan_id", "accepted", "reject_reason", "closes_loan", "posted_amount")
@@ -88,7 +94,7 @@ def settle_loans(spark: SparkSession, book_dir: str, profile: str, as_of: str =
     decided = run.materialize(lifecycle.decide_settlements(settlements, book.loans, profile, as_of))
     new_loans, postings = lifecycle.apply_settlements(decided, book.loans, book.borrowers, profile, now)
     run.write_table("loans", new_loans)
-    run.append_table("ledger", postings)
+    run.append_table("ledger", _new_postings(postings, book.ledger, f"settlement_{profile}"))
     _rejects(run, decided)
     run.commit()
     if profile == "flat":
@@ -288,7 +294,8 @@ def seed_opening_balance(spark: SparkSession, book_dir: str, as_of: str = SETTLE
     ledger = read_table(spark, book_dir, "ledger")
     run = Run(spark, "seed_opening_balance", book_dir)
     openings = run.materialize(lifecycle.opening_balances(tenants, ledger, as_of))
-    run.append_table("ledger", lifecycle.opening_postings(openings, now))
+    run.append_table("ledger", _new_postings(lifecycle.opening_postings(openings, now), ledger,
+                                             "opening_balance"))
     run.commit()
     return openings
 
@@ -348,7 +355,7 @@ def ingest_ledger_feed(spark: SparkSession, book_dir: str,
     feed = read_table(spark, batch_dir or book_dir, "ledger_feed")
     run = Run(spark, "ingest_ledger_feed", book_dir)
     decided = run.materialize(validate_feed(feed, book.borrowers, book.loans))
-    postings = feed_postings(decided).join(posted_before(book.ledger, "feed"), "txn_id", "left_anti")
+    postings = _new_postings(feed_postings(decided), book.ledger, "feed")
     run.append_table("ledger", postings)
     run.write_side("quarantine", decided.where(~F.col("accepted")))
     run.commit()

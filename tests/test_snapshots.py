@@ -154,3 +154,13 @@ def test_ingest_over_its_own_output_adds_nothing(spark, small_dir):
     changes.ingest_ledger_feed(spark, first, batch_dir=small_dir)
     second = _newest_run(spark, "ingest_ledger_feed")
     assert read_table(spark, second, "ledger").count() == read_table(spark, first, "ledger").count()
+
+
+def test_payments_rerun_over_own_output_post_nothing_twice(spark, small_dir):
+    changes.apply_loan_payments(spark, small_dir)
+    first = _newest_run(spark, "apply_loan_payments")
+    changes.apply_loan_payments(spark, first, batch_dir=small_dir)
+    second = _newest_run(spark, "apply_loan_payments")
+    ledger = read_table(spark, second, "ledger")
+    assert ledger.count() == ledger.select("txn_id").distinct().count()
+    assert ledger.count() == read_table(spark, first, "ledger").count()
