@@ -7,12 +7,13 @@ functions, so every step runs per borrower row on the JVM and only the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlens.functions.text import file_size_text
 from loanlens.operators.common import dedupe_batch
+from loanlens.operators.funding import running_sum
 from loanlens.operators.quality import semi_flag
 from loanlens.sources.json_body import with_json_fields
 from loanlens.sources.schemas import ATTACHMENT
@@ -104,22 +105,31 @@ def decide_uploads(uploads: DataFrame, borrowers: DataFrame, base_url: str) -> D
                     & (F.col("client_id") == F.col("__s_client"))
                     & (F.col("uuid") == F.col("__s_uuid")), "left")
     candidate = F.col("__found") & F.col("__held").isNull()
-    ranked = held.withColumn(
-        "__nth", F.when(candidate, F.row_number().over(
-            Window.partitionBy("user_id", "client_id", "uuid", candidate).orderBy("seq"))))
+    # The first upload of a new uuid per borrower wins: a grouped minimum, so
+    # a borrower with a large share of the batch is folded on the map side.
+    firsts = (held.where(candidate)
+              .groupBy(F.col("user_id").alias("__f_user"), F.col("client_id").alias("__f_client"),
+                       F.col("uuid").alias("__f_uuid"))
+              .agg(F.min("seq").alias("__first")))
+    ranked = held.join(firsts, (F.col("user_id") == F.col("__f_user"))
+                       & (F.col("client_id") == F.col("__f_client"))
+                       & (F.col("uuid") == F.col("__f_uuid")), "left")
     reason = (F.when(~F.col("__found"), F.lit("client_id.not_found"))
-              .when(F.col("__held").isNotNull() | (F.col("__nth") > 1), F.lit("uuid.duplicate")))
+              .when(F.col("__held").isNotNull() | (F.col("seq") > F.col("__first")), F.lit("uuid.duplicate")))
     decided = ranked.withColumn("reject_reason", reason).withColumn(
         "accepted", F.col("reject_reason").isNull())
     sizes = borrowers.select(F.col("user_id").alias("__z_user"), F.col("client_id").alias("__z_client"),
                              F.coalesce(F.size("documents"), F.lit(0)).alias("__stored_n"))
     with_size = decided.join(sizes, (F.col("user_id") == F.col("__z_user"))
-                            & (F.col("client_id") == F.col("__z_client")), "left")
-    order = Window.partitionBy("user_id", "client_id", "accepted").orderBy("seq")
-    pos = F.when(F.col("accepted"), (F.greatest(F.col("__stored_n"), F.lit(0))
-                                     + F.row_number().over(order) - 1).cast("int"))
-    return with_size.select("seq", "user_id", "client_id", "accepted", "reject_reason",
-                            pos.alias("position"), attachment_record(base_url).alias("record"))
+                             & (F.col("client_id") == F.col("__z_client")), "left")
+    # Place in the list: stored elements plus accepted uploads so far, counted
+    # with the bucketed running sum, so no task holds a whole borrower's batch.
+    counted = running_sum(with_size.withColumn("__one", F.col("accepted").cast("long")),
+                          ["user_id", "client_id"], "seq", "__one", "__nth", out_type="long")
+    pos = F.when(F.col("accepted"),
+                 (F.greatest(F.col("__stored_n"), F.lit(0)) + F.col("__nth") - 1).cast("int"))
+    return counted.select("seq", "user_id", "client_id", "accepted", "reject_reason",
+                          pos.alias("position"), attachment_record(base_url).alias("record"))
 
 
 def apply_uploads(borrowers: DataFrame, decided: DataFrame, now) -> DataFrame:

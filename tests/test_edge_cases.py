@@ -211,3 +211,23 @@ def test_recent_loans_per_tenant_and_for_one_book(spark):
     assert per == {("t1", 1): 20, ("t1", 2): 7, ("t1", 3): 5, ("t2", 1): 8, ("t2", 2): 6, ("t2", 3): 4}
     whole = [r.loan_id for r in reports.recent_loans(loans, borrowers, by=()).orderBy("rank").collect()]
     assert whole == [20, 8, 7]
+
+
+def test_uploads_skip_held_and_repeated_uuids(spark):
+    borrowers = table(spark, "borrowers", [
+        {"client_id": 1, "user_id": "t1", "documents": [{"uuid": "a", "name": "x"}, {"uuid": None, "name": "y"}]},
+        {"client_id": 2, "user_id": "t1", "documents": None}])
+    uploads = table(spark, "uploads", [
+        {"user_id": "t1", "seq": 1, "client_id": 1, "uuid": "a", "size_bytes": 10},
+        {"user_id": "t1", "seq": 2, "client_id": 1, "uuid": "b", "size_bytes": 10},
+        {"user_id": "t1", "seq": 3, "client_id": 1, "uuid": "b", "size_bytes": 10},
+        {"user_id": "t1", "seq": 4, "client_id": 1, "uuid": "c", "size_bytes": 10},
+        {"user_id": "t1", "seq": 5, "client_id": 2, "uuid": "a", "size_bytes": 10},
+        {"user_id": "t2", "seq": 6, "client_id": 2, "uuid": "d", "size_bytes": 10}])
+    decided = attachments.decide_uploads(uploads, borrowers, "https://files.example.invalid")
+    got = {r.seq: (r.reject_reason, r.position) for r in decided.collect()}
+    assert got == {1: ("uuid.duplicate", None), 2: (None, 2), 3: ("uuid.duplicate", None),
+                   4: (None, 3), 5: (None, 0), 6: ("client_id.not_found", None)}
+    keys = {r.client_id: [d.uuid or d.name for d in r.documents]
+            for r in attachments.apply_uploads(borrowers, decided, "2026-01-31T00:00:00Z").collect()}
+    assert keys == {1: ["a", "y", "b", "c"], 2: ["a"]}
