@@ -52,6 +52,7 @@ class Run:
     source_dir: str
     run_dir: str = ""
     entries: list[tuple[str, list[str]]] = field(default_factory=list)
+    appended: set[str] = field(default_factory=set)
     committed: bool = False
 
     def __post_init__(self):
@@ -77,6 +78,7 @@ class Run:
         folder = self.path(f"{name}_appended")
         new_rows.select(*SCHEMAS[name].fieldNames()).write.mode("errorifexists").parquet(folder)
         self.entries.append((name, [*old, folder]))
+        self.appended.add(name)
 
     def write_side(self, name: str, df: DataFrame) -> None:
         """Rejects, quarantines and other outputs that are not book tables."""
@@ -86,14 +88,16 @@ class Run:
         """Write the manifest (the completion marker) last.
 
         Tables in ``keep`` that the job did not change are listed with their
-        source paths (and no row count, which would cost a scan), so the
-        snapshot is a whole book.
+        source paths, so the snapshot is a whole book.  Row counts are given
+        for tables written in full; appended and untouched tables get none,
+        since counting them would scan the whole table.
         """
         written = {name for name, _ in self.entries}
         source = table_paths(self.spark, self.source_dir)
         rows = []
         for name, paths in self.entries:
-            n = self.spark.read.schema(SCHEMAS[name]).parquet(*paths).count()
+            n = None if name in self.appended else \
+                self.spark.read.schema(SCHEMAS[name]).parquet(*paths).count()
             rows.append((name, paths, n))
         for name in keep:
             if name not in written and name in source:
