@@ -231,3 +231,23 @@ def test_uploads_skip_held_and_repeated_uuids(spark):
     keys = {r.client_id: [d.uuid or d.name for d in r.documents]
             for r in attachments.apply_uploads(borrowers, decided, "2026-01-31T00:00:00Z").collect()}
     assert keys == {1: ["a", "y", "b", "c"], 2: ["a"]}
+
+
+def test_register_and_statement_text(spark):
+    loans = table(spark, "loans", [
+        loan(loan_id=1, interest_rate="7.50", final_amount=None, due_date="2025-02-28", status="overdue"),
+        loan(loan_id=2, interest_rate="5.00", amount="1234567.50", status="weird"),
+        loan(loan_id=3, interest_rate="0.00", status="paid", client_id=None)])
+    borrowers = table(spark, "borrowers", [{"client_id": 1, "user_id": "t1", "name": "Ana"}])
+    got = {r.loan_id: r for r in reports.loan_register(loans, borrowers).collect()}
+    assert (got[1].rate_text, got[2].rate_text, got[3].rate_text) == ("7.5%", "5%", "0%")
+    assert got[1].final_text is None and got[1].due_text == "28/02/2025" and got[2].due_text is None
+    assert got[2].amount_text == "R$\u00a01.234.567,50" and got[1].start_text == "01/01/2025"
+    assert (got[1].status_text, got[2].status_text, got[3].status_text) == ("Vencido", "weird", "Quitado")
+    assert got[3].client_name == "Cliente não encontrado" and got[1].client_name == "Ana"
+    ledger = table(spark, "ledger", [
+        {"txn_id": 1, "user_id": "t1", "type": "income", "amount": "10.00", "txn_date": "2025-03-09"},
+        {"txn_id": 2, "user_id": "t1", "type": "other", "amount": "0.50", "txn_date": "2025-03-10"}])
+    rows = {r.txn_id: r for r in reports.cash_statement(ledger).collect()}
+    assert (rows[1].type_text, rows[1].amount_text) == ("Entrada", "+R$\u00a010,00")
+    assert (rows[2].type_text, rows[2].amount_text, rows[2].date_text) == ("Saída", "-R$\u00a00,50", "10/03/2025")
