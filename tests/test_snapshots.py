@@ -164,3 +164,26 @@ def test_payments_rerun_over_own_output_post_nothing_twice(spark, small_dir):
     ledger = read_table(spark, second, "ledger")
     assert ledger.count() == ledger.select("txn_id").distinct().count()
     assert ledger.count() == read_table(spark, first, "ledger").count()
+
+
+def test_deletes_change_the_published_tables(spark, small_dir):
+    ledger = read_table(spark, small_dir, "ledger")
+    out = changes.delete_borrowers_guarded(spark, small_dir)
+    run = _newest_run(spark, "delete_borrowers_guarded")
+    new_ledger = read_table(spark, run, "ledger")
+    assert new_ledger.count() == ledger.count()
+    unlinked = sum(r.ledger_rows_unlinked for r in out.where("accepted").collect())
+    assert new_ledger.where("client_id IS NULL").count() == ledger.where("client_id IS NULL").count() + unlinked
+
+    out = changes.delete_loans_monthly(spark, small_dir)
+    run = _newest_run(spark, "delete_loans_monthly")
+    removed = sum(r.ledger_rows_deleted for r in out.where("accepted").collect())
+    assert read_table(spark, run, "ledger").count() == ledger.count() - removed
+    assert read_table(spark, run, "loans").count() == (
+        read_table(spark, small_dir, "loans").count() - out.where("accepted").count())
+
+    purged = changes.purge_tenants(spark, small_dir)
+    run = _newest_run(spark, "purge_tenants")
+    users = [r.user_id for r in purged.collect()]
+    for name in ("borrowers", "loans", "ledger"):
+        assert read_table(spark, run, name).where(F.col("user_id").isin(users)).count() == 0
