@@ -9,10 +9,10 @@ windows are dealt to step groups so that the groups need about equal work.
 
 from __future__ import annotations
 
+import base64
 import os
-import re
 from bisect import bisect_right, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,35 +25,21 @@ WINDOWS = (256, 512, 1024, 2048)
 POOL_TOKENS = 1 << 20
 STEP_TOKENS = 1 << 17
 
-# A space after or before another character than white space starts a new unit of the tokenizer.
-_UNCLEAR = re.compile(r" (?<=\s )(?=\s|\Z)")
-_STARTS = re.compile(r" (?:(?<=\S )|(?=\S))")
+# How the vocabulary's tokenizer splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class WordTokens(dict):
-    """Token ids of words, as little-endian unsigned 32-bit bytes, remembered since words recur."""
+def byte_encoder(path: str) -> Callable[[str], bytes]:
+    """From a text to its token ids as little-endian unsigned 32-bit bytes, by the byte-pair ranks in the file ``path``.
 
-    def __init__(self, path: str, most: int = 300_000):
-        from tokenizers import Tokenizer
-
-        super().__init__()
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self._most = most
-
-    def encode(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self._most:
-            self.clear()
-        ids = self[word] = self.encode(" " + word)
-        return ids
+    Strings that name special tokens are ordinary text.
+    """
+    import tiktoken
 
-    def of(self, text: str) -> bytes:
-        """The ids of a whole text, which byte-level tokenizers find for each space-led word on its own."""
-        first, *words = _STARTS.split(text) if _UNCLEAR.search(text) else text.split(" ")
-        return self.encode(first) + b"".join(map(self.__getitem__, words))
+    with open(path, "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    encode = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return lambda text: np.array(encode(text), "<u4").tobytes()
 
 
 class Packer:
@@ -123,7 +109,7 @@ COLUMNS = ("doc_id long, start long, length long, token_ids binary, doc_tokens l
            "sequence_id long, offset long, window int, step_group long")
 
 
-def pack_documents(documents: DataFrame, tokenizer_path: str | None = None, windows: tuple[int, ...] = WINDOWS,
+def pack_documents(documents: DataFrame, ranks_path: str | None = None, windows: tuple[int, ...] = WINDOWS,
                    end_id: int = 1, step_tokens: int = STEP_TOKENS) -> DataFrame:
     """A row for each piece of a document in a window.
 
@@ -133,15 +119,15 @@ def pack_documents(documents: DataFrame, tokenizer_path: str | None = None, wind
     an empty or null text has that id alone.  ``windows`` are powers of two.  Every
     window is full: what is left at the end of a task is cut into shorter windows
     at powers of two, down to one token.  Tasks pack the documents that they read
-    and nothing is shuffled.  ``tokenizer_path`` is a byte-level BPE file of the
-    tokenizers library, by default ``byte_bpe_50k.json`` in the folder TOKENIZER_DIR.
+    and nothing is shuffled.  ``ranks_path`` is a file of byte-pair ranks,
+    by default ``byte_bpe_50k.tiktoken`` in the folder TOKENIZER_DIR.
     """
     if any(w & (w - 1) for w in windows):
         raise ValueError("window sizes must be powers of two")
-    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens, packer = WordTokens(path), Packer(windows)
+        encode, packer = byte_encoder(path), Packer(windows)
         end = np.array([end_id], "<u4").tobytes()
         held: dict[int, tuple[object, bytes]] = {}
         counts = {"window": 0, "group": 0, "document": 0}
@@ -167,7 +153,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str | None = None, wind
         done, pooled = [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                ids = (tokens.of(text) if text else b"") + end
+                ids = (encode(text) if text else b"") + end
                 held[counts["document"]] = (doc_id, ids)
                 done += packer.add(counts["document"], len(ids) // 4)
                 counts["document"] += 1

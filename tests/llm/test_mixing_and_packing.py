@@ -96,13 +96,14 @@ def test_packed_pieces_rebuild_every_document(spark, monkeypatch):
     assert sum(len(ids) for ids in expected.values()) / len(sequences) > 1200
 
 
-def test_unclear_spaces_get_the_tokenizers_ids():
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    tokenizer, words = Tokenizer.from_file(path), packing.WordTokens(path, most=50)
+def test_ids_are_those_of_the_tokenizer():
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    encode = packing.byte_encoder(os.path.join(folder, "byte_bpe_50k.tiktoken"))
     pick = np.random.default_rng(3)
-    for _ in range(3000):
-        text = "".join(pick.choice(list(" \n\t  ab1'.sé²"), pick.integers(1, 14), p=[.3, *[.7 / 12] * 12]))
-        assert words.of(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), repr(text)
+    texts = ["".join(pick.choice(list(" \n\t  ab1'.sé²"), pick.integers(1, 14), p=[.3, *[.7 / 12] * 12])) for _ in range(3000)]
+    for text in [*texts, " " * 100_000 + "x", "ab" * 50_000]:
+        assert encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), repr(text[:99])
 
 
 def test_step_groups_get_equal_shares(spark):
