@@ -21,22 +21,30 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window of three words that the list holds twice or more."""
-    def hashes(w: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size(w) - 2),
-                           lambda i: F.xxhash64(F.get(w, i - 1), F.get(w, i), F.get(w, i + 1)))
+    """How many words lie in a window of three words that the list holds twice or more.
 
-    def covered(h: Column) -> Column:
-        # In order of their hashes, equal windows are neighbours.
-        ordered = F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("hash"), i.alias("at"))))
-        twice = _once(ordered, lambda o: F.filter(o, lambda x, i: (x["hash"] == F.get(o, i - 1)["hash"])
-                                                  | (x["hash"] == F.get(o, i + 1)["hash"])))
-        starts = F.sort_array(F.transform(twice, lambda x: x["at"]))
-        steps = _once(starts, lambda s: F.transform(s, lambda x, i: F.least(F.lit(3), F.get(s, i + 1) - x)))
-        return F.aggregate(steps, F.lit(0), lambda total, x: total + x)
+    Each window becomes one number: its hash, with the window's place in as many low
+    bits as places need.  In the order of these numbers equal windows are neighbours.
+    """
+    def shift(way: str, x: Column, bits: Column) -> Column:
+        return F.call_function(f"shift{way}", x, bits)
+
+    def count(bits: Column) -> Column:
+        def numbered(i: Column) -> Column:
+            window = F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
+            return F.coalesce(shift("left", window, bits) + i, F.lit(0).cast("long"))
+
+        def same(x: Column, y: Column) -> Column:
+            return shift("right", x, bits) == shift("right", y, bits)
+
+        ordered = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), numbered))
+        twice = _once(ordered, lambda o: F.filter(o, lambda x, i: same(x, F.get(o, i - 1)) | same(x, F.get(o, i + 1))))
+        starts = F.sort_array(F.transform(twice, lambda x: x - shift("left", shift("right", x, bits), bits)))
+        steps = _once(starts, lambda s: F.transform(s, lambda x, i: F.least(F.lit(3).cast("long"), F.get(s, i + 1) - x)))
+        return F.aggregate(steps, F.lit(0).cast("long"), lambda total, x: total + x)
 
-    some = _once(hashes(words), lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(covered(h)))
-    return F.when(F.size(words) < 4, 0).otherwise(some)
+    places = F.ceil(F.log2(F.size(words) + F.lit(1.0))).cast("int")
+    return F.when(F.size(words) < 4, 0).otherwise(_once(places, count))
 
 
 def _without(text: Column, characters: str) -> Column:
@@ -50,7 +58,7 @@ def text_measures(documents: DataFrame) -> DataFrame:
     windows of three.  A null text has no words and fails.
     """
     text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: _without(line, SPACES) != "")
+    lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
     measured = documents.withColumn("__m", _once(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"), _repeated_words(w).cast("long").alias("n_repeat_words"))))
     own = [c for c in documents.columns if c not in
@@ -64,13 +72,12 @@ def text_measures(documents: DataFrame) -> DataFrame:
 
 
 def host_lines(documents: DataFrame, host: str) -> DataFrame:
-    """(doc_id, host, line hash, characters) for each line with a word; case, digits and spacing don't tell lines apart."""
-    key = F.regexp_replace(F.regexp_replace(F.lower(F.btrim("line", F.lit(SPACES))), r"[\x20\x09-\x0D]+", " "), "[0-9]+", "0")
+    """(doc_id, host, line hash, characters) for each line with a word; case, spacing and which digits stand in it don't tell lines apart."""
+    key = F.translate(F.lower("line"), f"123456789{SPACES}", "0" * 9)
     return (documents.where(F.col("doc_id").isNotNull())
             .select("doc_id", F.col(host).alias("host"), F.explode(F.split("text", "\n")).alias("line"))
-            .where(_without(F.col("line"), SPACES) != "")
-            .select("doc_id", "host", F.xxhash64(key).alias("line_hash"), F.length(_without(F.col("line"), SPACES)).alias("chars"))
-            .groupBy("doc_id", "host", "line_hash").agg(F.sum("chars").alias("chars")))
+            .select("doc_id", "host", key.alias("key")).where(F.col("key") != "")
+            .groupBy("doc_id", "host", F.xxhash64("key").alias("line_hash")).agg(F.sum(F.length("key")).alias("chars")))
 
 
 def depleted_documents(documents: DataFrame, host: str = "source", max_docs: int = 200, min_left: float = 0.3) -> DataFrame:
