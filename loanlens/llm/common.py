@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,13 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Send at most 1000 rows at a time to Python from now on, since rows hold whole texts."""
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if int(spark.conf.get(rows)) > 1000:
+        spark.conf.set(rows, "1000")
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """``df``, which must be settled, marked for broadcast if its counted rows are few."""
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
@@ -41,3 +51,10 @@ def with_text(documents: DataFrame, text: Column) -> DataFrame:
     if "n_chars" in documents.columns:
         changed = changed.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return changed
+
+
+def in_parts(batches: Iterator[pd.DataFrame], rows: int = 1000) -> Iterator[pd.DataFrame]:
+    """The batches cut into parts of at most ``rows`` rows, to bound what a Python worker holds."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start:start + rows].reset_index(drop=True)

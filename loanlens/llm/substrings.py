@@ -23,12 +23,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.llm.common import settled
+from loanlens.llm.common import in_parts, settled, small_batches
 from loanlens.llm.rolling import SliceHashes, scramble
 
 LEAD_BYTES = 40
 # A lead with more different surroundings than this is compared by shuffling hashes, not inside one task.
-HOT_LEAD = 5_000
+HOT_LEAD = 2_000
 DOC = ["doc_id", "text_hash"]
 SUFFIX = "doc_id long, text_hash long, at int, lead long, around long"
 
@@ -65,7 +65,7 @@ def _suffixes(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
 def suffix_array(texts: DataFrame, length: int) -> DataFrame:
     """The listed suffixes of each text (doc_id, text_hash, text as bytes), not yet in order."""
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches):
             found = [_suffixes(text, length) for text in batch["text"]]
             many = [len(at) for at, _, _ in found]
             at, lead, around = (np.concatenate(column) for column in zip(*found)) if found else (np.zeros(0),) * 3
@@ -147,7 +147,7 @@ SPAN = "doc_id long, text_hash long, start long, end long"
 def _surroundings(marked: DataFrame, column: str, length: int) -> DataFrame:
     """The bytes around the suffixes that ``column`` lists for each text."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches):
             out = []
             for doc_id, text_hash, text, listed in zip(batch["doc_id"].astype("Int64"), batch["text_hash"], batch["text"], batch[column]):
                 for entry in listed:
@@ -162,7 +162,7 @@ def _spans_by_lead(around: DataFrame, length: int) -> DataFrame:
     """Compare the surroundings of each lead inside one task."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
-        for batch in batches:
+        for batch in in_parts(batches):
             rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
             going_on = rows["lead"] == rows["lead"].iat[-1]
             held = rows[going_on]
@@ -176,12 +176,10 @@ def _spans_by_lead(around: DataFrame, length: int) -> DataFrame:
 def _spans_by_string(around: DataFrame, length: int) -> DataFrame:
     """Compare the surroundings of leads that have too many for one task: each string becomes a row."""
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                rows = batch.iloc[at:at + 1000]
-                row, start, hashes, identity = _strings(rows, length)
-                yield pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64").array[row], "text_hash": rows["text_hash"].to_numpy()[row],
-                                    "start": start, "end": start + length, "string": hashes.view("i8"), "identity": identity.view("i8")})
+        for rows in in_parts(batches):
+            row, start, hashes, identity = _strings(rows, length)
+            yield pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64").array[row], "text_hash": rows["text_hash"].to_numpy()[row],
+                                "start": start, "end": start + length, "string": hashes.view("i8"), "identity": identity.view("i8")})
     every = around.mapInPandas(strings, f"{SPAN}, string long, identity long")
     twice = (every.groupBy("string").agg(F.min("identity").alias("least"), F.max("identity").alias("most"))
              .where(F.col("least") != F.col("most")).select("string"))
@@ -212,6 +210,7 @@ def remove_repeated_strings(documents: DataFrame, length: int = 200, batches: in
     """
     if length < 2 * LEAD_BYTES:
         raise ValueError(f"strings must have at least {2 * LEAD_BYTES} bytes")
+    small_batches(documents.sparkSession)
     text = F.coalesce(F.col("text"), F.lit(""))
     texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_hash"), text.cast("binary").alias("text"))
     long_texts = texts.where(F.octet_length("text") >= length)
@@ -238,7 +237,7 @@ def remove_repeated_strings(documents: DataFrame, length: int = 200, batches: in
              .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches):
             out = []
             for doc_id, text, whole, starts, ends in zip(batch["doc_id"].astype("Int64"), *(batch[c] for c in ("text", "whole", "starts", "ends"))):
                 sides = [_around(np.asarray(whole, "i8"), len(text), length)] if whole is not None and len(whole) else []
