@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.llm.common import WORD, settled, with_text
+from loanlens.llm.common import WORD, broadcast_if_small, settled, with_text
 
 # Ranges of keys for the first of the two running sums: a source's keys are spread
 # evenly over them, so each holds about a thousandth of its documents.
@@ -75,12 +75,13 @@ def mixing_plan(sizes: DataFrame, weights: DataFrame, max_repeats: float = 3.0)
             .withColumn("before", F.sum("words").over(inside) - F.col("words")).where(ends)
             .select(F.col("source").alias("__source"), F.col("key").alias("cut_key"), F.col("doc_id").alias("cut_doc"),
                     F.floor((F.col("rest") - F.col("before")) / F.col("copies")).alias("cut_words")))
-    return plan.join(cuts, same, "left").drop("__source", "weight", "rest")
+    return settled(plan.join(cuts, same, "left").drop("__source", "weight", "rest"))
 
 
 def _placed(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """``rows`` (with source, doc_id and __key) and their source's plan; ``__place`` is -1, 0 or 1: before, at or after the cut."""
-    plan = plan.select(*[F.col(c).alias(f"__{c}") for c in plan.columns])
+    # Sent to the rows where its size allows, so that texts of a large source don't meet in one task.
+    plan = broadcast_if_small(plan).select(*[F.col(c).alias(f"__{c}") for c in plan.columns])
     here, cut = F.struct(F.col("__key"), F.col("doc_id")), F.struct(F.col("__cut_key"), F.col("__cut_doc"))
     place = F.when(F.col("__cut_key").isNull() | (here > cut), 1).when(here < cut, -1).otherwise(0)
     return rows.join(plan, F.col("source").eqNullSafe(F.col("__source"))).withColumn("__place", place)
