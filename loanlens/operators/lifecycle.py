@@ -115,7 +115,7 @@ def decide_originations(requests: DataFrame, borrowers: DataFrame, loans: DataFr
         "__amount_m", F.col("__amount").try_cast(MONEY)).withColumn(
         "__rate_r", F.col("__rate").try_cast(RATE))
     if profile == "flat":
-        candidates = decided.where(F.col("reject_reason").isNull()).select(
+        candidates = decided.where(F.col("reject_reason").isNull() & F.col("__amount_m").isNotNull()).select(
             "user_id", "seq", F.col("__amount_m").alias("amount"))
         decisions = fund_in_order(candidates, opening_cash(ledger))
         d = decisions.select(F.col("user_id").alias("__d_user"), F.col("seq").alias("__d_seq"),
@@ -123,7 +123,12 @@ def decide_originations(requests: DataFrame, borrowers: DataFrame, loans: DataFr
         decided = (decided.join(d, (F.col("user_id") == F.col("__d_user")) & (F.col("seq") == F.col("__d_seq")),
                               "left")
                   .withColumn("reject_reason", F.when(F.col("reject_reason").isNotNull(), F.col("reject_reason"))
-                              .when(~F.col("__funded"), F.lit("amount.insufficient_funds"))))
+                              .when(~F.coalesce(F.col("__funded"), F.lit(False)), F.lit("amount.insufficient_funds"))))
+    else:
+        # Without a cash check, an amount too large to be stored is refused here.
+        decided = decided.withColumn("reject_reason", F.when(
+            F.col("reject_reason").isNull() & F.col("__amount_m").isNull(), F.lit("amount.invalid"))
+            .otherwise(F.col("reject_reason")))
     ok = F.col("reject_reason").isNull()
     names = _borrower_names(borrowers)
     decided = decided.join(names, _same("client_id", "__n_user", "__n_client"), "left")
@@ -808,7 +813,7 @@ def without_tenants(df: DataFrame, tenants: DataFrame) -> DataFrame:
 
 def opening_balances(tenants: DataFrame, ledger: DataFrame, as_of) -> DataFrame:
     """An opening deposit for every tenant whose ledger is empty."""
-    empty = tenants.select("user_id").distinct().join(ledger.select("user_id"), "user_id", "left_anti")
+    empty = tenants.select("user_id").distinct().join(ledger.select("user_id").distinct(), "user_id", "left_anti")
     return empty.select("user_id", F.lit("income").alias("type"),
                         F.lit(OPENING_AMOUNT).cast(MONEY).alias("amount"),
                         F.lit(OPENING_TEXT).alias("description"), _date(as_of).alias("txn_date"),

@@ -193,7 +193,7 @@ def export_ledger_csv(spark: SparkSession, book_dir: str, start: str = "2025-01-
     rows.write.mode("errorifexists").options(**csv).csv(out)
     # NULL is written as an empty field and '' as a quoted "", so reading back
     # gives the empty field a null marker of its own to keep the two apart.
-    return spark.read.schema(rows.schema).options(**csv, nullValue="\\N").csv(out)
+    return spark.read.schema(rows.schema).options(**csv, nullValue="\\N", multiLine=True).csv(out)
 
 
 def lookup_ledger_entries(spark: SparkSession, book_dir: str) -> DataFrame:

@@ -166,7 +166,10 @@ def amend_loans_monthly(spark: SparkSession, book_dir: str, now: str = NOW,
     new_loans = run.read_table("loans")
     changed = new_loans.join(decided.where(F.col("accepted")).select("user_id", "loan_id").distinct(),
                              ["user_id", "loan_id"], "left_semi")
-    run.write_table("ledger", lifecycle.copy_amounts_to_ledger(book.ledger, changed, now))
+    before = book.loans.select("user_id", "loan_id", F.col("amount").alias("__before"))
+    new_amounts = (changed.join(before, ["user_id", "loan_id"])
+                   .where(~F.col("amount").eqNullSafe(F.col("__before"))).drop("__before"))
+    run.write_table("ledger", lifecycle.copy_amounts_to_ledger(book.ledger, new_amounts, now))
     _rejects(run, decided)
     run.commit()
     return changed.select("loan_id", "client_id", "amount", "interest_rate", "final_amount",

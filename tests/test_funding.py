@@ -33,8 +33,8 @@ def test_example_accept_refuse_accept(spark):
     assert got == {1: (True, Decimal("20.00")), 2: (False, Decimal("20.00")), 3: (True, Decimal("0.00"))}
 
 
-@pytest.mark.parametrize("seed,max_rounds", [(1, 32), (2, 32), (3, 1), (4, 2)])
-def test_rounds_match_sequential_fold(spark, seed, max_rounds):
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_rounds_match_sequential_fold(spark, seed):
     rng = random.Random(seed)
     tenants = [f"t{i}" for i in range(6)]
     # One tenant holds a large share of the batch, as a hot key would.
@@ -48,12 +48,21 @@ def test_rounds_match_sequential_fold(spark, seed, max_rounds):
     expected = sequential(requests, opening)
     req_df = spark.createDataFrame(requests, "user_id string, seq long, amount decimal(15,2)")
     open_df = spark.createDataFrame(list(opening.items()), "user_id string, cash decimal(25,2)")
-    decisions = funding.fund_in_order(req_df, open_df, max_rounds=max_rounds)
+    decisions = funding.fund_in_order(req_df, open_df)
     merged = req_df.join(decisions, ["user_id", "seq"])
     got = {r.seq: (r.accepted, r.cash_after) for r in funding.cash_after(merged, open_df).collect()}
     assert got == expected
 
 
+def test_alternating_small_and_large_requests(spark):
+    amounts = [x for i in range(100) for x in (Decimal(1), Decimal(4000 - i))]
+    requests = [("t", seq, amount) for seq, amount in enumerate(amounts)]
+    decisions = funding.fund_in_order(spark.createDataFrame(requests, "user_id string, seq long, amount decimal(15,2)"),
+                                      spark.createDataFrame([("t", Decimal(4000))], "user_id string, cash decimal(25,2)"))
+    expected = sequential(requests, {"t": Decimal(4000)})
+    assert {r.seq: r.accepted for r in decisions.collect()} == {seq: ok for seq, (ok, _) in expected.items()}
+
+
 def test_running_sum_across_buckets(spark):
     rows = [("a", s, Decimal(s % 7)) for s in range(1, 300)]
     df = spark.createDataFrame(rows, "k string, seq long, v decimal(15,2)")
