@@ -4,13 +4,12 @@ Each feed line carries one posting.  Lines delivered twice are identical and
 share their ``seq``; the jobs keep one row per seq, so a redelivery neither
 changes a result nor posts twice.  Accepted postings get a ``txn_id``
 derived from their seq (see ``posting_id``), so a rerun over the same feed
-produces the same ids and an anti join against the ledger skips what is
-already there.
+produces the same ids and skips what is already there (see ``unposted``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.parsing import parse_date, parse_integer, parse_number
@@ -19,7 +18,8 @@ from loanlens.operators.quality import WIDE, _length_outside, _missing, semi_fla
 from loanlens.sources.json_body import FEED_KEYS, with_json_fields
 from loanlens.sources.schemas import LEDGER_TYPES, MONEY
 
-# Id namespaces of postings made by the jobs: txn_id = kind * 2^48 + seq.
+# txn_id of postings made by the jobs: kind * 2^59 + issue * 2^40 + seq, where issue
+# tells apart the postings of different batches that use the same seq.
 POSTING_KINDS = {
     "feed": 1,
     "origination_flat": 2,
@@ -28,25 +28,46 @@ POSTING_KINDS = {
     "settlement_flat": 5,
     "settlement_monthly": 6,
     "opening_balance": 7,
+    "cash_movement": 8,
 }
-ID_SHIFT = 1 << 48
+KIND_SIZE, ISSUE_SIZE = 1 << 59, 1 << 40
+# What a posting says; the same seq and the same content is the same posting.
+POSTING_CONTENT = ("user_id", "type", "amount", "txn_date", "description")
 # Rule marker replaced by '<first unknown key>.unknown'.
 UNKNOWN_KEY = "<key>.unknown"
 
 
 def posting_id(kind: str, seq: str | Column = "seq") -> Column:
-    """Stable id of a posting made from batch row ``seq``: retries and reruns
-    give the same id, and different kinds never collide."""
+    """First id for a posting made from batch row ``seq``: different kinds never collide."""
     s = F.col(seq) if isinstance(seq, str) else seq
-    return (F.lit(POSTING_KINDS[kind] * ID_SHIFT).cast("long") + s.cast("long"))
-
-
-def posted_before(ledger: DataFrame, kind: str) -> DataFrame:
-    """Ids of the ledger's postings of ``kind``: a range filter on ``txn_id``
-    that reaches the Parquet row-group statistics, so checking a rerun for
-    postings it already made reads almost nothing of a large ledger."""
-    low = POSTING_KINDS[kind] * ID_SHIFT
-    return ledger.where(F.col("txn_id").between(low, low + ID_SHIFT - 1)).select("txn_id")
+    return F.lit(POSTING_KINDS[kind] * KIND_SIZE).cast("long") + s.cast("long")
+
+
+def unposted(postings: DataFrame, ledger: DataFrame, kind: str) -> DataFrame:
+    """Postings that the ledger doesn't hold yet, each with an id of its own.
+
+    A posting with the ``seq`` and the content of a stored one was made by an earlier
+    run over the same batch and is left out.  Where another batch used the ``seq`` for
+    something else, the posting takes the next issue of its id.  The range filter on
+    ``txn_id`` reaches the Parquet statistics, and only ids that the batch names are kept.
+    """
+    low = POSTING_KINDS[kind] * KIND_SIZE
+    first_id = F.lit(low).cast("long") + F.col("txn_id").bitwiseAND(F.lit(ISSUE_SIZE - 1))
+    issue = F.shiftright(F.col("txn_id") - F.lit(low), 40)
+    stored = (ledger.where(F.col("txn_id").between(low, low + (KIND_SIZE - 1)))
+              .select(first_id.alias("__id"), issue.alias("__issue"),
+                      *[F.col(c).alias(f"__{c}") for c in POSTING_CONTENT])
+              .join(postings.select(F.col("txn_id").alias("__id")), "__id", "left_semi"))
+    same = F.col("txn_id") == F.col("__id")
+    for c in POSTING_CONTENT:
+        same = same & F.col(c).eqNullSafe(F.col(f"__{c}"))
+    used = stored.groupBy("__id").agg((F.max("__issue") + 1).alias("__next"))
+    alike = Window.partitionBy("txn_id").orderBy("user_id")
+    return (postings.join(stored, same, "left_anti")
+            .join(used, F.col("txn_id") == F.col("__id"), "left")
+            .withColumn("__next", F.coalesce("__next", F.lit(0)) + F.row_number().over(alike) - 1)
+            .withColumn("txn_id", F.col("txn_id") + F.col("__next") * F.lit(ISSUE_SIZE))
+            .select(*postings.columns))
 
 
 def parse_ledger_feed(feed: DataFrame) -> DataFrame:

@@ -822,7 +822,8 @@ def opening_balances(tenants: DataFrame, ledger: DataFrame, as_of) -> DataFrame:
 
 def opening_postings(openings: DataFrame, now) -> DataFrame:
     # Keyed by tenant: one opening deposit per tenant, the same id on every rerun.
-    tenant_key = F.xxhash64(F.col("user_id")).bitwiseAND(F.lit((1 << 48) - 1))
+    # Tenants with equal hashes get different issues of the id when they are posted.
+    tenant_key = F.xxhash64(F.col("user_id")).bitwiseAND(F.lit((1 << 40) - 1))
     return ledger_rows(openings, txn_id=posting_id("opening_balance", tenant_key),
                        user_id=F.col("user_id"), type=F.col("type"), amount=F.col("amount"),
                        description=F.col("description"), txn_date=F.col("txn_date"),

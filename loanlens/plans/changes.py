@@ -21,9 +21,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.operators import attachments, lifecycle, pricing
+from loanlens.operators import attachments, intake, lifecycle, pricing, statements
 from loanlens.operators.feed import INGEST_COLUMNS, feed_postings, parse_ledger_feed as parse_feed
-from loanlens.operators.feed import posted_before, validate_feed
+from loanlens.operators.feed import unposted, validate_feed
 from loanlens.plans.checks import (FILES_BASE_URL, FLAT_REQUEST_RULES_SQL, MONTHLY_REQUEST_RULES_SQL,
                                    PARSED_REQUESTS_SQL, borrower_rules_sql, date_sql, number_sql)
 from loanlens.plans.snapshots import Run
@@ -33,12 +33,6 @@ NOW = "2026-01-31T00:00:00Z"
 SETTLE_DATE = "2026-01-31"
 
 
-def _new_postings(postings: DataFrame, ledger: DataFrame, kind: str) -> DataFrame:
-    """Postings not already in the ledger: ids derive from the batch row, so a
-    rerun over a book that already holds them posts nothing twice."""
-    return postings.join(posted_before(ledger, kind), "txn_id", "left_anti")
-
-
 def _rejects(run: Run, decided: DataFrame) -> None:
     run.write_side("rejects", decided.where(~F.col("accepted")))
 
@@ -52,7 +46,7 @@ def originate_loans(spark: SparkSession, book_dir: str, profile: str, now: str =
         requests, book.borrowers, book.loans, book.ledger, profile))
     new_loans, postings = lifecycle.apply_originations(decided, profile, now)
     run.append_table("loans", new_loans)
-    run.append_table("ledger", _new_postings(postings, book.ledger, f"origination_{profile}"))
+    run.append_table("ledger", unposted(postings, book.ledger, f"origination_{profile}"))
     _rejects(run, decided)
     run.commit()
     cols = ["seq", "user_id", "loan_id", "accepted", "reject_reason"]
@@ -80,7 +74,7 @@ def apply_loan_payments(spark: SparkSession, book_dir: str, now: str = NOW,
     decided = run.materialize(lifecycle.decide_payments(payments, book.loans))
     new_loans, postings = lifecycle.apply_payments(decided, book.loans, book.borrowers, now)
     run.write_table("loans", new_loans)
-    run.append_table("ledger", _new_postings(postings, book.ledger, "payment"))
+    run.append_table("ledger", unposted(postings, book.ledger, "payment"))
     _rejects(run, decided)
     run.commit()
     return decided.select("seq", "loan_id", "accepted", "reject_reason", "closes_loan", "posted_amount")
@@ -94,7 +88,7 @@ def settle_loans(spark: SparkSession, book_dir: str, profile: str, as_of: str =
     decided = run.materialize(lifecycle.decide_settlements(settlements, book.loans, profile, as_of))
     new_loans, postings = lifecycle.apply_settlements(decided, book.loans, book.borrowers, profile, now)
     run.write_table("loans", new_loans)
-    run.append_table("ledger", _new_postings(postings, book.ledger, f"settlement_{profile}"))
+    run.append_table("ledger", unposted(postings, book.ledger, f"settlement_{profile}"))
     _rejects(run, decided)
     run.commit()
     if profile == "flat":
@@ -297,7 +291,7 @@ def seed_opening_balance(spark: SparkSession, book_dir: str, as_of: str = SETTLE
     ledger = read_table(spark, book_dir, "ledger")
     run = Run(spark, "seed_opening_balance", book_dir)
     openings = run.materialize(lifecycle.opening_balances(tenants, ledger, as_of))
-    run.append_table("ledger", _new_postings(lifecycle.opening_postings(openings, now), ledger,
+    run.append_table("ledger", unposted(lifecycle.opening_postings(openings, now), ledger,
                                              "opening_balance"))
     run.commit()
     return openings
@@ -358,13 +352,119 @@ def ingest_ledger_feed(spark: SparkSession, book_dir: str,
     feed = read_table(spark, batch_dir or book_dir, "ledger_feed")
     run = Run(spark, "ingest_ledger_feed", book_dir)
     decided = run.materialize(validate_feed(feed, book.borrowers, book.loans))
-    postings = _new_postings(feed_postings(decided), book.ledger, "feed")
+    postings = unposted(feed_postings(decided), book.ledger, "feed")
     run.append_table("ledger", postings)
     run.write_side("quarantine", decided.where(~F.col("accepted")))
     run.commit()
     return decided.select(*INGEST_COLUMNS)
 
 
+def insert_borrowers_flat(spark: SparkSession, book_dir: str, now: str = NOW,
+                          batch_dir: str | None = None) -> DataFrame:
+    """Add new borrowers of single-book lenders: an address is needed and only the
+    document is unique."""
+    borrowers = read_table(spark, book_dir, "borrowers")
+    changes = read_table(spark, batch_dir or book_dir, "record_changes")
+    run = Run(spark, "insert_borrowers_flat", book_dir)
+    decided = run.materialize(intake.decide_flat_borrowers(changes, borrowers))
+    run.append_table("borrowers", intake.new_flat_borrowers(decided, now))
+    _rejects(run, decided)
+    run.commit()
+    return decided.select("seq", "user_id", "record_id", "accepted", "reject_reason")
+
+
+def insert_cash_movements(spark: SparkSession, book_dir: str, batch_dir: str | None = None) -> DataFrame:
+    """Post manual cash movements, of which a user types type, amount, description and date."""
+    ledger = read_table(spark, book_dir, "ledger")
+    feed = read_table(spark, batch_dir or book_dir, "ledger_feed")
+    run = Run(spark, "insert_cash_movements", book_dir)
+    decided = run.materialize(intake.decide_cash_movements(feed))
+    run.append_table("ledger", unposted(intake.cash_postings(decided), ledger, "cash_movement"))
+    _rejects(run, decided)
+    run.commit()
+    return decided.select(*intake.MOVEMENT_COLUMNS)
+
+
+def link_flat_postings(spark: SparkSession, book_dir: str) -> DataFrame:
+    """Write the loan behind each unlinked posting as a table of links; the ledger stays as it is."""
+    book = read_book(spark, book_dir)
+    run = Run(spark, "link_flat_postings", book_dir)
+    found = run.materialize(statements.link_flat_postings(book.ledger, book.loans, book.borrowers))
+    run.write_side("links", found.where(F.col("loan_id").isNotNull())
+                   .select("txn_id", "user_id", "loan_id", "client_id"))
+    run.commit()
+    return found
+
+
+LINK_FLAT_POSTINGS_SQL = """
+WITH p AS (
+  SELECT txn_id, user_id, amount, txn_date, 'disbursement' AS kind,
+         regexp_extract(description, '([0-9]+)$', 1) AS who
+  FROM ledger WHERE client_id IS NULL AND loan_id IS NULL AND type = 'expense'
+   AND regexp_full_match(description, 'Empréstimo para cliente ID: [0-9]+')
+  UNION ALL
+  SELECT txn_id, user_id, amount, txn_date, 'repayment',
+         CASE WHEN starts_with(description, 'Pagamento de empréstimo - Cliente: ')
+              THEN substr(description, length('Pagamento de empréstimo - Cliente: ') + 1)
+              ELSE substr(description, length('Pagamento do empréstimo - ') + 1) END
+  FROM ledger WHERE client_id IS NULL AND loan_id IS NULL AND type = 'income'
+   AND (starts_with(description, 'Pagamento de empréstimo - Cliente: ')
+        OR starts_with(description, 'Pagamento do empréstimo - '))),
+f AS (
+  SELECT p.txn_id, l.loan_id, l.client_id FROM p JOIN loans l ON l.user_id = p.user_id
+   AND l.client_id = TRY_CAST(p.who AS BIGINT) AND l.amount = p.amount AND l.start_date = p.txn_date
+  WHERE p.kind = 'disbursement'
+  UNION ALL
+  SELECT p.txn_id, l.loan_id, l.client_id FROM p JOIN loans l ON l.user_id = p.user_id
+   AND l.payment_date = p.txn_date
+  JOIN borrowers b ON b.user_id = l.user_id AND b.client_id = l.client_id AND b.name = p.who
+  WHERE p.kind = 'repayment' AND (p.amount = l.payment_amount OR p.amount =
+        CASE WHEN l.final_amount IS NULL OR l.final_amount = 0 THEN l.amount ELSE l.final_amount END))
+SELECT p.txn_id, p.user_id, p.kind, count(f.loan_id) AS candidates,
+       CASE WHEN count(f.loan_id) = 1 THEN min(f.loan_id) END AS loan_id,
+       CASE WHEN count(f.loan_id) = 1 THEN min(f.client_id) END AS client_id
+FROM p LEFT JOIN f USING (txn_id) GROUP BY p.txn_id, p.user_id, p.kind
+"""
+
+
+def run_lending_day(spark: SparkSession, book_dir: str, now: str = NOW,
+                    batch_dir: str | None = None) -> DataFrame:
+    """A single-book lender's working day: take in payments, then cash movements, then
+    fund new loans from the money in hand, and publish loans and ledger together."""
+    book = read_book(spark, book_dir)
+    payments, feed, requests = (read_table(spark, batch_dir or book_dir, name)
+                                for name in ("loan_payments", "ledger_feed", "loan_requests"))
+    run = Run(spark, "run_lending_day", book_dir)
+
+    paid = run.materialize(lifecycle.decide_payments(payments, book.loans), "payments_outcome")
+    loans_after, income = lifecycle.apply_payments(paid, book.loans, book.borrowers, now)
+    income = run.materialize(unposted(income, book.ledger, "payment"), "payments_posted")
+
+    moved = run.materialize(intake.decide_cash_movements(feed), "movements_outcome")
+    movements = run.materialize(unposted(intake.cash_postings(moved), book.ledger, "cash_movement"),
+                                "movements_posted")
+
+    in_hand = book.ledger.unionByName(income).unionByName(movements)
+    asked = run.materialize(lifecycle.decide_originations(requests, book.borrowers, book.loans, in_hand,
+                                                          "flat"), "requests_outcome")
+    new_loans, lent = lifecycle.apply_originations(asked, "flat", now)
+    lent = run.materialize(unposted(lent, book.ledger, "origination_flat"), "loans_posted")
+
+    run.write_table("loans", loans_after.unionByName(new_loans))
+    run.append_table("ledger", income.unionByName(movements).unionByName(lent))
+    batches = {"loan_payments": paid, "ledger_feed": moved, "loan_requests": asked}
+    rejects = None
+    for name, decided in batches.items():
+        refused = decided.where(~F.col("accepted")).select(F.lit(name).alias("batch"), "seq", "user_id",
+                                                           "reject_reason")
+        rejects = refused if rejects is None else rejects.unionByName(refused)
+    run.write_side("rejects", rejects)
+    summary = run.materialize(intake.day_summary(book.ledger, income, movements, lent,
+                                                 list(batches.values())))
+    run.commit()
+    return summary
+
+
 _OWED = "(CASE WHEN l.final_amount IS NULL OR l.final_amount = 0 THEN l.amount ELSE l.final_amount END)"
 
 SETTLE_LOANS_FLAT_SQL = f"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.operators import reports
+from loanlens.operators import reports, statements
 from loanlens.plans.analytics import AS_OF
 from loanlens.sources.tables import read_table
 
@@ -285,3 +285,98 @@ SELECT txn_id, strftime(txn_date, '%d/%m/%Y') AS date_text,
        description, responsible
 FROM ledger
 """
+
+
+def lookup_borrowers(spark: SparkSession, book_dir: str) -> DataFrame:
+    """The full record of every borrower who asks for a loan."""
+    borrowers, requests = _t(spark, book_dir, "borrowers", "loan_requests")
+    return reports.lookup_borrowers(borrowers, requests).select(
+        "client_id", "user_id", "name", "document", "email", "phone", "address", "notes", "status",
+        "documents", "created_at", "updated_at")
+
+
+LOOKUP_BORROWERS_SQL = """
+SELECT client_id, user_id, name, document, email, phone, address, notes, status, documents, created_at, updated_at
+FROM borrowers b
+WHERE EXISTS (SELECT 1 FROM loan_requests r WHERE r.user_id = b.user_id AND r.client_id = b.client_id)
+"""
+
+
+def expected_receipts(spark: SparkSession, book_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Money each lender can expect from active loans, by month of their due date."""
+    (loans,) = _t(spark, book_dir, "loans")
+    return statements.expected_receipts(loans, as_of)
+
+
+EXPECTED_RECEIPTS_SQL = """
+WITH e AS (
+  SELECT user_id, CAST(date_trunc('month', due_date) AS DATE) AS month,
+         CASE WHEN final_amount IS NULL
+              THEN round(amount * (100 + interest_rate * (12 * (year(due_date) - year(start_date))
+                         + month(due_date) - month(start_date))) * 0.01, 2)
+              WHEN final_amount = 0 THEN amount ELSE final_amount END AS brings
+  FROM loans WHERE status = 'active' AND due_date > DATE '2025-06-30'),
+m AS (SELECT user_id, month, count(*) AS loans, CAST(sum(brings) AS DECIMAL(25,2)) AS expected
+      FROM e GROUP BY ALL)
+SELECT a.user_id, a.month, a.loans, a.expected,
+       (SELECT CAST(sum(b.expected) AS DECIMAL(25,2)) FROM m b
+        WHERE b.user_id = a.user_id AND b.month <= a.month) AS expected_to_date
+FROM m a
+"""
+
+
+def screen_loan_requests(spark: SparkSession, book_dir: str, as_of: str = "2026-01-31") -> DataFrame:
+    """What the borrower of each loan request already owes and how earlier loans were repaid."""
+    requests, borrowers, loans = _t(spark, book_dir, "loan_requests", "borrowers", "loans")
+    return statements.screen_loan_requests(requests, borrowers, loans, as_of)
+
+
+SCREEN_LOAN_REQUESTS_SQL = """
+SELECT r.seq, r.user_id, r.client_id, b.name AS client_name,
+       count(l.loan_id) FILTER (l.status = 'active') AS active_loans,
+       CAST(coalesce(sum(CASE WHEN l.final_amount IS NULL OR l.final_amount = 0 THEN l.amount
+                              ELSE l.final_amount END) FILTER (l.status = 'active'), 0) AS DECIMAL(25,2)) AS total_owed,
+       count(l.loan_id) FILTER (l.status = 'active' AND l.due_date < DATE '2026-01-31') AS overdue_loans,
+       count(l.loan_id) FILTER (l.status = 'paid') AS paid_loans,
+       count(l.loan_id) FILTER (l.status = 'paid' AND l.payment_date > l.due_date) AS paid_late
+FROM (SELECT DISTINCT seq, user_id, client_id FROM loan_requests) r
+LEFT JOIN borrowers b ON b.user_id = r.user_id AND b.client_id = r.client_id
+LEFT JOIN loans l ON l.user_id = b.user_id AND l.client_id = b.client_id
+GROUP BY r.seq, r.user_id, r.client_id, b.name
+"""
+
+
+def borrower_statement(spark: SparkSession, book_dir: str) -> DataFrame:
+    """Every borrower's loans and movements in date order with a running balance."""
+    borrowers, loans, ledger = _t(spark, book_dir, "borrowers", "loans", "ledger")
+    return statements.borrower_statement(borrowers, loans, ledger)
+
+
+BORROWER_STATEMENT_SQL = """
+WITH lent AS (SELECT l.*, b.name FROM loans l JOIN borrowers b USING (user_id, client_id)),
+moved AS (
+  SELECT x.txn_id, x.user_id, b.client_id, b.name, x.txn_date, x.description, x.type, x.amount, x.loan_id,
+         EXISTS (SELECT 1 FROM lent l WHERE l.user_id = x.user_id AND l.loan_id = x.loan_id
+                 AND l.client_id = b.client_id) AS own
+  FROM ledger x JOIN borrowers b ON b.user_id = x.user_id
+   AND b.client_id = coalesce(x.client_id, (SELECT l.client_id FROM lent l
+                                            WHERE l.user_id = x.user_id AND l.loan_id = x.loan_id))),
+e AS (
+  SELECT client_id, user_id, name, 'loan' AS kind, loan_id AS entry_id, start_date AS entry_date,
+         NULL AS description, amount, amount AS effect FROM lent
+  UNION ALL
+  SELECT client_id, user_id, name, 'movement', txn_id, txn_date, description, amount,
+         CASE WHEN type = 'expense' THEN -amount WHEN own THEN 0 ELSE amount END FROM moved
+  UNION ALL
+  SELECT client_id, user_id, name, 'payment', loan_id, payment_date, NULL, paid, -paid
+  FROM (SELECT *, coalesce(payment_amount, CASE WHEN final_amount IS NULL OR final_amount = 0 THEN amount
+                                                ELSE final_amount END) AS paid FROM lent) l
+  WHERE payment_date IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM moved m WHERE m.own AND m.type = 'expense' AND m.user_id = l.user_id AND m.loan_id = l.loan_id))
+SELECT client_id, user_id, name AS client_name, kind, entry_id, entry_date, description,
+       CAST(amount AS DECIMAL(15,2)) AS amount,
+       CAST(sum(effect) OVER (PARTITION BY user_id, client_id
+            ORDER BY entry_date, CASE kind WHEN 'loan' THEN 1 WHEN 'movement' THEN 2 ELSE 3 END, entry_id
+            ROWS UNBOUNDED PRECEDING) AS DECIMAL(25,2)) AS balance
+FROM e
+"""
