@@ -68,6 +68,20 @@ def semi_on_tenant(df: DataFrame, parent: DataFrame, key: str, parent_key: str |
     return df.join(right, cond, how)
 
 
+def named_by(table: DataFrame, batch: DataFrame, keys: dict[str, str | Column]) -> DataFrame:
+    """Rows of ``table`` whose columns equal values of some batch row.
+
+    ``keys`` maps columns of ``table`` to columns of ``batch``.  A small batch is
+    broadcast to the table here; a left join of the batch to the whole table would
+    shuffle the table instead.
+    """
+    named = batch.select(*[(F.col(v) if isinstance(v, str) else v).alias(f"__b_{k}") for k, v in keys.items()])
+    match = F.lit(True)
+    for k in keys:
+        match = match & (F.col(k) == F.col(f"__b_{k}"))
+    return table.join(named, match, "left_semi")
+
+
 def newest_first(created: str = "created_at", key: str = "loan_id") -> list[Column]:
     """Sort order for 'newest first' lists: NULL times first, ties by key descending."""
     return [F.col(created).desc_nulls_first(), F.col(key).desc()]

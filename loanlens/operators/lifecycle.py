@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanlens.functions.money import flat_price, month_count, monthly_total, owed, signed_amount
+from loanlens.functions.money import flat_price, hundredth, month_count, monthly_total, owed, signed_amount
 from loanlens.functions.parsing import parse_date, parse_integer, parse_number
-from loanlens.operators.common import dedupe_batch, tenant_link
+from loanlens.operators.common import dedupe_batch, named_by, tenant_link
 from loanlens.operators.feed import posting_id
 from loanlens.operators.funding import cash_after, fund_in_order
 from loanlens.operators.quality import (WIDE, borrower_field_rules, first_failure,
@@ -71,7 +71,8 @@ def _borrower_names(borrowers: DataFrame) -> DataFrame:
 
 def _with_loan(df: DataFrame, loans: DataFrame, *cols: str) -> DataFrame:
     """Left-join the named loan columns (prefixed ``loan_``) by (user_id, loan_id)."""
-    right = loans.select(F.col("user_id").alias("__l_user"), F.col("loan_id").alias("__l_key"),
+    stored = named_by(loans, df, {"user_id": "user_id", "loan_id": "loan_id"})
+    right = stored.select(F.col("user_id").alias("__l_user"), F.col("loan_id").alias("__l_key"),
                          F.lit(True).alias("__loan_found"),
                          *[F.col(c).alias(f"loan_{c}") for c in cols])
     out = df.join(right, _same("loan_id", "__l_user", "__l_key"), "left")
@@ -101,7 +102,8 @@ def decide_originations(requests: DataFrame, borrowers: DataFrame, loans: DataFr
     """
     rules = flat_request_rules() if profile == "flat" else monthly_request_rules()
     parsed = loan_request_values(dedupe_batch(requests)).withColumn("__field", first_failure(rules))
-    stored_ids = loans.select(F.col("loan_id").alias("__stored_id")).distinct()
+    stored_ids = (named_by(loans, parsed, {"loan_id": "loan_id"})
+                  .select(F.col("loan_id").alias("__stored_id")).distinct())
     first_ok = (parsed.where(F.col("__field").isNull())
                 .groupBy(F.col("loan_id").alias("__fk")).agg(F.min("seq").alias("__first_seq")))
     decided = (parsed.join(stored_ids, F.col("loan_id") == F.col("__stored_id"), "left")
@@ -365,12 +367,33 @@ RESTRUCTURE_FIELDS = {"final_amount": "remaining_amount", "notes": "notes", "due
 LOAN_EDIT_KEYS = ("amount", "interest_rate", "due_date", "status", "client_id", "notes")
 
 
-def decide_loan_edits(changes: DataFrame, loans: DataFrame, borrowers: DataFrame) -> DataFrame:
-    """Loan edits (op 'update', target 'loan') under the single-book profile."""
+def _price_fits(amount: Column, rate: Column) -> Column:
+    wide = F.round(amount.cast(MONEY_SUM) * (F.lit(100) + rate) * hundredth(), 2)
+    return wide.try_cast(MONEY).isNotNull()
+
+
+def _refuse_joint_price(edits: DataFrame) -> DataFrame:
+    """Refuse accepted edits of amount or rate where the highest of each, taken
+    together, give the loan a price too large to store: later edits of one
+    field may meet earlier edits of the other."""
+    passing = edits.where(F.col("reject_reason").isNull())
+    highest = (passing.groupBy(F.col("user_id").alias("__m_user"), F.col("loan_id").alias("__m_loan"))
+               .agg(F.max(F.greatest("loan_amount", "__amount")).alias("__m_amount"),
+                    F.max(F.greatest("loan_interest_rate", "__rate")).alias("__m_rate")))
+    too_large = highest.where(~_price_fits(F.col("__m_amount"), F.col("__m_rate")))
+    joined = edits.join(too_large, _same("loan_id", "__m_user", "__m_loan"), "left")
+    refused = F.col("__m_loan").isNotNull() & (F.col("b_amount").isNotNull() | F.col("b_interest_rate").isNotNull())
+    return joined.withColumn("reject_reason", F.coalesce("reject_reason", F.when(refused, F.lit("amount.invalid"))))
+
+
+def decide_loan_edits(changes: DataFrame, loans: DataFrame, borrowers: DataFrame,
+                      repriced: bool = False) -> DataFrame:
+    """Loan edits (op 'update', target 'loan').  Where loans are ``repriced``, an
+    edit that gives a price too large to store is refused as amount.invalid."""
     e = (dedupe_batch(changes).where((F.col("op") == "update") & (F.col("target") == "loan"))
          .withColumn("loan_id", F.col("record_id")))
     e = with_json_fields(e, LOAN_EDIT_KEYS, prefix="b_")
-    e = _with_loan(e, loans)
+    e = _with_loan(e, loans, "amount", "interest_rate")
     e = (e.withColumn("__amount", parse_number("b_amount", WIDE))
          .withColumn("__rate", parse_number("b_interest_rate", WIDE))
          .withColumn("__due", parse_date("b_due_date"))
@@ -390,8 +413,14 @@ def decide_loan_edits(changes: DataFrame, loans: DataFrame, borrowers: DataFrame
         (given["status"] & ~F.col("b_status").isin(*LOAN_STATUSES), "status.invalid"),
         (given["client_id"] & ~F.coalesce(F.col("__client_ok"), F.lit(False)), "client_id.not_found"),
     ]
+    if repriced:
+        own = _price_fits(F.coalesce(F.col("__amount"), F.col("loan_amount")),
+                          F.coalesce(F.col("__rate"), F.col("loan_interest_rate")))
+        rules.append(((given["amount"] | given["interest_rate"]) & ~own, "amount.invalid"))
     reason = _reason_with_unknown(rules, unknown)
     e = e.withColumn("reject_reason", reason)
+    if repriced:
+        e = _refuse_joint_price(e)
     return e.select(
         "seq", "user_id", "loan_id", F.col("reject_reason").isNull().alias("accepted"), "reject_reason",
         F.col("__amount").try_cast(MONEY).alias("amount"), F.col("__rate").try_cast(RATE).alias("interest_rate"),
@@ -434,7 +463,7 @@ BORROWER_INSERT_KEYS = ("name", "email", "phone", "document", "address", "notes"
 
 def _held_by_other(df: DataFrame, borrowers: DataFrame, value: Column, field: str, flag: str) -> DataFrame:
     """Adds ``flag``: a stored borrower other than this record holds ``value`` in ``field``."""
-    holders = (borrowers.where(F.col(field).isNotNull())
+    holders = (named_by(borrowers, df, {field: value})
                .groupBy(F.col(field).alias("__h_value"))
                .agg(F.min("client_id").alias("__h_min"), F.max("client_id").alias("__h_max")))
     j = df.join(holders, value == F.col("__h_value"), "left")
@@ -487,9 +516,10 @@ def _pick(given: Column, new: Column, stored: Column, merged: bool) -> Column:
 
 def _decide_borrower_edits(e: DataFrame, borrowers: DataFrame) -> DataFrame:
     e = with_json_fields(e, BORROWER_EDIT_KEYS, prefix="b_")
-    stored = borrowers.select(F.col("user_id").alias("__s_user"), F.col("client_id").alias("__s_key"),
-                              F.lit(True).alias("__found"),
-                              *[F.col(k).alias(f"s_{k}") for k in BORROWER_EDIT_KEYS])
+    edited = named_by(borrowers, e, {"user_id": "user_id", "client_id": "record_id"})
+    stored = edited.select(F.col("user_id").alias("__s_user"), F.col("client_id").alias("__s_key"),
+                           F.lit(True).alias("__found"),
+                           *[F.col(k).alias(f"s_{k}") for k in BORROWER_EDIT_KEYS])
     e = e.join(stored, (F.col("user_id") == F.col("__s_user")) & (F.col("record_id") == F.col("__s_key")),
                "left").withColumn("__found", F.coalesce(F.col("__found"), F.lit(False)))
     given = {k: F.col(f"b_{k}").isNotNull() for k in BORROWER_EDIT_KEYS}
@@ -521,7 +551,8 @@ def _decide_borrower_edits(e: DataFrame, borrowers: DataFrame) -> DataFrame:
 def _decide_ledger_edits(e: DataFrame, ledger: DataFrame, borrowers: DataFrame,
                         loans: DataFrame) -> DataFrame:
     e = with_json_fields(e, LEDGER_EDIT_KEYS, prefix="b_")
-    stored = ledger.select(F.col("user_id").alias("__s_user"), F.col("txn_id").alias("__s_key"),
+    edited = named_by(ledger, e, {"user_id": "user_id", "txn_id": "record_id"})
+    stored = edited.select(F.col("user_id").alias("__s_user"), F.col("txn_id").alias("__s_key"),
                            F.lit(True).alias("__found"), F.col("type").alias("s_type"),
                            F.col("amount").alias("s_amount"), F.col("description").alias("s_description"),
                            F.col("category").alias("s_category"), F.col("txn_date").alias("s_date"),
@@ -623,7 +654,7 @@ def _field_reason() -> Column:
 def _taken(e: DataFrame, borrowers: DataFrame, field: str, flag: str) -> DataFrame:
     """Adds ``flag``: the insert's ``field`` value is held by a stored borrower
     of any tenant, or by an earlier insert that passes the field rules."""
-    stored = (borrowers.where(F.col(field).isNotNull()).select(F.col(field).alias("__t_value"))
+    stored = (named_by(borrowers, e, {field: f"b_{field}"}).select(F.col(field).alias("__t_value"))
               .distinct().withColumn("__t_stored", F.lit(True)))
     earlier = (e.where(F.col("__fields_ok") & F.col(f"b_{field}").isNotNull())
                .groupBy(F.col(f"b_{field}").alias("__t_evalue"))
@@ -652,7 +683,8 @@ def decide_borrower_inserts(changes: DataFrame, borrowers: DataFrame) -> DataFra
     e = e.withColumn("__fields_ok", F.col("b_parsed") & F.col("__field").isNull())
     e = _taken(e, borrowers, "document", "__doc_taken")
     e = _taken(e, borrowers, "email", "__mail_taken")
-    stored_ids = borrowers.select(F.col("client_id").alias("__sid")).distinct()
+    stored_ids = (named_by(borrowers, e, {"client_id": "record_id"})
+                  .select(F.col("client_id").alias("__sid")).distinct())
     first_id = e.groupBy(F.col("record_id").alias("__fid")).agg(F.min("seq").alias("__fid_seq"))
     e = (e.join(stored_ids, F.col("record_id") == F.col("__sid"), "left")
          .join(first_id, F.col("record_id") == F.col("__fid"), "left"))
@@ -707,7 +739,7 @@ def decide_borrower_deletes(changes: DataFrame, borrowers: DataFrame, loans: Dat
     (single-book profile): the borrower goes with all its loans."""
     d = _delete_requests(changes, "borrower")
     d = semi_flag(d, borrowers, "record_id", "__found", "client_id")
-    loan_counts = (loans.where(F.col("client_id").isNotNull())
+    loan_counts = (named_by(loans, d, {"user_id": "user_id", "client_id": "record_id"})
                    .groupBy(F.col("user_id").alias("__c_user"), F.col("client_id").alias("__c_client"))
                    .agg(F.count(F.lit(1)).alias("__n_loans"),
                         F.count(F.when(F.col("status") == "active", 1)).alias("__n_active")))
@@ -732,8 +764,9 @@ def decide_keyed_deletes(changes: DataFrame, table: DataFrame, target: str, key:
     record that no ``refuse`` rule stops is accepted; later ones find nothing."""
     d = _delete_requests(changes, target)
     flags = [c.alias(f"__r{i}") for i, (c, _) in enumerate(refuse or [])]
-    right = table.select(F.col("user_id").alias("__k_user"), F.col(key).alias("__k_key"),
-                         F.lit(True).alias("__found"), *flags)
+    stored = named_by(table, d, {"user_id": "user_id", key: "record_id"})
+    right = stored.select(F.col("user_id").alias("__k_user"), F.col(key).alias("__k_key"),
+                          F.lit(True).alias("__found"), *flags)
     d = d.join(right, (F.col("user_id") == F.col("__k_user")) & (F.col("record_id") == F.col("__k_key")),
                "left").withColumn("__found", F.coalesce(F.col("__found"), F.lit(False)))
     refused = F.lit(False)
@@ -763,7 +796,7 @@ def without(table: DataFrame, decided: DataFrame, key: str) -> DataFrame:
 
 def count_linked(decided: DataFrame, table: DataFrame, link: str, out: str) -> DataFrame:
     """Adds ``out``: rows of ``table`` linked by ``link`` to each accepted request's record."""
-    counts = (table.where(F.col(link).isNotNull())
+    counts = (named_by(table, decided, {"user_id": "user_id", link: "record_id"})
               .groupBy(F.col("user_id").alias("__cl_user"), F.col(link).alias("__cl_key"))
               .agg(F.count(F.lit(1)).alias("__cl_n")))
     j = decided.join(counts, (F.col("user_id") == F.col("__cl_user"))

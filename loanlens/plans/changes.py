@@ -140,7 +140,7 @@ def amend_loans(spark: SparkSession, book_dir: str, now: str = NOW,
     changes = read_table(spark, batch_dir or book_dir, "record_changes")
     _, changed = _edit_loans(
         spark, book_dir, "amend_loans",
-        lambda book: lifecycle.decide_loan_edits(changes, book.loans, book.borrowers),
+        lambda book: lifecycle.decide_loan_edits(changes, book.loans, book.borrowers, repriced=True),
         lifecycle.AMEND_FIELDS, True, now)
     return changed.select("loan_id", "client_id", "amount", "interest_rate", "final_amount",
                           "due_date", "status", "notes")
