@@ -81,9 +81,8 @@ def _feed_rules() -> list:
     amount = F.col("__amount")
     date = F.col("__date")
     unknown = F.col("unknown_keys")
-    # A key is required when it is absent or JSON null; only the description
-    # also counts the empty string as missing.  An empty type, amount or date
-    # is invalid, and an empty category is kept as given.
+    # A key is required when it is absent or JSON null; an empty description or
+    # category is missing too, while an empty type, amount or date is invalid.
     rules = [
         (~F.col("parsed"), "body.malformed"),
         (F.size(unknown) > 0, UNKNOWN_KEY),
@@ -94,7 +93,7 @@ def _feed_rules() -> list:
         (amount <= 0, "amount.positive"),
         (_missing(d), "description.required"),
         (_length_outside(d, 3, 200), "description.length"),
-        (c.isNull(), "category.required"),
+        (_missing(c), "category.required"),
         (_length_outside(c, None, 50), "category.length"),
         (dt.isNull(), "date.required"),
         (date.isNull(), "date.invalid"),

@@ -25,11 +25,12 @@ from loanlens.functions.money import flat_price, hundredth, month_count, monthly
 from loanlens.functions.parsing import parse_date, parse_integer, parse_number
 from loanlens.operators.common import dedupe_batch, named_by, tenant_link
 from loanlens.operators.feed import posting_id
-from loanlens.operators.funding import cash_after, fund_in_order
+from loanlens.operators.funding import cash_after, fund_in_order, last_before, running_sum
 from loanlens.operators.quality import (WIDE, borrower_field_rules, first_failure,
                                         flat_request_rules, ledger_field_rules,
                                         loan_request_values, monthly_request_rules,
                                         payment_event_rules, restructuring_event_rules, semi_flag)
+from loanlens.session import checkpoint_dir
 from loanlens.sources.json_body import with_json_fields
 from loanlens.sources.schemas import (ATTACHMENT, LEDGER, LOAN_STATUSES, LOANS, MONEY, MONEY_SUM,
                                       RATE)
@@ -461,27 +462,46 @@ LEDGER_EDIT_KEYS = ("type", "amount", "description", "category", "date", "client
 BORROWER_INSERT_KEYS = ("name", "email", "phone", "document", "address", "notes")
 
 
-def _held_by_other(df: DataFrame, borrowers: DataFrame, value: Column, field: str, flag: str) -> DataFrame:
-    """Adds ``flag``: a stored borrower other than this record holds ``value`` in ``field``."""
-    holders = (named_by(borrowers, df, {field: value})
-               .groupBy(F.col(field).alias("__h_value"))
-               .agg(F.min("client_id").alias("__h_min"), F.max("client_id").alias("__h_max")))
-    j = df.join(holders, value == F.col("__h_value"), "left")
-    other = F.col("__h_value").isNotNull() & ((F.col("__h_min") != F.col("record_id"))
-                                              | (F.col("__h_max") != F.col("record_id")))
-    return j.withColumn(flag, F.coalesce(other, F.lit(False))).drop("__h_value", "__h_min", "__h_max")
+# Fields whose value only one borrower may hold at a time.
+BORROWER_UNIQUE = ("document", "email")
+
+
+def _other_holders(edits: DataFrame, stored: DataFrame) -> DataFrame:
+    """(seq, one count per unique field): the other borrowers that hold the edit's value just then.
+
+    ``edits`` has every borrower's values before the edit (``h_``) and with it (``m_``), and
+    whether it takes effect (``__ok``).  A value taken counts one more holder from then
+    on and a value given up one less, so a running sum per value tells its holders.
+    """
+    marks = []
+    for field in BORROWER_UNIQUE:
+        old, new = F.col(f"h_{field}"), F.col(f"m_{field}")
+        moves = F.col("__ok") & ~new.eqNullSafe(old)
+        own = F.when(new == old, 1).otherwise(0)
+        for value, at, delta in ((new, 2 * F.col("seq"), 0), (F.when(moves, new), 2 * F.col("seq") + 1, 1),
+                                 (F.when(moves, old), 2 * F.col("seq") + 1, -1)):
+            marks.append(F.struct(F.lit(field).alias("field"), value.alias("value"), at.alias("at"),
+                                  F.lit(delta).cast("long").alias("delta"), own.alias("own")))
+    marks = (edits.select(F.explode(F.array(*marks)).alias("mark")).select("mark.*")
+             .where(F.col("value").isNotNull()))
+    held = running_sum(marks.unionByName(stored), ["field", "value"], "at", "delta", "held", out_type="long")
+    asked = held.where((F.col("at") >= 0) & (F.col("at") % 2 == 0))
+    return asked.groupBy(F.shiftright("at", 1).alias("__a_seq")).agg(
+        *[F.max(F.when(F.col("field") == f, F.col("held") - F.col("own"))).alias(f"__others_{f}")
+          for f in BORROWER_UNIQUE])
 
 
 def decide_record_edits(changes: DataFrame, borrowers: DataFrame, ledger: DataFrame,
                        loans: DataFrame) -> DataFrame:
     """Field edits (op 'update') of borrowers and ledger rows.
 
-    Edits of one record are decided in seq order, each on the record with the
-    earlier accepted edits merged.  Because an accepted edit leaves a record
-    that passes every rule, the sequence collapses: until the first
-    acceptance an edit is decided on the stored record with its own fields
-    merged; after it, only its own fields can fail.  So the first accepted
-    seq is a grouped minimum, and no per-record loop is needed.
+    Edits are decided in seq order, each on what the earlier accepted ones left.
+    Edits of borrowers depend on each other through documents and e-mails; see
+    :func:`_decide_borrower_edits`.  A ledger row depends on its own edits only, and
+    an accepted edit leaves a row that passes every rule, so the sequence
+    collapses: until the first acceptance an edit is decided on the stored row
+    with its own fields merged; after it, only its own fields can fail.  So the
+    first accepted seq is a grouped minimum, and no per-record loop is needed.
     """
     base = dedupe_batch(changes).where((F.col("op") == "update")
                                        & F.col("target").isin("borrower", "ledger"))
@@ -515,6 +535,14 @@ def _pick(given: Column, new: Column, stored: Column, merged: bool) -> Column:
 
 
 def _decide_borrower_edits(e: DataFrame, borrowers: DataFrame) -> DataFrame:
+    """Decide borrower edits one after another, without going through them one by one.
+
+    Every edit is decided on the assumption of which earlier ones were accepted, first
+    none, then those that the last pass accepted, until a pass confirms its own
+    assumption.  An edit depends on earlier ones only, so each pass settles at
+    least one more of a chain of dependent edits, and the confirmed answer is that of
+    the sequence.
+    """
     e = with_json_fields(e, BORROWER_EDIT_KEYS, prefix="b_")
     edited = named_by(borrowers, e, {"user_id": "user_id", "client_id": "record_id"})
     stored = edited.select(F.col("user_id").alias("__s_user"), F.col("client_id").alias("__s_key"),
@@ -522,30 +550,40 @@ def _decide_borrower_edits(e: DataFrame, borrowers: DataFrame) -> DataFrame:
                            *[F.col(k).alias(f"s_{k}") for k in BORROWER_EDIT_KEYS])
     e = e.join(stored, (F.col("user_id") == F.col("__s_user")) & (F.col("record_id") == F.col("__s_key")),
                "left").withColumn("__found", F.coalesce(F.col("__found"), F.lit(False)))
-    given = {k: F.col(f"b_{k}").isNotNull() for k in BORROWER_EDIT_KEYS}
-    doc = F.when(given["document"], F.col("b_document")).otherwise(F.col("s_document"))
-    mail = F.when(given["email"], F.col("b_email")).otherwise(F.col("s_email"))
-    e = _held_by_other(e, borrowers, doc, "document", "__doc_taken")
-    e = _held_by_other(e, borrowers, mail, "email", "__mail_taken")
-
-    def rules_on(merged: bool):
-        v = {k: _pick(given[k], F.col(f"b_{k}"), F.col(f"s_{k}"), merged) for k in BORROWER_EDIT_KEYS}
-        rules = borrower_field_rules(**{k: v[k] for k in BORROWER_INSERT_KEYS}, status=v["status"])
-        if not merged:
-            # Fields the edit does not give are valid already; their rules pass.
-            rules = [(given_field(r) & cond, r) for cond, r in rules]
-        dup_doc = F.col("__doc_taken") & (given["document"] if not merged else F.lit(True))
-        dup_mail = F.col("__mail_taken") & (given["email"] if not merged else F.lit(True))
-        return rules + [(dup_doc, "document.duplicate"), (dup_mail, "email.duplicate")]
-
-    def given_field(reason: str) -> Column:
-        return given[reason.split(".")[0]]
-
-    j = _collapse(e, rules_on, F.col("b_unknown_keys"), F.col("__found"))
-    return j.select("seq", "target", "user_id", "record_id",
-                    F.col("reject_reason").isNull().alias("accepted"), "reject_reason",
-                    F.to_json(F.struct(*[F.col(f"b_{k}").alias(k) for k in BORROWER_EDIT_KEYS]))
-                    .alias("changes"))
+    checkpoint_dir(e.sparkSession)
+    e = e.drop("__s_user", "__s_key", "body").withColumn("__ok", F.lit(False)).checkpoint()
+
+    holders = None
+    for field in BORROWER_UNIQUE:
+        values = e.select(F.explode(F.array(f"b_{field}", f"s_{field}")).alias("value")).distinct()
+        # Stored holders come before every edit.
+        count = (named_by(borrowers, values, {field: "value"}).groupBy(F.col(field).alias("value"))
+                 .agg(F.count(F.lit(1)).alias("delta"))
+                 .select(F.lit(field).alias("field"), "value", F.lit(-1).cast("long").alias("at"), "delta",
+                         F.lit(0).alias("own")))
+        holders = count if holders is None else holders.unionByName(count)
+    holders = holders.checkpoint()
+
+    merged = {k: F.col(f"m_{k}") for k in BORROWER_EDIT_KEYS}
+    rules = [(~F.col("__found"), "record_id.not_found"), (~F.col("b_parsed"), "body.malformed"),
+             (F.size("b_unknown_keys") > 0, "__unknown__"), *borrower_field_rules(**merged),
+             *[(F.col(f"__others_{f}") > 0, f"{f}.duplicate") for f in BORROWER_UNIQUE]]
+    while True:
+        now = last_before(e, ["user_id", "record_id"], "seq",
+                          {f"h_{k}": F.when(F.col("__ok"), F.col(f"b_{k}")) for k in BORROWER_EDIT_KEYS})
+        for k in BORROWER_EDIT_KEYS:
+            now = (now.withColumn(f"h_{k}", F.coalesce(f"h_{k}", f"s_{k}"))
+                   .withColumn(f"m_{k}", F.coalesce(f"b_{k}", f"h_{k}")))
+        decided = (now.join(_other_holders(now, holders), F.col("seq") == F.col("__a_seq"), "left")
+                   .withColumn("reject_reason", _reason_with_unknown(rules, F.col("b_unknown_keys")))
+                   .select(*e.columns, "reject_reason").checkpoint())
+        accepted = F.col("reject_reason").isNull()
+        if decided.where(accepted != F.col("__ok")).isEmpty():
+            break
+        e = decided.withColumn("__ok", accepted).drop("reject_reason")
+    return decided.select("seq", "target", "user_id", "record_id", accepted.alias("accepted"), "reject_reason",
+                          F.to_json(F.struct(*[F.col(f"b_{k}").alias(k) for k in BORROWER_EDIT_KEYS]))
+                          .alias("changes"))
 
 
 def _decide_ledger_edits(e: DataFrame, ledger: DataFrame, borrowers: DataFrame,

@@ -145,15 +145,15 @@ def monthly_request_rules() -> list[Rule]:
     notes = F.col("notes")
     return [
         (F.col("client_id").isNull(), "client_id.required"),
-        (_missing(F.col("amount")), "amount.required"),
+        (F.col("amount").isNull(), "amount.required"),
         (amount.isNull(), "amount.invalid"),
         (amount <= 0, "amount.positive"),
-        (_missing(F.col("interest_rate")), "interest_rate.required"),
+        (F.col("interest_rate").isNull(), "interest_rate.required"),
         (rate.isNull(), "interest_rate.invalid"),
         ((rate < 0) | (rate > 100), "interest_rate.range"),
-        (_missing(F.col("start_date")), "start_date.required"),
+        (F.col("start_date").isNull(), "start_date.required"),
         (start.isNull(), "start_date.invalid"),
-        (_missing(F.col("due_date")), "due_date.required"),
+        (F.col("due_date").isNull(), "due_date.required"),
         (due.isNull(), "due_date.invalid"),
         (due <= start, "due_date.after"),
         (notes == "", "notes.empty"),

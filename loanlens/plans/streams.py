@@ -1,57 +1,84 @@
-"""Streaming jobs over a book folder: each runs its stream over everything the
-source holds (``availableNow``), in a fresh run folder with its own
-checkpoint, and returns the resulting state.  Pointed at a landing folder
-that keeps receiving files, the same functions process only what is new on
-each run."""
+"""Streaming jobs over a book folder or a published snapshot.
+
+Each job processes everything its source holds and returns the resulting state.
+State and progress live in ``run_dir``: called again with the same folder, a job
+goes on where it stopped and reads only files that are new, whether they landed in
+the same folder or belong to a later snapshot of the book.  Without ``run_dir`` a job
+starts over in a fresh folder.
+"""
 
 from __future__ import annotations
 
+import os
+import re
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.operators import metrics
+from loanlens.operators.feed import unposted
+from loanlens.plans.snapshots import Run
 from loanlens.session import new_run_dir
-from loanlens.sources.tables import table_path
+from loanlens.sources.schemas import SCHEMAS
+from loanlens.sources.tables import read_table, table_paths
 from loanlens.streaming import ledger_streams as streams
 
 
-def stream_source(book_dir: str, name: str) -> str:
-    """Glob matching table ``name`` of a book folder, whether a file or a folder."""
-    return table_path(book_dir, name) + "*"
+def stream_source(spark: SparkSession, book_dir: str, name: str) -> str:
+    """One glob for all paths of table ``name``, since a file stream takes a single path.
 
+    The paths must lie in one file system.
+    """
+    paths = [re.sub("^file:/+", "/", path) for path in table_paths(spark, book_dir, name)]
+    if len({urlsplit(path)[:2] for path in paths}) > 1:
+        raise ValueError(f"the paths of {name} lie in different file systems: {paths}")
+    shared = os.path.commonprefix(paths).rpartition("/")[0]
+    return f"{shared}/{{{','.join(path[len(shared) + 1:] for path in paths)}}}"
 
-def stream_cash_balance(spark: SparkSession, book_dir: str) -> DataFrame:
+
+def stream_cash_balance(spark: SparkSession, book_dir: str, run_dir: str | None = None) -> DataFrame:
     """Every tenant's cash balance, kept by a stateful stream over the ledger."""
-    run = new_run_dir(spark, "stream_cash_balance")
-    return streams.run_cash_balance(spark, stream_source(book_dir, "ledger"), run, f"{run}/checkpoint")
+    run = run_dir or new_run_dir(spark, "stream_cash_balance")
+    return streams.run_cash_balance(spark, stream_source(spark, book_dir, "ledger"), run, f"{run}/checkpoint")
 
 
-def stream_financial_summary(spark: SparkSession, book_dir: str) -> DataFrame:
+def stream_financial_summary(spark: SparkSession, book_dir: str, run_dir: str | None = None) -> DataFrame:
     """Monthly cash flow per tenant, kept current as movements stream in."""
-    run = new_run_dir(spark, "stream_financial_summary")
-    return streams.run_monthly_summary(spark, stream_source(book_dir, "ledger"), run,
+    run = run_dir or new_run_dir(spark, "stream_financial_summary")
+    return streams.run_monthly_summary(spark, stream_source(spark, book_dir, "ledger"), run,
                                        f"{run}/checkpoint")
 
 
-def stream_dashboard(spark: SparkSession, book_dir: str) -> DataFrame:
+def stream_dashboard(spark: SparkSession, book_dir: str, run_dir: str | None = None) -> DataFrame:
     """Dashboards refreshed after each batch of streamed movements."""
-    run = new_run_dir(spark, "stream_dashboard")
-    return streams.run_dashboard(spark, stream_source(book_dir, "ledger"),
-                                 table_path(book_dir, "borrowers"), table_path(book_dir, "loans"),
+    run = run_dir or new_run_dir(spark, "stream_dashboard")
+    return streams.run_dashboard(spark, stream_source(spark, book_dir, "ledger"),
+                                 table_paths(spark, book_dir, "borrowers"), table_paths(spark, book_dir, "loans"),
                                  run, f"{run}/checkpoint")
 
 
-def stream_ingest_ledger_feed(spark: SparkSession, book_dir: str) -> DataFrame:
-    """The posting feed ingested as a stream, redeliveries dropped across batches."""
-    run = new_run_dir(spark, "stream_ingest_ledger_feed")
-    return streams.run_feed_ingest(spark, stream_source(book_dir, "ledger_feed"),
-                                   table_path(book_dir, "borrowers"), table_path(book_dir, "loans"),
-                                   run, f"{run}/checkpoint")
+def stream_ingest_ledger_feed(spark: SparkSession, book_dir: str, run_dir: str | None = None,
+                              feed_dir: str | None = None) -> DataFrame:
+    """The posting feed ingested as a stream, redeliveries dropped across batches.
+
+    Accepted postings that the book doesn't hold yet are appended to its ledger in a
+    new snapshot.
+    """
+    run = run_dir or new_run_dir(spark, "stream_ingest_ledger_feed")
+    decided = streams.run_feed_ingest(spark, stream_source(spark, feed_dir or book_dir, "ledger_feed"),
+                                      table_paths(spark, book_dir, "borrowers"), table_paths(spark, book_dir, "loans"),
+                                      run, f"{run}/checkpoint")
+    snapshot = Run(spark, "stream_ingest_ledger_feed", book_dir)
+    postings = streams.accepted_postings(spark, run).select(*SCHEMAS["ledger"].fieldNames())
+    snapshot.append_table("ledger", unposted(postings, read_table(spark, book_dir, "ledger"), "feed"))
+    snapshot.commit()
+    return decided
 
 
-def stream_monthly_closing_balance(spark: SparkSession, book_dir: str) -> DataFrame:
+def stream_monthly_closing_balance(spark: SparkSession, book_dir: str, run_dir: str | None = None) -> DataFrame:
     """Month-end balances per tenant kept current by the streamed monthly summary:
     a back-dated movement updates its month's net and every later closing balance."""
-    run = new_run_dir(spark, "stream_monthly_closing_balance")
-    months = streams.run_monthly_summary(spark, stream_source(book_dir, "ledger"), run,
+    run = run_dir or new_run_dir(spark, "stream_monthly_closing_balance")
+    months = streams.run_monthly_summary(spark, stream_source(spark, book_dir, "ledger"), run,
                                          f"{run}/checkpoint")
     return metrics.closing_balances(months.select("user_id", "month", "net_amount"))

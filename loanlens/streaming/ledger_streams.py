@@ -7,15 +7,17 @@ sum per tenant, or per tenant and month) for the life of the query.  State
 and progress live in the checkpoint folder, so a stopped query restarts
 where it left off without losing or double-counting rows.
 
-Sinks are idempotent: ``foreachBatch`` writes each micro-batch's changed rows
-into a folder named by its batch id, and a versioned copy of the current
-state (the previous version with those keys replaced), overwriting both if a
-retried batch runs again.  Readers take the newest version, so reading the
-state costs its size, not the length of the stream's history.
+Sinks are idempotent: each micro-batch writes folders named by its batch id and
+a retried batch writes them again.  The current state is kept as versions: each
+is the one before with the batch's changed keys replaced, and older ones are
+removed, so reading the state costs its size, not the length of the stream's
+history.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,8 +31,12 @@ from loanlens.sources.schemas import LEDGER, MONEY_SUM, SCHEMAS
 
 
 def read_stream(spark: SparkSession, source: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A file stream of table ``name`` from ``source`` (a folder or glob)."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """A file stream of table ``name`` from ``source`` (a folder or glob).
+
+    Files count however old they are: by default the stream would leave out those
+    written a week before the newest one it has seen.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(source)
@@ -55,68 +61,69 @@ def monthly_summary_updates(ledger_stream: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("transaction_count")))
 
 
-def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-        f"{folder}/batch_id={batch_id}")
+class Versions:
+    """A table of which a stream writes a new version with each batch, ``<folder>/version=<batch id>``.
 
+    The newest complete version is found by listing the folder.  The one before it
+    stays as well, since a batch that is tried again starts from there; still older
+    ones that this object wrote are removed.
+    """
 
-def _with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+        self.written: list[int] = []
+
+    def _path(self, version: int) -> str:
+        return f"{self.folder}/version={version}"
+
+    def _storage(self, path: str):
+        """The Hadoop file system of ``path`` and the path as that names it."""
+        where = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return where.getFileSystem(self.spark._jsc.hadoopConfiguration()), where
+
+    def newest(self, below: int | None = None) -> DataFrame | None:
+        """The newest complete version, or the newest older than ``below``; None if there is none."""
+        files, folder = self._storage(self.folder)
+        if not files.exists(folder):
+            return None
+        found = [int(f.getPath().getName().removeprefix("version=")) for f in files.listStatus(folder)]
+        for version in sorted(found, reverse=True):
+            if (below is None or version < below) and files.exists(self._storage(f"{self._path(version)}/_SUCCESS")[1]):
+                return self.spark.read.parquet(self._path(version))
+        return None
 
+    def write(self, table: DataFrame, version: int) -> None:
+        table.write.mode("overwrite").parquet(self._path(version))
+        self.written.append(version)
+        while len(self.written) > 2:
+            files, old = self._storage(self._path(self.written.pop(0)))
+            files.delete(old, True)
 
-def _versions(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(_with_batch(schema)).parquet(folder)
-    except AnalysisException:
-        return None
 
+def merge_state(state: Versions, keys: list[str], updates: DataFrame, batch_id: int) -> None:
+    """Write version ``batch_id`` of the state: the one before with this batch's keys replaced."""
+    updates = updates.persist()
+    before = state.newest(below=batch_id)
+    merged = updates if before is None else (
+        before.join(updates.select(*keys), keys, "left_anti").unionByName(updates))
+    state.write(merged, batch_id)
+    updates.unpersist()
 
-def _newest_below(versions: DataFrame | None, batch_id: int) -> int | None:
-    """Id of the newest version older than ``batch_id`` (partition pruning
-    makes this a listing, not a scan)."""
-    if versions is None:
-        return None
-    row = versions.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()
-    return row[0] if row else None
-
-
-def merge_state(spark: SparkSession, out: str, keys: list[str], schema: T.StructType,
-                updates: DataFrame, batch_id: int) -> None:
-    """Write version ``batch_id`` of the current state: the previous version
-    with this batch's updated keys replaced.  Each batch costs the size of the
-    state, not of the whole history, and a retried batch rewrites its own
-    version from the same inputs."""
-    _write_batch(updates, f"{out}/updates", batch_id)
-    fresh = (spark.read.schema(_with_batch(schema)).parquet(f"{out}/updates/batch_id={batch_id}")
-             .select(*schema.fieldNames()))
-    versions = _versions(spark, f"{out}/current", schema)
-    prev = _newest_below(versions, batch_id)
-    if prev is None:
-        state = fresh
-    else:
-        old = versions.where(F.col("batch_id") == prev).select(*schema.fieldNames())
-        state = old.join(fresh.select(*keys), keys, "left_anti").unionByName(fresh)
-    _write_batch(state, f"{out}/current", batch_id)
-
-
-def current_state(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
-    """The newest version of the state written by ``merge_state``."""
-    versions = _versions(spark, f"{out}/current", schema)
-    if versions is None:
-        return spark.createDataFrame([], schema)
-    newest = versions.agg(F.max("batch_id").alias("__v"))
-    return (versions.join(F.broadcast(newest), F.col("batch_id") == F.col("__v"), "left_semi")
-            .select(*schema.fieldNames()))
 
+def current_state(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """The newest version of the state, empty before the first batch."""
+    newest = Versions(spark, folder).newest()
+    return spark.createDataFrame([], schema) if newest is None else newest
 
-def start_updates(updates: DataFrame, out: str, keys: list[str], schema: T.StructType, checkpoint: str,
+
+def start_updates(updates: DataFrame, out: str, keys: list[str], checkpoint: str,
                   available_now: bool = True, on_batch=None) -> StreamingQuery:
     """Run a stateful aggregate in update mode; each micro-batch's changed rows
-    are merged into a versioned copy of the current state under ``out``."""
-    spark = updates.sparkSession
+    are merged into the current state under ``out``."""
+    state = Versions(updates.sparkSession, out)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_state(spark, out, keys, schema, batch, batch_id)
+        merge_state(state, keys, batch, batch_id)
         if on_batch is not None:
             on_batch(batch_id)
 
@@ -143,7 +150,7 @@ def run_cash_balance(spark: SparkSession, source: str, out: str, checkpoint: str
                      max_files: int | None = None) -> DataFrame:
     """Process everything available in ``source`` and return current balances."""
     q = start_updates(cash_balance_updates(read_stream(spark, source, "ledger", max_files)),
-                      f"{out}/balances", ["user_id"], cash_balance_schema(), checkpoint)
+                      f"{out}/balances", ["user_id"], checkpoint)
     q.awaitTermination()
     return current_state(spark, f"{out}/balances", cash_balance_schema())
 
@@ -151,7 +158,7 @@ def run_cash_balance(spark: SparkSession, source: str, out: str, checkpoint: str
 def run_monthly_summary(spark: SparkSession, source: str, out: str, checkpoint: str,
                         max_files: int | None = None) -> DataFrame:
     q = start_updates(monthly_summary_updates(read_stream(spark, source, "ledger", max_files)),
-                      f"{out}/months", ["user_id", "month"], monthly_summary_schema(), checkpoint)
+                      f"{out}/months", ["user_id", "month"], checkpoint)
     q.awaitTermination()
     return current_state(spark, f"{out}/months", monthly_summary_schema())
 
@@ -163,7 +170,7 @@ def dashboard_from(balances: DataFrame, static_parts: DataFrame) -> DataFrame:
     return metrics.combine_dashboard(cash.unionByName(static_parts, allowMissingColumns=True))
 
 
-def run_dashboard(spark: SparkSession, source: str, borrowers_path: str, loans_path: str, out: str,
+def run_dashboard(spark: SparkSession, source: str, borrowers_paths: list[str], loans_paths: list[str], out: str,
                   checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Stream the ledger; after each batch rebuild every tenant's dashboard from
     the streamed balances and the current borrowers and loans, and publish it
@@ -174,38 +181,33 @@ def run_dashboard(spark: SparkSession, source: str, borrowers_path: str, loans_p
     rows are written once per listing, so a refresh costs the number of
     tenants, not the size of the loan book.
     """
-    balances_dir, boards_dir = f"{out}/balances", f"{out}/dashboard"
+    balances_dir, boards = f"{out}/balances", Versions(spark, f"{out}/dashboard")
     static: dict[tuple, str] = {}
 
     def static_parts() -> DataFrame:
-        borrowers = spark.read.schema(SCHEMAS["borrowers"]).parquet(borrowers_path)
-        loans = spark.read.schema(SCHEMAS["loans"]).parquet(loans_path)
+        borrowers = spark.read.schema(SCHEMAS["borrowers"]).parquet(*borrowers_paths)
+        loans = spark.read.schema(SCHEMAS["loans"]).parquet(*loans_paths)
         listing = (tuple(sorted(borrowers.inputFiles())), tuple(sorted(loans.inputFiles())))
         if listing not in static:
-            folder = f"{out}/book_parts/v{len(static)}"
-            metrics.book_parts(borrowers, loans).write.mode("overwrite").parquet(folder)
+            folder = f"{out}/book_parts/{uuid.uuid4().hex}"
+            metrics.book_parts(borrowers, loans).write.parquet(folder)
             static[listing] = folder
         return spark.read.parquet(static[listing])
 
     def refresh(batch_id: int) -> None:
         balances = current_state(spark, balances_dir, cash_balance_schema())
-        board = dashboard_from(balances, static_parts())
-        board.write.mode("overwrite").parquet(f"{boards_dir}/version={batch_id}")
+        boards.write(dashboard_from(balances, static_parts()), batch_id)
 
     q = start_updates(cash_balance_updates(read_stream(spark, source, "ledger", max_files)),
-                      balances_dir, ["user_id"], cash_balance_schema(), checkpoint, on_batch=refresh)
+                      balances_dir, ["user_id"], checkpoint, on_batch=refresh)
     q.awaitTermination()
-    return current_dashboard(spark, boards_dir)
-
-
-def current_dashboard(spark: SparkSession, boards_dir: str) -> DataFrame:
-    versions = spark.read.parquet(boards_dir)
-    newest = versions.agg(F.max("version").alias("__v"))
-    return (versions.join(F.broadcast(newest), F.col("version") == F.col("__v"), "left_semi")
-            .drop("version"))
+    # Without any movement there was no batch, yet borrowers and loans have a dashboard.
+    board = boards.newest()
+    return dashboard_from(current_state(spark, balances_dir, cash_balance_schema()), static_parts()) \
+        if board is None else board
 
 
-def run_feed_ingest(spark: SparkSession, source: str, borrowers_path: str, loans_path: str, out: str,
+def run_feed_ingest(spark: SparkSession, source: str, borrowers_paths: list[str], loans_paths: list[str], out: str,
                     checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Ingest the posting feed as it arrives.
 
@@ -218,8 +220,8 @@ def run_feed_ingest(spark: SparkSession, source: str, borrowers_path: str, loans
     feed = read_stream(spark, source, "ledger_feed", max_files).dropDuplicates(["seq"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        borrowers = spark.read.schema(SCHEMAS["borrowers"]).parquet(borrowers_path)
-        loans = spark.read.schema(SCHEMAS["loans"]).parquet(loans_path)
+        borrowers = spark.read.schema(SCHEMAS["borrowers"]).parquet(*borrowers_paths)
+        loans = spark.read.schema(SCHEMAS["loans"]).parquet(*loans_paths)
         decided = validate_feed(batch, borrowers, loans).persist()
         feed_postings(decided).write.mode("overwrite").parquet(f"{out}/ledger/batch_id={batch_id}")
         decided.where(~F.col("accepted")).select(*INGEST_COLUMNS, "body").write.mode("overwrite").parquet(
@@ -231,19 +233,23 @@ def run_feed_ingest(spark: SparkSession, source: str, borrowers_path: str, loans
     q = (feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    accepted = _read_or_empty(spark, f"{out}/accepted")
-    rejected = _read_or_empty(spark, f"{out}/quarantine")
-    return accepted.select(*INGEST_COLUMNS).unionByName(rejected.select(*INGEST_COLUMNS))
+    schema = T.StructType([_INGEST_TYPES[c] for c in INGEST_COLUMNS])
+    accepted = _read_or_empty(spark, f"{out}/accepted", schema)
+    return accepted.unionByName(_read_or_empty(spark, f"{out}/quarantine", schema))
+
+
+def accepted_postings(spark: SparkSession, out: str) -> DataFrame:
+    """The ledger rows of all lines that :func:`run_feed_ingest` has accepted so far."""
+    return _read_or_empty(spark, f"{out}/ledger", SCHEMAS["ledger"])
 
 
-def _read_or_empty(spark: SparkSession, folder: str) -> DataFrame:
+_INGEST_TYPES = {**{f.name: f for f in LEDGER.fields}, "seq": T.StructField("seq", T.LongType()),
+                 "accepted": T.StructField("accepted", T.BooleanType()),
+                 "reject_reason": T.StructField("reject_reason", T.StringType())}
+
+
+def _read_or_empty(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     try:
-        return spark.read.parquet(folder)
+        return spark.read.schema(schema).parquet(folder).select(*schema.fieldNames())
     except AnalysisException:
-        fields = {"seq": T.LongType(), "user_id": T.StringType(), "accepted": T.BooleanType(),
-                  "reject_reason": T.StringType(), "type": T.StringType(),
-                  "amount": LEDGER["amount"].dataType, "description": T.StringType(),
-                  "category": T.StringType(), "txn_date": T.DateType(), "client_id": T.LongType(),
-                  "loan_id": T.LongType()}
-        return spark.createDataFrame([], T.StructType([T.StructField(k, v) for k, v in fields.items()]))
-
+        return spark.createDataFrame([], schema)

@@ -177,5 +177,9 @@ def record_edits(edits, borrowers, ledger, loans):
                                    lambda lo: (user, lo) in loan_keys)
         out[e["seq"]] = reason
         if reason is None:
+            if e["target"] == "borrower":
+                for index, field in ((docs, "document"), (mails, "email")):
+                    index[state[key][field]].discard(e["record_id"])
+                    index.setdefault(merged[field], set()).add(e["record_id"])
             state[key] = merged
     return out

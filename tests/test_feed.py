@@ -15,7 +15,7 @@ LINES = {
     4: '{"type": "income", "amount": 10, "description": "Aporte", "category": "Aporte", "date": "01/03/2025"}',
     5: '{"type": "", "amount": 10, "description": "Aporte", "category": "Aporte", "date": "2025-03-01"}',
     6: '{"type": "expense", "amount": 10, "description": "", "category": "Aporte", "date": "2025-03-01"}',
-    7: '{"type": "expense", "amount": 10, "description": "Aporte", "category": "", "date": "2025-03-01T10:00:00Z"}',
+    7: '{"type": "expense", "amount": 10, "description": "Aporte", "category": "A", "date": "2025-03-01T10:00:00Z"}',
     8: '{"type": "expense", "amount": 10, "description": "Aporte", "obs": "x", "date": "2025-03-01"}',
     9: '{"type": "expense", "amount": 10, "description": "Ap',
     10: '{"type": "expense", "amount": 10, "description": "Aporte", "category": "A", "date": "2025-03-01", '
@@ -24,6 +24,7 @@ LINES = {
         '"client_id": 8}',
     12: '{"type": "expense", "amount": 10, "description": "Aporte", "category": "A", "date": "2025-03-01", '
         '"loan_id": "x1"}',
+    13: '{"type": "expense", "amount": 10, "description": "Aporte", "category": "", "date": "2025-03-01"}',
 }
 
 
@@ -41,8 +42,9 @@ def test_rules_in_order(spark):
     reasons = {s: r.reject_reason for s, r in got.items()}
     assert reasons == {1: None, 2: "amount.invalid", 3: "amount.positive", 4: "date.invalid",
                        5: "type.invalid", 6: "description.required", 7: None, 8: "obs.unknown",
-                       9: "body.malformed", 10: None, 11: "client_id.not_found", 12: "loan_id.invalid"}
-    assert got[1].amount == Decimal("1234.50") and got[7].category == ""
+                       9: "body.malformed", 10: None, 11: "client_id.not_found", 12: "loan_id.invalid",
+                       13: "category.required"}
+    assert got[1].amount == Decimal("1234.50") and got[7].category == "A"
     assert got[7].txn_date.isoformat() == "2025-03-01" and got[10].client_id == 7
     assert got[9].type is None and got[9].amount is None
 

@@ -58,3 +58,20 @@ def test_later_edit_is_decided_on_earlier_accepted_edit(spark):
            lifecycle.decide_record_edits(changes, borrowers, empty, loans).collect()}
     assert got == {1: "phone.invalid", 2: None, 3: None, 4: "name.length", 5: "record_id.not_found",
                    6: "body.malformed"}
+
+
+def test_documents_taken_and_given_up_within_a_batch(spark):
+    # Made-up borrowers that pass documents on: each edit sees what the earlier ones left.
+    people = [(n, "t1", f"Pessoa {n}", f"0000000000{n}", f"p{n}@example.com", "(11) 90000-0000",
+               None, None, None, None, None, None) for n in (1, 2, 3, 4)]
+    borrowers = spark.createDataFrame(people, SCHEMAS["borrowers"])
+    wanted = [(2, "00000000001"), (1, "00000000009"), (2, "00000000001"), (3, "00000000002"), (4, "00000000003"),
+              (1, "00000000009"), (3, "00000000009"), (1, "00000000004"), (1, "00000000003")]
+    changes = spark.createDataFrame(
+        [("t1", seq, "update", "borrower", who, f'{{"document": "{document}"}}', None)
+         for seq, (who, document) in enumerate(wanted, 1)], SCHEMAS["record_changes"])
+    decided = lifecycle.decide_record_edits(changes, borrowers, spark.createDataFrame([], SCHEMAS["ledger"]),
+                                            spark.createDataFrame([], SCHEMAS["loans"]))
+    got = {r["seq"]: r["reject_reason"] for r in decided.collect()}
+    taken = "document.duplicate"
+    assert got == {1: taken, 2: None, 3: None, 4: None, 5: None, 6: None, 7: taken, 8: None, 9: taken}

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from loanlens.operators import metrics
 from loanlens.operators.feed import validate_feed
-from loanlens.sources.tables import read_table
+from loanlens.plans import streams as stream_jobs
+from loanlens.session import output_root
+from loanlens.sources.tables import read_book, read_table
 from loanlens.streaming import ledger_streams as streams
 from oracle import norm
 
@@ -48,8 +50,8 @@ def test_dashboard_stream_equals_batch(spark, sf_dir):
     scratch = tempfile.mkdtemp(prefix="stream-test-")
     landing = os.path.join(scratch, "landing")
     _land(ledger, landing, 3)
-    board = streams.run_dashboard(spark, landing, table_path(sf_dir, "borrowers"),
-                                  table_path(sf_dir, "loans"), os.path.join(scratch, "out"),
+    board = streams.run_dashboard(spark, landing, [table_path(sf_dir, "borrowers")],
+                                  [table_path(sf_dir, "loans")], os.path.join(scratch, "out"),
                                   os.path.join(scratch, "ckpt"), max_files=1)
     batch = metrics.dashboard(read_table(spark, sf_dir, "borrowers"), read_table(spark, sf_dir, "loans"),
                               ledger)
@@ -62,7 +64,7 @@ def test_feed_redelivery_in_later_batch_is_ignored(spark, sf_dir):
     scratch = tempfile.mkdtemp(prefix="stream-test-")
     landing = os.path.join(scratch, "landing")
     _land(feed, landing, 2)
-    borrowers, loans = table_path(sf_dir, "borrowers"), table_path(sf_dir, "loans")
+    borrowers, loans = [table_path(sf_dir, "borrowers")], [table_path(sf_dir, "loans")]
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     streams.run_feed_ingest(spark, landing, borrowers, loans, out, ckpt, max_files=1)
     # The same lines are delivered again after a restart.
@@ -76,8 +78,35 @@ def test_feed_redelivery_in_later_batch_is_ignored(spark, sf_dir):
 
 
 def test_streamed_closing_balances_equal_batch(spark, sf_dir):
-    from loanlens.plans import streams as stream_jobs
-
     got = stream_jobs.stream_monthly_closing_balance(spark, sf_dir)
     expected = metrics.monthly_closing_balance(read_table(spark, sf_dir, "ledger"))
     assert _rows(got) == _rows(expected)
+
+
+def _newest_snapshot(spark, job):
+    folder = output_root(spark).removeprefix("file:") + "/" + job
+    runs = [os.path.join(folder, run) for run in os.listdir(folder)]
+    return max((run for run in runs if os.path.exists(os.path.join(run, "_manifest"))), key=os.path.getmtime)
+
+
+def test_streams_go_on_with_the_next_snapshot(spark, small_dir):
+    scratch = tempfile.mkdtemp(prefix="stream-test-")
+    jobs = {stream_jobs.stream_cash_balance: lambda book: metrics.cash_balance(book.ledger),
+            stream_jobs.stream_dashboard: lambda book: metrics.dashboard(book.borrowers, book.loans, book.ledger)}
+    for job in jobs:
+        job(spark, small_dir, os.path.join(scratch, job.__name__))
+    stream_jobs.stream_ingest_ledger_feed(spark, small_dir)
+    snapshot = _newest_snapshot(spark, "stream_ingest_ledger_feed")
+    book = read_book(spark, snapshot)
+    added = book.ledger.count() - read_table(spark, small_dir, "ledger").count()
+    assert added == validate_feed(read_table(spark, small_dir, "ledger_feed"), book.borrowers,
+                                  book.loans).where("accepted").count() > 0
+    for job, batch in jobs.items():
+        run = os.path.join(scratch, job.__name__)
+        expected = batch(book)
+        assert _rows(job(spark, snapshot, run).select(*expected.columns)) == _rows(expected)
+        # The second run has read the new postings only.
+        sources = os.path.join(run, "checkpoint", "sources", "0")
+        assert "_appended" not in open(os.path.join(sources, "0")).read()
+        assert "_appended" in open(os.path.join(sources, "1")).read()
+        assert "/ledger.parquet" not in open(os.path.join(sources, "1")).read()
