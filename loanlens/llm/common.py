@@ -29,10 +29,11 @@ def settled(df: DataFrame) -> DataFrame:
 
 
 def small_batches(spark: SparkSession) -> None:
-    """Send at most 1000 rows at a time to Python from now on, since rows hold whole texts."""
+    """Send at most 1000 rows or 16 MB at a time to Python from now on, since rows hold whole texts."""
     rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if int(spark.conf.get(rows)) > 1000:
         spark.conf.set(rows, "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:

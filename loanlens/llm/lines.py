@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from loanlens.llm.common import SPACES, ascii_lower, settled, with_text
+from loanlens.llm.common import SPACES, ascii_lower, settled, small_batches, with_text
 
 HASH = ["line_hash", "line_check"]
 
@@ -83,6 +83,7 @@ def dedup_lines(documents: DataFrame, min_chars: int = 20, min_docs: int = 3, ba
     rows without a ``doc_id`` stay as they are; rows that repeat one another are
     one document, and each of them is returned.
     """
+    small_batches(documents.sparkSession)
     lines = settled(line_hashes(documents, min_chars))
     seen = LineRuns()
     for batch in range(batches):

@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.llm.common import small_batches
 from loanlens.llm.rolling import SliceHashes
 from loanlens.llm.training import labelled_sample
 
@@ -102,6 +103,7 @@ def train_quality(documents: DataFrame, labels: DataFrame, per_label: int = 8000
 
 def score_quality(documents: DataFrame, weights: np.ndarray) -> DataFrame:
     """``documents`` with ``score``, the probability of label 1; a null text is scored as an empty one."""
+    small_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(weights)
 
     @F.pandas_udf("double")

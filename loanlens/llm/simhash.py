@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.llm.common import settled
+from loanlens.llm.common import settled, small_batches
 from loanlens.llm.components import connected_components
 
 SEED = 42
@@ -49,6 +49,8 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
     """(doc_id, fingerprint) of each document, the fingerprint as a signed long; a null text is an empty one."""
+    small_batches(documents.sparkSession)
+
     @F.pandas_udf("long")
     def of(text: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(x or b"", shingle_words) for x in text], "u8").view("i8"))
