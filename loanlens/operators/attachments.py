@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlens.functions.text import file_size_text
-from loanlens.operators.common import dedupe_batch
+from loanlens.operators.common import dedupe_batch, named_by
 from loanlens.operators.funding import running_sum
 from loanlens.operators.quality import semi_flag
 from loanlens.sources.json_body import with_json_fields
@@ -95,7 +95,10 @@ def decide_uploads(uploads: DataFrame, borrowers: DataFrame, base_url: str) -> D
 
     Adds ``record`` (the attachment struct) for the apply step.
     """
-    ups = semi_flag(dedupe_batch(uploads), borrowers, "client_id", "__found")
+    ups = dedupe_batch(uploads)
+    borrowers = named_by(borrowers.select("user_id", "client_id", "documents"), ups,
+                         {"user_id": "user_id", "client_id": "client_id"})
+    ups = semi_flag(ups, borrowers, "client_id", "__found")
     stored = (borrowers.select("user_id", "client_id", F.explode(F.col("documents")).alias("d"))
               .select(F.col("user_id").alias("__s_user"), F.col("client_id").alias("__s_client"),
                       F.col("d").getField("uuid").alias("__s_uuid"))
@@ -163,6 +166,7 @@ def decide_removals(changes: DataFrame, borrowers: DataFrame) -> DataFrame:
     parsed = with_json_fields(reqs, ("uuid", "position"))
     parsed = parsed.withColumn("__pos", F.col("position").try_cast("int")).withColumn(
         "__key", F.col("uuid"))
+    borrowers = named_by(borrowers, reqs, {"user_id": "user_id", "client_id": "client_id"})
     found = semi_flag(parsed, borrowers, "client_id", "__found")
     elements = (_elements(borrowers)
                 .select(F.col("user_id").alias("__e_user"), F.col("client_id").alias("__e_client"),

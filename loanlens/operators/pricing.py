@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.money import flat_price, month_count, monthly_total, owed
-from loanlens.operators.common import dedupe_batch, with_parent
+from loanlens.operators.common import dedupe_batch, named_by, with_parent
 from loanlens.sources.schemas import MONEY
 
 
@@ -81,7 +81,8 @@ def preview_payments(payments: DataFrame, loans: DataFrame) -> DataFrame:
     as 0 and a payment naming no loan of its tenant leaves 0.
     """
     pays = dedupe_batch(payments).select("seq", "user_id", "loan_id", "payment_amount")
-    priced = loans.select("user_id", "loan_id", owed().alias("owed"))
+    priced = (named_by(loans, pays, {"user_id": "user_id", "loan_id": "loan_id"})
+              .select("user_id", "loan_id", owed().alias("owed")))
     joined = with_parent(pays, priced, "loan_id", {"__owed": "owed"})
     remaining = F.greatest(F.lit(0).cast("decimal(16,2)"),
                            F.coalesce(F.col("__owed"), F.lit(0))
