@@ -54,3 +54,13 @@ def test_parse_keeps_text_and_lists_unknown_keys(spark):
     assert got[1].amount == "1234.50" and got[4].amount == "10" and got[3].amount == "0.004"
     assert got[8].unknown_keys == ["obs"] and got[1].unknown_keys == []
     assert got[9].parsed is False and got[9].unknown_keys is None and got[9].type is None
+
+
+def test_numbers_keep_the_text_of_the_body(spark):
+    # Made-up bodies: numbers that a JSON parser would rewrite, and a text that looks like a member.
+    bodies = {1: ('{"description": "a \\"amount\\": 7, b", "amount": 1.50}', "1.50"), 2: ('{"amount":1e3}', "1e3"),
+              3: ('{"type": null, "amount" : 12345678901234567890.10 , "loan_id": 2}', "12345678901234567890.10"),
+              4: ('{"amount": "1.50"}', "1.50"), 5: ('{"loan_id": 3}', None), 6: ('{"amount": -0}', "-0")}
+    feed = table(spark, "ledger_feed", [{"seq": s, "user_id": "t1", "body": b} for s, (b, _) in bodies.items()])
+    got = {r.seq: r.amount for r in parse_ledger_feed(feed).collect()}
+    assert got == {s: text for s, (_, text) in bodies.items()}
