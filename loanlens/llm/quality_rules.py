@@ -80,25 +80,30 @@ def host_lines(documents: DataFrame, host: str) -> DataFrame:
             .groupBy("doc_id", "host", F.xxhash64("key").alias("line_hash")).agg(F.sum(F.length("key")).alias("chars")))
 
 
-def depleted_documents(documents: DataFrame, host: str = "source", max_docs: int = 200, min_left: float = 0.3) -> DataFrame:
+def depleted_documents(documents: DataFrame, host: str = "source", max_docs: int = 10, max_share: float = 0.05,
+                       min_left: float = 0.3) -> DataFrame:
     """(doc_id) of the documents that mostly repeat lines of their host.
 
-    A line found in more than ``max_docs`` documents of one host is removed there.  A
-    document is depleted if under ``min_left`` of its characters are left.  Documents
-    without a host share one; rows that repeat a ``doc_id`` are one document.
+    A line found in more than ``max_share`` of a host's documents, and in more than
+    ``max_docs`` of them, is removed there.  A document is depleted if under
+    ``min_left`` of its characters are left.  Documents without a host share one; rows
+    that repeat a ``doc_id`` are one document.
     """
     lines = host_lines(documents, host)
+    sizes = documents.groupBy(F.col(host).alias("__host")).agg(F.count_distinct("doc_id").alias("docs"))
     common = (lines.groupBy("host", "line_hash").agg(F.count("*").alias("n")).where(F.col("n") > max_docs)
-              .select(F.col("host").alias("__host"), F.col("line_hash").alias("__hash")))
+              .join(sizes, F.col("host").eqNullSafe(F.col("__host"))).where(F.col("n") > max_share * F.col("docs"))
+              .select("__host", F.col("line_hash").alias("__hash")))
     marked = lines.join(common, F.col("host").eqNullSafe(F.col("__host")) & (F.col("line_hash") == F.col("__hash")), "left")
     left = F.sum(F.when(F.col("__hash").isNull(), F.col("chars")).otherwise(0))
     return (marked.groupBy("doc_id").agg(left.alias("left"), F.sum("chars").alias("all"))
             .where(F.col("left") < min_left * F.col("all")).select("doc_id"))
 
 
-def apply_quality_rules(documents: DataFrame, host: str = "source", max_docs: int = 200, min_left: float = 0.3) -> DataFrame:
+def apply_quality_rules(documents: DataFrame, host: str = "source", max_docs: int = 10, max_share: float = 0.05,
+                        min_left: float = 0.3) -> DataFrame:
     """:func:`text_measures` and ``kept``: false if they reject the document or it is depleted."""
-    depleted = depleted_documents(documents, host, max_docs, min_left).withColumnRenamed("doc_id", "__depleted")
+    depleted = depleted_documents(documents, host, max_docs, max_share, min_left).withColumnRenamed("doc_id", "__depleted")
     measured = text_measures(documents)
     return (measured.join(depleted, F.col("doc_id") == F.col("__depleted"), "left")
             .withColumn("kept", ~F.col("base_failed") & F.col("__depleted").isNull()).drop("__depleted"))

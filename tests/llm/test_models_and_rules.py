@@ -83,6 +83,19 @@ def test_documents_of_a_hosts_common_lines_are_depleted(spark):
     assert found.count() == len(docs)
 
 
+def test_common_lines_are_a_share_of_their_host(spark):
+    menu, notice = prose(1, 60), prose(2, 60)
+    docs, menus = [], set()
+    for first, pages in ((0, 40), (1000, 6000)):
+        for i in range(first, first + pages):
+            place = (i - first) / pages
+            text = menu if place < 0.3 else notice if place < 0.34 else f"{menu}\n{prose(10 + i, 60)}"
+            docs.append((i, text, None, f"host of {pages}", 0))
+            menus |= {i} if text == menu else set()
+    found = quality_rules.apply_quality_rules(spark.createDataFrame(docs, SCHEMA))
+    assert {r["doc_id"] for r in found.where("not kept").select("doc_id").collect()} == menus
+
+
 def test_rules_run_without_python(spark, capsys):
     quality_rules.apply_quality_rules(corpus(spark)).explain()
     assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
