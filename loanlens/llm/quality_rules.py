@@ -23,25 +23,32 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window of three words that the list holds twice or more.
 
-    Each window becomes one number: its hash, with the window's place in as many low
-    bits as places need.  In the order of these numbers equal windows are neighbours.
+    Windows are equal if their 64-bit hashes are.  Plain numbers sort much faster than
+    pairs, so each window first becomes one number: its hash, cut short to hold the
+    window's place in the low bits.  Only windows that look repeated there are sorted as
+    pairs of the full hash and the place.
     """
     def shift(way: str, x: Column, bits: Column) -> Column:
         return F.call_function(f"shift{way}", x, bits)
 
+    def beside(ordered: Column, same: Callable[[Column, Column], Column]) -> Column:
+        return _once(ordered, lambda o: F.filter(o, lambda x, i: same(x, F.get(o, i - 1)) | same(x, F.get(o, i + 1))))
+
+    def window(i: Column) -> Column:
+        return F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
+
     def count(bits: Column) -> Column:
-        def numbered(i: Column) -> Column:
-            window = F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
-            return F.coalesce(shift("left", window, bits) + i, F.lit(0).cast("long"))
-
-        def same(x: Column, y: Column) -> Column:
-            return shift("right", x, bits) == shift("right", y, bits)
-
-        ordered = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), numbered))
-        twice = _once(ordered, lambda o: F.filter(o, lambda x, i: same(x, F.get(o, i - 1)) | same(x, F.get(o, i + 1))))
-        starts = F.sort_array(F.transform(twice, lambda x: x - shift("left", shift("right", x, bits), bits)))
-        steps = _once(starts, lambda s: F.transform(s, lambda x, i: F.least(F.lit(3).cast("long"), F.get(s, i + 1) - x)))
-        return F.aggregate(steps, F.lit(0).cast("long"), lambda total, x: total + x)
+        def pair(x: Column) -> Column:
+            at = (x - shift("left", shift("right", x, bits), bits)).cast("int")
+            return F.struct(window(at).alias("hash"), at.alias("at"))
+
+        numbers = F.transform(F.sequence(F.lit(0), F.size(words) - 3),
+                              lambda i: F.coalesce(shift("left", window(i), bits) + i, F.lit(0).cast("long")))
+        alike = beside(F.sort_array(numbers), lambda x, y: shift("right", x, bits) == shift("right", y, bits))
+        twice = beside(F.sort_array(F.transform(alike, pair)), lambda x, y: x["hash"] == y["hash"])
+        starts = F.sort_array(F.transform(twice, lambda x: x["at"]))
+        steps = _once(starts, lambda s: F.transform(s, lambda x, i: F.least(F.lit(3), F.get(s, i + 1) - x)))
+        return F.aggregate(steps, F.lit(0), lambda total, x: total + x)
 
     places = F.ceil(F.log2(F.size(words) + F.lit(1.0))).cast("int")
     return F.when(F.size(words) < 4, 0).otherwise(_once(places, count))

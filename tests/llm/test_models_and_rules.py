@@ -74,6 +74,15 @@ def test_measures_match_plain_counts(spark):
     assert all(r["kept"] == (not r["base_failed"]) for r in found.values())
 
 
+def test_windows_are_compared_by_their_whole_hash(spark):
+    # Made-up words: the 64-bit hashes of "a b chbiddbb" and "a b cajiihae" differ in their upper 14 bits only.
+    alike = ["a b chbiddbb", "a b cajiihae"]
+    numbers = " ".join(map(str, range(9000)))
+    texts = {1: f"{alike[0]} {numbers} {alike[1]}", 2: f"{alike[0]} {alike[1]} {numbers} {alike[0]} - {alike[1]}"}
+    found = by_id(quality_rules.text_measures(corpus(spark, texts)))
+    assert {i: r["n_repeat_words"] for i, r in found.items()} == {i: plain_measures(t)[4] for i, t in texts.items()} == {1: 0, 2: 12}
+
+
 def test_documents_of_a_hosts_common_lines_are_depleted(spark):
     menu = "\n".join(prose(i, 12) for i in range(6))
     docs = [(i, f"{menu}\n{prose(100 + i, 100 if i % 2 else 2)}", None, "a", 0) for i in range(12)]
