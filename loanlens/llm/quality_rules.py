@@ -79,12 +79,12 @@ def text_measures(documents: DataFrame) -> DataFrame:
 
 
 def host_lines(documents: DataFrame, host: str) -> DataFrame:
-    """(doc_id, host, line hash, characters) for each line with a word; case, spacing and which digits stand in it don't tell lines apart."""
-    key = F.translate(F.lower("line"), f"123456789{SPACES}", "0" * 9)
+    """(doc_id, host, line hash, characters) for each line with a word; case, spacing and the digits of a number don't tell lines apart."""
+    key = _without(F.regexp_replace(F.lower("line"), "[0-9]+", "0"), SPACES)
     return (documents.where(F.col("doc_id").isNotNull())
             .select("doc_id", F.col(host).alias("host"), F.explode(F.split("text", "\n")).alias("line"))
-            .select("doc_id", "host", key.alias("key")).where(F.col("key") != "")
-            .groupBy("doc_id", "host", F.xxhash64("key").alias("line_hash")).agg(F.sum(F.length("key")).alias("chars")))
+            .select("doc_id", "host", key.alias("key"), F.length(_without(F.col("line"), SPACES)).alias("chars")).where(F.col("key") != "")
+            .groupBy("doc_id", "host", F.xxhash64("key").alias("line_hash")).agg(F.sum("chars").alias("chars")))
 
 
 def depleted_documents(documents: DataFrame, host: str = "source", max_docs: int = 10, max_share: float = 0.05,

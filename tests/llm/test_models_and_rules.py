@@ -105,6 +105,13 @@ def test_common_lines_are_a_share_of_their_host(spark):
     assert {r["doc_id"] for r in found.where("not kept").select("doc_id").collect()} == menus
 
 
+def test_lines_with_longer_numbers_are_the_same_line(spark):
+    menu = prose(1, 60)
+    docs = [(i, f"{menu} page {10 ** i} of {7 ** i}", None, "a", 0) for i in range(12)] + [(50, f"{menu} page 1 of 2 0", None, "a", 0)]
+    found = quality_rules.apply_quality_rules(spark.createDataFrame(docs, SCHEMA))
+    assert {r["doc_id"] for r in found.where("kept").collect()} == {50}
+
+
 def test_rules_run_without_python(spark, capsys):
     quality_rules.apply_quality_rules(corpus(spark)).explain()
     assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
