@@ -1,16 +1,16 @@
-"""Suffix-array dedup: remove every long byte string that occurs more than once.
-
-A suffix array lists all suffixes of a text in order, so that equal beginnings
-become neighbours.  Here it is sparse: of any ``length`` bytes at least one suffix
-is listed, chosen by the content alone, so equal strings list it at the same
-place.  Suffixes are ordered by hashes of their first bytes (``lead``) and of all
-that a string of ``length`` bytes around them could hold (``around``).
-
-The index is a family of such arrays.  A new batch gets its own; arrays of equal
-size merge into one, so there are about as many as the logarithm of the batches.
-A batch is then merge-scanned against all of them: where ``around`` is known
-twice, every string there is a repeat; where only ``lead`` is, the bytes around it
-are compared string by string.
+"""Remove every long byte string that occurs more than once, as a suffix array would find them.
+
+A suffix array sorts all suffixes of a text, so that equal beginnings become
+neighbours.  Here suffixes are grouped by hashes instead of sorted, and only some are
+listed: of any ``length`` bytes at least one, chosen by the content alone, so equal
+strings list it at the same place.  The hashes are those of a suffix's first bytes
+(``lead``) and of all that a string of ``length`` bytes around them could hold
+(``around``).
+
+The groups of each batch are counted, and the counts of equally many batches merge.
+When all batches are in, the counts become one table and all texts are joined with it:
+where ``around`` is known twice, every string there is a repeat; where only ``lead``
+is, the bytes around it are compared string by string.
 """
 
 from __future__ import annotations
@@ -81,12 +81,12 @@ def _witness() -> F.Column:
 
 @dataclass
 class SuffixArrays:
-    """Arrays of (lead, around, how often, one witness), the largest first."""
+    """Tables of (lead, around, how often, one witness), in no order inside; the table of the most batches first."""
 
     arrays: list[tuple[int, DataFrame]] = field(default_factory=list)
 
     def add(self, suffixes: DataFrame) -> None:
-        """Add the array of a new batch; arrays of equal size merge."""
+        """Add the table of a new batch; tables of equally many batches merge."""
         size, array = 1, suffixes.groupBy("lead", "around").agg(F.count("*").alias("n"), F.min(_witness()).alias("witness"))
         while self.arrays and self.arrays[-1][0] == size:
             older, rows = self.arrays.pop()
