@@ -10,7 +10,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm import (language, lines, mixing, neighbours, packing, quality_model, quality_rules, simhash, substrings, warc)
+from loanlens.llm import (language, lines, mixing, neighbours, packing, quality_model, quality_rules, resampling, shards,
+                          simhash, substrings, warc)
 from loanlens.llm.common import read_corpus, settled
 from loanlens.llm.training import held_out
 from loanlens.session import new_run_dir
@@ -91,3 +92,22 @@ def rule_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Word and line measures of each document and whether the quality rules keep it."""
     judged = quality_rules.apply_quality_rules(read_corpus(spark, corpus_dir, "documents").select("doc_id", "text", "source"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def draw_like_benchmark(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """A quarter of the documents of 20 words or more, drawn to resemble the benchmark's texts."""
+    documents, benchmark = (read_corpus(spark, corpus_dir, table).select(*columns)
+                            for table, columns in (("documents", ("doc_id", "text")), ("benchmark", ("text",))))
+    gains = resampling.bucket_gains(resampling.bucket_counts(documents), resampling.bucket_counts(benchmark))
+    drawn = resampling.draw(resampling.with_weights(documents, gains).drop("text"), percent=25, min_words=20)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def shard_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The documents in random order in 24 shards of equally many rows."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    documents = read_corpus(spark, corpus_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return shards.shuffle_into_shards(documents, 24).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"))
