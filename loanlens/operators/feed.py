@@ -4,12 +4,12 @@ Each feed line carries one posting.  Lines delivered twice are identical and
 share their ``seq``; the jobs keep one row per seq, so a redelivery neither
 changes a result nor posts twice.  Accepted postings get a ``txn_id``
 derived from their seq (see ``posting_id``), so a rerun over the same feed
-produces the same ids and skips what is already there (see ``unposted``).
+produces the same ids and skips what has been posted (see ``new_postings``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.parsing import parse_date, parse_integer, parse_number
@@ -19,7 +19,7 @@ from loanlens.sources.json_body import FEED_KEYS, with_json_fields
 from loanlens.sources.schemas import LEDGER_TYPES, MONEY
 
 # txn_id of postings made by the jobs: kind * 2^59 + issue * 2^40 + seq, where issue
-# tells apart the postings of different batches that use the same seq.
+# numbers the runs that posted this kind, since different batches may use the same seq.
 POSTING_KINDS = {
     "feed": 1,
     "origination_flat": 2,
@@ -31,8 +31,6 @@ POSTING_KINDS = {
     "cash_movement": 8,
 }
 KIND_SIZE, ISSUE_SIZE = 1 << 59, 1 << 40
-# What a posting says; the same seq and the same content is the same posting.
-POSTING_CONTENT = ("user_id", "type", "amount", "txn_date", "description")
 # Rule marker replaced by '<first unknown key>.unknown'.
 UNKNOWN_KEY = "<key>.unknown"
 
@@ -43,31 +41,25 @@ def posting_id(kind: str, seq: str | Column = "seq") -> Column:
     return F.lit(POSTING_KINDS[kind] * KIND_SIZE).cast("long") + s.cast("long")
 
 
-def unposted(postings: DataFrame, ledger: DataFrame, kind: str) -> DataFrame:
-    """Postings that the ledger doesn't hold yet, each with an id of its own.
+def new_postings(postings: DataFrame, batch: DataFrame, batch_id: str, posted: DataFrame, ledger: DataFrame,
+                 kind: str) -> DataFrame:
+    """Postings that no earlier run over the batch has made, each with an id of its own and its origin.
 
-    A posting with the ``seq`` and the content of a stored one was made by an earlier
-    run over the same batch and is left out.  Where another batch used the ``seq`` for
-    something else, the posting takes the next issue of its id.  The range filter on
-    ``txn_id`` reaches the Parquet statistics, and only ids that the batch names are kept.
+    A posting's origin is the batch, the ``seq`` and the content of the batch row that it
+    comes from, as recorded in ``posted``.  So a batch that is run again, or has gained
+    rows since, posts only what is new, even if posted rows were edited or deleted in the
+    ledger; and equal rows of different batches are all posted.
     """
     low = POSTING_KINDS[kind] * KIND_SIZE
-    first_id = F.lit(low).cast("long") + F.col("txn_id").bitwiseAND(F.lit(ISSUE_SIZE - 1))
-    issue = F.shiftright(F.col("txn_id") - F.lit(low), 40)
-    stored = (ledger.where(F.col("txn_id").between(low, low + (KIND_SIZE - 1)))
-              .select(first_id.alias("__id"), issue.alias("__issue"),
-                      *[F.col(c).alias(f"__{c}") for c in POSTING_CONTENT])
-              .join(postings.select(F.col("txn_id").alias("__id")), "__id", "left_semi"))
-    same = F.col("txn_id") == F.col("__id")
-    for c in POSTING_CONTENT:
-        same = same & F.col(c).eqNullSafe(F.col(f"__{c}"))
-    used = stored.groupBy("__id").agg((F.max("__issue") + 1).alias("__next"))
-    alike = Window.partitionBy("txn_id").orderBy("user_id")
-    return (postings.join(stored, same, "left_anti")
-            .join(used, F.col("txn_id") == F.col("__id"), "left")
-            .withColumn("__next", F.coalesce("__next", F.lit(0)) + F.row_number().over(alike) - 1)
-            .withColumn("txn_id", F.col("txn_id") + F.col("__next") * F.lit(ISSUE_SIZE))
-            .select(*postings.columns))
+    ids = ledger.select("txn_id").unionByName(posted.select("txn_id"))
+    latest = ids.where(F.col("txn_id").between(low, low + KIND_SIZE - 1)).agg(F.max("txn_id")).first()[0]
+    issue = 0 if latest is None else (latest - low) // ISSUE_SIZE + 1
+    rows = dedupe_batch(batch).select("seq", F.xxhash64(*batch.columns).alias("row_hash"))
+    made = posted.where((F.col("kind") == kind) & (F.col("batch") == batch_id)).select("seq", "row_hash")
+    return (postings.withColumn("seq", F.col("txn_id").bitwiseAND(F.lit(ISSUE_SIZE - 1)))
+            .join(rows, "seq").join(made, ["seq", "row_hash"], "left_anti")
+            .withColumn("txn_id", F.col("txn_id") + F.lit(issue * ISSUE_SIZE))
+            .select(*postings.columns, F.lit(kind).alias("kind"), F.lit(batch_id).alias("batch"), "seq", "row_hash"))
 
 
 def parse_ledger_feed(feed: DataFrame) -> DataFrame:

@@ -17,14 +17,14 @@ tenant holding a large share of a batch spreads over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlens.functions.money import flat_price, hundredth, month_count, monthly_total, owed, signed_amount
 from loanlens.functions.parsing import parse_date, parse_integer, parse_number
 from loanlens.operators.common import dedupe_batch, named_by, tenant_link
-from loanlens.operators.feed import posting_id
+from loanlens.operators.feed import ISSUE_SIZE, KIND_SIZE, POSTING_KINDS, posting_id
 from loanlens.operators.funding import cash_after, fund_in_order, last_before, running_sum
 from loanlens.operators.quality import (WIDE, borrower_field_rules, first_failure,
                                         flat_request_rules, ledger_field_rules,
@@ -65,9 +65,12 @@ def opening_cash(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy("user_id").agg(F.sum(signed_amount()).cast(MONEY_SUM).alias("cash"))
 
 
-def _borrower_names(borrowers: DataFrame) -> DataFrame:
-    return borrowers.select(F.col("user_id").alias("__n_user"), F.col("client_id").alias("__n_client"),
-                            F.col("name").alias("client_name"))
+def _with_name(rows: DataFrame, borrowers: DataFrame) -> DataFrame:
+    """Add ``client_name``, the name of the borrower that ``client_id`` stands for."""
+    named = named_by(borrowers, rows, {"user_id": "user_id", "client_id": "client_id"})
+    names = named.select(F.col("user_id").alias("__n_user"), F.col("client_id").alias("__n_client"),
+                         F.col("name").alias("client_name"))
+    return rows.join(names, _same("client_id", "__n_user", "__n_client"), "left")
 
 
 def _with_loan(df: DataFrame, loans: DataFrame, *cols: str) -> DataFrame:
@@ -133,8 +136,7 @@ def decide_originations(requests: DataFrame, borrowers: DataFrame, loans: DataFr
             F.col("reject_reason").isNull() & F.col("__amount_m").isNull(), F.lit("amount.invalid"))
             .otherwise(F.col("reject_reason")))
     ok = F.col("reject_reason").isNull()
-    names = _borrower_names(borrowers)
-    decided = decided.join(names, _same("client_id", "__n_user", "__n_client"), "left")
+    decided = _with_name(decided, borrowers)
     final = flat_price(F.col("__amount_m"), F.col("__rate_r")) if profile == "flat" else F.lit(None)
     return decided.select(
         "seq", "user_id", "loan_id", ok.alias("accepted"), "reject_reason",
@@ -219,10 +221,8 @@ def decide_payments(payments: DataFrame, loans: DataFrame) -> DataFrame:
         "payment_date", loan_owed.alias("owed"), F.col("loan_client_id").alias("client_id"))
 
 
-def apply_payments(decided: DataFrame, loans: DataFrame, borrowers: DataFrame, now
-                   ) -> tuple[DataFrame, DataFrame]:
-    """Loans with the last accepted payment recorded (closed ones paid with
-    payment_amount = owed), and one income posting per accepted payment."""
+def paid_loans(decided: DataFrame, loans: DataFrame, now) -> DataFrame:
+    """Loans with the last accepted payment recorded; closed ones are paid with payment_amount = owed."""
     acc = decided.where(F.col("accepted"))
     last = (acc.groupBy(F.col("user_id").alias("__p_user"), F.col("loan_id").alias("__p_loan"))
             .agg(F.max_by(F.struct("posted_amount", "payment_date"), F.col("seq")).alias("__last"),
@@ -231,22 +231,24 @@ def apply_payments(decided: DataFrame, loans: DataFrame, borrowers: DataFrame, n
     j = loans.join(last, _same("loan_id", "__p_user", "__p_loan"), "left")
     hit = F.col("__p_loan").isNotNull()
     closed = hit & (F.col("__closed") == 1)
-    new_loans = (j.withColumn("payment_amount", F.when(closed, F.col("__owed"))
-                              .when(hit, F.col("__last").getField("posted_amount"))
-                              .otherwise(F.col("payment_amount")))
-                 .withColumn("payment_date", F.when(hit, F.col("__last").getField("payment_date"))
-                             .otherwise(F.col("payment_date")))
-                 .withColumn("status", F.when(closed, F.lit("paid")).otherwise(F.col("status")))
-                 .withColumn("updated_at", F.when(hit, _ts(now)).otherwise(F.col("updated_at")))
-                 .select(*LOANS.fieldNames()))
-    named = acc.join(_borrower_names(borrowers), _same("client_id", "__n_user", "__n_client"), "left")
-    postings = ledger_rows(
-        named, txn_id=posting_id("payment"), user_id=F.col("user_id"), type=F.lit("income"),
+    return (j.withColumn("payment_amount", F.when(closed, F.col("__owed"))
+                         .when(hit, F.col("__last").getField("posted_amount"))
+                         .otherwise(F.col("payment_amount")))
+            .withColumn("payment_date", F.when(hit, F.col("__last").getField("payment_date"))
+                        .otherwise(F.col("payment_date")))
+            .withColumn("status", F.when(closed, F.lit("paid")).otherwise(F.col("status")))
+            .withColumn("updated_at", F.when(hit, _ts(now)).otherwise(F.col("updated_at")))
+            .select(*LOANS.fieldNames()))
+
+
+def payment_postings(decided: DataFrame, borrowers: DataFrame, now) -> DataFrame:
+    """One income posting per accepted payment."""
+    return ledger_rows(
+        _with_name(decided.where(F.col("accepted")), borrowers), txn_id=posting_id("payment"), user_id=F.col("user_id"), type=F.lit("income"),
         amount=F.col("posted_amount"),
         description=F.concat(F.lit(PAYMENT_TEXT), F.coalesce(F.col("client_name"), F.lit(""))),
         txn_date=F.col("payment_date"), responsible=F.lit(USER),
         created_at=_ts(now), updated_at=_ts(now))
-    return new_loans, postings
 
 
 def decide_settlements(settlements: DataFrame, loans: DataFrame, profile: str, as_of) -> DataFrame:
@@ -284,8 +286,7 @@ def decide_settlements(settlements: DataFrame, loans: DataFrame, profile: str, a
                     F.col("loan_client_id").alias("client_id"))
 
 
-def apply_settlements(decided: DataFrame, loans: DataFrame, borrowers: DataFrame, profile: str,
-                      now) -> tuple[DataFrame, DataFrame]:
+def settled_loans(decided: DataFrame, loans: DataFrame, profile: str, now) -> DataFrame:
     acc = decided.where(F.col("accepted"))
     right = acc.select(F.col("user_id").alias("__s_user"), F.col("loan_id").alias("__s_loan"),
                        F.col("settle_date").alias("__date"), F.col("settled_amount").alias("__amount"))
@@ -297,23 +298,25 @@ def apply_settlements(decided: DataFrame, loans: DataFrame, borrowers: DataFrame
     if profile == "monthly":
         new_loans = new_loans.withColumn(
             "payment_amount", F.when(hit, F.col("__amount")).otherwise(F.col("payment_amount")))
-    new_loans = new_loans.select(*LOANS.fieldNames())
-    named = acc.join(_borrower_names(borrowers), _same("client_id", "__n_user", "__n_client"), "left")
+    return new_loans.select(*LOANS.fieldNames())
+
+
+def settlement_postings(decided: DataFrame, borrowers: DataFrame, profile: str, now) -> DataFrame:
+    """One posting per settled loan: an income under 'flat', a linked expense under 'monthly'."""
+    named = _with_name(decided.where(F.col("accepted")), borrowers)
     text = F.concat(F.lit(SETTLEMENT_TEXT), F.coalesce(F.col("client_name"), F.lit("")))
     if profile == "flat":
-        postings = ledger_rows(
+        return ledger_rows(
             named, txn_id=posting_id("settlement_flat"), user_id=F.col("user_id"),
             type=F.lit("income"), amount=F.col("settled_amount"), description=text,
             txn_date=F.col("settle_date"), responsible=F.lit(SYSTEM),
             created_at=_ts(now), updated_at=_ts(now))
-    else:
-        postings = ledger_rows(
-            named, txn_id=posting_id("settlement_monthly"), user_id=F.col("user_id"),
-            type=F.lit("expense"), amount=F.col("settled_amount"), description=text,
-            category=F.lit(PAYMENT_CATEGORY), txn_date=F.col("settle_date"),
-            client_id=F.col("client_id"), loan_id=F.col("loan_id"),
-            created_at=_ts(now), updated_at=_ts(now))
-    return new_loans, postings
+    return ledger_rows(
+        named, txn_id=posting_id("settlement_monthly"), user_id=F.col("user_id"),
+        type=F.lit("expense"), amount=F.col("settled_amount"), description=text,
+        category=F.lit(PAYMENT_CATEGORY), txn_date=F.col("settle_date"),
+        client_id=F.col("client_id"), loan_id=F.col("loan_id"),
+        created_at=_ts(now), updated_at=_ts(now))
 
 
 # --- restructurings and amendments ---------------------------------------------
@@ -337,12 +340,11 @@ def _last_given(field: str) -> Column:
 
 
 def apply_field_edits(loans: DataFrame, edits: DataFrame, fields: dict[str, str], now,
-                      reprice: bool = False) -> tuple[DataFrame, DataFrame]:
+                      reprice: bool = False) -> DataFrame:
     """Merge accepted per-loan edits into loans: for each loan column, the last
     non-NULL edit value (by seq) wins; other columns keep their stored value.
 
-    ``fields`` maps loan columns to edit columns.  Returns (all loans, changed
-    loans).
+    ``fields`` maps loan columns to edit columns.
     """
     per_loan = (edits.where(F.col("accepted"))
                 .select("user_id", "loan_id", "seq", *[F.col(src).alias(f"__e_{dst}")
@@ -357,9 +359,7 @@ def apply_field_edits(loans: DataFrame, edits: DataFrame, fields: dict[str, str]
     if reprice:
         j = j.withColumn("final_amount", F.when(hit, flat_price()).otherwise(F.col("final_amount")))
     j = j.withColumn("updated_at", F.when(hit, _ts(now)).otherwise(F.col("updated_at")))
-    all_loans = j.select(*LOANS.fieldNames())
-    changed = j.where(hit).select(*LOANS.fieldNames())
-    return all_loans, changed
+    return j.select(*LOANS.fieldNames())
 
 
 RESTRUCTURE_FIELDS = {"final_amount": "remaining_amount", "notes": "notes", "due_date": "due_date",
@@ -641,32 +641,25 @@ def _decide_ledger_edits(e: DataFrame, ledger: DataFrame, borrowers: DataFrame,
                     changes.alias("changes"))
 
 
-def apply_record_edits(decided: DataFrame, borrowers: DataFrame, ledger: DataFrame, now
-                       ) -> tuple[DataFrame, DataFrame]:
-    """Borrowers and ledger rows with accepted edits merged (last value per
-    field by seq wins); changed rows get ``updated_at = now``."""
-    acc = decided.where(F.col("accepted"))
-    b_schema = ", ".join(f"{k} string" for k in BORROWER_EDIT_KEYS)
-    b_edits = (acc.where(F.col("target") == "borrower")
-               .select("user_id", F.col("record_id").alias("client_id"), "seq",
-                       F.from_json("changes", b_schema).alias("c"))
-               .select("user_id", "client_id", "seq", "c.*"))
-    x_schema = ("type string, amount decimal(15,2), description string, category string, "
-                "txn_date date, client_id long, loan_id long")
-    x_edits = (acc.where(F.col("target") == "ledger")
-               .select("user_id", F.col("record_id").alias("txn_id"), "seq",
-                       F.from_json("changes", x_schema).alias("c"))
-               .select("user_id", "txn_id", "seq", "c.*"))
-    new_b = _merge_edits(borrowers, b_edits, "client_id", list(BORROWER_EDIT_KEYS), now)
-    new_x = _merge_edits(ledger, x_edits, "txn_id",
-                         ["type", "amount", "description", "category", "txn_date", "client_id",
-                          "loan_id"], now)
-    return new_b, new_x
-
-
-def _merge_edits(table: DataFrame, edits: DataFrame, key: str, fields: list[str], now) -> DataFrame:
-    per = (edits.groupBy(F.col("user_id").alias("__e_user"), F.col(key).alias("__e_key"))
-           .agg(*[F.max_by(F.col(f), F.when(F.col(f).isNotNull(), F.col("seq"))).alias(f"__e_{f}")
+_BORROWER_EDITS = ", ".join(f"{k} string" for k in BORROWER_EDIT_KEYS)
+_LEDGER_EDITS = ("type string, amount decimal(15,2), description string, category string, "
+                 "txn_date date, client_id long, loan_id long")
+
+
+def apply_record_edits(decided: DataFrame, rows: DataFrame, target: str, now) -> DataFrame:
+    """Borrowers or ledger ``rows`` with the accepted edits of that ``target`` merged (last
+    value per field by seq wins); changed rows get ``updated_at = now``."""
+    key, schema = ("client_id", _BORROWER_EDITS) if target == "borrower" else ("txn_id", _LEDGER_EDITS)
+    edits = (decided.where(F.col("accepted") & (F.col("target") == target))
+             .select(F.col("user_id").alias("__user"), F.col("record_id").alias("__key"), "seq",
+                     F.from_json("changes", schema).alias("c")))
+    return _merge_edits(rows, edits, key, now)
+
+
+def _merge_edits(table: DataFrame, edits: DataFrame, key: str, now) -> DataFrame:
+    fields = edits.schema["c"].dataType.fieldNames()
+    per = (edits.groupBy(F.col("__user").alias("__e_user"), F.col("__key").alias("__e_key"))
+           .agg(*[F.max_by(F.col(f"c.{f}"), F.when(F.col(f"c.{f}").isNotNull(), F.col("seq"))).alias(f"__e_{f}")
                   for f in fields]))
     j = table.join(per, (F.col("user_id") == F.col("__e_user")) & (F.col(key) == F.col("__e_key")), "left")
     hit = F.col("__e_key").isNotNull()
@@ -891,11 +884,21 @@ def opening_balances(tenants: DataFrame, ledger: DataFrame, as_of) -> DataFrame:
                         F.lit(SYSTEM).alias("responsible"))
 
 
-def opening_postings(openings: DataFrame, now) -> DataFrame:
-    # Keyed by tenant: one opening deposit per tenant, the same id on every rerun.
-    # Tenants with equal hashes get different issues of the id when they are posted.
-    tenant_key = F.xxhash64(F.col("user_id")).bitwiseAND(F.lit((1 << 40) - 1))
-    return ledger_rows(openings, txn_id=posting_id("opening_balance", tenant_key),
+def opening_postings(openings: DataFrame, ledger: DataFrame, now) -> DataFrame:
+    """One opening deposit per tenant, with the same id on every rerun.
+
+    The id comes from a hash of the tenant.  It takes the next free issue where a ledger
+    row holds it already or tenants have equal hashes.
+    """
+    first_id = posting_id("opening_balance", F.xxhash64(F.col("user_id")).bitwiseAND(F.lit(ISSUE_SIZE - 1)))
+    alike = Window.partitionBy("__id").orderBy("user_id")
+    rows = openings.withColumn("__id", first_id).withColumn("__nth", F.row_number().over(alike) - 1)
+    low = POSTING_KINDS["opening_balance"] * KIND_SIZE
+    used = (ledger.where(F.col("txn_id").between(low, low + KIND_SIZE - 1))
+            .groupBy((F.lit(low) + F.col("txn_id").bitwiseAND(F.lit(ISSUE_SIZE - 1))).alias("__id"))
+            .agg((F.max(F.shiftright(F.col("txn_id") - F.lit(low), 40)) + 1).alias("__used")))
+    rows = rows.join(used, "__id", "left")
+    return ledger_rows(rows, txn_id=F.col("__id") + (F.coalesce("__used", F.lit(0)) + F.col("__nth")) * F.lit(ISSUE_SIZE),
                        user_id=F.col("user_id"), type=F.col("type"), amount=F.col("amount"),
                        description=F.col("description"), txn_date=F.col("txn_date"),
                        responsible=F.col("responsible"), created_at=_ts(now), updated_at=_ts(now))

@@ -23,7 +23,7 @@ def snapshot_book(spark: SparkSession, book_dir: str) -> DataFrame:
     run = Run(spark, "snapshot_book", book_dir)
     for name in BOOK_TABLES:
         run.write_table(name, read_table(spark, book_dir, name))
-    run.commit(keep=())
+    run.commit(keep=("posted",))
     return counts_by_table(run, BOOK_TABLES)
 
 
@@ -46,7 +46,7 @@ def tenant_book_extract(spark: SparkSession, book_dir: str, user_id: str | None
     run = Run(spark, "tenant_book_extract", book_dir)
     for name, df in (("borrowers", book.borrowers), ("loans", book.loans), ("ledger", book.ledger)):
         run.write_table(name, df.join(F.broadcast(chosen), "user_id", "left_semi"))
-    run.commit(keep=())
+    run.commit(keep=("posted",))
     return counts_by_table(run, ("borrowers", "loans", "ledger"))
 
 

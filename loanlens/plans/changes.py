@@ -11,6 +11,8 @@ Every job follows the same plan:
 
 The change batch is read from ``batch_dir`` when given, else from
 ``book_dir``; a published snapshot is itself a book folder, so jobs chain.
+A batch run again posts nothing twice.  It is known by its path; where other data
+takes the place of a batch, or a batch moves, ``batch_id`` tells which batch it is.
 
 ``now`` stamps created and updated rows; ``as_of`` is the business date
 used where the job needs one.
@@ -22,12 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.operators import attachments, intake, lifecycle, pricing, statements
+from loanlens.operators.common import named_by
 from loanlens.operators.feed import INGEST_COLUMNS, feed_postings, parse_ledger_feed as parse_feed
-from loanlens.operators.feed import unposted, validate_feed
+from loanlens.operators.feed import validate_feed
 from loanlens.plans.checks import (FILES_BASE_URL, FLAT_REQUEST_RULES_SQL, MONTHLY_REQUEST_RULES_SQL,
                                    PARSED_REQUESTS_SQL, borrower_rules_sql, date_sql, number_sql)
 from loanlens.plans.snapshots import Run
-from loanlens.sources.tables import read_book, read_table
+from loanlens.sources.tables import batch_location, read_book, read_table
 
 NOW = "2026-01-31T00:00:00Z"
 SETTLE_DATE = "2026-01-31"
@@ -37,16 +40,22 @@ def _rejects(run: Run, decided: DataFrame) -> None:
     run.write_side("rejects", decided.where(~F.col("accepted")))
 
 
+def _accepted(decided: DataFrame, **columns: str) -> DataFrame:
+    """Which rows accepted requests name, by tenant and ``columns`` (column of the table = column of ``decided``)."""
+    return decided.where("accepted").select("user_id", *[F.col(of).alias(name) for name, of in columns.items()]).distinct()
+
+
 def originate_loans(spark: SparkSession, book_dir: str, profile: str, now: str = NOW,
-                    batch_dir: str | None = None) -> DataFrame:
+                    batch_dir: str | None = None, batch_id: str | None = None) -> DataFrame:
     book = read_book(spark, book_dir)
     requests = read_table(spark, batch_dir or book_dir, "loan_requests")
+    batch_id = batch_id or batch_location(spark, batch_dir or book_dir, "loan_requests")
     run = Run(spark, f"originate_loans_{profile}", book_dir)
     decided = run.materialize(lifecycle.decide_originations(
         requests, book.borrowers, book.loans, book.ledger, profile))
     new_loans, postings = lifecycle.apply_originations(decided, profile, now)
     run.append_table("loans", new_loans)
-    run.append_table("ledger", unposted(postings, book.ledger, f"origination_{profile}"))
+    run.append_table("ledger", run.unposted(postings, f"origination_{profile}", requests, batch_id))
     _rejects(run, decided)
     run.commit()
     cols = ["seq", "user_id", "loan_id", "accepted", "reject_reason"]
@@ -54,41 +63,45 @@ def originate_loans(spark: SparkSession, book_dir: str, profile: str, now: str =
 
 
 def originate_loans_flat(spark: SparkSession, book_dir: str, now: str = NOW,
-                         batch_dir: str | None = None) -> DataFrame:
+                         batch_dir: str | None = None, batch_id: str | None = None) -> DataFrame:
     """Validate, check the borrower and the cash left, price once, post each
     disbursement as an expense."""
-    return originate_loans(spark, book_dir, "flat", now, batch_dir)
+    return originate_loans(spark, book_dir, "flat", now, batch_dir, batch_id)
 
 
 def originate_loans_monthly(spark: SparkSession, book_dir: str, now: str = NOW,
-                            batch_dir: str | None = None) -> DataFrame:
+                            batch_dir: str | None = None, batch_id: str | None = None) -> DataFrame:
     """Validate, check the borrower, post each principal as a linked income."""
-    return originate_loans(spark, book_dir, "monthly", now, batch_dir)
+    return originate_loans(spark, book_dir, "monthly", now, batch_dir, batch_id)
 
 
 def apply_loan_payments(spark: SparkSession, book_dir: str, now: str = NOW,
-                        batch_dir: str | None = None) -> DataFrame:
+                        batch_dir: str | None = None, batch_id: str | None = None) -> DataFrame:
+    """Close loans paid in full, record the last payment of the others, post every sum as income."""
     book = read_book(spark, book_dir)
     payments = read_table(spark, batch_dir or book_dir, "loan_payments")
+    batch_id = batch_id or batch_location(spark, batch_dir or book_dir, "loan_payments")
     run = Run(spark, "apply_loan_payments", book_dir)
     decided = run.materialize(lifecycle.decide_payments(payments, book.loans))
-    new_loans, postings = lifecycle.apply_payments(decided, book.loans, book.borrowers, now)
-    run.write_table("loans", new_loans)
-    run.append_table("ledger", unposted(postings, book.ledger, "payment"))
+    run.change_table("loans", _accepted(decided, loan_id="loan_id"), lambda loans: lifecycle.paid_loans(decided, loans, now))
+    postings = lifecycle.payment_postings(decided, book.borrowers, now)
+    run.append_table("ledger", run.unposted(postings, "payment", payments, batch_id))
     _rejects(run, decided)
     run.commit()
     return decided.select("seq", "loan_id", "accepted", "reject_reason", "closes_loan", "posted_amount")
 
 
-def settle_loans(spark: SparkSession, book_dir: str, profile: str, as_of: str = SETTLE_DATE,
-                 now: str = NOW, batch_dir: str | None = None) -> DataFrame:
+def settle_loans(spark: SparkSession, book_dir: str, profile: str, as_of: str = SETTLE_DATE, now: str = NOW,
+                 batch_dir: str | None = None, batch_id: str | None = None) -> DataFrame:
     book = read_book(spark, book_dir)
     settlements = read_table(spark, batch_dir or book_dir, "settlements")
+    batch_id = batch_id or batch_location(spark, batch_dir or book_dir, "settlements")
     run = Run(spark, f"settle_loans_{profile}", book_dir)
     decided = run.materialize(lifecycle.decide_settlements(settlements, book.loans, profile, as_of))
-    new_loans, postings = lifecycle.apply_settlements(decided, book.loans, book.borrowers, profile, now)
-    run.write_table("loans", new_loans)
-    run.append_table("ledger", unposted(postings, book.ledger, f"settlement_{profile}"))
+    run.change_table("loans", _accepted(decided, loan_id="loan_id"),
+                     lambda loans: lifecycle.settled_loans(decided, loans, profile, now))
+    postings = lifecycle.settlement_postings(decided, book.borrowers, profile, now)
+    run.append_table("ledger", run.unposted(postings, f"settlement_{profile}", settlements, batch_id))
     _rejects(run, decided)
     run.commit()
     if profile == "flat":
@@ -97,16 +110,19 @@ def settle_loans(spark: SparkSession, book_dir: str, profile: str, as_of: str =
     return decided.select("seq", "loan_id", "accepted", "reject_reason", "settle_date", "settled_amount")
 
 
-def settle_loans_flat(spark: SparkSession, book_dir: str, as_of: str = SETTLE_DATE,
-                      now: str = NOW, batch_dir: str | None = None) -> DataFrame:
+def settle_loans_flat(spark: SparkSession, book_dir: str, as_of: str = SETTLE_DATE, now: str = NOW,
+                      batch_dir: str | None = None, batch_id: str | None = None) -> DataFrame:
     """Mark active loans paid and post what each owes as income."""
-    return settle_loans(spark, book_dir, "flat", as_of, now, batch_dir)
+    return settle_loans(spark, book_dir, "flat", as_of, now, batch_dir, batch_id)
 
 
-def settle_loans_monthly(spark: SparkSession, book_dir: str, as_of: str = SETTLE_DATE,
-                         now: str = NOW, batch_dir: str | None = None) -> DataFrame:
+def settle_loans_monthly(spark: SparkSession, book_dir: str, as_of: str = SETTLE_DATE, now: str = NOW,
+                         batch_dir: str | None = None, batch_id: str | None = None) -> DataFrame:
     """Settle for the given sum or the monthly-interest payoff; post a linked expense."""
-    return settle_loans(spark, book_dir, "monthly", as_of, now, batch_dir)
+    return settle_loans(spark, book_dir, "monthly", as_of, now, batch_dir, batch_id)
+
+
+LOAN_KEYS = {"user_id": "user_id", "loan_id": "loan_id"}
 
 
 def _edit_loans(spark: SparkSession, book_dir: str, job: str, decide, fields, reprice: bool,
@@ -114,13 +130,11 @@ def _edit_loans(spark: SparkSession, book_dir: str, job: str, decide, fields, re
     book = read_book(spark, book_dir)
     run = Run(spark, job, book_dir)
     decided = run.materialize(decide(book))
-    all_loans, changed = lifecycle.apply_field_edits(book.loans, decided, fields, now, reprice)
-    run.write_table("loans", all_loans)
+    run.change_table("loans", _accepted(decided, loan_id="loan_id"),
+                     lambda loans: lifecycle.apply_field_edits(loans, decided, fields, now, reprice))
     _rejects(run, decided)
     run.commit()
-    return run, run.read_table("loans").join(
-        decided.where(F.col("accepted")).select("user_id", "loan_id").distinct(),
-        ["user_id", "loan_id"], "left_semi")
+    return run, named_by(run.read_table("loans"), _accepted(decided, loan_id="loan_id"), LOAN_KEYS)
 
 
 def restructure_loans(spark: SparkSession, book_dir: str, now: str = NOW,
@@ -154,16 +168,14 @@ def amend_loans_monthly(spark: SparkSession, book_dir: str, now: str = NOW,
     changes = read_table(spark, batch_dir or book_dir, "record_changes")
     run = Run(spark, "amend_loans_monthly", book_dir)
     decided = run.materialize(lifecycle.decide_loan_edits(changes, book.loans, book.borrowers))
-    all_loans, changed = lifecycle.apply_field_edits(book.loans, decided, lifecycle.AMEND_FIELDS, now,
-                                                     reprice=False)
-    run.write_table("loans", all_loans)
-    new_loans = run.read_table("loans")
-    changed = new_loans.join(decided.where(F.col("accepted")).select("user_id", "loan_id").distinct(),
-                             ["user_id", "loan_id"], "left_semi")
-    before = book.loans.select("user_id", "loan_id", F.col("amount").alias("__before"))
-    new_amounts = (changed.join(before, ["user_id", "loan_id"])
-                   .where(~F.col("amount").eqNullSafe(F.col("__before"))).drop("__before"))
-    run.write_table("ledger", lifecycle.copy_amounts_to_ledger(book.ledger, new_amounts, now))
+    edited = _accepted(decided, loan_id="loan_id")
+    run.change_table("loans", edited, lambda loans: lifecycle.apply_field_edits(loans, decided, lifecycle.AMEND_FIELDS, now))
+    changed = named_by(run.read_table("loans"), edited, LOAN_KEYS)
+    before = named_by(book.loans, edited, LOAN_KEYS).select("user_id", "loan_id", F.col("amount").alias("__before"))
+    new_amounts = run.materialize(changed.join(before, ["user_id", "loan_id"]).where(~F.col("amount").eqNullSafe(F.col("__before")))
+                                  .select("user_id", "loan_id", "amount"), "new_amounts")
+    run.change_table("ledger", new_amounts.select("user_id", "loan_id"),
+                     lambda ledger: lifecycle.copy_amounts_to_ledger(ledger, new_amounts, now))
     _rejects(run, decided)
     run.commit()
     return changed.select("loan_id", "client_id", "amount", "interest_rate", "final_amount",
@@ -177,9 +189,10 @@ def apply_record_updates(spark: SparkSession, book_dir: str, now: str = NOW,
     changes = read_table(spark, batch_dir or book_dir, "record_changes")
     run = Run(spark, "apply_record_updates", book_dir)
     decided = run.materialize(lifecycle.decide_record_edits(changes, book.borrowers, book.ledger, book.loans))
-    new_b, new_x = lifecycle.apply_record_edits(decided, book.borrowers, book.ledger, now)
-    run.write_table("borrowers", new_b)
-    run.write_table("ledger", new_x)
+    for table, target, key in (("borrowers", "borrower", "client_id"), ("ledger", "ledger", "txn_id")):
+        edits = decided.where(F.col("target") == target)
+        run.change_table(table, _accepted(edits, **{key: "record_id"}),
+                         lambda rows: lifecycle.apply_record_edits(edits, rows, target, now))
     _rejects(run, decided)
     run.commit()
     return decided.select("seq", "target", "record_id", "accepted", "reject_reason")
@@ -207,8 +220,9 @@ def delete_borrowers_guarded(spark: SparkSession, book_dir: str,
     decided = lifecycle.decide_borrower_deletes(changes, book.borrowers, book.loans, guarded=True)
     decided = run.materialize(lifecycle.count_linked(decided, book.ledger, "client_id",
                                                     "ledger_rows_unlinked"))
-    run.write_table("borrowers", lifecycle.without(book.borrowers, decided, "client_id"))
-    run.write_table("ledger", lifecycle.unlink_clients(book.ledger, decided))
+    gone = _accepted(decided, client_id="record_id")
+    run.change_table("borrowers", gone, lambda borrowers: lifecycle.without(borrowers, decided, "client_id"))
+    run.change_table("ledger", gone, lambda ledger: lifecycle.unlink_clients(ledger, decided))
     _rejects(run, decided)
     run.commit()
     return decided.select("seq", "record_id", "accepted", "reject_reason", "ledger_rows_unlinked")
@@ -222,8 +236,9 @@ def delete_borrowers_cascade(spark: SparkSession, book_dir: str,
     run = Run(spark, "delete_borrowers_cascade", book_dir)
     decided = run.materialize(lifecycle.decide_borrower_deletes(changes, book.borrowers, book.loans,
                                                               guarded=False))
-    run.write_table("borrowers", lifecycle.without(book.borrowers, decided, "client_id"))
-    run.write_table("loans", lifecycle.drop_linked(book.loans, decided, "client_id"))
+    gone = _accepted(decided, client_id="record_id")
+    run.change_table("borrowers", gone, lambda borrowers: lifecycle.without(borrowers, decided, "client_id"))
+    run.change_table("loans", gone, lambda loans: lifecycle.drop_linked(loans, decided, "client_id"))
     _rejects(run, decided)
     run.commit()
     return decided.select("seq", "record_id", "accepted", "reject_reason", "loans_deleted")
@@ -239,8 +254,9 @@ def delete_loans_monthly(spark: SparkSession, book_dir: str,
                                            [(F.col("status") == "active", "loan.active")])
     decided = run.materialize(lifecycle.count_linked(decided, book.ledger, "loan_id",
                                                     "ledger_rows_deleted"))
-    run.write_table("loans", lifecycle.without(book.loans, decided, "loan_id"))
-    run.write_table("ledger", lifecycle.drop_linked(book.ledger, decided, "loan_id"))
+    gone = _accepted(decided, loan_id="record_id")
+    run.change_table("loans", gone, lambda loans: lifecycle.without(loans, decided, "loan_id"))
+    run.change_table("ledger", gone, lambda ledger: lifecycle.drop_linked(ledger, decided, "loan_id"))
     _rejects(run, decided)
     run.commit()
     return decided.select("seq", "record_id", "accepted", "reject_reason", "ledger_rows_deleted")
@@ -253,7 +269,8 @@ def delete_loans_flat(spark: SparkSession, book_dir: str,
     changes = read_table(spark, batch_dir or book_dir, "record_changes")
     run = Run(spark, "delete_loans_flat", book_dir)
     decided = run.materialize(lifecycle.decide_keyed_deletes(changes, loans, "loan", "loan_id"))
-    run.write_table("loans", lifecycle.without(loans, decided, "loan_id"))
+    run.change_table("loans", _accepted(decided, loan_id="record_id"),
+                     lambda rows: lifecycle.without(rows, decided, "loan_id"))
     _rejects(run, decided)
     run.commit()
     return decided.select("seq", "record_id", "accepted", "reject_reason")
@@ -267,7 +284,8 @@ def delete_ledger_entries(spark: SparkSession, book_dir: str,
     run = Run(spark, "delete_ledger_entries", book_dir)
     decided = run.materialize(lifecycle.decide_keyed_deletes(
         changes, ledger, "ledger", "txn_id", [(F.col("loan_id").isNotNull(), "loan_linked")]))
-    run.write_table("ledger", lifecycle.without(ledger, decided, "txn_id"))
+    run.change_table("ledger", _accepted(decided, txn_id="record_id"),
+                     lambda rows: lifecycle.without(rows, decided, "txn_id"))
     _rejects(run, decided)
     run.commit()
     return decided.select("seq", "record_id", "accepted", "reject_reason")
@@ -278,8 +296,8 @@ def purge_tenants(spark: SparkSession, book_dir: str) -> DataFrame:
     book = read_book(spark, book_dir, with_tenants=True)
     run = Run(spark, "purge_tenants", book_dir)
     counts = run.materialize(lifecycle.purge_counts(book.tenants, book.borrowers, book.loans, book.ledger))
-    for name, df in (("borrowers", book.borrowers), ("loans", book.loans), ("ledger", book.ledger)):
-        run.write_table(name, lifecycle.without_tenants(df, book.tenants))
+    for name in ("borrowers", "loans", "ledger"):
+        run.change_table(name, counts.select("user_id"), lambda rows: lifecycle.without_tenants(rows, book.tenants))
     run.commit()
     return counts
 
@@ -291,8 +309,7 @@ def seed_opening_balance(spark: SparkSession, book_dir: str, as_of: str = SETTLE
     ledger = read_table(spark, book_dir, "ledger")
     run = Run(spark, "seed_opening_balance", book_dir)
     openings = run.materialize(lifecycle.opening_balances(tenants, ledger, as_of))
-    run.append_table("ledger", unposted(lifecycle.opening_postings(openings, now), ledger,
-                                             "opening_balance"))
+    run.append_table("ledger", lifecycle.opening_postings(openings, ledger, now))
     run.commit()
     return openings
 
@@ -302,7 +319,7 @@ def backfill_due_dates(spark: SparkSession, book_dir: str, now: str = NOW) -> Da
     loans = read_table(spark, book_dir, "loans")
     run = Run(spark, "backfill_due_dates", book_dir)
     repairs = run.materialize(pricing.due_date_repairs(loans, repair=True))
-    run.write_table("loans", pricing.fill_due_dates(loans, now, repair=True))
+    run.change_table("loans", repairs.select("loan_id"), lambda rows: pricing.fill_due_dates(rows, now, repair=True))
     run.commit()
     return repairs
 
@@ -314,7 +331,8 @@ def attach_documents(spark: SparkSession, book_dir: str, base_url: str = FILES_B
     uploads = read_table(spark, batch_dir or book_dir, "uploads")
     run = Run(spark, "attach_documents", book_dir)
     decided = run.materialize(attachments.decide_uploads(uploads, borrowers, base_url))
-    run.write_table("borrowers", attachments.apply_uploads(borrowers, decided, now))
+    run.change_table("borrowers", _accepted(decided, client_id="client_id"),
+                     lambda rows: attachments.apply_uploads(rows, decided, now))
     _rejects(run, decided)
     run.commit()
     return decided.select("seq", "client_id", "accepted", "reject_reason", "position")
@@ -328,7 +346,8 @@ def remove_documents(spark: SparkSession, book_dir: str, now: str = NOW,
     run = Run(spark, "remove_documents", book_dir)
     decided = run.materialize(attachments.decide_removals(changes, borrowers), "requests")
     summary = run.materialize(attachments.removal_summary(decided, borrowers), "outcome")
-    run.write_table("borrowers", attachments.apply_removals(borrowers, summary, now))
+    run.change_table("borrowers", summary.select("user_id", "client_id"),
+                     lambda rows: attachments.apply_removals(rows, summary, now))
     run.write_side("rejects", decided.where(F.col("reject_reason").isNotNull()))
     run.commit()
     return summary.select("client_id", "removed", "remaining_keys")
@@ -345,15 +364,15 @@ def parse_ledger_feed(spark: SparkSession, book_dir: str,
     return parsed
 
 
-def ingest_ledger_feed(spark: SparkSession, book_dir: str,
-                       batch_dir: str | None = None) -> DataFrame:
+def ingest_ledger_feed(spark: SparkSession, book_dir: str, batch_dir: str | None = None,
+                       batch_id: str | None = None) -> DataFrame:
     """Validate the feed, append accepted postings (ids stable across reruns), quarantine the rest."""
     book = read_book(spark, book_dir)
     feed = read_table(spark, batch_dir or book_dir, "ledger_feed")
     run = Run(spark, "ingest_ledger_feed", book_dir)
     decided = run.materialize(validate_feed(feed, book.borrowers, book.loans))
-    postings = unposted(feed_postings(decided), book.ledger, "feed")
-    run.append_table("ledger", postings)
+    batch_id = batch_id or batch_location(spark, batch_dir or book_dir, "ledger_feed")
+    run.append_table("ledger", run.unposted(feed_postings(decided), "feed", feed, batch_id))
     run.write_side("quarantine", decided.where(~F.col("accepted")))
     run.commit()
     return decided.select(*INGEST_COLUMNS)
@@ -373,13 +392,14 @@ def insert_borrowers_flat(spark: SparkSession, book_dir: str, now: str = NOW,
     return decided.select("seq", "user_id", "record_id", "accepted", "reject_reason")
 
 
-def insert_cash_movements(spark: SparkSession, book_dir: str, batch_dir: str | None = None) -> DataFrame:
+def insert_cash_movements(spark: SparkSession, book_dir: str, batch_dir: str | None = None,
+                          batch_id: str | None = None) -> DataFrame:
     """Post manual cash movements, of which a user types type, amount, description and date."""
-    ledger = read_table(spark, book_dir, "ledger")
     feed = read_table(spark, batch_dir or book_dir, "ledger_feed")
     run = Run(spark, "insert_cash_movements", book_dir)
     decided = run.materialize(intake.decide_cash_movements(feed))
-    run.append_table("ledger", unposted(intake.cash_postings(decided), ledger, "cash_movement"))
+    batch_id = batch_id or batch_location(spark, batch_dir or book_dir, "ledger_feed")
+    run.append_table("ledger", run.unposted(intake.cash_postings(decided), "cash_movement", feed, batch_id))
     _rejects(run, decided)
     run.commit()
     return decided.select(*intake.MOVEMENT_COLUMNS)
@@ -427,8 +447,8 @@ FROM p LEFT JOIN f USING (txn_id) GROUP BY p.txn_id, p.user_id, p.kind
 """
 
 
-def run_lending_day(spark: SparkSession, book_dir: str, now: str = NOW,
-                    batch_dir: str | None = None) -> DataFrame:
+def run_lending_day(spark: SparkSession, book_dir: str, now: str = NOW, batch_dir: str | None = None,
+                    batch_id: str | None = None) -> DataFrame:
     """A single-book lender's working day: take in payments, then cash movements, then
     fund new loans from the money in hand, and publish loans and ledger together."""
     book = read_book(spark, book_dir)
@@ -436,21 +456,24 @@ def run_lending_day(spark: SparkSession, book_dir: str, now: str = NOW,
                                 for name in ("loan_payments", "ledger_feed", "loan_requests"))
     run = Run(spark, "run_lending_day", book_dir)
 
+    def posted(postings: DataFrame, kind: str, batch: DataFrame, name: str) -> DataFrame:
+        source = batch_id or batch_location(spark, batch_dir or book_dir, name)
+        return run.materialize(run.unposted(postings, kind, batch, source), f"{kind}_posted")
+
     paid = run.materialize(lifecycle.decide_payments(payments, book.loans), "payments_outcome")
-    loans_after, income = lifecycle.apply_payments(paid, book.loans, book.borrowers, now)
-    income = run.materialize(unposted(income, book.ledger, "payment"), "payments_posted")
+    income = posted(lifecycle.payment_postings(paid, book.borrowers, now), "payment", payments, "loan_payments")
 
     moved = run.materialize(intake.decide_cash_movements(feed), "movements_outcome")
-    movements = run.materialize(unposted(intake.cash_postings(moved), book.ledger, "cash_movement"),
-                                "movements_posted")
+    movements = posted(intake.cash_postings(moved), "cash_movement", feed, "ledger_feed")
 
-    in_hand = book.ledger.unionByName(income).unionByName(movements)
+    in_hand = book.ledger.unionByName(income.select(*book.ledger.columns)).unionByName(movements.select(*book.ledger.columns))
     asked = run.materialize(lifecycle.decide_originations(requests, book.borrowers, book.loans, in_hand,
                                                           "flat"), "requests_outcome")
     new_loans, lent = lifecycle.apply_originations(asked, "flat", now)
-    lent = run.materialize(unposted(lent, book.ledger, "origination_flat"), "loans_posted")
+    lent = posted(lent, "origination_flat", requests, "loan_requests")
 
-    run.write_table("loans", loans_after.unionByName(new_loans))
+    run.change_table("loans", _accepted(paid, loan_id="loan_id"), lambda loans: lifecycle.paid_loans(paid, loans, now))
+    run.append_table("loans", new_loans)
     run.append_table("ledger", income.unionByName(movements).unionByName(lent))
     batches = {"loan_payments": paid, "ledger_feed": moved, "loan_requests": asked}
     rejects = None

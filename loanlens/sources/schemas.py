@@ -153,6 +153,16 @@ RECORD_CHANGES = _struct(
     ("requested_at", T.TimestampType()),
 )
 
+# Which row of which batch made each posting: kept beside the posting's own columns, so
+# that running a batch again posts nothing, whatever became of the ledger row since.
+POSTED = _struct(
+    ("txn_id", T.LongType()),
+    ("kind", T.StringType()),
+    ("batch", T.StringType()),
+    ("seq", T.LongType()),
+    ("row_hash", T.LongType()),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "tenants": TENANTS,
     "borrowers": BORROWERS,
@@ -165,6 +175,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "restructurings": RESTRUCTURINGS,
     "uploads": UPLOADS,
     "record_changes": RECORD_CHANGES,
+    "posted": POSTED,
 }
 
 # The stored book, in the order snapshots list them.

@@ -20,11 +20,25 @@ from loanlens.sources.schemas import SCHEMAS
 
 
 MANIFEST = "_manifest"
-MANIFEST_SCHEMA = "table string, paths array<string>, rows bigint"
+MANIFEST_SCHEMA = "table string, paths array<string>, rows bigint, feed array<string>"
+
+
+@dataclass(frozen=True)
+class TableFiles:
+    """Where a table lies: ``paths`` hold its rows, and a stream reads ``feed``.
+
+    The rows of ``feed`` add up to the table once those marked as removed are taken
+    away.  It only ever gains paths at its end, until a job writes the table anew.
+    """
+
+    paths: list[str]
+    feed: list[str]
+
+
 # A committed snapshot never changes and a folder never gains a manifest after
 # it was first read (jobs commit into fresh folders and record their own), so
 # each folder is probed once per process.
-_manifests: dict[str, dict[str, list[str]]] = {}
+_manifests: dict[str, dict[str, TableFiles]] = {}
 
 
 def table_path(book_dir: str, name: str) -> str:
@@ -35,25 +49,36 @@ def manifest_path(book_dir: str) -> str:
     return f"{book_dir.rstrip('/')}/{MANIFEST}"
 
 
-def manifest_tables(spark: SparkSession, book_dir: str) -> dict[str, list[str]]:
-    """Paths of each table listed in the folder's manifest; empty without one."""
+def manifest_tables(spark: SparkSession, book_dir: str) -> dict[str, TableFiles]:
+    """The files of each table listed in the folder's manifest; empty without one."""
     key = book_dir.rstrip("/")
     if key not in _manifests:
         try:
             rows = spark.read.schema(MANIFEST_SCHEMA).json(manifest_path(key)).collect()
         except AnalysisException:
             rows = []
-        _manifests[key] = {r["table"]: list(r["paths"]) for r in rows}
+        _manifests[key] = {r["table"]: TableFiles(list(r["paths"]), list(r["feed"] or r["paths"])) for r in rows}
     return _manifests[key]
 
 
-def remember_manifest(book_dir: str, tables: dict[str, list[str]]) -> None:
+def remember_manifest(book_dir: str, tables: dict[str, TableFiles]) -> None:
     """Record the manifest a job has just committed to ``book_dir``."""
     _manifests[book_dir.rstrip("/")] = dict(tables)
 
 
+def table_files(spark: SparkSession, book_dir: str, name: str) -> TableFiles:
+    path = [table_path(book_dir, name)]
+    return manifest_tables(spark, book_dir).get(name) or TableFiles(path, path)
+
+
 def table_paths(spark: SparkSession, book_dir: str, name: str) -> list[str]:
-    return manifest_tables(spark, book_dir).get(name) or [table_path(book_dir, name)]
+    return table_files(spark, book_dir, name).paths
+
+
+def batch_location(spark: SparkSession, batch_dir: str, name: str) -> str:
+    """The full path of a batch table, by which the batch is known unless the caller names it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(batch_dir, name))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
 
 
 def read_table(spark: SparkSession, book_dir: str, name: str) -> DataFrame:

@@ -1,7 +1,9 @@
-"""Structured Streaming jobs over the append-only ledger and posting feed.
+"""Structured Streaming jobs over the ledger and the posting feed.
 
 Sources are file streams with declared schemas: new Parquet files landing
-in the source folder are new micro-batches.  No job sets a watermark: a
+in the source folder are new micro-batches.  Where a job edits or deletes ledger rows,
+the stream gets the old rows once more, marked as removed, and takes them away.
+No job sets a watermark: a
 back-dated movement always counts, so state is kept per key (one running
 sum per tenant, or per tenant and month) for the life of the query.  State
 and progress live in the checkpoint folder, so a stopped query restarts
@@ -18,7 +20,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +31,9 @@ from loanlens.operators import metrics
 from loanlens.operators.feed import INGEST_COLUMNS, feed_postings, validate_feed
 from loanlens.sources.schemas import LEDGER, MONEY_SUM, SCHEMAS
 
+# Set on ledger rows that a change took away; files of plain rows lack it.
+REMOVED = "_removed"
+
 
 def read_stream(spark: SparkSession, source: str, name: str, max_files: int | None = None) -> DataFrame:
     """A file stream of table ``name`` from ``source`` (a folder or glob).
@@ -36,29 +41,37 @@ def read_stream(spark: SparkSession, source: str, name: str, max_files: int | No
     Files count however old they are: by default the stream would leave out those
     written a week before the newest one it has seen.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+    schema = T.StructType([*SCHEMAS[name].fields, T.StructField(REMOVED, T.BooleanType())]) if name == "ledger" else SCHEMAS[name]
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(source)
 
 
+def _times() -> Column:
+    """1 for a row that the ledger gained, -1 for one that was taken away."""
+    return F.when(F.col(REMOVED), -1).otherwise(1)
+
+
 def cash_balance_updates(ledger_stream: DataFrame) -> DataFrame:
-    """Running cash balance per tenant; in update mode each batch emits the
-    tenants it changed."""
+    """Running cash balance per tenant and its number of movements; in update mode each
+    batch emits the tenants it changed."""
     return ledger_stream.groupBy("user_id").agg(
-        F.sum(signed_amount()).cast(MONEY_SUM).alias("cash_balance"))
+        F.sum(signed_amount() * _times()).cast(MONEY_SUM).alias("cash_balance"),
+        F.sum(_times()).alias("transaction_count"))
 
 
 def monthly_summary_updates(ledger_stream: DataFrame) -> DataFrame:
     """Monthly cash flow per tenant; a back-dated row updates its old month."""
     income, expense = F.col("type") == "income", F.col("type") == "expense"
+    amount = F.col("amount") * _times()
     return (ledger_stream.groupBy("user_id", F.trunc("txn_date", "month").alias("month"))
-            .agg(F.coalesce(F.sum(F.when(income, F.col("amount"))), F.lit(0)).cast(MONEY_SUM)
+            .agg(F.coalesce(F.sum(F.when(income, amount)), F.lit(0)).cast(MONEY_SUM)
                  .alias("total_income"),
-                 F.coalesce(F.sum(F.when(expense, F.col("amount"))), F.lit(0)).cast(MONEY_SUM)
+                 F.coalesce(F.sum(F.when(expense, amount)), F.lit(0)).cast(MONEY_SUM)
                  .alias("total_expenses"),
-                 F.sum(signed_amount()).cast(MONEY_SUM).alias("net_amount"),
-                 F.count(F.lit(1)).alias("transaction_count")))
+                 F.sum(signed_amount() * _times()).cast(MONEY_SUM).alias("net_amount"),
+                 F.sum(_times()).alias("transaction_count")))
 
 
 class Versions:
@@ -81,17 +94,22 @@ class Versions:
         where = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         return where.getFileSystem(self.spark._jsc.hadoopConfiguration()), where
 
-    def newest(self, below: int | None = None) -> DataFrame | None:
-        """The newest complete version, or the newest older than ``below``; None if there is none."""
+    def last(self, below: int | None = None) -> int | None:
+        """The number of the newest complete version, or of the newest older than ``below``."""
         files, folder = self._storage(self.folder)
         if not files.exists(folder):
             return None
         found = [int(f.getPath().getName().removeprefix("version=")) for f in files.listStatus(folder)]
         for version in sorted(found, reverse=True):
             if (below is None or version < below) and files.exists(self._storage(f"{self._path(version)}/_SUCCESS")[1]):
-                return self.spark.read.parquet(self._path(version))
+                return version
         return None
 
+    def newest(self, below: int | None = None) -> DataFrame | None:
+        """The version of that number; None if there is none."""
+        version = self.last(below)
+        return None if version is None else self.spark.read.parquet(self._path(version))
+
     def write(self, table: DataFrame, version: int) -> None:
         table.write.mode("overwrite").parquet(self._path(version))
         self.written.append(version)
@@ -111,9 +129,32 @@ def merge_state(state: Versions, keys: list[str], updates: DataFrame, batch_id:
 
 
 def current_state(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """The newest version of the state, empty before the first batch."""
+    """The newest version of the state, empty before the first batch, without keys all of whose movements are gone."""
     newest = Versions(spark, folder).newest()
-    return spark.createDataFrame([], schema) if newest is None else newest
+    if newest is None:
+        return spark.createDataFrame([], schema)
+    return newest.where(F.col("transaction_count") > 0).select(*schema.fieldNames())
+
+
+def state_dir(spark: SparkSession, run_dir: str, feed: list[str]) -> str:
+    """Where a stream over ``feed`` keeps its state and progress in ``run_dir``.
+
+    A feed that begins with all that the stream followed before goes on there.  Any
+    other one, such as that of a table written anew, an earlier snapshot or another
+    book, starts again from nothing in a folder of its own.
+    """
+    log = Versions(spark, f"{run_dir}/followed")
+    version = log.last()
+    folder, before = run_dir, []
+    if version is not None:
+        folder, before = log.newest().first()
+        if feed[:len(before)] != before:
+            folder = f"{run_dir}/restart-{version + 1}"
+    if feed != before:
+        # Recorded first: from here on the stream may have read any of these files.
+        row = spark.createDataFrame([(folder, feed)], "folder string, feed array<string>")
+        log.write(row, 0 if version is None else version + 1)
+    return folder
 
 
 def start_updates(updates: DataFrame, out: str, keys: list[str], checkpoint: str,
@@ -198,13 +239,14 @@ def run_dashboard(spark: SparkSession, source: str, borrowers_paths: list[str],
         balances = current_state(spark, balances_dir, cash_balance_schema())
         boards.write(dashboard_from(balances, static_parts()), batch_id)
 
+    before = boards.last()
     q = start_updates(cash_balance_updates(read_stream(spark, source, "ledger", max_files)),
                       balances_dir, ["user_id"], checkpoint, on_batch=refresh)
     q.awaitTermination()
-    # Without any movement there was no batch, yet borrowers and loans have a dashboard.
-    board = boards.newest()
-    return dashboard_from(current_state(spark, balances_dir, cash_balance_schema()), static_parts()) \
-        if board is None else board
+    if boards.last() == before:
+        # Without new movements there was no batch, yet borrowers and loans may have changed.
+        refresh(0 if before is None else before + 1)
+    return boards.newest()
 
 
 def run_feed_ingest(spark: SparkSession, source: str, borrowers_paths: list[str], loans_paths: list[str], out: str,

@@ -33,5 +33,5 @@ def test_edits_with_a_price_too_large_are_refused(spark):
     decided = lifecycle.decide_loan_edits(batch, loans, borrowers, repriced=True)
     assert [r.reject_reason for r in decided.orderBy("seq").collect()] == [
         "amount.invalid", None, "amount.invalid", "amount.invalid", None, None]
-    after, _ = lifecycle.apply_field_edits(loans, decided, lifecycle.AMEND_FIELDS, "2026-01-31", reprice=True)
+    after = lifecycle.apply_field_edits(loans, decided, lifecycle.AMEND_FIELDS, "2026-01-31", reprice=True)
     assert [str(r.final_amount) for r in after.orderBy("loan_id").collect()] == ["210.00", "105.00", "110.00"]

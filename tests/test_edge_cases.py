@@ -142,10 +142,9 @@ def test_payments_close_on_full_or_covering_amount(spark, batch, closes, accepte
     assert [r.closes_loan for r in decided] == closes
     assert [r.accepted for r in decided] == accepted
     borrowers = table(spark, "borrowers", [{"client_id": 1, "user_id": "t1", "name": "Ana"}])
-    new_loans, postings = lifecycle.apply_payments(
-        lifecycle.decide_payments(table(spark, "loan_payments", batch), loans), loans, borrowers,
-        "2026-01-31T00:00:00Z")
-    row = new_loans.collect()[0]
+    again = lifecycle.decide_payments(table(spark, "loan_payments", batch), loans)
+    postings = lifecycle.payment_postings(again, borrowers, "2026-01-31T00:00:00Z")
+    row = lifecycle.paid_loans(again, loans, "2026-01-31T00:00:00Z").collect()[0]
     if any(closes):
         assert row.status == "paid" and row.payment_amount == D("1050.00")
     else:

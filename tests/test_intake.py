@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from builders import table
 from loanlens.operators import intake, statements
-from loanlens.operators.feed import unposted
+from loanlens.operators.feed import new_postings
 from loanlens.plans import changes
 
 
@@ -55,15 +55,22 @@ def test_cash_movements_read_four_fields(spark):
     assert (rows[0].amount, rows[0].description, str(rows[0].txn_date)) == (Decimal("10.01"), " x ", "2026-01-30")
 
 
-def test_other_batches_with_the_same_seq_are_posted_once_each(spark):
+def test_every_batch_is_posted_once(spark):
     ledger = table(spark, "ledger", [{"txn_id": 1, "user_id": "t", "amount": "5.00"}])
-    batches = [intake.cash_postings(intake.decide_cash_movements(_movements(spark, [_move(a), _move(b)])))
-               for a, b in (("1.00", "2.00"), ("3.00", "2.00"), ("4.00", "5.00"))]
-    for batch, added in zip([*batches, *batches], (2, 1, 2, 0, 0, 0)):
-        new = unposted(batch, ledger, "cash_movement")
+    posted = table(spark, "posted", [])
+    first, second = ([_move("1.00"), _move("2.00")], [_move("3.00"), _move("2.00")])
+    # The second batch repeats a row of the first, the fourth is the first with another name,
+    # and the fifth is the second with a row more.
+    batches = [("a", first, 2), ("b", second, 2), ("a", first, 0), ("c", first, 2), ("b", [*second, _move("9.00")], 1)]
+    for name, bodies, added in batches:
+        feed = _movements(spark, bodies)
+        new = new_postings(intake.cash_postings(intake.decide_cash_movements(feed)), feed, name, posted, ledger,
+                           "cash_movement").checkpoint()
         assert new.count() == added
-        ledger = ledger.unionByName(new).checkpoint()
-    assert ledger.select("txn_id").distinct().count() == ledger.count() == 6
+        posted = posted.unionByName(new.select(*posted.columns)).checkpoint()
+        # Posted rows may be edited or deleted afterwards.
+        ledger = ledger.where("amount != 2").unionByName(new.select(*ledger.columns)).checkpoint()
+    assert posted.select("txn_id").distinct().count() == posted.count() == 7
 
 
 def test_link_needs_exactly_one_loan(spark):
