@@ -5,8 +5,11 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pytest
+
 from builders import table
 from loanlens.operators.feed import parse_ledger_feed, validate_feed
+from loanlens.sources.json_body import FEED_KEYS, with_json_fields
 
 LINES = {
     1: '{"type": "income", "amount": "1234.50", "description": "Aporte", "category": "Aporte", "date": "2025-03-01"}',
@@ -64,3 +67,31 @@ def test_numbers_keep_the_text_of_the_body(spark):
     feed = table(spark, "ledger_feed", [{"seq": s, "user_id": "t1", "body": b} for s, (b, _) in bodies.items()])
     got = {r.seq: r.amount for r in parse_ledger_feed(feed).collect()}
     assert got == {s: text for s, (_, text) in bodies.items()}
+
+
+def _field(spark, body: str, key: str = "amount"):
+    return with_json_fields(spark.createDataFrame([(body,)], "body string"), FEED_KEYS).select("parsed", key).first()
+
+
+@pytest.mark.parametrize("body", [
+    '{"amount": %s}', '{"x": [1, {"amount": 7}], "amount": %s}', '{"x": {"amount": 7, "y": "]"}, "amount":%s, "z": [2]}',
+    r'{"x": "\\", "y": "\"amount\": 9 \\\" 5", "amount": %s }', '{"description": "1.50 and \\u00e9 -3", "amount": %s}'])
+@pytest.mark.parametrize("number", ["1.50", "1e3", "-0.10", "12345678901234567890.123456789012345678901234567890", "0"])
+def test_numbers_keep_their_text_wherever_they_stand(spark, body, number):
+    assert tuple(_field(spark, body % number)) == (True, number)
+    assert tuple(_field(spark, body % f'"{number}"')) == (True, number)
+
+
+def test_texts_lists_and_objects_keep_their_text(spark):
+    body = r'{"description": "a \\ \"1.50\" 2", "category": {"a": 1.5, "b": [2]}, "amount": 3}'
+    assert _field(spark, body, "description")[1] == r'a \ "1.50" 2'
+    assert _field(spark, body, "category")[1] == '{"a":1.5,"b":[2]}'
+
+
+def test_bodies_of_any_size_are_read(spark):
+    keys = ", ".join(f'"k{i}": {i}.50' for i in range(100_000))
+    assert tuple(_field(spark, f'{{{keys}, "amount": 1.50}}')) == (True, "1.50")
+    escapes = '\\"\\\\\\n' * 100_000
+    assert tuple(_field(spark, f'{{"description": "{escapes}", "amount": 2.50}}')) == (True, "2.50")
+    assert _field(spark, f'{{"description": "{escapes}"}}', "description")[1] == '"\\\n' * 100_000
+    assert tuple(_field(spark, f'{{"x": {"[" * 400}{"]" * 400}, "amount": 1e3}}')) == (True, "1e3")
