@@ -17,6 +17,7 @@ tenant holding a large share of a batch spreads over many tasks.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +27,7 @@ from loanlens.functions.parsing import parse_date, parse_integer, parse_number
 from loanlens.operators.common import dedupe_batch, named_by, tenant_link
 from loanlens.operators.feed import ISSUE_SIZE, KIND_SIZE, POSTING_KINDS, posting_id
 from loanlens.operators.funding import cash_after, fund_in_order, last_before, running_sum
+from loanlens.operators.groups import connected_components
 from loanlens.operators.quality import (WIDE, borrower_field_rules, first_failure,
                                         flat_request_rules, ledger_field_rules,
                                         loan_request_values, monthly_request_rules,
@@ -534,14 +536,86 @@ def _pick(given: Column, new: Column, stored: Column, merged: bool) -> Column:
     return F.when(given, new).otherwise(stored if merged else F.lit(None))
 
 
+def _field_reasons(prefix: str) -> tuple[Column, Column]:
+    """What is wrong with each field of a borrower, in the order in which rules are checked (null
+    where it is right), and whether the edit gives the field."""
+    rules = borrower_field_rules(**{k: F.col(f"{prefix}{k}") for k in BORROWER_EDIT_KEYS})
+    order = list(dict.fromkeys(reason.partition(".")[0] for _, reason in rules))
+    return F.array(*[first_failure([(failed, reason) for failed, reason in rules if reason.startswith(f"{k}.")])
+                     for k in order]), F.array(*[F.col(f"b_{k}").isNotNull() for k in order])
+
+
+def _decide_in_order(edits: pd.DataFrame) -> pd.DataFrame:
+    """Go through the edits of one group one by one; documents and e-mails count their holders."""
+    borrowers, holders, reasons = {}, {}, []
+    edits = edits.sort_values("seq")
+    for edit in edits.itertuples(index=False):
+        key = edit.user_id, edit.record_id
+        wrong, held = borrowers.setdefault(key, (edit.stored_wrong, edit.stored_unique))
+        merged = [new if given else old for given, new, old in zip(edit.given, edit.given_wrong, wrong)]
+        values = [old if new is None else new for new, old in zip(edit.given_unique, held)]
+        for field, (stored, given) in enumerate(zip(edit.stored_holders, edit.given_holders)):
+            holders.setdefault((field, edit.stored_unique[field]), stored)
+            holders.setdefault((field, edit.given_unique[field]), given)
+        taken = [f"{name}.duplicate" for field, name in enumerate(BORROWER_UNIQUE) if values[field] is not None
+                 and holders[field, values[field]] > (values[field] == held[field])]
+        reason = next((r for r in (edit.unfit, *merged, *taken) if r is not None), None)
+        reasons.append(reason)
+        if reason is None:
+            borrowers[key] = merged, values
+            for field in range(len(BORROWER_UNIQUE)):
+                holders[field, held[field]] -= 1
+                holders[field, values[field]] += 1
+    return pd.DataFrame({"seq": edits["seq"], "reason": pd.Series(reasons, index=edits.index, dtype="object")})
+
+
+def _groups_of_edits(edits: DataFrame) -> DataFrame:
+    """Add ``__group``: edits of different groups share no borrower, document or e-mail, not even through others."""
+    node = F.xxhash64(F.lit("borrower"), "user_id", "record_id")
+    values = F.array(*[F.xxhash64(F.lit(field), F.col(f"{side}_{field}")) for field in BORROWER_UNIQUE for side in "sb"])
+    groups = connected_components(edits.select(node.alias("node"), F.explode(values).alias("low")))
+    groups = groups.select(F.col("node").alias("__node"), F.col("low").alias("__low"))
+    return (edits.withColumn("__node", node).join(groups, "__node", "left")
+            .withColumn("__group", F.coalesce("__low", "__node")).drop("__node", "__low"))
+
+
+def _decide_groups(edits: DataFrame, holders: DataFrame) -> DataFrame:
+    """(seq, reason) of edits with ``__group``, each group decided in order by one task."""
+    given_wrong, given = _field_reasons("b_")
+    stored_wrong, _ = _field_reasons("s_")
+    rows = edits.withColumn("given", given)
+    counts = {"b": [], "s": []}
+    for field in BORROWER_UNIQUE:
+        of = holders.where(F.col("field") == field).select(F.col("value").alias("__value"), F.col("delta").alias("__count"))
+        for side in counts:
+            rows = (rows.join(of, F.col(f"{side}_{field}") == F.col("__value"), "left")
+                    .withColumn(f"__{side}_{field}", F.coalesce("__count", F.lit(0))).drop("__value", "__count"))
+            counts[side].append(f"__{side}_{field}")
+    unfit = _reason_with_unknown([(~F.col("__found"), "record_id.not_found"), (~F.col("b_parsed"), "body.malformed"),
+                                  (F.size("b_unknown_keys") > 0, "__unknown__")], F.col("b_unknown_keys"))
+    rows = rows.select(
+        "__group", "seq", "user_id", "record_id", "given", unfit.alias("unfit"), given_wrong.alias("given_wrong"),
+        stored_wrong.alias("stored_wrong"), F.array(*counts["b"]).alias("given_holders"), F.array(*counts["s"]).alias("stored_holders"),
+        F.array(*[f"b_{k}" for k in BORROWER_UNIQUE]).alias("given_unique"),
+        F.array(*[f"s_{k}" for k in BORROWER_UNIQUE]).alias("stored_unique"))
+    return rows.groupBy("__group").applyInPandas(_decide_in_order, "seq long, reason string")
+
+
+# Edits that still depend on each other after so many passes are decided group by group,
+PASSES = 2
+# unless a group has more edits than this: such a group goes on by passes.
+LARGEST_GROUP = 100_000
+
+
 def _decide_borrower_edits(e: DataFrame, borrowers: DataFrame) -> DataFrame:
-    """Decide borrower edits one after another, without going through them one by one.
+    """Decide borrower edits one after another, most of them without going through them one by one.
 
     Every edit is decided on the assumption of which earlier ones were accepted, first
     none, then those that the last pass accepted, until a pass confirms its own
     assumption.  An edit depends on earlier ones only, so each pass settles at
     least one more of a chain of dependent edits, and the confirmed answer is that of
-    the sequence.
+    the sequence.  Chains are short as a rule.  Where some are longer, the groups of
+    edits they lie in are small, and each is gone through in order.
     """
     e = with_json_fields(e, BORROWER_EDIT_KEYS, prefix="b_")
     edited = named_by(borrowers, e, {"user_id": "user_id", "client_id": "record_id"})
@@ -564,10 +638,16 @@ def _decide_borrower_edits(e: DataFrame, borrowers: DataFrame) -> DataFrame:
         holders = count if holders is None else holders.unionByName(count)
     holders = holders.checkpoint()
 
+    def result(rows: DataFrame) -> DataFrame:
+        return rows.select("seq", "target", "user_id", "record_id", F.col("reject_reason").isNull().alias("accepted"),
+                           "reject_reason", F.to_json(F.struct(*[F.col(f"b_{k}").alias(k) for k in BORROWER_EDIT_KEYS]))
+                           .alias("changes"))
+
     merged = {k: F.col(f"m_{k}") for k in BORROWER_EDIT_KEYS}
     rules = [(~F.col("__found"), "record_id.not_found"), (~F.col("b_parsed"), "body.malformed"),
              (F.size("b_unknown_keys") > 0, "__unknown__"), *borrower_field_rules(**merged),
              *[(F.col(f"__others_{f}") > 0, f"{f}.duplicate") for f in BORROWER_UNIQUE]]
+    done, passes = None, 0
     while True:
         now = last_before(e, ["user_id", "record_id"], "seq",
                           {f"h_{k}": F.when(F.col("__ok"), F.col(f"b_{k}")) for k in BORROWER_EDIT_KEYS})
@@ -577,13 +657,20 @@ def _decide_borrower_edits(e: DataFrame, borrowers: DataFrame) -> DataFrame:
         decided = (now.join(_other_holders(now, holders), F.col("seq") == F.col("__a_seq"), "left")
                    .withColumn("reject_reason", _reason_with_unknown(rules, F.col("b_unknown_keys")))
                    .select(*e.columns, "reject_reason").checkpoint())
-        accepted = F.col("reject_reason").isNull()
+        accepted, passes = F.col("reject_reason").isNull(), passes + 1
         if decided.where(accepted != F.col("__ok")).isEmpty():
-            break
+            return result(decided) if done is None else done.unionByName(result(decided))
+        if passes == PASSES:
+            grouped = _groups_of_edits(decided)
+            sizes = (grouped.groupBy("__group").agg(F.count(F.lit(1)).alias("__size"), F.max(accepted != F.col("__ok")).alias("__open")))
+            grouped = grouped.join(sizes, "__group").checkpoint()
+            in_order = F.col("__open") & (F.col("__size") <= LARGEST_GROUP)
+            reasons = _decide_groups(grouped.where(in_order), holders).withColumnRenamed("seq", "__seq")
+            done = result(grouped.where(~F.col("__open"))).unionByName(result(
+                grouped.where(in_order).drop("reject_reason").join(reasons, F.col("seq") == F.col("__seq"))
+                .withColumnRenamed("reason", "reject_reason")))
+            decided = grouped.where(F.col("__open") & ~in_order).select(*decided.columns)
         e = decided.withColumn("__ok", accepted).drop("reject_reason")
-    return decided.select("seq", "target", "user_id", "record_id", accepted.alias("accepted"), "reject_reason",
-                          F.to_json(F.struct(*[F.col(f"b_{k}").alias(k) for k in BORROWER_EDIT_KEYS]))
-                          .alias("changes"))
 
 
 def _decide_ledger_edits(e: DataFrame, ledger: DataFrame, borrowers: DataFrame,
