@@ -98,7 +98,7 @@ def decide_uploads(uploads: DataFrame, borrowers: DataFrame, base_url: str) -> D
     ups = dedupe_batch(uploads)
     borrowers = named_by(borrowers.select("user_id", "client_id", "documents"), ups,
                          {"user_id": "user_id", "client_id": "client_id"})
-    ups = semi_flag(ups, borrowers, "client_id", "__found")
+    ups = semi_flag(ups, borrowers, "client_id", "__found", whole=True)
     stored = (borrowers.select("user_id", "client_id", F.explode(F.col("documents")).alias("d"))
               .select(F.col("user_id").alias("__s_user"), F.col("client_id").alias("__s_client"),
                       F.col("d").getField("uuid").alias("__s_uuid"))
@@ -167,7 +167,7 @@ def decide_removals(changes: DataFrame, borrowers: DataFrame) -> DataFrame:
     parsed = parsed.withColumn("__pos", F.col("position").try_cast("int")).withColumn(
         "__key", F.col("uuid"))
     borrowers = named_by(borrowers, reqs, {"user_id": "user_id", "client_id": "client_id"})
-    found = semi_flag(parsed, borrowers, "client_id", "__found")
+    found = semi_flag(parsed, borrowers, "client_id", "__found", whole=True)
     elements = (_elements(borrowers)
                 .select(F.col("user_id").alias("__e_user"), F.col("client_id").alias("__e_client"),
                         F.col("position").alias("__e_pos"), element_key(F.col("doc")).alias("__e_key")))

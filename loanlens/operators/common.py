@@ -75,7 +75,7 @@ def named_by(table: DataFrame, batch: DataFrame, keys: dict[str, str | Column])
     broadcast to the table here; a left join of the batch to the whole table would
     shuffle the table instead.
     """
-    named = batch.select(*[(F.col(v) if isinstance(v, str) else v).alias(f"__b_{k}") for k, v in keys.items()])
+    named = batch.select(*[(F.col(v) if isinstance(v, str) else v).alias(f"__b_{k}") for k, v in keys.items()]).dropna()
     match = F.lit(True)
     for k in keys:
         match = match & (F.col(k) == F.col(f"__b_{k}"))

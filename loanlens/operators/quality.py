@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from loanlens.functions.money import col
 from loanlens.functions.parsing import parse_date, parse_number
-from loanlens.operators.common import dedupe_batch, tenant_link
+from loanlens.operators.common import dedupe_batch, named_by, tenant_link
 from loanlens.sources.schemas import BORROWER_STATUSES, LEDGER_TYPES, LOAN_STATUSES
 
 Rule = tuple[Column, str]
@@ -254,7 +254,7 @@ def validate_book(borrowers: DataFrame, loans: DataFrame, ledger: DataFrame) ->
     b = validate_borrowers(borrowers).select(
         F.lit("borrowers").alias("record_table"), F.col("client_id").alias("record_id"),
         "user_id", "reject_reason")
-    loans_checked = semi_flag(loans, borrowers, "client_id", "__client_ok")
+    loans_checked = semi_flag(loans, borrowers, "client_id", "__client_ok", whole=True)
     lo = loans_checked.select(
         F.lit("loans").alias("record_table"), F.col("loan_id").alias("record_id"), "user_id",
         first_failure(loan_rules()).alias("reject_reason"))
@@ -266,10 +266,16 @@ def validate_book(borrowers: DataFrame, loans: DataFrame, ledger: DataFrame) ->
 
 
 def semi_flag(df: DataFrame, parent: DataFrame, key: str | Column, flag: str,
-              parent_key: str | None = None) -> DataFrame:
+              parent_key: str | None = None, whole: bool = False) -> DataFrame:
     """Adds boolean ``flag``: whether (user_id, key) names a row of ``parent``,
-    which must be unique in ``parent_key`` (default: ``key``)."""
+    which must be unique in ``parent_key`` (default: ``key``).
+
+    ``df`` is a batch, and only rows that it names are taken from a large ``parent``,
+    unless ``df`` is as large or ``parent`` small (``whole``).
+    """
     pk = parent_key or key
+    if not whole:
+        parent = named_by(parent, df, {"user_id": "user_id", pk: key})
     right = parent.select(F.col("user_id").alias("__f_user"), F.col(pk).cast("long").alias("__f_key"),
                           F.lit(True).alias("__f_hit"))
     return (df.join(right, tenant_link(df, key, "__f_user", "__f_key"), "left")

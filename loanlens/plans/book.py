@@ -13,7 +13,7 @@ from loanlens.plans import analytics, checks
 from loanlens.plans.analytics import AS_OF
 from loanlens.plans.snapshots import Run, counts_by_table
 from loanlens.sources.schemas import BOOK_TABLES
-from loanlens.sources.tables import read_book, read_table
+from loanlens.sources.tables import for_tenant, read_book, read_table
 
 
 def snapshot_book(spark: SparkSession, book_dir: str) -> DataFrame:
@@ -36,16 +36,14 @@ def busiest_tenant(ledger: DataFrame) -> DataFrame:
 def tenant_book_extract(spark: SparkSession, book_dir: str, user_id: str | None = None) -> DataFrame:
     """One tenant's borrowers, loans and ledger written as their own snapshot.
 
-    Without ``user_id`` the tenant owning the most ledger rows is extracted.
-    The tenant is applied as a semi join against a one-row table, so the
-    filter stays a plan and nothing is pulled to the driver.
+    Without ``user_id`` the tenant owning the most ledger rows is extracted.  The id is
+    looked up first, so that the scans of all three tables leave out other tenants' rows.
     """
     book = read_book(spark, book_dir)
-    chosen = (spark.createDataFrame([(user_id,)], "user_id string") if user_id
-              else busiest_tenant(book.ledger))
+    chosen = user_id or next((row.user_id for row in busiest_tenant(book.ledger).collect()), None)
     run = Run(spark, "tenant_book_extract", book_dir)
-    for name, df in (("borrowers", book.borrowers), ("loans", book.loans), ("ledger", book.ledger)):
-        run.write_table(name, df.join(F.broadcast(chosen), "user_id", "left_semi"))
+    for name, df in for_tenant(book, chosen).tables().items():
+        run.write_table(name, df)
     run.commit(keep=("posted",))
     return counts_by_table(run, ("borrowers", "loans", "ledger"))
 
