@@ -29,17 +29,18 @@ STEP_TOKENS = 1 << 17
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def byte_encoder(path: str) -> Callable[[str], bytes]:
-    """From a text to its token ids as little-endian unsigned 32-bit bytes, by the byte-pair ranks in the file ``path``.
+# Strings that the vocabulary's tokenizer turns into one id of their own.
+SPECIAL = {"<|endoftext|>": 50256}
 
-    Strings that name special tokens are ordinary text.
-    """
+
+def byte_encoder(path: str) -> Callable[[str], bytes]:
+    """From a text to its token ids as little-endian unsigned 32-bit bytes, by the byte-pair ranks in the file ``path``."""
     import tiktoken
 
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    encode = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-    return lambda text: np.array(encode(text), "<u4").tobytes()
+    encode = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL).encode
+    return lambda text: np.array(encode(text, allowed_special="all"), "<u4").tobytes()
 
 
 class Packer:

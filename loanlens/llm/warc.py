@@ -83,10 +83,18 @@ def _field(head: Column, name: str) -> Column:
 
 
 def _segments(spark: SparkSession, folder: str) -> DataFrame:
-    """The archives' text between record marks, with the file and the order of each piece in it."""
-    return (spark.read.option("lineSep", MARK).text(folder)
+    """The archives' text between record marks, with the file and the order of each piece in it.
+
+    The files are read more than once, and each time the pieces must have the same
+    numbers.  So how the files are divided among tasks is settled here, whatever
+    becomes of the cluster and the session's settings in between.
+    """
+    read = (spark.read.option("lineSep", MARK).text(folder)
             .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
                     F.monotonically_increasing_id().alias("segment")))
+    tasks = read._jdf.javaRDD()
+    tasks.getNumPartitions()
+    return DataFrame(spark._jsparkSession.createDataFrame(tasks, read._jdf.schema()), spark)
 
 
 def _record_of_each(jumps: pd.DataFrame) -> pd.DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from corpus_rows import prose
@@ -47,6 +48,24 @@ def test_plain_archives_are_read_in_parts(spark, tmp_path):
     assert found == {i: html for i, _, html in pages}
 
 
+@pytest.mark.parametrize("setting, values", [("minPartitionNum", (1, 40)), ("maxPartitionBytes", (7000, 1 << 27))])
+def test_records_return_once_however_the_files_are_divided(spark, tmp_path, setting, values):
+    fake = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"  # made up: records inside payloads
+    pages = [(i, "http://a.example/", f"{i} {fake if i % 3 else ''}{prose(i, 50)}") for i in range(400)]
+    folder, name = str(tmp_path / "archives"), f"spark.sql.files.{setting}"
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(7), folder)
+    before = spark.conf.get(name, None)
+    try:
+        spark.conf.set(name, values[0])
+        records = warc.read_archives(spark, folder)
+        spark.conf.set(name, values[1])
+        found = {r["record_id"]: r["payload"].decode() for r in records.collect()}
+        assert records.count() == len(found)
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+    assert found == {i: html for i, _, html in pages}
+
+
 def test_no_pages_make_no_records(spark, tmp_path):
     folder = str(tmp_path / "archives")
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), folder)

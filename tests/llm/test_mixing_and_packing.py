@@ -77,7 +77,6 @@ def test_mixing_runs_without_python(spark, capsys):
 def test_packed_pieces_rebuild_every_document(spark, monkeypatch):
     texts = odd_texts() | {100 + i: prose(i, 1 + i * i % 900) for i in range(200)}
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     expected = {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for i, t in texts.items()}
     pieces = packing.pack_documents(corpus(spark, texts).repartition(3)).collect()
     rebuilt, sequences = defaultdict(dict), defaultdict(list)
@@ -102,7 +101,8 @@ def test_ids_are_those_of_the_tokenizer():
     encode = packing.byte_encoder(os.path.join(folder, "byte_bpe_50k.tiktoken"))
     pick = np.random.default_rng(3)
     texts = ["".join(pick.choice(list(" \n\t  ab1'.sé²"), pick.integers(1, 14), p=[.3, *[.7 / 12] * 12])) for _ in range(3000)]
-    for text in [*texts, " " * 100_000 + "x", "ab" * 50_000]:
+    special = ["a <|endoftext|> b", "<|endoftext|><|endoftext|>", "x  <|endoftext|>  y\n", "<|endoftext", "<|ENDOFTEXT|>"]
+    for text in [*texts, *special, " " * 100_000 + "x", "ab" * 50_000]:
         assert encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), repr(text[:99])
 
 
