@@ -29,6 +29,8 @@ POSTING_KINDS = {
     "settlement_monthly": 6,
     "opening_balance": 7,
     "cash_movement": 8,
+    "restored_disbursement": 9,
+    "restored_repayment": 10,
 }
 KIND_SIZE, ISSUE_SIZE = 1 << 59, 1 << 40
 # Rule marker replaced by '<first unknown key>.unknown'.

@@ -505,11 +505,12 @@ def decide_record_edits(changes: DataFrame, borrowers: DataFrame, ledger: DataFr
     with its own fields merged; after it, only its own fields can fail.  So the
     first accepted seq is a grouped minimum, and no per-record loop is needed.
     """
-    base = dedupe_batch(changes).where((F.col("op") == "update")
-                                       & F.col("target").isin("borrower", "ledger"))
-    b = _decide_borrower_edits(base.where(F.col("target") == "borrower"), borrowers)
-    x = _decide_ledger_edits(base.where(F.col("target") == "ledger"), ledger, borrowers, loans)
-    return b.unionByName(x)
+    return _decide_borrower_edits(_edits_of(changes, "borrower"), borrowers).unionByName(
+        decide_ledger_edits(changes, ledger, borrowers, loans))
+
+
+def _edits_of(changes: DataFrame, target: str) -> DataFrame:
+    return dedupe_batch(changes).where((F.col("op") == "update") & (F.col("target") == target))
 
 
 def _collapse(e: DataFrame, rules_on: callable, unknown: Column, found: Column) -> DataFrame:
@@ -673,9 +674,10 @@ def _decide_borrower_edits(e: DataFrame, borrowers: DataFrame) -> DataFrame:
         e = decided.withColumn("__ok", accepted).drop("reject_reason")
 
 
-def _decide_ledger_edits(e: DataFrame, ledger: DataFrame, borrowers: DataFrame,
+def decide_ledger_edits(changes: DataFrame, ledger: DataFrame, borrowers: DataFrame,
                         loans: DataFrame) -> DataFrame:
-    e = with_json_fields(e, LEDGER_EDIT_KEYS, prefix="b_")
+    """The part of :func:`decide_record_edits` that edits ledger rows."""
+    e = with_json_fields(_edits_of(changes, "ledger"), LEDGER_EDIT_KEYS, prefix="b_")
     edited = named_by(ledger, e, {"user_id": "user_id", "txn_id": "record_id"})
     stored = edited.select(F.col("user_id").alias("__s_user"), F.col("txn_id").alias("__s_key"),
                            F.lit(True).alias("__found"), F.col("type").alias("s_type"),

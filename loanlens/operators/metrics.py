@@ -363,3 +363,29 @@ def loan_aging(loans: DataFrame, as_of) -> DataFrame:
     return (loans.where(_active())
             .groupBy("user_id", bucket.alias("bucket"))
             .agg(F.count(F.lit(1)).alias("loans"), money_sum(owed()).alias("owed")))
+
+
+def loan_vintages(loans: DataFrame, as_of: str) -> DataFrame:
+    """How the loans of each month have been repaid, month by month up to ``as_of``.
+
+    Loans are first summed by the age at which they were last paid, so that only
+    small sums are carried over the ages.
+    """
+    cohort = ["user_id", "cohort"]
+    month = F.trunc("start_date", "month").cast("date")
+    paid_age = F.greatest(F.lit(0), month_count(month, "payment_date"))
+    received = F.coalesce("payment_amount", owed())
+    by_age = (loans.where(F.col("start_date") <= F.lit(as_of).cast("date")).groupBy("user_id", month.alias("cohort"), paid_age.alias("age"))
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"),
+                   F.count_if((F.col("status") == "paid") & F.col("payment_date").isNotNull()).alias("closed"),
+                   F.sum(F.when(F.col("payment_date").isNotNull(), received)).alias("received")))
+    ages = F.sequence(F.lit(0), month_count("cohort", F.lit(as_of).cast("date")))
+    every = (by_age.groupBy(*cohort).agg(F.sum("n").alias("loans"), F.sum("amount").cast(MONEY_SUM).alias("lent"))
+             .withColumn("age", F.explode(ages)))
+    # Without a payment date a loan's age is that of the loans paid at once; it adds nothing there.
+    paid = by_age.select(*cohort, "age", "closed", "received")
+    so_far = Window.partitionBy(*cohort).orderBy("age")
+    rows = every.join(paid, [*cohort, "age"], "left").select(
+        *cohort, "age", "loans", "lent", F.sum(F.coalesce("closed", F.lit(0))).over(so_far).alias("closed_loans"),
+        F.sum(F.coalesce("received", F.lit(0))).over(so_far).cast(MONEY_SUM).alias("received"))
+    return rows.withColumn("received_share", F.when(F.col("lent") != 0, F.col("received").cast("double") / F.col("lent").cast("double")))

@@ -396,3 +396,24 @@ SELECT user_id,
        CAST(count(*) AS BIGINT) AS loans, CAST(sum({_OWED}) AS DECIMAL(25,2)) AS owed
 FROM loans WHERE status = 'active' GROUP BY 1, 2
 """
+
+
+def loan_vintages(spark: SparkSession, book_dir: str, as_of: str = "2025-12-31") -> DataFrame:
+    """How the loans made in each month have been repaid since, month by month."""
+    (loans,) = _t(spark, book_dir, "loans")
+    return metrics.loan_vintages(loans, as_of)
+
+
+LOAN_VINTAGES_SQL = f"""
+WITH l AS (SELECT *, CAST(date_trunc('month', start_date) AS DATE) AS cohort, {_OWED} AS owed
+           FROM loans WHERE start_date <= DATE '2025-12-31'),
+c AS (SELECT user_id, cohort, count(*) AS loans, CAST(sum(amount) AS DECIMAL(25,2)) AS lent FROM l GROUP BY user_id, cohort),
+a AS (SELECT c.*, CAST(unnest(range(0, datediff('month', cohort, DATE '2025-12-31') + 1)) AS INTEGER) AS age FROM c),
+r AS (SELECT a.user_id, a.cohort, a.age, a.loans, a.lent,
+             count(*) FILTER (l.status = 'paid') AS closed_loans,
+             CAST(coalesce(sum(CASE WHEN l.loan_id IS NULL THEN 0 ELSE coalesce(l.payment_amount, l.owed) END), 0) AS DECIMAL(25,2)) AS received
+      FROM a LEFT JOIN l ON l.user_id = a.user_id AND l.cohort = a.cohort
+       AND l.payment_date < a.cohort + to_months(a.age + 1)
+      GROUP BY ALL)
+SELECT *, CASE WHEN lent <> 0 THEN CAST(received AS DOUBLE) / CAST(lent AS DOUBLE) END AS received_share FROM r
+"""

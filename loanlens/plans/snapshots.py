@@ -80,6 +80,7 @@ class Run:
     run_dir: str = ""
     written: dict[str, TableFiles] = field(default_factory=dict)
     counted: set[str] = field(default_factory=set)
+    changes: int = 0
     committed: bool = False
 
     def __post_init__(self):
@@ -152,15 +153,17 @@ class Run:
             elif _plain(path) not in inside:
                 rest += sorted({_reported(file) for file in self.spark.read.schema(schema).parquet(path).inputFiles()} - inside)
         before = self.spark.read.schema(schema).parquet(*sorted(touched))
-        folder = self.path(name)
+        # A job may change a table more than once.
+        self.changes += 1
+        folder, moved = self.path(f"{name}_changed{self.changes}"), self.path(f"{name}_changes{self.changes}")
         change(before).select(*schema.fieldNames()).write.mode("errorifexists").parquet(folder)
         feed = [folder]
         if name in STREAMED:
             gone = named_by(before, named, keys)
             moves = (gone.withColumn(REMOVED, F.lit(True))
                      .unionByName(change(gone).select(*schema.fieldNames()).withColumn(REMOVED, F.lit(False))))
-            moves.write.mode("errorifexists").parquet(self.path(f"{name}_changes"))
-            feed = [*old.feed, self.path(f"{name}_changes")]
+            moves.write.mode("errorifexists").parquet(moved)
+            feed = [*old.feed, moved]
         self.written[name] = TableFiles([*rest, folder], feed)
         self.counted.discard(name)
 
