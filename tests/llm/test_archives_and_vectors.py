@@ -103,3 +103,43 @@ def test_few_and_no_vectors(spark):
     assert [r["vec_id"] for r in found] == [1, 2] and abs(found[0]["score"] - 0.5 ** 0.5) < 1e-12
     assert neighbours.nearest_neighbours(table.limit(0), table).count() == 0
     assert neighbours.nearest_neighbours(table, table.where(F.lit(False))).count() == 0
+
+
+def test_vectors_of_another_length_and_repeated_rows(spark):
+    random = np.random.default_rng(8)
+    rows = [(i, random.normal(size=6).tolist()) for i in range(40)]
+    table = spark.createDataFrame(rows * 3 + [(90, [1.0]), (91, [1.0] * 7), (92, [])], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, table.where("vec_id in (0, 1, 90, 92)"), recall=1.0).collect()
+    unit = np.array([v for _, v in rows])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    for query in (0, 1):
+        nearest = [i for i in np.argsort(-(unit @ unit[query])).tolist() if i != query][:5]
+        assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == query] == nearest
+    assert len(found) == 10
+
+
+def test_all_leaves_are_reached_and_the_own_leaf_first():
+    vectors = np.random.default_rng(3).normal(size=(3000, 32))
+    forest = neighbours.fit_forest(vectors[:100], len(vectors), trees=3, leaf=16)
+    assert forest.depth > forest.fitted  # deeper levels split at their ancestors' medians
+    filed = forest.leaves(vectors)
+    assert np.bincount(filed[:, 0]).max() < 16 * 6
+    for row in range(100, 120):
+        order = list(forest.nearest_leaves(vectors[row]))
+        assert sorted(order) == list(range(3 << forest.depth))
+        assert order[0] in filed[row]
+
+
+def test_larger_tables_are_searched_in_smaller_part(spark):
+    random = np.random.default_rng(4)
+    shares = []
+    for n in (500, 8000):
+        vectors = random.normal(size=(n, 16))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<double>")
+        forest = neighbours.fit_forest(vectors, n)
+        opened = neighbours.leaves_to_open(forest, table, table.where("vec_id < 50").toPandas(), 5, 0.95)
+        filed = forest.leaves(vectors)
+        shares.append(np.mean([np.isin(filed, [leaf for leaf, _ in zip(forest.nearest_leaves(v), range(opened))]).any(axis=1).mean()
+                               for v in vectors[:50]]))
+    assert shares[1] < shares[0] / 2
