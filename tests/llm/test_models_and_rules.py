@@ -6,7 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from corpus_rows import SCHEMA, by_id, corpus, odd_texts, prose
-from loanlens.llm import jobs, language, quality_model, quality_rules
+from loanlens.llm import jobs, language, quality_model, quality_rules, training
 
 
 def test_languages_of_held_out_documents(spark, sf_dir):
@@ -115,3 +115,12 @@ def test_lines_with_longer_numbers_are_the_same_line(spark):
 def test_rules_run_without_python(spark, capsys):
     quality_rules.apply_quality_rules(corpus(spark)).explain()
     assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
+
+
+def test_samples_hold_the_first_documents_of_each_label(spark):
+    labels = spark.range(5000).selectExpr("id as doc_id", "if(id % 50 = 0, 'rare', if(id % 7 = 0, null, 'common')) as label")
+    documents = spark.range(5000).selectExpr("id as doc_id", "cast(id as string) as text")
+    found = training.labelled_sample(documents, labels.union(labels.where("doc_id = 50")), 300).collect()
+    places = labels.selectExpr("doc_id", "label", "xxhash64(11, doc_id) as place").where("label = 'common'").orderBy("place").limit(300)
+    assert {r["text"] for r in found if r["label"] == "common"} == {str(r["doc_id"]) for r in places.collect()}
+    assert {r["text"] for r in found if r["label"] == "rare"} == {str(i) for i in range(0, 5000, 50)}
