@@ -156,7 +156,7 @@ def leaves_to_open(forest: Forest, vectors: DataFrame, checked: pd.DataFrame, k:
 
     Measured on the ``checked`` queries, which are compared with every vector.
     """
-    checked = checked.drop_duplicates("vec_id").assign(leaves=[[0]] * len(checked.drop_duplicates("vec_id")))
+    checked = checked.assign(leaves=[[0]] * len(checked))
     units = dict(zip(checked["vec_id"], _units(checked["vector"])))
     shared = vectors.sparkSession.sparkContext.broadcast((forest, checked, units))
 
@@ -199,7 +199,9 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 5, tr
     vectors = vectors.where(F.size("vector") == common["length"])
 
     def some(rows: DataFrame, n: int, of: int) -> pd.DataFrame:
-        return rows.where(F.pmod(F.xxhash64(F.lit(5), "vec_id"), F.lit(of)) < n).toPandas()
+        """About ``n`` rows by the hashes of their ids; where few ids repeat so often that none is hit, any ``n``."""
+        drawn = rows.where(F.pmod(F.xxhash64(F.lit(5), "vec_id"), F.lit(of)) < n).dropDuplicates(["vec_id"]).toPandas()
+        return drawn if len(drawn) else rows.limit(n).toPandas().drop_duplicates("vec_id")
 
     forest = fit_forest(_units(some(vectors, sample, common["count"])["vector"]), common["count"], trees, leaf)
     n_opened = leaves_to_open(forest, vectors, some(asked, checked, n_asked), k, recall)

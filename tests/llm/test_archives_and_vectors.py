@@ -118,6 +118,14 @@ def test_vectors_of_another_length_and_repeated_rows(spark):
     assert len(found) == 10
 
 
+def test_one_vector_repeated_many_times(spark):
+    rows = [(1, [1.0, 2.0])] * 900 + [(2, [2.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for query, other in ((1, 2), (2, 1)):
+        found = neighbours.nearest_neighbours(table, table.where(F.col("vec_id") == query), sample=1, checked=1).collect()
+        assert [(r["query_id"], r["rank"], r["vec_id"]) for r in found] == [(query, 1, other)]
+
+
 def test_all_leaves_are_reached_and_the_own_leaf_first():
     vectors = np.random.default_rng(3).normal(size=(3000, 32))
     forest = neighbours.fit_forest(vectors[:100], len(vectors), trees=3, leaf=16)
